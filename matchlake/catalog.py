@@ -28,7 +28,10 @@ def plain_sql(job: Job) -> str | None:
     It lies in the `sql` folder beside the job, and may use the views defined in `shared_views.sql`.
     """
     statement = resources.files(inspect.getmodule(job).__package__) / "sql" / f"{job.__name__}.sql"
-    if not statement.is_file():
-        return None
-    views = resources.files(__package__) / "shared_views.sql"
-    return f"{views.read_text('utf-8')}\nSELECT * FROM (\n{statement.read_text('utf-8')}\n)"
+    return with_shared_views(statement.read_text("utf-8")) if statement.is_file() else None
+
+
+def with_shared_views(statement: str) -> str:
+    """Make a statement that uses the shared views stand alone."""
+    views = (resources.files(__package__) / "shared_views.sql").read_text("utf-8")
+    return f"{views}SELECT * FROM (\n{statement}\n)"

@@ -20,7 +20,7 @@ from matchlake.raw.balls import PLAYER_ROLES, RUN_COUNTS, typed_balls
 from matchlake.raw.extracts import match_number, with_match_number
 from matchlake.sources.inputs import read_for_parsing, read_input, read_inputs, store_inputs
 from matchlake.sources.warehouse import Warehouse
-from matchlake.tables import DELIVERIES, DOCUMENT, MATCH_DETAILS, MATCH_NUMBER, MATCH_PLAYERS, RAW_MATCHES
+from matchlake.tables import DELIVERIES, DOCUMENT, MATCH_DETAILS, MATCH_NUMBER, MATCH_PLAYERS, POSITION, RAW_MATCHES
 
 REPAIRED_DETAILS = replace(
     MATCH_DETAILS, name="match_detail_repaired_tbl", columns={**MATCH_DETAILS.columns, "old_number": "bigint"}
@@ -49,7 +49,7 @@ def clean_deliveries(spark: SparkSession, data_dir: str, warehouse_dir: str | No
     rows = flatten.delivery_rows(with_match_number(read_for_parsing(spark, data_dir, "raw_matches")))
     deliveries = warehouse.replace(DELIVERIES, flag_nulls(rows, DELIVERIES.required))
     report_matches_covered(warehouse, {DELIVERIES.name: deliveries})
-    return deliveries.drop("innings_no", "ball_no", "row_no")
+    return deliveries.select(MATCH_NUMBER, "team_name", "over_no", *deliveries.drop(*POSITION, "row_no", "team_name").columns)
 
 
 def list_squads(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -67,16 +67,23 @@ def over_balls(value: str) -> Column:
     return F.expr(f"sum(bigint({value}) * balls)")
 
 
+def with_wickets(words: DataFrame, deliveries: DataFrame, *by: str) -> DataFrame:
+    """Follow `words` with rows of `wicket_bits` per values of `by`. A row has 0 in the words of the other kind.
+
+    Wickets are tallied apart, so that one counts once even if the rows that repeat it differ otherwise.
+    """
+    wickets = tally(deliveries, *by, "player_out", "player_out_kind", wicket_bits=IS_WICKET)
+    return words.unionByName(wickets, allowMissingColumns=True).fillna(0)
+
+
 def over_scores(deliveries: DataFrame) -> DataFrame:
     """The `runs` and `wickets` of every over that has a row."""
-    words = tally(deliveries, "over_no", "total", "player_out", "player_out_kind", ball_bits=IS_BALL, row_bits="true")
+    words = tally(deliveries, "over_no", "total", ball_bits=IS_BALL, row_bits="true")
     return (
-        words.withColumn("balls", positions("ball_bits"))
+        with_wickets(words, deliveries, "over_no")
+        .withColumn("balls", positions("ball_bits"))
         .groupBy(*INNINGS, "over_no")
-        .agg(
-            over_balls("total").alias("runs"),
-            F.sum(positions(F.expr(f"if({IS_WICKET}, row_bits, 0L)"))).alias("wickets"),
-        )
+        .agg(over_balls("total").alias("runs"), F.sum(positions("wicket_bits")).alias("wickets"))
     )
 
 

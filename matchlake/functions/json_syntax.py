@@ -48,8 +48,8 @@ def first_error(text: str) -> tuple[int, int, bool] | None:
 
 def mend(text: str) -> Mended:
     """Rewrite a malformed text as an array of documents, without making up any value."""
-    repairs = {"byte_order_mark"} if text.startswith("﻿") else set()
-    text = text.removeprefix("﻿")
+    repairs = {"byte_order_mark"} if text.startswith("\ufeff") else set()
+    text = text.removeprefix("\ufeff")
     faults = list(_faults(text))
     cut = faults[-1] if faults and faults[-1].kind == "cut_off" else None
     parts, done = [], 0

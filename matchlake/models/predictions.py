@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from matchlake.analytics.innings import progression
 from matchlake.clean.matches import current_matches
-from matchlake.clean.tallies import IS_BALL, IS_WICKET, over_balls, positions, tally
+from matchlake.clean.tallies import count_balls, over_balls, positions, with_wickets
 from matchlake.functions.text import plain_integer
 from matchlake.operators.joins import lookup
 from matchlake.sources.scratch import materialize
@@ -94,15 +94,14 @@ def projected_totals(
     """The first-innings total of the matches from `cutoff` on, projected from their opening overs."""
     rows = deliveries.where("innings_no = 1").withColumn("is_opening", F.col("over_no") <= OPENING_OVERS)
     innings = (
-        tally(rows, "is_opening", "total", "player_out", "player_out_kind", ball_bits=IS_BALL, out_bits=IS_WICKET)
-        .withColumn("balls", positions("ball_bits"))
+        with_wickets(count_balls(rows, "is_opening", "total"), rows, "is_opening")
         .groupBy(MATCH_NUMBER)
         .agg(
             over_balls("total").alias("actual_total"),
             over_balls("NOT is_opening").alias("later_balls"),
             over_balls("if(is_opening, total, 0)").alias("opening_runs"),
             over_balls("is_opening AND total = 0").alias("opening_dots"),
-            F.sum(positions(F.expr("if(is_opening, out_bits, 0L)"))).alias("opening_wickets"),
+            F.sum(positions(F.expr("if(is_opening, wicket_bits, 0L)"))).alias("opening_wickets"),
         )
         .where("later_balls > 0")
     )

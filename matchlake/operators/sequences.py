@@ -29,8 +29,8 @@ class Fold(NamedTuple):
 def total_of(value: Column) -> Fold:
     """The sum over all earlier rows; 0 for the first row."""
     return Fold(
-        value,
-        lambda values, window: F.coalesce(F.sum(values).over(_all_earlier(window)), F.lit(0)),
+        F.zeroifnull(value),
+        lambda values, window: F.zeroifnull(F.sum(values).over(_all_earlier(window))),
         lambda earlier, later: earlier + later,
     )
 

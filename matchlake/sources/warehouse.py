@@ -81,8 +81,11 @@ class Warehouse:
             cleared = clearing.select(*table.merge_key, F.lit(_CLEARED).alias(REASON))
             rows = rows.unionByName(cleared, allowMissingColumns=True)
         self._commit(table, self._write(table, rows), "upsert")
-        current = self.read(table)
-        return self.replace(table, current) if len(self._loads(table)) > UPSERTS_BEFORE_COMPACTION else current
+        return self.compact(table) if len(self._loads(table)) > UPSERTS_BEFORE_COMPACTION else self.read(table)
+
+    def compact(self, table: Table) -> DataFrame:
+        """Rewrite a table that has grown by many writes as a single one, with its quarantine."""
+        return self.replace(table, self.read(table).unionByName(self.read_quarantine(table), allowMissingColumns=True))
 
     def replace_partitions(self, table: Table, rows: DataFrame, values: Iterable[int]) -> DataFrame:
         """Make `rows` the content of the partitions `values`, emptying those that get no row."""

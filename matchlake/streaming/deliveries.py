@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from matchlake.clean.tallies import IS_BALL, IS_ILLEGAL, IS_WICKET, SPAN, last_over, over_balls, positions, tally
+from matchlake.clean.tallies import IS_BALL, IS_ILLEGAL, SPAN, last_over, over_balls, positions, tally, with_wickets
 from matchlake.functions.text import plain_integer
 from matchlake.operators.joins import lookup, resolve_names
 from matchlake.sources.scratch import materialize
@@ -18,7 +18,7 @@ from matchlake.tables import INNINGS, MATCH_NUMBER, PLAYERS, TEAMS
 BATTING_ROLES = ("batter", "non_striker")
 
 _TALLIED = {"team_name": "string", "total": "bigint", "player_out": "string", "player_out_kind": "string"}
-_WORDS = {"ball_bits": IS_BALL, "illegal_bits": IS_ILLEGAL, "row_bits": "true"}
+_WORDS = ("ball_bits", "illegal_bits", "row_bits", "wicket_bits")
 
 SCORE_TALLIES = Table(
     "consumption",
@@ -63,7 +63,8 @@ def keep_scores(deliveries: DataFrame, warehouse: Warehouse) -> DataStreamWriter
     """
 
     def update(batch: DataFrame) -> None:
-        arrived = materialize(tally(batch, *_TALLIED, **_WORDS))
+        words = tally(batch, "team_name", "total", ball_bits=IS_BALL, illegal_bits=IS_ILLEGAL, row_bits="true")
+        arrived = materialize(with_wickets(words, batch))
         stored = within_range_of(warehouse.append(SCORE_TALLIES, arrived), arrived, MATCH_NUMBER)
         warehouse.upsert(SCOREBOARD, _scores(lookup(stored, arrived.select(*INNINGS).distinct(), INNINGS, "left_semi")))
 
@@ -97,7 +98,7 @@ def _scores(tallies: DataFrame) -> DataFrame:
         .agg(
             F.max("team_name").alias("team_name"),
             over_balls("total").alias("runs"),
-            F.sum(positions(F.expr(f"if({IS_WICKET}, row_bits, 0L)"))).alias("wickets"),
+            F.sum(positions("wicket_bits")).alias("wickets"),
             positions(F.expr("bit_or(ball_bits) & ~bit_or(illegal_bits)")).alias("legal_balls"),
             F.bit_or("row_bits").alias("row_bits"),
         )
