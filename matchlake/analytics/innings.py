@@ -1,12 +1,12 @@
 """How an innings unfolded: over by over, and partnership by partnership."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchlake.clean.tallies import IS_BALL, over_scores
+from matchlake.clean.tallies import IS_BALL, distinct_rows, over_scores
 from matchlake.functions.text import runs_or_zero
 from matchlake.operators.joins import lookup
-from matchlake.operators.sequences import BLOCK, look_back, total_of, unbroken_runs
+from matchlake.operators.sequences import look_back, split_long_groups, total_of, unbroken_runs
 from matchlake.sources.scratch import materialize
 from matchlake.tables import INNINGS, MATCH_NUMBER, POSITION
 
@@ -15,7 +15,7 @@ def progression(deliveries: DataFrame) -> DataFrame:
     """Each over's runs and wickets with running totals, and in a chase the runs still needed."""
     overs = materialize(over_scores(deliveries))
     running = look_back(
-        overs.withColumn(BLOCK, block_of_overs()),
+        split_long_groups(overs, INNINGS, ["over_no"], source=overs),
         INNINGS,
         ["over_no"],
         runs_before=total_of(F.col("runs")),
@@ -32,7 +32,7 @@ def progression(deliveries: DataFrame) -> DataFrame:
 
 def partnerships(deliveries: DataFrame) -> DataFrame:
     """The unbroken runs of balls with one pair at the crease; a pair that returns starts a new one."""
-    balls = deliveries.where(IS_BALL).select(
+    balls = distinct_rows(deliveries.where(IS_BALL)).select(
         *POSITION,
         F.least("batter", "non_striker").alias("player_a"),
         F.greatest("batter", "non_striker").alias("player_b"),
@@ -41,7 +41,7 @@ def partnerships(deliveries: DataFrame) -> DataFrame:
         F.when(F.expr("batter >= non_striker"), runs_or_zero("runs")).otherwise(0).alias("by_b"),
     )
     stands = unbroken_runs(
-        balls.distinct().withColumn(BLOCK, block_of_overs()),
+        split_long_groups(balls, INNINGS, ["over_no", "ball_no"], source=deliveries),
         INNINGS,
         ["over_no", "ball_no"],
         ["player_a", "player_b"],
@@ -53,8 +53,3 @@ def partnerships(deliveries: DataFrame) -> DataFrame:
         runs_b=(F.sum, "by_b"),
     )
     return stands.withColumnRenamed("run_no", "partnership_no")
-
-
-def block_of_overs() -> Column:
-    """Blocks of 1,024 overs: one for any real innings, and many for a runaway feed under one number."""
-    return F.shiftright("over_no", 10)

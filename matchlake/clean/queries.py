@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from matchlake.clean import flatten, repairs
 from matchlake.clean.matches import current_matches
 from matchlake.clean.merge import merge_matches
-from matchlake.functions.json_values import json_as, json_integer, json_text, with_parsed
+from matchlake.functions.json_values import json_as, json_text, with_parsed
+from matchlake.functions.text import signed_integer
 from matchlake.operators.constraints import flag_nulls
 from matchlake.operators.joins import with_row_counts
 from matchlake.operators.unnest import unnest
@@ -20,7 +21,9 @@ from matchlake.raw.balls import PLAYER_ROLES, RUN_COUNTS, typed_balls
 from matchlake.raw.extracts import match_number, with_match_number
 from matchlake.sources.inputs import read_for_parsing, read_input, read_inputs, store_inputs
 from matchlake.sources.warehouse import Warehouse
-from matchlake.tables import DELIVERIES, DOCUMENT, MATCH_DETAILS, MATCH_NUMBER, MATCH_PLAYERS, POSITION, RAW_MATCHES
+from matchlake.tables import DELIVERIES, DOCUMENT, MATCH_DETAILS, MATCH_NUMBER, MATCH_PLAYERS, RAW_MATCHES
+
+BALL_COLUMNS = (MATCH_NUMBER, "team_name", "over_no", *PLAYER_ROLES, *RUN_COUNTS)
 
 REPAIRED_DETAILS = replace(
     MATCH_DETAILS, name="match_detail_repaired_tbl", columns={**MATCH_DETAILS.columns, "old_number": "bigint"}
@@ -49,7 +52,8 @@ def clean_deliveries(spark: SparkSession, data_dir: str, warehouse_dir: str | No
     rows = flatten.delivery_rows(with_match_number(read_for_parsing(spark, data_dir, "raw_matches")))
     deliveries = warehouse.replace(DELIVERIES, flag_nulls(rows, DELIVERIES.required))
     report_matches_covered(warehouse, {DELIVERIES.name: deliveries})
-    return deliveries.select(MATCH_NUMBER, "team_name", "over_no", *deliveries.drop(*POSITION, "row_no", "team_name").columns)
+    events = ("extra_type", "extra_runs", "player_out_kind", "player_out_fielders", "player_out")
+    return deliveries.select(*BALL_COLUMNS, *events)
 
 
 def list_squads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,15 +72,13 @@ def list_squads(spark: SparkSession, data_dir: str) -> DataFrame:
 def list_ball_extras(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every ball once per extra type, keeping the balls without extras and ignoring wickets."""
     balls = typed_balls(with_match_number(read_for_parsing(spark, data_dir, "raw_matches")))
-    return unnest(balls, "ball.extras", "extra_no", "extra_type", "extra", keep_empty=True).select(
-        MATCH_NUMBER,
-        "team_name",
-        "over_no",
-        *PLAYER_ROLES,
-        *RUN_COUNTS,
-        "extra_type",
-        json_integer("extra").alias("extra_runs"),
-    )
+    extras = unnest(balls, "ball.extras", "extra_no", "extra_type", "extra", keep_empty=True)
+    return extras.select(*BALL_COLUMNS, "extra_type", signed_integer("extra").alias("extra_runs"))
+
+
+def preview_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell for each hand-entered correction what it would do to the clean match table, or why it does nothing."""
+    return repairs.correction_effects(*read_inputs(spark, data_dir, "match_details", "match_corrections"))
 
 
 def repair_match_keys(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:

@@ -45,6 +45,22 @@ def repair_documents(raw: DataFrame, corrections: DataFrame) -> DataFrame:
     )
 
 
+def correction_effects(details: DataFrame, corrections: DataFrame) -> DataFrame:
+    """What each correction would do to the clean match table, as a dry run before the repair."""
+    numbers = details.select(MATCH_NUMBER, F.lit(True)).distinct()
+    judged = lookup(corrections, _decide(details, corrections), [MATCH_NUMBER])
+    judged = lookup(judged, numbers.toDF(MATCH_NUMBER, "is_known"), [MATCH_NUMBER])
+    judged = lookup(judged, numbers.toDF("new_number", "is_taken"), ["new_number"])
+    effect = """CASE WHEN fix_kind NOT IN ('delete', 'renumber') THEN 'unknown_kind'
+                     WHEN is_known IS NULL THEN 'unknown_number'
+                     WHEN fix_kind = 'delete' THEN if(deletes, 'deletes', 'not_needed')
+                     WHEN new_number IS NULL THEN 'no_new_number'
+                     WHEN moved IS NULL THEN 'not_needed'
+                     WHEN correction_id != renumbering.correction_id THEN 'overruled'
+                     ELSE if(is_taken, 'renumbers_onto_taken', 'renumbers') END AS effect"""
+    return judged.selectExpr("correction_id", "fix_kind", MATCH_NUMBER, "new_number", effect)
+
+
 def _with_header(raw: DataFrame) -> DataFrame:
     return with_parsed(raw, header="info").withColumns(
         {
@@ -63,7 +79,7 @@ def _decide(matches: DataFrame, corrections: DataFrame) -> DataFrame:
     requests = corrections.groupBy(MATCH_NUMBER).agg(
         F.expr("bool_or(fix_kind = 'delete') AS delete_asked"),
         F.expr(
-            "max_by(struct(new_number, new_info), correction_id)"
+            "max_by(struct(correction_id, new_number, new_info), correction_id)"
             " FILTER (WHERE fix_kind = 'renumber' AND new_number IS NOT NULL) AS renumbering"
         ),
     )
@@ -89,5 +105,5 @@ def _apply(matches: DataFrame, decisions: DataFrame) -> DataFrame:
         lookup(matches, decisions, [MATCH_NUMBER])
         .where("deletes IS NOT TRUE OR event_name IS NOT NULL")
         .withColumn("renumbering", F.expr(f"if({_MATCH_ORDER} = moved, renumbering, NULL)"))
-        .select(*matches.columns, "renumbering.*")
+        .select(*matches.columns, "renumbering.new_number", "renumbering.new_info")
     )

@@ -9,7 +9,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchlake.functions.text import runs_or_zero
-from matchlake.tables import INNINGS, MATCH_NUMBER
+from matchlake.operators.joins import fits_broadcast, lookup
+from matchlake.operators.versions import drop_copies
+from matchlake.sources.scratch import materialize
+from matchlake.tables import DELIVERY_ROW, INNINGS, MATCH_NUMBER
 
 SPAN = (*INNINGS, "over_span", "ball_span")
 
@@ -25,6 +28,7 @@ IS_ILLEGAL = f"extra_type IN {ILLEGAL_EXTRAS}"
 IS_BOWLER_WICKET = f"player_out_kind IN {BOWLER_WICKETS}"
 
 _RUN_COLUMNS = ("runs", "extras", "total")
+_SPANS = {"over_span": "over_no >> 3", "ball_span": "ball_no >> 3"}
 _BIT = "shiftleft(1L, (over_no & 7) * 8 + (ball_no & 7))"
 
 
@@ -35,12 +39,28 @@ def tally(deliveries: DataFrame, *by: str, **conditions: str) -> DataFrame:
     """
     words = (
         deliveries.where(" OR ".join(f"({condition})" for condition in conditions.values()))
-        .groupBy(*INNINGS, F.expr("over_no >> 3").alias("over_span"), F.expr("ball_no >> 3").alias("ball_span"), *by)
+        .groupBy(*INNINGS, *(F.expr(span).alias(name) for name, span in _SPANS.items()), *by)
         .agg(*(F.expr(f"bit_or(if({condition}, {_BIT}, 0L)) AS {name}") for name, condition in conditions.items()))
     )
     return words.withColumns({name: runs_or_zero(name) for name in by if name in _RUN_COLUMNS})
 
 
+def distinct_rows(deliveries: DataFrame) -> DataFrame:
+    """Each delivery row once, for the jobs that need the rows themselves.
+
+    A span holds repeats if it has more rows than set bits. While those spans are few enough to
+    broadcast, only their rows are shuffled, and the rest keep their place and order.
+    """
+    span = F.expr(f"xxhash64({', '.join([*INNINGS, *_SPANS.values()])}, row_no)")
+    rows = deliveries.withColumn("span", span)
+    counts = rows.groupBy("span").agg(F.expr(f"count(*) > bit_count(bit_or({_BIT})) AS has_repeats"))
+    with_repeats = materialize(counts.where("has_repeats").select("span"))
+    if not fits_broadcast(with_repeats):
+        return drop_copies(deliveries, DELIVERY_ROW)
+    sound, doubled = (rows.join(F.broadcast(with_repeats), "span", how) for how in ("left_anti", "left_semi"))
+    return sound.union(drop_copies(doubled, DELIVERY_ROW)).drop("span")
+
+
 def positions(word: Column | str) -> Column:
     """The number of positions in a word."""
     return F.bit_count(word).cast("bigint")
@@ -99,4 +119,5 @@ def with_side_scores(matches: DataFrame, deliveries: DataFrame, innings_counts:
         F.expr(f"sum(runs) FILTER (WHERE team_name = {side}_team AND ({innings_counts})) AS {side}_score")
         for side in ("first", "second")
     )
-    return matches.join(innings_scores(deliveries), MATCH_NUMBER, "left").groupBy(*matches.columns).agg(*scores)
+    per_match = lookup(innings_scores(deliveries), matches, [MATCH_NUMBER], "inner").groupBy(MATCH_NUMBER).agg(*scores)
+    return matches.join(per_match, MATCH_NUMBER, "left")

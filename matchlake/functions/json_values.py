@@ -8,33 +8,31 @@ variant column or field, and a JSON path inside it.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# The strings that stand for a missing value, as an SQL list: backslash-n, "null" and the empty string.
-_MISSING_TOKENS = r"(r'\n', 'null', '')"
+from matchlake.functions.text import MISSING_TOKENS
 
 
 def parse_json_strictly(text: str) -> Column:
-    """The variant in a text column; null unless it is exactly one JSON value without repeated keys.
+    """The variant in a text column; null unless it is exactly one JSON value without repeated keys."""
+    return F.expr(strict_parse_sql(text))
 
-    Spark's parser ignores whatever follows the first value. The text is therefore parsed inside an
-    array that ends with the text's own hash: only a single value leaves that hash in second place.
-    """
-    seal = f"string(xxhash64({text}))"
-    sealed = _read(f"try_parse_json(concat('[', {text}, ',', {seal}, ']'))", "$", "array<variant>")
-    intact = f"parts -> size(parts) = 2 AND string(get(parts, 1)) = {seal}"
-    return F.expr(f"get(get(filter(array({sealed}), {intact}), 0), 0)")
 
+def is_strict_json(text: str) -> Column:
+    """Whether `parse_json_strictly` would give a value."""
+    return F.expr(f"size({_sealed(text)}) = 1")
 
-def with_parsed(rows: DataFrame, *columns: str, **renamed: str) -> DataFrame:
-    """Parse JSON text `columns` in place, and others into new columns given as `new="source"`.
 
-    Each variant is produced by a one-row generator. Spark does not push filters through those, so
-    a text is parsed once however many later filters and joins read from it.
-    """
+def with_parsed(rows: DataFrame, *columns: str, **renamed: str) -> DataFrame:
+    """Parse JSON text `columns` in place, and others into new columns given as `new="source"`."""
     for target, source in {**{name: name for name in columns}, **renamed}.items():
-        rows = rows.withColumn(target, F.explode(F.array(parse_json_strictly(source))))
+        rows = rows.withColumn(target, computed_once(parse_json_strictly(source)))
     return rows
 
 
+def computed_once(value: Column) -> Column:
+    """A costly value as a one-row generator. Spark would otherwise repeat it in every filter that it pushes down."""
+    return F.explode(F.array(value))
+
+
 def json_as(value: str, path: str, sql_type: str) -> Column:
     """The value as an array, map or struct; the parts that do not fit the type are null."""
     return F.expr(_read(value, path, sql_type))
@@ -52,40 +50,22 @@ def json_type(value: str, path: str = "$") -> Column:
     )
 
 
-def json_present(value: str, path: str = "$") -> Column:
-    """Any value that is not missing, as text; containers come as JSON."""
-    text = _read(value, path, "string")
-    return F.expr(f"if({_is_missing(text)}, NULL, {text})")
-
-
 def json_string(value: str, path: str = "$") -> Column:
     """A JSON string that is not missing; null for every other type."""
     text = _read(value, path, "string")
     return F.expr(f"if({_is_missing(text)} OR {_kind(value, path)} != 'STRING', NULL, {text})")
 
 
-def json_text(value: str, path: str = "$") -> Column:
-    """A string or number as text; null if it is missing or of another type.
-
-    A variant prints 4.0 as 4. The fraction is put back, so that it does not pass for an integer.
-    """
-    text, kind = _read(value, path, "string"), _kind(value, path)
-    return F.expr(
-        f"""CASE WHEN {_is_missing(text)} THEN NULL
-                 WHEN {kind} IN ('STRING', 'BIGINT', 'DOUBLE') THEN {text}
-                 WHEN {kind} LIKE 'DECIMAL%' THEN regexp_replace({text}, '^-?[0-9]{{1,18}}$', '$0.0') END"""
-    )
+def json_text(value: str, path: str = "$", any_type: bool = False) -> Column:
+    """A string or number as text; null if it is missing. Other types are null, or with `any_type` their JSON."""
+    return F.expr(text_sql(value, path, any_type))
 
 
 def json_integer(value: str, path: str = "$", sql_type: str = "bigint") -> Column:
     """Digits with an optional minus, quoted or not, that fit `sql_type`; otherwise null."""
-    return F.expr(_integer(value, path, sql_type))
-
-
-def json_integer_sum(values: str) -> Column:
-    """The sum of the integers in an array of variants; 0 if there are none."""
-    addend = f"coalesce({_integer('item', '$', 'bigint')}, 0)"
-    return F.expr(f"coalesce(aggregate({values}, 0L, (so_far, item) -> so_far + {addend}), 0)")
+    kind = _kind(value, path)
+    quoted_digits = rf"{kind} = 'STRING' AND {_read(value, path, 'string')} RLIKE r'^-?[0-9]+\z'"
+    return F.expr(f"if({kind} = 'BIGINT' OR ({quoted_digits}), {_read(value, path, sql_type)}, NULL)")
 
 
 def json_date(value: str, path: str = "$") -> Column:
@@ -106,6 +86,31 @@ def json_with_member(value: str, key: str, member: str) -> Column:
     return F.expr(f"to_json(to_variant_object(map_concat({others}, map('{key}', CAST({member} AS variant)))))")
 
 
+def strict_parse_sql(text: str, sql_type: str = "variant") -> str:
+    """The SQL behind `parse_json_strictly`, for use inside larger expressions."""
+    return _read(f"get({_sealed(text)}, 0)", "$[0]", sql_type)
+
+
+def text_sql(value: str, path: str, any_type: bool) -> str:
+    """The SQL behind `json_text`. A variant prints 4.0 as 4; the fraction is put back so it is no integer."""
+    text, kind = _read(value, path, "string"), _kind(value, path)
+    return f"""CASE WHEN {_is_missing(text)} THEN NULL
+                    WHEN {kind} IN ('STRING', 'BIGINT', 'DOUBLE') THEN {text}
+                    WHEN {kind} LIKE 'DECIMAL%' THEN regexp_replace({text}, '^-?[0-9]{{1,18}}$', '$0.0')
+                    ELSE {text if any_type else "NULL"} END"""
+
+
+def _sealed(text: str) -> str:
+    """An array that is empty for invalid text, and otherwise holds the variant `[value, seal]`.
+
+    Spark's parser ignores whatever follows the first value. The text is therefore parsed inside an
+    array that ends with the text's own hash: only a single value leaves that hash in second place.
+    """
+    seal = f"string(xxhash64({text}))"
+    parsed = f"try_parse_json(concat('[', {text}, ',', {seal}, ']'))"
+    return f"filter(array({parsed}), pair -> {_read('pair', '$[1]', 'string')} = {seal})"
+
+
 def _find(value: str, path: str) -> str:
     return value if path == "$" else f"try_variant_get({value}, '{path}')"
 
@@ -119,10 +124,4 @@ def _kind(value: str, path: str) -> str:
 
 
 def _is_missing(text: str) -> str:
-    return f"({text} IS NULL OR {text} IN {_MISSING_TOKENS})"
-
-
-def _integer(value: str, path: str, sql_type: str) -> str:
-    kind = _kind(value, path)
-    quoted_digits = rf"{kind} = 'STRING' AND {_read(value, path, 'string')} RLIKE r'^-?[0-9]+\z'"
-    return f"if({kind} = 'BIGINT' OR ({quoted_digits}), {_read(value, path, sql_type)}, NULL)"
+    return f"({text} IS NULL OR {text} IN {MISSING_TOKENS})"

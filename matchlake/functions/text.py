@@ -1,13 +1,27 @@
-"""Expressions over the text columns of the clean tables."""
+"""Expressions over text columns, given by name."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The strings that stand for a missing value in a document, as an SQL list: backslash-n, "null" and "".
+MISSING_TOKENS = r"(r'\n', 'null', '')"
+
 # Accented Latin letters and the plain letters they are folded to.
 _ACCENTED = "àáâãäåçèéêëìíîïñòóôõöøùúûüýÿ"
 _UNACCENTED = "aaaaaaceeeeiiiinoooooouuuuyy"
 
 
+def unless_missing(column: str) -> Column:
+    """The text, or null if it is one of the strings that stand for a missing value."""
+    return F.expr(f"if({column} IN {MISSING_TOKENS}, NULL, {column})")
+
+
+def signed_integer(text: Column | str, sql_type: str = "bigint") -> Column:
+    """Text made of ASCII digits after an optional minus, if it fits `sql_type`; null for anything else."""
+    text = F.col(text) if isinstance(text, str) else text
+    return F.when(F.btrim(text, F.lit("-0123456789")) == "", text.try_cast(sql_type))
+
+
 def plain_integer(column: str) -> Column:
     """Text made of ASCII digits only, as a bigint; null for anything else."""
     return F.expr(f"if({column} != '' AND btrim({column}, '0123456789') = '', try_cast({column} AS bigint), NULL)")

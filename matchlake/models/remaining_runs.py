@@ -9,13 +9,12 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchlake.analytics.innings import block_of_overs
 from matchlake.clean.flatten import RESULT_DECLARED, TIE
 from matchlake.clean.matches import current_matches
 from matchlake.clean.tallies import over_scores
 from matchlake.functions.shipping import ship_with_tasks
 from matchlake.operators.joins import lookup, union_all
-from matchlake.operators.sequences import BLOCK, last_of, look_back, total_of
+from matchlake.operators.sequences import last_of, look_back, split_long_groups, total_of
 from matchlake.sources.scratch import materialize
 from matchlake.tables import INNINGS, MATCH_NUMBER
 
@@ -51,8 +50,9 @@ def _moves(deliveries: DataFrame, details: DataFrame) -> DataFrame:
     """Per state, one row with its `visits` and `runs`, and one per next state with the `moves` to it."""
     matches = current_matches(details, "match_type", "overs", "match_result").dropna()
     completed = matches.where(F.col("match_result").isin(RESULT_DECLARED, TIE)).select(MATCH_NUMBER, "match_type")
+    first_innings = deliveries.where("innings_no = 1")
     overs = look_back(
-        over_scores(deliveries.where("innings_no = 1")).withColumn(BLOCK, block_of_overs()),
+        split_long_groups(over_scores(first_innings), INNINGS, ["over_no"], source=first_innings),
         INNINGS,
         ["over_no"],
         lost=total_of(F.col("wickets")),

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchlake.operators.joins import lookup
+from matchlake.operators.joins import lookup, union_all
 from matchlake.sources.table import REASON
 
 
@@ -44,8 +44,10 @@ def missing_parents(child: DataFrame, columns: Sequence[str], parent: DataFrame,
 
     Values are counted before the join, so a frequent value is looked up once.
     """
-    values = child.unpivot([], list(columns), "child_column", "value").where("value IS NOT NULL")
-    counts = values.groupBy("child_column", "value").count()
+    per_column = [
+        child.groupBy(F.col(name).alias("value")).count().withColumn("child_column", F.lit(name)) for name in columns
+    ]
+    counts = union_all(per_column).where("value IS NOT NULL")
     missing = lookup(counts, parent.select(parent_column).toDF("value").distinct(), ["value"], "left_anti")
     return missing.selectExpr("child_column", "string(value) AS missing_value", "count AS child_rows")
 

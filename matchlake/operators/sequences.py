@@ -1,9 +1,9 @@
 """Ordered calculations over groups of any size.
 
-A plain window sorts a whole group in one task. These operators need a `block` column that cuts each
-group into stretches: it must never decrease along the order. Every block is worked on by itself,
-and only one summary row per block passes through the window over the whole group. Keys and blocks
-must not be null.
+A plain window sorts a whole group in one task. Given a `block` column, which cuts each group into
+stretches and never decreases along the order, these operators work on every block by itself and
+pass only one summary row per block through the window over the whole group. `in_blocks` and
+`split_long_groups` add that column. Keys and blocks must not be null.
 """
 
 from collections.abc import Callable, Sequence
@@ -16,6 +16,7 @@ from matchlake.operators.joins import lookup
 from matchlake.sources.scratch import materialize
 
 BLOCK = "block"
+LONGEST_UNSPLIT_GROUP = 10_000
 
 
 class Fold(NamedTuple):
@@ -61,12 +62,21 @@ def in_blocks(rows: DataFrame, order: Sequence[str | Column]) -> DataFrame:
     return materialize(rows.repartitionByRange(*order).withColumn(BLOCK, F.spark_partition_id()))
 
 
+def split_long_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str], source: DataFrame) -> DataFrame:
+    """Add blocks only if a group is long. Groups are measured on `source`, where they are at least as long."""
+    if source.groupBy(*keys).count().where(f"count > {LONGEST_UNSPLIT_GROUP}").isEmpty():
+        return rows
+    return in_blocks(rows, [*keys, *order])
+
+
 def look_back(rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column], **folds: Fold) -> DataFrame:
     """Add one column per fold, computed over the rows of the same keys that come strictly earlier."""
-    in_block = Window.partitionBy(*keys, BLOCK).orderBy(*order)
-    over_blocks = Window.partitionBy(*keys).orderBy(BLOCK)
-
+    in_block = Window.partitionBy(*_stretch(rows, keys)).orderBy(*order)
     within = {name: fold.reduce(fold.value, in_block) for name, fold in folds.items()}
+    if BLOCK not in rows.columns:
+        return rows.withColumns(within)
+
+    over_blocks = Window.partitionBy(*keys).orderBy(BLOCK)
     local = rows.withColumns({**within, "_ends_block": F.lead(F.lit(False), default=True).over(in_block)})
     summaries = local.where("_ends_block").select(
         *keys, BLOCK, *(fold.combine(F.col(name), fold.value).alias(name) for name, fold in folds.items())
@@ -92,19 +102,24 @@ def unbroken_runs(
     A measure is a pair such as `(F.min, "event_date")`. Its function must give the same result when
     applied again to partial results, as sum, min and max do.
     """
-    in_block = Window.partitionBy(*keys, BLOCK).orderBy(*order)
-    over_blocks = Window.partitionBy(*keys).orderBy(BLOCK)
+    in_block = Window.partitionBy(*_stretch(rows, keys)).orderBy(*order)
     value = F.struct(*values)
-
-    pieces = materialize(
+    pieces = (
         rows.withColumn("starts", ~value.eqNullSafe(F.lag(value).over(in_block)))
-        .withColumn("piece", F.count_if("starts").over(in_block.rowsBetween(Window.unboundedPreceding, 0)))
-        .groupBy(*keys, BLOCK, "piece", *values)
+        .withColumn("piece", F.count_if("starts").over(in_block.rowsBetween(Window.unboundedPreceding, 0)).cast("int"))
+        .groupBy(*_stretch(rows, keys), "piece", *values)
         .agg(*(merge(source).alias(name) for name, (merge, source) in measures.items()))
     )
+    if BLOCK not in rows.columns:
+        return pieces.withColumnRenamed("piece", "run_no")
+
+    pieces = materialize(pieces)
     blocks = pieces.groupBy(*keys, BLOCK).agg(
-        F.max("piece").alias("pieces"), F.min_by(value, "piece").alias("opens"), F.max_by(value, "piece").alias("closes")
+        F.max("piece").alias("pieces"),
+        F.min_by(value, "piece").alias("opens"),
+        F.max_by(value, "piece").alias("closes"),
     )
+    over_blocks = Window.partitionBy(*keys).orderBy(BLOCK)
     continues = F.col("opens").eqNullSafe(F.lag("closes").over(over_blocks)).cast("int")
     offsets = blocks.withColumn("new_runs", F.col("pieces") - continues).select(
         *keys, BLOCK, (F.sum("new_runs").over(over_blocks) - F.col("pieces")).alias("runs_before")
@@ -128,5 +143,9 @@ def with_place(rows: DataFrame, keys: Sequence[str], scores: Sequence[str]) -> D
     return lookup(rows, ranked.selectExpr(*keys, *scores, "int(ahead + 1) AS place"), [*keys, *scores], "inner")
 
 
+def _stretch(rows: DataFrame, keys: Sequence[str]) -> list[str]:
+    return [*keys, BLOCK] if BLOCK in rows.columns else list(keys)
+
+
 def _all_earlier(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)

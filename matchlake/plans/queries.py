@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from matchlake.operators.joins import with_row_counts
 from matchlake.plans import builds, resumable
+from matchlake.plans.tracing import document_fates
 from matchlake.sources.inputs import land_input_files, read_input, read_inputs
 from matchlake.sources.warehouse import Warehouse
 from matchlake.star.match_fact import read_match_fact
@@ -16,15 +17,18 @@ from matchlake.tables import DELIVERIES, DELIVERY_FACT, MATCH_DETAILS, MATCH_NUM
 
 def files_to_star_schema(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Run everything in one call, from landed JSON files to both facts, and list the matches that arrived."""
-    warehouse = Warehouse(spark, warehouse_dir)
-    corrections = read_input(spark, data_dir, "match_corrections")
-    builds.build_warehouse(spark, land_input_files(spark, data_dir), corrections, warehouse.root)
+    warehouse = _build_from_uploads(spark, data_dir, warehouse_dir)
     matches = read_match_fact(warehouse).select(
         "match_id", "event_date", *SIDES, "winner", *(f"total_score_by_{side}" for side in SIDES)
     )
     return with_row_counts(matches, ["match_id"], delivery_fact_rows=warehouse.read(DELIVERY_FACT))
 
 
+def trace_landed_documents(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Run the whole build, and tell for every landed document whether it reached the match fact, or why not."""
+    return document_fates(_build_from_uploads(spark, data_dir, warehouse_dir))
+
+
 def build_clean_layer(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Turn the raw table into three consistent clean tables, and count each match's players and deliveries."""
     warehouse = Warehouse(spark, warehouse_dir)
@@ -57,3 +61,10 @@ def resume_stopped_build(spark: SparkSession, data_dir: str, warehouse_dir: str
         player_rows=restarted.read(resumable.STAGED_PLAYERS),
         delivery_rows=restarted.read(resumable.STAGED_DELIVERIES),
     )
+
+
+def _build_from_uploads(spark: SparkSession, data_dir: str, warehouse_dir: str | None) -> Warehouse:
+    warehouse = Warehouse(spark, warehouse_dir)
+    corrections = read_input(spark, data_dir, "match_corrections")
+    builds.build_warehouse(spark, land_input_files(spark, data_dir), corrections, warehouse.root)
+    return warehouse

@@ -12,7 +12,7 @@ from matchlake.quality.suspects import suspect_matches
 from matchlake.raw.balls import PLAYER_ROLES
 from matchlake.sources.inputs import read_input, read_inputs
 from matchlake.sources.warehouse import Warehouse
-from matchlake.tables import DELIVERIES, MATCH_NUMBER, MATCH_PLAYERS, PLAYERS, POSITION, SIDES, TEAMS, VENUES
+from matchlake.tables import DELIVERIES, DELIVERY_ROW, MATCH_NUMBER, MATCH_PLAYERS, PLAYERS, SIDES, TEAMS, VENUES
 
 CLEAN_INPUTS = ("match_details", "match_players", "deliveries")
 
@@ -35,7 +35,7 @@ REQUIRED_COLUMNS = {
 UNIQUE_KEYS = {
     "match_details": (MATCH_NUMBER,),
     "match_players": (MATCH_NUMBER, "country", "player_name"),
-    "deliveries": (*POSITION, "row_no"),
+    "deliveries": DELIVERY_ROW,
     "known_teams": TEAMS.member_key,
     "known_players": PLAYERS.member_key,
     "known_venues": VENUES.member_key,

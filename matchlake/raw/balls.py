@@ -1,13 +1,13 @@
 """Walking from documents down to innings and balls. Nothing here shuffles.
 
-The innings root is parsed and shaped once. Its leaves stay variants until they are read, so that
-each keeps its JSON type, and a wrongly typed collection is simply empty.
+The innings root is read once into nested arrays of text. A wrongly typed collection is simply empty.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matchlake.functions.json_values import json_as, json_integer, json_text, with_parsed
+from matchlake.functions.json_shapes import read_shaped
+from matchlake.functions.text import signed_integer, unless_missing
 from matchlake.operators.unnest import unnest
 
 PLAYER_ROLES = ("bowler", "batter", "non_striker")
@@ -16,36 +16,37 @@ PLAYER_ROLES = ("bowler", "batter", "non_striker")
 RUN_COUNTS = {"runs": "runs.batter", "extras": "runs.extras", "total": "runs.total"}
 
 _BALL = (
-    "struct<bowler: variant, batter: variant, non_striker: variant,"
-    " runs: struct<batter: variant, extras: variant, total: variant>,"
-    " extras: map<string, variant>,"
-    " wickets: array<struct<kind: variant, player_out: variant, fielders: variant>>>"
+    "struct<bowler: string, batter: string, non_striker: string,"
+    " runs: struct<batter: string, extras: string, total: string>,"
+    " extras: map<string, string>,"
+    " wickets: array<struct<kind: string, player_out: string, fielders: variant>>>"
 )
-_INNINGS = f"array<struct<team: variant, overs: array<struct<over: variant, deliveries: array<{_BALL}>>>>>"
+_INNINGS = f"array<struct<team: string, overs: array<struct<over: string, deliveries: array<{_BALL}>>>>>"
 
 
-def unnest_innings(documents: DataFrame) -> DataFrame:
-    """One row per innings, with `innings_no`, `team_name` and the array `overs` in place of the root."""
-    rows = unnest(with_parsed(documents, "innings"), json_as("innings", "$", _INNINGS), "innings_no", "played")
-    return rows.withColumns({"team_name": json_text("played.team"), "overs": F.col("played.overs")}).drop(
-        "innings", "played"
-    )
+def unnest_innings(documents: DataFrame, any_type: bool = False) -> DataFrame:
+    """One row per innings, with `innings_no`, `team_name` and the array `overs` in place of the root.
+
+    With `any_type`, an object, array or boolean in a text field is kept as JSON instead of becoming null.
+    """
+    rows = unnest(documents, read_shaped("innings", _INNINGS, any_type), "innings_no", "played")
+    fields = {"team_name": unless_missing("played.team"), "overs": F.col("played.overs")}
+    return rows.withColumns(fields).drop("innings", "played")
 
 
-def unnest_balls(documents: DataFrame) -> DataFrame:
+def unnest_balls(documents: DataFrame, any_type: bool = False) -> DataFrame:
     """One row per ball, with its place in the match and the struct `ball`.
 
     `over_place` is the over's place in its innings, and `over_no` its stated number, counted from 1.
     """
-    overs = unnest(unnest_innings(documents), "overs", "over_place", "bowled").withColumn(
-        "over_no", F.try_add(json_integer("bowled.over", sql_type="int"), F.lit(1))
-    )
-    return unnest(overs, "bowled.deliveries", "ball_no", "ball").drop("overs", "bowled")
+    overs = unnest(unnest_innings(documents, any_type), "overs", "over_place", "bowled")
+    numbered = overs.withColumn("over_no", F.try_add(signed_integer("bowled.over", "int"), F.lit(1)))
+    return unnest(numbered, "bowled.deliveries", "ball_no", "ball").drop("overs", "bowled")
 
 
 def player_names() -> dict[str, Column]:
     """The three players of a `ball`."""
-    return {role: json_text(f"ball.{role}") for role in PLAYER_ROLES}
+    return {role: unless_missing(f"ball.{role}") for role in PLAYER_ROLES}
 
 
 def typed_balls(documents: DataFrame) -> DataFrame:
@@ -53,7 +54,7 @@ def typed_balls(documents: DataFrame) -> DataFrame:
     return unnest_balls(documents).withColumns(
         {
             **player_names(),
-            **{name: json_integer(f"ball.{field}") for name, field in RUN_COUNTS.items()},
+            **{name: signed_integer(f"ball.{field}") for name, field in RUN_COUNTS.items()},
             "extra_types": F.expr("greatest(size(ball.extras), 0)"),
             "wickets": F.expr("greatest(size(ball.wickets), 0)"),
         }

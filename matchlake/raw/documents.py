@@ -9,7 +9,7 @@ read, without a shuffle.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matchlake.functions.json_values import json_as, json_source, json_type, with_parsed
+from matchlake.functions.json_values import computed_once, is_strict_json, json_as, json_source, json_type, with_parsed
 from matchlake.sources.table import REASON
 from matchlake.tables import ROOTS
 
@@ -29,7 +29,7 @@ def content_hash() -> Column:
 
 def with_validity(files: DataFrame) -> DataFrame:
     """Add `is_valid`, which tells whether `content` is exactly one strict JSON value."""
-    return _parse_content(files).withColumn("is_valid", F.isnotnull("value")).drop("value")
+    return files.withColumn("is_valid", computed_once(F.is_valid_utf8("content") & is_strict_json("content")))
 
 
 def split_documents(files: DataFrame) -> DataFrame:
@@ -68,14 +68,10 @@ def preview_documents(files: DataFrame) -> DataFrame:
     return documents.where("doc_no > 0").select("file_name", "doc_no", "modified_ts", "file_bytes", *types)
 
 
-def _parse_content(files: DataFrame) -> DataFrame:
-    return with_parsed(files.withColumn("value", F.try_validate_utf8("content")), "value")
-
-
 def _split(files: DataFrame, texts: Column) -> DataFrame:
     carried = [name for name in files.columns if name != "content"]
     unwrapped = (
-        _parse_content(files)
+        with_parsed(files.withColumn("value", F.try_validate_utf8("content")), "value")
         .withColumn("elements", json_as("value", "$", "array<variant>"))
         .select(
             *carried,

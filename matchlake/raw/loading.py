@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from matchlake.operators.joins import lookup
 from matchlake.raw.documents import content_hash, split_documents, to_raw_rows
+from matchlake.sources.landing import with_superseded
 from matchlake.sources.table import REASON
 from matchlake.sources.warehouse import Warehouse
 from matchlake.tables import RAW_MATCHES
@@ -37,10 +38,7 @@ def unseen_versions(warehouse: Warehouse, files: DataFrame) -> DataFrame:
 def reject_history(uploads: DataFrame) -> DataFrame:
     """Every upload or document that cannot be loaded, and whether a later upload has overwritten it."""
     rejects = split_documents(uploads).where(f"{REASON} IS NOT NULL")
-    last_uploads = uploads.groupBy("file_name").agg(F.max("upload_id").alias("last_upload_id"))
-    return lookup(rejects, last_uploads, ["file_name"]).selectExpr(
-        "upload_id", "doc_no", "file_name", REASON, "upload_id < last_upload_id AS superseded"
-    )
+    return with_superseded(rejects.select("upload_id", "doc_no", "file_name", REASON), uploads)
 
 
 def reconcile(files: DataFrame, raw: DataFrame) -> DataFrame:

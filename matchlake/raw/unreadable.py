@@ -1,11 +1,10 @@
 """Values that are there in the JSON, but would turn into null when given their type."""
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matchlake.functions.json_values import json_date, json_integer, json_present, json_text, with_parsed
+from matchlake.functions.json_values import json_date, json_integer, json_text, with_parsed
+from matchlake.functions.text import signed_integer, unless_missing
 from matchlake.raw.balls import RUN_COUNTS, unnest_balls
 from matchlake.tables import DOCUMENT
 
@@ -26,11 +25,14 @@ def unreadable_values(raw: DataFrame) -> DataFrame:
     header_values = {}
     for field, read in _HEADER_FIELDS.items():
         root, _, path = field.partition(".")
-        header_values[field] = _if_unreadable(read, root, f"$.{path}")
-    ball_values = {field: _if_unreadable(json_integer, f"ball.{field}", "$") for field in RUN_COUNTS.values()}
+        header_values[field] = F.when(F.isnull(read(root, f"$.{path}")), json_text(root, f"$.{path}", any_type=True))
+    ball_values = {
+        field: F.when(F.isnull(signed_integer(f"ball.{field}")), unless_missing(f"ball.{field}"))
+        for field in RUN_COUNTS.values()
+    }
 
     in_headers = _findings(with_parsed(raw, "meta", "info"), [], header_values)
-    in_balls = _findings(unnest_balls(raw), ["innings_no", "over_place", "ball_no"], ball_values)
+    in_balls = _findings(unnest_balls(raw, any_type=True), ["innings_no", "over_place", "ball_no"], ball_values)
     return (
         in_balls.unionByName(in_headers, allowMissingColumns=True)
         .distinct()
@@ -39,10 +41,6 @@ def unreadable_values(raw: DataFrame) -> DataFrame:
     )
 
 
-def _if_unreadable(read: Callable[[str, str], Column], value: str, path: str) -> Column:
-    return F.when(F.isnull(read(value, path)), F.coalesce(json_text(value, path), json_present(value, path)))
-
-
 def _findings(rows: DataFrame, place: list[str], values: dict[str, Column]) -> DataFrame:
     keys = [*DOCUMENT, *place]
     columns = rows.select(*keys, *(value.alias(field) for field, value in values.items()))

@@ -37,5 +37,8 @@ class Location:
         if not self._files.rename(self._path, target._path):
             raise OSError(f"Could not move {self.uri()} to {target.uri()}")
 
+    def remove(self) -> None:
+        self._files.delete(self._path, True)
+
     def remove_when_spark_exits(self) -> None:
         self._files.deleteOnExit(self._path)

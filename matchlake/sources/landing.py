@@ -6,6 +6,7 @@ through Arrow's file systems (local or mounted folders, HDFS, S3, GCS and Azure)
 """
 
 import posixpath
+import uuid
 from collections.abc import Iterator
 from functools import partial
 
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 
 from matchlake.functions.dates import utc_from_micros
 from matchlake.functions.shipping import ship_with_tasks
-from matchlake.operators.versions import latest_per_key
+from matchlake.operators.joins import lookup
 from matchlake.sources.filesystem import Location
 
 ship_with_tasks(__name__)
@@ -29,26 +30,32 @@ _MANIFEST_SCHEMA = "path string, upload_id bigint, file_name string, modified_ts
 _ENTRY = pa.schema({"path": pa.string(), "is_folder": pa.bool_(), "file_bytes": pa.int64(), "micros": pa.int64()})
 _ENTRY_SCHEMA = "path string, is_folder boolean, file_bytes bigint, micros bigint"
 
+_SUBFOLDERS = 1024
 _BATCH_BYTES = 16 * 1024 * 1024
 
 Batches = Iterator[pa.RecordBatch]
 
 
 def current_files(uploads: DataFrame) -> DataFrame:
-    """The last upload of each file name, which is what the landing folder holds."""
-    last_uploads = uploads.groupBy("file_name").agg(F.max("upload_id").alias("upload_id"))
-    return uploads.join(last_uploads.select("upload_id"), "upload_id", "left_semi")
+    """The last upload of each file name, which is what the landing folder shows."""
+    return uploads.join(_last_uploads(uploads).selectExpr("last_upload_id AS upload_id"), "upload_id", "left_semi")
+
+
+def with_superseded(rows: DataFrame, uploads: DataFrame) -> DataFrame:
+    """Add `superseded`: whether `uploads` has a later upload of the row's file name."""
+    marked = lookup(rows, _last_uploads(uploads), ["file_name"])
+    return marked.selectExpr(*rows.columns, "upload_id < last_upload_id AS superseded")
 
 
 def land_uploads(uploads: DataFrame, folder: str) -> str:
-    """Write the current file of every name in an upload log to `folder`, and return the folder.
+    """Write each upload of a log to `folder` as a file of its own, and return the folder.
 
-    A name always maps to the same path, so a task that is run again rewrites the same files.
+    Contents are written where they are read, without a shuffle. Readers of the folder see only the
+    last upload of each name. A task that is run again writes the same files, each in one move.
     """
-    digest = F.sha2("file_name", 256)
-    readable_end = F.right(F.regexp_replace("file_name", "[^A-Za-z0-9.]", "-"), F.lit(80))
-    path = F.concat(F.left(digest, F.lit(2)), F.lit("/"), digest, F.lit("-"), readable_end)
-    files = current_files(uploads).select(path.alias("path"), "upload_id", "file_name", "modified_ts", "content")
+    readable_end = "right(regexp_replace(file_name, '[^A-Za-z0-9.]', '-'), 80)"
+    path = f"concat(pmod(hash(upload_id), {_SUBFOLDERS}), '/', upload_id, '-', {readable_end}) AS path"
+    files = uploads.selectExpr(path, "upload_id", "file_name", "modified_ts", "content")
     written = files.mapInArrow(partial(_write_files, _arrow_uri(uploads.sparkSession, folder)), _MANIFEST_SCHEMA)
     written.write.mode("append").parquet(f"{folder}/{_MANIFEST}/uploads")
     return folder
@@ -70,7 +77,8 @@ def list_landing(spark: SparkSession, folder: str) -> DataFrame:
         .mapInArrow(partial(expand, True), _ENTRY_SCHEMA)
         .where("NOT is_folder")
     )
-    return entries.join(_read_manifest(spark, folder), "path", "left").select(
+    described = entries.join(_read_manifest(spark, folder), "path", "left")
+    return described.where("superseded IS NOT TRUE").select(
         "path",
         F.coalesce("file_name", "path").alias("file_name"),
         F.coalesce("modified_ts", utc_from_micros("micros")).alias("modified_ts"),
@@ -93,10 +101,15 @@ def read_landing(spark: SparkSession, folder: str, prefix: str = "") -> DataFram
     return files.selectExpr("file_name", "modified_ts", "string(content) AS content")
 
 
+def _last_uploads(uploads: DataFrame) -> DataFrame:
+    return uploads.groupBy("file_name").agg(F.max("upload_id").alias("last_upload_id"))
+
+
 def _read_manifest(spark: SparkSession, folder: str) -> DataFrame:
     manifest = f"{folder}/{_MANIFEST}/uploads"
     present = [manifest] if Location(spark, manifest).exists() else []
-    return latest_per_key(spark.read.schema(_MANIFEST_SCHEMA).parquet(*present), ["path"], ["upload_id"])
+    uploads = spark.read.schema(_MANIFEST_SCHEMA).parquet(*present)
+    return with_superseded(uploads.distinct(), uploads)
 
 
 def _arrow_uri(spark: SparkSession, folder: str) -> str:
@@ -106,11 +119,14 @@ def _arrow_uri(spark: SparkSession, folder: str) -> str:
 
 def _write_files(uri: str, batches: Batches) -> Batches:
     files, root = fs.FileSystem.from_uri(uri)
+    unfinished = posixpath.join(root, _MANIFEST, "unfinished", uuid.uuid4().hex)
+    files.create_dir(posixpath.dirname(unfinished))
     for batch in batches:
         for path, content in zip(batch["path"].to_pylist(), batch["content"], strict=True):
-            files.create_dir(posixpath.join(root, posixpath.dirname(path)))
-            with files.open_output_stream(posixpath.join(root, path), compression=None) as stream:
+            with files.open_output_stream(unfinished, compression=None) as stream:
                 stream.write(content.as_buffer())
+            files.create_dir(posixpath.join(root, posixpath.dirname(path)))
+            files.move(unfinished, posixpath.join(root, path))
         yield batch.drop_columns("content")
 
 

@@ -2,11 +2,16 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from matchlake.sources.filesystem import Location
 
+_steps_in_scope: ContextVar[list[Location] | None] = ContextVar("steps_in_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a local session may leave it unset."""
@@ -29,10 +34,27 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into the shared folder and read them back.
 
     The copy survives the loss of any executor, cuts the lineage of an iteration, and has a known
-    size when Spark plans joins against it. It is removed when the application ends.
+    size when Spark plans joins against it. It is removed when the application ends, or earlier
+    inside `short_lived_steps`.
     """
     spark = rows.sparkSession
     folder = new_folder(spark, "step")
     rows.write.parquet(folder)
-    Location(spark, folder).remove_when_spark_exits()
+    if (steps := _steps_in_scope.get()) is None:
+        Location(spark, folder).remove_when_spark_exits()
+    else:
+        steps.append(Location(spark, folder))
     return spark.read.schema(rows.schema).parquet(folder)
+
+
+@contextmanager
+def short_lived_steps() -> Iterator[None]:
+    """Remove what `materialize` writes inside the block once it ends, so that a long-running job leaves no trail."""
+    steps: list[Location] = []
+    token = _steps_in_scope.set(steps)
+    try:
+        yield
+    finally:
+        _steps_in_scope.reset(token)
+        for step in steps:
+            step.remove()

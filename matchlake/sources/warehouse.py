@@ -12,6 +12,7 @@ Nothing is ever deleted. A table takes one writer at a time and any number of re
 
 import uuid
 from collections.abc import Iterable
+from functools import lru_cache
 from typing import NamedTuple
 from urllib.parse import quote, unquote
 
@@ -44,14 +45,20 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = (root or new_folder(spark, "warehouse")).rstrip("/")
+        # A finished write never changes, so the files behind a list of them are looked up only once.
+        self._read = lru_cache(maxsize=64)(self._scan)
 
     def read(self, table: Table) -> DataFrame:
         """The table's current rows; none if it was never written."""
-        return self._read(table, "accepted").drop(REASON)
+        return self._read(table, self._loads(table), "accepted").drop(REASON)
 
     def read_quarantine(self, table: Table) -> DataFrame:
         """The rows that were set aside instead of entering the table, with their reason."""
-        return self._read(table, "quarantined")
+        return self._read(table, self._loads(table), "quarantined")
+
+    def read_with_quarantine(self, table: Table) -> DataFrame:
+        """Both kinds of rows; `reason` is null for those in the table."""
+        return self.read(table).unionByName(self.read_quarantine(table), allowMissingColumns=True)
 
     def has(self, table: Table) -> bool:
         """Whether a write to the table has ever finished."""
@@ -85,7 +92,7 @@ class Warehouse:
 
     def compact(self, table: Table) -> DataFrame:
         """Rewrite a table that has grown by many writes as a single one, with its quarantine."""
-        return self.replace(table, self.read(table).unionByName(self.read_quarantine(table), allowMissingColumns=True))
+        return self.replace(table, self.read_with_quarantine(table))
 
     def replace_partitions(self, table: Table, rows: DataFrame, values: Iterable[int]) -> DataFrame:
         """Make `rows` the content of the partitions `values`, emptying those that get no row."""
@@ -108,14 +115,14 @@ class Warehouse:
     def _accepted_folder(self, table: Table, load_id: str) -> str:
         return f"{self._folder(table)}/load={load_id}/status=accepted"
 
-    def _loads(self, table: Table) -> list[_Load]:
+    def _loads(self, table: Table) -> tuple[_Load, ...]:
         """Finished writes from the last replacement on, oldest first."""
         markers = Location(self.spark, f"{self._folder(table)}/_done").child_names()
         loads = [_Load(*marker.split(".", 2)) for marker in markers]
         start = max((place for place, load in enumerate(loads) if load.mode == "replace"), default=0)
-        return loads[start:]
+        return tuple(loads[start:])
 
-    def _data_folders(self, table: Table, loads: list[_Load]) -> list[str]:
+    def _data_folders(self, table: Table, loads: tuple[_Load, ...]) -> list[str]:
         if not table.partition_column:
             return [f"{self._folder(table)}/load={load.id}" for load in loads]
         by_partition: dict[str, list[str]] = {}
@@ -127,8 +134,7 @@ class Warehouse:
                     by_partition[name] = [*earlier, f"{parent}/{name}"]
         return [folder for folders in by_partition.values() for folder in folders]
 
-    def _read(self, table: Table, status: str) -> DataFrame:
-        loads = self._loads(table)
+    def _scan(self, table: Table, loads: tuple[_Load, ...], status: str) -> DataFrame:
         folders = self._data_folders(table, loads)
         if not folders:
             return table.conform(self.spark.sql(f"SELECT string(NULL) AS {REASON} LIMIT 0"), REASON)

@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from matchlake.clean.matches import current_matches
+from matchlake.clean.tallies import distinct_rows
 from matchlake.operators.joins import lookup
 from matchlake.sources.scratch import materialize
 from matchlake.sources.table import Table
@@ -48,5 +49,5 @@ def refresh_years(
     touched = arriving.select("event_year").union(leaving.select("event_year")).distinct()
     years = sorted(row.event_year for row in touched.collect())
     staying = lookup(stored.where(stored.event_year.isin(years)), changed, [MATCH_NUMBER], "left_anti")
-    warehouse.replace_partitions(YEARLY_DELIVERIES, staying.unionByName(arriving.distinct()), years)
+    warehouse.replace_partitions(YEARLY_DELIVERIES, staying.unionByName(distinct_rows(arriving)), years)
     return years

@@ -11,24 +11,29 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from matchlake.operators.joins import lookup
 from matchlake.sources.filesystem import Location
-from matchlake.sources.scratch import new_folder
+from matchlake.sources.scratch import new_folder, short_lived_steps
 from matchlake.sources.warehouse import Warehouse
 
 StreamingJob = Callable[[DataFrame, Warehouse], DataStreamWriter]
 
-REPLAY_BATCHES = 3
-
 
 def for_each_batch(stream: DataFrame, handle: Callable[[DataFrame], object]) -> DataStreamWriter:
     """A writer that passes each batch's new or updated rows to `handle`."""
-    return stream.writeStream.outputMode("update").foreachBatch(lambda batch, _batch_id: handle(batch))
+
+    def handle_and_tidy_up(batch: DataFrame, _batch_id: int) -> None:
+        with short_lived_steps():
+            handle(batch)
+
+    return stream.writeStream.outputMode("update").foreachBatch(handle_and_tidy_up)
 
 
-def within_range_of(stored: DataFrame, batch: DataFrame, column: str) -> DataFrame:
-    """The stored rows whose `column` lies within the batch's range, which lets Parquet skip other files."""
-    low, high = batch.agg(F.min(column), F.max(column)).first()
-    return stored.where(F.col(column).between(F.lit(low), F.lit(high)))
+def stored_rows_for(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """The stored rows whose key occurs in the batch. The batch's range of keys lets Parquet skip other files."""
+    low, high = batch.agg(F.min(key), F.max(key)).first()
+    in_range = stored.where(F.col(key).between(F.lit(low), F.lit(high)))
+    return lookup(in_range, batch.select(key).distinct(), [key], "left_semi")
 
 
 def drain(writer: DataStreamWriter, checkpoint_dir: str) -> None:
@@ -36,15 +41,15 @@ def drain(writer: DataStreamWriter, checkpoint_dir: str) -> None:
     writer.option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start().awaitTermination()
 
 
-def replay(rows: DataFrame, arrive_by: str, job: StreamingJob, warehouse: Warehouse) -> None:
-    """Backfill a job from a stored table, which arrives in a feed folder in several parts.
+def replay(rows: DataFrame, arrive_by: str, job: StreamingJob, warehouse: Warehouse, parts: int = 2) -> None:
+    """Backfill a job from a stored table, which arrives in a feed folder in `parts` batches.
 
     Rows with equal `arrive_by` arrive together. The stream stops after each part and resumes from
     its checkpoint for the next, as a scheduled job would.
     """
     spark = rows.sparkSession
     folder = new_folder(spark, "replay")
-    part = F.pmod(F.xxhash64(arrive_by), F.lit(REPLAY_BATCHES))
+    part = F.pmod(F.xxhash64(arrive_by), F.lit(parts))
     rows.withColumn("part", part).write.partitionBy("part").parquet(f"{folder}/waiting")
     Location(spark, f"{folder}/feed").create_folder()
     for number, name in enumerate(Location(spark, f"{folder}/waiting").child_names()):

@@ -4,16 +4,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from matchlake.clean.tallies import IS_BALL, IS_ILLEGAL, SPAN, last_over, over_balls, positions, tally, with_wickets
+from matchlake.clean.tallies import (
+    IS_BALL,
+    IS_ILLEGAL,
+    SPAN,
+    distinct_rows,
+    last_over,
+    over_balls,
+    positions,
+    tally,
+    with_wickets,
+)
 from matchlake.functions.text import plain_integer
+from matchlake.operators.concurrency import run_together
 from matchlake.operators.joins import lookup, resolve_names
 from matchlake.sources.scratch import materialize
 from matchlake.sources.table import Table
 from matchlake.sources.warehouse import Warehouse
 from matchlake.star import dimensions
-from matchlake.star.delivery_fact import CORRECTED_DELIVERY_FACT, EVENT_DEFAULTS, ROW
-from matchlake.streaming.batches import for_each_batch, within_range_of
-from matchlake.tables import INNINGS, MATCH_NUMBER, PLAYERS, TEAMS
+from matchlake.star.delivery_fact import CORRECTED_DELIVERY_FACT, EVENT_DEFAULTS, LINE_UP
+from matchlake.streaming.batches import for_each_batch, stored_rows_for
+from matchlake.tables import DELIVERY_ROW, INNINGS, MATCH_NUMBER, PLAYERS, TEAMS
 
 BATTING_ROLES = ("batter", "non_striker")
 
@@ -49,8 +60,8 @@ LIVE_DELIVERY_FACT = Table(
         **{name: sql_type for name, sql_type in CORRECTED_DELIVERY_FACT.columns.items() if name != "bowler_id"},
         "bowler": "string",
     },
-    key=ROW,
-    required=(*ROW, "team_id", "batter_id", "non_striker_id"),
+    key=DELIVERY_ROW,
+    required=(*DELIVERY_ROW, "team_id", "batter_id", "non_striker_id"),
     parents={"team_id": TEAMS, "batter_id": PLAYERS, "non_striker_id": PLAYERS},
 )
 
@@ -64,30 +75,36 @@ def keep_scores(deliveries: DataFrame, warehouse: Warehouse) -> DataStreamWriter
 
     def update(batch: DataFrame) -> None:
         words = tally(batch, "team_name", "total", ball_bits=IS_BALL, illegal_bits=IS_ILLEGAL, row_bits="true")
-        arrived = materialize(with_wickets(words, batch))
-        stored = within_range_of(warehouse.append(SCORE_TALLIES, arrived), arrived, MATCH_NUMBER)
-        warehouse.upsert(SCOREBOARD, _scores(lookup(stored, arrived.select(*INNINGS).distinct(), INNINGS, "left_semi")))
+        tallies = warehouse.append(SCORE_TALLIES, with_wickets(words, batch))
+        warehouse.upsert(SCOREBOARD, _scores(stored_rows_for(tallies, batch, MATCH_NUMBER)))
 
-    return for_each_batch(deliveries.select(*ROW, "extra_type", *_TALLIED), update)
+    return for_each_batch(deliveries.select(*DELIVERY_ROW, "extra_type", *_TALLIED), update)
 
 
 def append_to_fact(deliveries: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Append each delivery row to the live fact once, after adding the teams and batters that are new."""
 
     def append(batch: DataFrame) -> None:
-        batters = materialize(
-            batch.select("team_name", F.explode(F.array(*BATTING_ROLES)).alias("player_name")).distinct()
+        ids, new_rows = run_together(
+            warehouse.spark, lambda: _ensure_batters(warehouse, batch), lambda: _not_yet_stored(warehouse, batch)
         )
-        teams = dimensions.add_teams(warehouse, batters)
-        players = dimensions.player_ids(dimensions.add_players(warehouse, batters), teams)
-        ids = materialize(batters.join(players, batters.columns).join(dimensions.team_ids(teams), "team_name"))
-
-        stored = within_range_of(warehouse.read(LIVE_DELIVERY_FACT), batch, MATCH_NUMBER)
-        new_rows = batch.distinct().join(stored, list(ROW), "left_anti")
         rows = resolve_names(new_rows, ["team_name", *BATTING_ROLES], [ids], _with_batting_ids)
         warehouse.append(LIVE_DELIVERY_FACT, rows.withColumn("runs", plain_integer("runs")).fillna(EVENT_DEFAULTS))
 
-    return for_each_batch(deliveries.select(*ROW, "team_name", "bowler", *BATTING_ROLES, "runs", *EVENT_DEFAULTS), append)
+    return for_each_batch(deliveries.select(*DELIVERY_ROW, *LINE_UP, "runs", *EVENT_DEFAULTS), append)
+
+
+def _ensure_batters(warehouse: Warehouse, batch: DataFrame) -> DataFrame:
+    """Add the batch's unknown teams and batters to the dimensions, and return the ids of all its batters."""
+    batters = materialize(batch.select("team_name", F.explode(F.array(*BATTING_ROLES)).alias("player_name")).distinct())
+    teams = dimensions.add_teams(warehouse, batters)
+    players = dimensions.player_ids(dimensions.add_players(warehouse, batters), teams)
+    return materialize(lookup(batters.join(players, batters.columns), dimensions.team_ids(teams), ["team_name"]))
+
+
+def _not_yet_stored(warehouse: Warehouse, batch: DataFrame) -> DataFrame:
+    stored = stored_rows_for(warehouse.read(LIVE_DELIVERY_FACT), batch, MATCH_NUMBER).select(*DELIVERY_ROW)
+    return distinct_rows(batch).join(materialize(stored), stored.columns, "left_anti")
 
 
 def _scores(tallies: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from matchlake.operators.joins import lookup
 from matchlake.operators.versions import latest_per_key
 from matchlake.sources.table import Table
 from matchlake.sources.warehouse import Warehouse
-from matchlake.streaming.batches import for_each_batch, within_range_of
+from matchlake.streaming.batches import for_each_batch, stored_rows_for
 from matchlake.tables import DOCUMENT, LINEAGE, MATCH_NUMBER, RECENCY
 
 _NUMBERED_DOCUMENT = {MATCH_NUMBER: "bigint", **{name: LINEAGE[name] for name in DOCUMENT}}
@@ -64,9 +64,7 @@ def alert_on_duplicates(details: DataFrame, warehouse: Warehouse) -> DataStreamW
 
     def alert(batch: DataFrame) -> None:
         claims = warehouse.append(NUMBER_CLAIMS, batch)
-        numbers = batch.select(MATCH_NUMBER).distinct()
-        touched = lookup(within_range_of(claims, batch, MATCH_NUMBER), numbers, [MATCH_NUMBER], "left_semi")
-        warehouse.upsert(DUPLICATE_ALERTS, _clashes(touched.distinct()))
+        warehouse.upsert(DUPLICATE_ALERTS, _clashes(stored_rows_for(claims, batch, MATCH_NUMBER).distinct()))
 
     return for_each_batch(details.select(*NUMBER_CLAIMS.columns).where(f"{MATCH_NUMBER} IS NOT NULL"), alert)
 

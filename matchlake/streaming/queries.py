@@ -19,7 +19,7 @@ from matchlake.tables import MATCH_NUMBER, PLAYERS, RAW_MATCHES, TEAMS
 def stream_load_raw(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Load uploads into the raw table as they arrive, each file version exactly once."""
     warehouse = Warehouse(spark, warehouse_dir)
-    replay(read_for_parsing(spark, data_dir, "landed_files"), "upload_id", uploads.load_versions, warehouse)
+    replay(read_for_parsing(spark, data_dir, "landed_files"), "upload_id", uploads.load_versions, warehouse, parts=3)
     return with_match_number(warehouse.read(RAW_MATCHES)).select(
         "stg_file_name",
         "stg_file_hashkey",

@@ -23,6 +23,9 @@ RECENCY = ("stg_modified_ts", "stg_file_name", "stg_file_row_number")
 INNINGS = (MATCH_NUMBER, "innings_no")
 POSITION = (*INNINGS, "over_no", "ball_no")
 
+# Delivery rows that agree in these columns are copies.
+DELIVERY_ROW = (*POSITION, "row_no")
+
 UPLOADS = Table(
     "land",
     "uploads",

@@ -2,7 +2,7 @@
 
 import math
 import random
-from collections import Counter, defaultdict
+from collections import defaultdict
 from datetime import date
 from functools import cache
 from statistics import fmean

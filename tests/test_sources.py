@@ -8,11 +8,12 @@ from types import SimpleNamespace
 
 import pytest
 
+from matchlake.operators.concurrency import run_together
 from matchlake.quality.reports import validate
 from matchlake.raw.documents import to_raw_rows
 from matchlake.sources import warehouse as warehouse_module
 from matchlake.sources.landing import land_uploads, list_landing, read_landing
-from matchlake.sources.scratch import materialize, shared_folder
+from matchlake.sources.scratch import materialize, shared_folder, short_lived_steps
 from matchlake.sources.table import Table
 from tests.support import samples
 from tests.support.settings import final_plan
@@ -134,3 +135,14 @@ def test_cluster_without_a_shared_folder_is_refused():
     assert shared_folder(SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "/shared"})) == "/shared"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_short_lived_steps_are_removed_and_others_stay(spark):
+    def files_of_a_step():
+        return [Path(path.removeprefix("file://")) for path in materialize(spark.range(3)).inputFiles()]
+
+    lasting = files_of_a_step()
+    with short_lived_steps():
+        (passing,) = run_together(spark, files_of_a_step)
+        assert all(path.exists() for path in passing)
+    assert all(path.exists() for path in lasting) and not any(path.exists() for path in passing)
