@@ -122,7 +122,8 @@ def recent_form(deliveries: DataFrame, details: DataFrame) -> DataFrame:
 
 def score_quantiles(deliveries: DataFrame, details: DataFrame) -> DataFrame:
     """Sketched quantiles of individual scores per format and year; ranks are off by at most 0.1%."""
-    scores = count_balls(deliveries, "batter", "runs").groupBy(*INNINGS, "batter").agg(over_balls("runs").alias("score"))
+    balls = count_balls(deliveries, "batter", "runs")
+    scores = balls.groupBy(*INNINGS, "batter").agg(over_balls("runs").alias("score"))
     matches = current_matches(details, "match_type", "event_year").dropna()
     sketch = F.percentile_approx("score", list(SCORE_QUANTILES.values()), 1000)
     spread = (

@@ -18,7 +18,7 @@ from matchlake.functions.json_values import json_as, json_string, with_parsed
 from matchlake.operators.joins import lookup
 from matchlake.operators.sequences import with_place
 from matchlake.operators.versions import earliest_per_key
-from matchlake.tables import INNINGS, MATCH_NUMBER, POSITION, SIDES
+from matchlake.tables import DELIVERY_ROW, INNINGS, MATCH_NUMBER, POSITION, SIDES
 
 WICKET = (*POSITION, "player_out", "player_out_kind")
 SEASON = ("season", "match_type", "gender")
@@ -95,7 +95,7 @@ def fielding_credits(deliveries: DataFrame) -> DataFrame:
 
 def extras_conceded(deliveries: DataFrame, details: DataFrame) -> DataFrame:
     """The extra runs that each fielding team gave away per season, with one column per extra type."""
-    rows = deliveries.where("extra_type IS NOT NULL").select(*POSITION, "extra_type", "row_no", "team_name", "extra_runs")
+    rows = deliveries.select(*DELIVERY_ROW, "team_name", "extra_type", "extra_runs").where("extra_type IS NOT NULL")
     types = {name: f"extra_type = '{name}'" for name in NAMED_EXTRAS}
     types |= {"other_extras": f"extra_type NOT IN {NAMED_EXTRAS}", "all_extras": "true"}
     per_match = (

@@ -65,7 +65,9 @@ def toss_effect(details: DataFrame) -> DataFrame:
         .cube("match_type", "toss_decision")
         .agg(F.count("*").alias("matches"), F.expr("count_if(winner = toss_winner)").alias("toss_winner_wins"))
         .selectExpr(
-            "*", "toss_winner_wins / matches AS win_share", "(2 * toss_winner_wins - matches) / sqrt(matches) AS z_score"
+            "*",
+            "toss_winner_wins / matches AS win_share",
+            "(2 * toss_winner_wins - matches) / sqrt(matches) AS z_score",
         )
     )
 

@@ -34,7 +34,9 @@ def repair_documents(raw: DataFrame, corrections: DataFrame) -> DataFrame:
     decisions = materialize(_decide(_with_header(raw), corrections))
     survivors = with_parsed(_apply(_with_header(raw.dropDuplicates(list(DOCUMENT))), decisions), "new_info")
     repair = (
-        F.when(F.isnull("new_number"), "none").when(json_type("new_info") == "object", "replaced").otherwise("renumbered")
+        F.when(F.isnull("new_number"), "none")
+        .when(json_type("new_info") == "object", "replaced")
+        .otherwise("renumbered")
     )
     renumbered = json_with_member("header", MATCH_NUMBER, "new_number")
     return (

@@ -30,7 +30,9 @@ def adjusted_ratings(deliveries: DataFrame, iterations: int = ITERATIONS) -> Dat
     def refit(role: str, against: DataFrame) -> DataFrame:
         factor = f"(sum(runs) / {mean_runs!r}D + {PRIOR_BALLS}) / (sum(balls * factor) + {PRIOR_BALLS})"
         return against.groupBy(role).agg(
-            F.sum("balls").alias("balls"), F.sum("runs").alias("runs"), F.expr(factor if mean_runs else "1D").alias("factor")
+            F.sum("balls").alias("balls"),
+            F.sum("runs").alias("runs"),
+            F.expr(factor if mean_runs else "1D").alias("factor"),
         )
 
     def facing(role: str, opponents: DataFrame) -> DataFrame:

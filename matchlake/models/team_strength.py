@@ -53,7 +53,8 @@ def _fit_by_newton(pairs: pa.Table, tolerance: float) -> pa.Table:
         diagonal = np.bincount(team, links) + 2 * _chance(rating) * _chance(-rating)
         step = _solve_linked(diagonal, team, opponent, links, surplus)
         trials = (rating + step / 2**halvings for halvings in range(40))
-        better = next((trial for trial in trials if np.linalg.norm(surplus_wins(trial)) < np.linalg.norm(surplus)), None)
+        error = np.linalg.norm(surplus)
+        better = next((trial for trial in trials if np.linalg.norm(surplus_wins(trial)) < error), None)
         if better is None:
             break
         rating = better

@@ -18,6 +18,7 @@ BANDS = 16
 HASHES_PER_BAND = 6
 
 _TILE_SIZE = 256
+_EVERY_TILE = "explode(sequence(0, tiles - 1)) AS tile"
 
 
 def similar_sets(rows: DataFrame, set_id: str, element: Sequence[str], threshold: float) -> DataFrame:
@@ -56,7 +57,8 @@ def _band_buckets(elements: DataFrame, element: Sequence[str]) -> DataFrame:
 def _families_of_equal_sets(members: DataFrame) -> DataFrame:
     """One row (id, size, leader) per set. Sets are equal if their sizes and 128-bit fingerprints are."""
     halves = (F.expr(f"bit_xor(xxhash64({seed}, text)) AS half_{seed}") for seed in (1, 2))
-    prints = members.select("id", F.to_json("element").alias("text")).groupBy("id").agg(F.count("*").alias("size"), *halves)
+    texts = members.select("id", F.to_json("element").alias("text"))
+    prints = texts.groupBy("id").agg(F.count("*").alias("size"), *halves)
     content = ["size", "half_1", "half_2"]
     leaders = prints.groupBy(*content).agg(F.min("id").alias("leader"))
     return lookup(prints, leaders, content, "inner").select("id", "size", "leader")
@@ -68,7 +70,7 @@ def _bucket_mates(entries: DataFrame, threshold: float) -> DataFrame:
         "tiles", F.expr(f"int(ceil(sets / {_TILE_SIZE}))")
     )
     firsts = tiled.selectExpr("bucket", "pmod(hash(id), tiles) AS tile", "id AS first", "size AS first_size")
-    seconds = tiled.selectExpr("bucket", "explode(sequence(0, tiles - 1)) AS tile", "id AS second", "size AS second_size")
+    seconds = tiled.selectExpr("bucket", _EVERY_TILE, "id AS second", "size AS second_size")
     return (
         firsts.join(seconds, ["bucket", "tile"])
         .where("first < second")
@@ -90,11 +92,11 @@ def _expand_families(leader_pairs: DataFrame, families: DataFrame) -> DataFrame:
     """Turn pairs of leaders into pairs of the sets they stand for, spreading each large family over tasks."""
     tasks = int(families.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ones = leader_pairs.join(families.selectExpr("leader AS first", "id AS one"), "first")
-    sizes = families.groupBy(F.col("leader").alias("second")).agg(F.expr(f"int(ceil(count(*) / {_TILE_SIZE})) AS tiles"))
+    sizes = families.groupBy("leader").agg(F.expr(f"int(ceil(count(*) / {_TILE_SIZE}))")).toDF("second", "tiles")
     others = lookup(families.selectExpr("leader AS second", "id AS other"), sizes, ["second"], "inner")
     return (
         lookup(ones, sizes, ["second"], "inner")
-        .selectExpr("first", "second", "one", "similarity", "explode(sequence(0, tiles - 1)) AS tile")
+        .selectExpr("first", "second", "one", "similarity", _EVERY_TILE)
         .repartition(tasks, "second", "tile")
         .join(others.selectExpr("second", "other", "pmod(hash(other), tiles) AS tile"), ["second", "tile"])
         .where("first != second OR one < other")

@@ -5,28 +5,47 @@ from pyspark.sql import functions as F
 
 from matchlake.clean.flatten import RESULT_DECLARED, TIE
 from matchlake.clean.matches import current_matches
-from matchlake.clean.tallies import SPAN, positions, tally, with_side_scores
+from matchlake.clean.tallies import IS_BALL, SPAN, positions, tally, with_side_scores
 from matchlake.functions.text import plain_integer
-from matchlake.operators.joins import lookup
+from matchlake.operators.joins import lookup, union_all
+from matchlake.operators.versions import drop_copies
 from matchlake.raw.balls import PLAYER_ROLES, RUN_COUNTS
+from matchlake.sources.scratch import materialize
 from matchlake.tables import MATCH_NUMBER, NOT_AVAILABLE, POSITION, SIDES
 
+_RUN_PROBLEM = """CASE WHEN runs IS NULL OR extras IS NULL OR total IS NULL THEN 'unreadable'
+                       WHEN total - runs != extras THEN 'total_mismatch'
+                       WHEN extras != listed_extras THEN 'extras_mismatch' END"""
+
 
 def run_arithmetic_problems(deliveries: DataFrame) -> DataFrame:
-    """The balls whose run counts are unreadable, or disagree with each other or with the listed extras."""
+    """The balls whose run counts are unreadable, or disagree with each other or with the listed extras.
+
+    Most balls add up and have no extras. Those are not shuffled, and are only looked up again in the
+    rare case that a further row of theirs lists extras.
+    """
+    rows = deliveries.withColumns({name: plain_integer(name) for name in RUN_COUNTS})
+    balls = rows.where(IS_BALL)
+    notable = balls.where("(total = runs AND extras = 0 AND extra_runs IS NULL) IS NOT TRUE")
     listed = (
-        deliveries.where("extra_runs IS NOT NULL")
+        rows.where("extra_runs IS NOT NULL")
         .select(*POSITION, "extra_type", "extra_runs")
         .distinct()
         .groupBy(*POSITION)
         .agg(F.sum("extra_runs").alias("listed_extras"))
     )
-    balls = deliveries.where("row_no = 1").select(*POSITION, *(plain_integer(name).alias(name) for name in RUN_COUNTS))
-    problem = """CASE WHEN runs IS NULL OR extras IS NULL OR total IS NULL THEN 'unreadable'
-                      WHEN total - runs != extras THEN 'total_mismatch'
-                      WHEN extras != listed_extras THEN 'extras_mismatch' END AS problem"""
-    checked = lookup(balls, listed, POSITION).fillna(0, "listed_extras")
-    return checked.selectExpr(*POSITION, problem, *RUN_COUNTS, "listed_extras").where("problem IS NOT NULL").distinct()
+    doubtful = materialize(
+        drop_copies(notable.selectExpr(*POSITION, *RUN_COUNTS, "true AS is_notable"), POSITION)
+        .join(listed, list(POSITION), "full")
+        .fillna({"listed_extras": 0, "is_notable": False})
+        .where(f"{_RUN_PROBLEM} IS NOT NULL")
+    )
+    unexpected = lookup(balls, doubtful.where("NOT is_notable").select(*listed.columns), POSITION, "inner")
+    findings = [
+        found.selectExpr(*POSITION, f"{_RUN_PROBLEM} AS problem", *RUN_COUNTS, "listed_extras")
+        for found in (doubtful.where("is_notable"), unexpected)
+    ]
+    return union_all(findings).where("problem IS NOT NULL").distinct()
 
 
 def result_mismatches(details: DataFrame, deliveries: DataFrame) -> DataFrame:

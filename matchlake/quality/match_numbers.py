@@ -10,6 +10,25 @@ from matchlake.operators.versions import latest_per_key
 from matchlake.sources.scratch import materialize
 from matchlake.tables import DOCUMENT, MATCH_NUMBER, RECENCY, SIDES
 
+_COPIES_PER_CHUNK = 256
+
+
+def duplicate_rows(details: DataFrame) -> DataFrame:
+    """Every row whose number stands on several rows, in order of number.
+
+    A sort cannot spread identical rows over tasks, so they are sorted as counted chunks and then unfolded.
+    """
+    shown = [MATCH_NUMBER, "event_name", "stg_file_name", "stg_file_row_number"]
+    counted = details.groupBy(*shown).agg(F.count("*").alias("copies"))
+    shared = details.groupBy(MATCH_NUMBER).agg(F.count("*").alias("rows_with_number")).where("rows_with_number > 1")
+    return (
+        lookup(counted, shared, [MATCH_NUMBER], "inner")
+        .withColumn("first_copy", F.expr(f"explode(sequence(0, copies - 1, {_COPIES_PER_CHUNK}))"))
+        .orderBy(*shown, "first_copy")
+        .withColumn("copy", F.expr(f"explode(sequence(1, least(copies - first_copy, {_COPIES_PER_CHUNK})))"))
+        .select(*shown, "rows_with_number")
+    )
+
 
 def repair_proposals(details: DataFrame) -> DataFrame:
     """Sort the documents of each shared number into "keep", "delete" and "renumber".
@@ -31,7 +50,7 @@ def repair_proposals(details: DataFrame) -> DataFrame:
         .join(taken, "next_number", "left")
     )
     marked = shared.join(best.selectExpr(*DOCUMENT, "true AS is_best"), list(DOCUMENT), "left")
-    proposal = f"CASE WHEN is_best IS NULL THEN 'delete' WHEN {playing_order} = earliest THEN 'keep' ELSE 'renumber' END"
+    proposal = f"if(is_best, if({playing_order} = earliest, 'keep', 'renumber'), 'delete')"
     return (
         lookup(marked, numbers, [MATCH_NUMBER])
         .withColumn("proposal", F.expr(proposal))
@@ -52,7 +71,8 @@ def number_gaps(details: DataFrame) -> DataFrame:
         .groupBy(F.col(MATCH_NUMBER).alias("number"))
         .agg(F.expr(f"min({document}) != max({document}) AS is_shared"))
     )
-    neighbours = look_back(in_blocks(numbers, ["number"]), [], ["number"], lower=last_of(F.struct("number", "is_shared")))
+    lower = last_of(F.struct("number", "is_shared"))
+    neighbours = look_back(in_blocks(numbers, ["number"]), [], ["number"], lower=lower)
     return neighbours.where("lower.number + 1 < number").selectExpr(
         "lower.number + 1 AS gap_start",
         "number - 1 AS gap_end",

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchlake.operators.constraints import key_violations, missing_parents, null_counts, rows_with_repeated_key
+from matchlake.operators.constraints import key_violations, missing_parents, null_counts
 from matchlake.operators.joins import union_all
 from matchlake.operators.similarity import similar_sets
 from matchlake.quality import audits, checks, match_numbers
@@ -107,10 +107,7 @@ def count_rows_per_match(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def find_duplicate_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """List, by number, every clean match row whose number is used more than once, with its event and file."""
-    rows = read_input(spark, data_dir, "match_details").select(
-        MATCH_NUMBER, "event_name", "stg_file_name", "stg_file_row_number"
-    )
-    return rows_with_repeated_key(rows, [MATCH_NUMBER], "rows_with_number").orderBy(*rows.columns)
+    return match_numbers.duplicate_rows(read_input(spark, data_dir, "match_details"))
 
 
 def propose_key_repairs(spark: SparkSession, data_dir: str) -> DataFrame:

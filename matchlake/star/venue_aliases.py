@@ -62,7 +62,11 @@ def merged_venues(details: DataFrame, venues: DataFrame) -> DataFrame:
 
     preference = [~F.col("has_city"), F.isnull("venue_id"), -F.col("matches"), "venue_name", "city"]
     leaders = earliest_per_key(grounds, ["ground"], preference).selectExpr(
-        "ground", "site AS ground_site", "venue_name AS ground_name", "city AS ground_city", "venue_id AS ground_venue_id"
+        "ground",
+        "site AS ground_site",
+        "venue_name AS ground_name",
+        "city AS ground_city",
+        "venue_id AS ground_venue_id",
     )
     difference = """CASE WHEN venue_name = ground_name AND city = ground_city THEN 'none'
                          WHEN site = ground_site THEN 'spelling'

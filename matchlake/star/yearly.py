@@ -43,11 +43,14 @@ def refresh_years(
         matches = matches.where(f"NOT {modified_since(before)}")
     changed = materialize(matches)
     stored = warehouse.read(YEARLY_DELIVERIES)
-    arriving = lookup(deliveries, changed.where("event_year IS NOT NULL"), [MATCH_NUMBER], "inner")
-    leaving = lookup(stored, changed, [MATCH_NUMBER], "left_semi")
+    dated = changed.where("event_year IS NOT NULL")
 
-    touched = arriving.select("event_year").union(leaving.select("event_year")).distinct()
+    gaining = dated.join(deliveries.select(MATCH_NUMBER).distinct(), MATCH_NUMBER, "left_semi")
+    losing = stored.select(MATCH_NUMBER, "event_year").distinct().join(changed, MATCH_NUMBER, "left_semi")
+    touched = gaining.select("event_year").union(losing.select("event_year")).distinct()
     years = sorted(row.event_year for row in touched.collect())
+
     staying = lookup(stored.where(stored.event_year.isin(years)), changed, [MATCH_NUMBER], "left_anti")
-    warehouse.replace_partitions(YEARLY_DELIVERIES, staying.unionByName(distinct_rows(arriving)), years)
+    arriving = distinct_rows(lookup(deliveries, dated, [MATCH_NUMBER], "inner"))
+    warehouse.replace_partitions(YEARLY_DELIVERIES, staying.unionByName(arriving), years)
     return years

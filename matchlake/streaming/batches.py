@@ -31,8 +31,9 @@ def for_each_batch(stream: DataFrame, handle: Callable[[DataFrame], object]) ->
 
 def stored_rows_for(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     """The stored rows whose key occurs in the batch. The batch's range of keys lets Parquet skip other files."""
-    low, high = batch.agg(F.min(key), F.max(key)).first()
-    in_range = stored.where(F.col(key).between(F.lit(low), F.lit(high)))
+    # The bounds travel as text, since a zoneless timestamp would gain a zone on its way through Python.
+    bounds = batch.selectExpr(f"string(min({key}))", f"string(max({key}))").first()
+    in_range = stored.where(F.col(key).between(*(F.lit(bound).cast(batch.schema[key].dataType) for bound in bounds)))
     return lookup(in_range, batch.select(key).distinct(), [key], "left_semi")
 
 

@@ -9,11 +9,21 @@ from matchlake.operators.joins import lookup
 from matchlake.operators.sequences import in_blocks, last_of, look_back
 from matchlake.raw.documents import to_raw_rows, with_validity
 from matchlake.raw.loading import FILE_VERSION, unseen_versions
+from matchlake.sources.scratch import materialize
 from matchlake.sources.table import Table
 from matchlake.sources.warehouse import Warehouse
-from matchlake.streaming.batches import for_each_batch
+from matchlake.streaming.batches import for_each_batch, stored_rows_for
 from matchlake.tables import RAW_MATCHES
 
+_VOLUMES = {"uploads": "bigint", "total_bytes": "bigint", "invalid_uploads": "bigint"}
+
+FILE_HOURS = Table(
+    "audit",
+    "upload_file_hours",
+    {"window_start": "timestamp_ntz", "file_name": "string", **_VOLUMES},
+    merge_key=("window_start", "file_name"),
+)
+
 UPLOAD_HOURS = Table(
     "audit",
     "upload_hours",
@@ -55,16 +65,28 @@ def load_versions(uploads: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
 
 
 def monitor_hours(uploads: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
-    """Keep the uploads, distinct files, bytes and invalid uploads of every clock hour."""
-    hourly = uploads.withColumn("window_start", F.window("modified_ts", "1 hour").start)
-    volumes = with_validity(hourly).selectExpr(
-        "window_start", "1 AS uploads", "octet_length(content) AS total_bytes", "int(NOT is_valid) AS invalid_uploads"
+    """Keep the uploads, distinct files, bytes and invalid uploads of every clock hour.
+
+    A stream cannot count distinct values. Its state therefore holds one row per hour and file, and
+    the hours that a batch changes are summed again from those rows.
+    """
+    per_file = (
+        with_validity(uploads)
+        .groupBy(F.window("modified_ts", "1 hour").start.alias("window_start"), "file_name")
+        .agg(
+            F.count("*").alias("uploads"),
+            F.sum(F.octet_length("content")).alias("total_bytes"),
+            F.count_if(~F.col("is_valid")).alias("invalid_uploads"),
+        )
     )
-    # A stream cannot count distinct values, so each name adds 1 the first time it is seen in an hour.
-    first_sightings = hourly.select("window_start", "file_name").dropDuplicates().selectExpr("window_start", "1 AS files")
-    sums = (F.sum(name).alias(name) for name in UPLOAD_HOURS.columns if name != "window_start")
-    hours = volumes.unionByName(first_sightings, allowMissingColumns=True).groupBy("window_start").agg(*sums)
-    return for_each_batch(hours, lambda changed: warehouse.upsert(UPLOAD_HOURS, changed))
+
+    def update(changed: DataFrame) -> None:
+        changed = materialize(changed)
+        files = stored_rows_for(warehouse.upsert(FILE_HOURS, changed), changed, "window_start")
+        sums = (F.sum(name).alias(name) for name in _VOLUMES)
+        warehouse.upsert(UPLOAD_HOURS, files.groupBy("window_start").agg(F.count("*").alias("files"), *sums))
+
+    return for_each_batch(per_file, update)
 
 
 def track_repairs(uploads: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
@@ -76,7 +98,7 @@ def track_repairs(uploads: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
 
     def track(batch: DataFrame) -> None:
         verdicts = warehouse.append(UPLOAD_VERDICTS, with_validity(batch))
-        names = verdicts.where("NOT is_valid").select("file_name").intersect(batch.select("file_name"))
+        names = stored_rows_for(verdicts.where("NOT is_valid").select("file_name").distinct(), batch, "file_name")
         warehouse.upsert(UPLOAD_FAILURES, _pair_with_repairs(lookup(verdicts, names, ["file_name"], "left_semi")))
 
     return for_each_batch(uploads, track)

@@ -53,7 +53,7 @@ class _Maker(random.Random):
             "match_corrections": self.corrections(),
             "match_details": self.repeated([self.match(place) for place in self.places(110)]),
             "match_players": self.repeated([self.listing() for _ in range(900)]),
-            "deliveries": self.repeated([row for number in self.sample(NUMBERS, 32) for row in self.deliveries(number)]),
+            "deliveries": self.repeated([row for match in self.sample(NUMBERS, 32) for row in self.deliveries(match)]),
             "known_teams": [{"team_id": team_id, "team_name": self.choice(TEAMS[:-2])} for team_id in team_ids],
             "known_players": [
                 {"player_id": 7 * place, "team_id": self.choice([*team_ids, 5000]), "player_name": name}
@@ -105,10 +105,13 @@ class _Maker(random.Random):
         ]
         return samples.ball(*self.choices(PEOPLE, k=3), self.choice([0, 1, 4, 6]), extras, wickets)
 
+    def over(self) -> list[dict]:
+        return [self.ball() for _ in range(self.randint(0, 3))]
+
     def document(self) -> dict:
         teams = self.choices(TEAMS, k=2)
         played = [
-            samples.innings(team, *([self.ball() for _ in range(self.randint(0, 3))] for _ in range(self.randint(0, 2))))
+            samples.innings(team, *(self.over() for _ in range(self.randint(0, 2))))
             for team in self.choices(teams, k=self.randint(0, 3))
         ]
         whole = samples.document(
@@ -127,7 +130,9 @@ class _Maker(random.Random):
             teams=teams,
             toss={"winner": self.choice(teams), "decision": self.choice(["bat", "FIELD", "bat first-up"])},
             outcome=self.choice([{"winner": teams[0]}, {"result": "tie"}, {"result": "no result"}, {"result": "draw"}]),
-            players={team: self.choices(PEOPLE, k=self.randint(0, 2)) for team in [*teams, self.choice(["null", "Zed"])]},
+            players={
+                team: self.choices(PEOPLE, k=self.randint(0, 2)) for team in [*teams, self.choice(["null", "Zed"])]
+            },
             officials={
                 role: self.choices(PEOPLE, k=self.randint(0, 3))
                 for role in ("match_referees", "reserve_umpires", "tv_umpires", "umpires")
@@ -187,7 +192,8 @@ class _Maker(random.Random):
         return rows
 
     def corrections(self) -> list[dict]:
-        new_infos = [None, None, '{"city": "New", "event": {"name": "Redone"}, "x": [null, 1.5]}', "{}", "[1]", "{", "{} x"]
+        usable = '{"city": "New", "event": {"name": "Redone"}, "x": [null, 1.5]}'
+        new_infos = [None, None, usable, "{}", "[1]", "{", "{} x"]
         return [
             samples.correction(
                 correction_id,

@@ -14,6 +14,7 @@ INVALID = object()
 DOCUMENT = ("stg_file_name", "stg_file_row_number", "stg_modified_ts")
 LINEAGE = ("stg_file_name", "stg_file_row_number", "stg_file_hashkey", "stg_modified_ts")
 ROOTS = ("meta", "info", "innings")
+COPIED_FIELDS = ("match_type", "season", "team_type", "overs", "city", "venue", "gender")
 PLAYERS = ("bowler", "batter", "non_striker")
 
 
@@ -158,7 +159,7 @@ def match_row(raw: dict) -> dict:
         "event_year": began and began.year,
         "event_month": began and began.month,
         "event_day": began and began.day,
-        **{name: text(info, name) for name in ("match_type", "season", "team_type", "overs", "city", "venue", "gender")},
+        **{name: text(info, name) for name in COPIED_FIELDS},
         "first_team": text(info, "teams", 0),
         "second_team": text(info, "teams", 1),
         "match_result": "Result declared" if winner else {"tie": "Tie", "no result": "No result"}.get(result, result),
@@ -208,7 +209,8 @@ def balls(raw: dict):
 
 
 def run_counts(ball, read) -> dict:
-    return {name: read(ball, "runs", key) for name, key in (("runs", "batter"), ("extras", "extras"), ("total", "total"))}
+    keys = {"runs": "batter", "extras": "extras", "total": "total"}
+    return {name: read(ball, "runs", key) for name, key in keys.items()}
 
 
 def delivery_rows(raw: dict, complete_only=True) -> list[dict]:

@@ -1,6 +1,7 @@
 """Whole builds: a hand-checked corpus, the rules in plain Python, reruns and failures."""
 
 import json
+import math
 from collections import Counter
 
 import pytest
@@ -22,6 +23,7 @@ from matchlake.tables import (
     MATCH_PLAYERS,
     PLAYERS,
     RAW_MATCHES,
+    SIDES,
     STAR_TABLES,
     TEAM_MEASURES,
     TEAMS,
@@ -78,7 +80,9 @@ def landing_dir(tmp_path):
     final = [innings("C", [ball("C1", "C2", "A1", runs=2)]), innings("A", [ball(bowler="C1", runs=2)])]
     files = {
         "m1.json": OPENER | {"info": OPENER["info"] | {"event": {"name": "Cup", "match_number": 1}}},
-        "m2.json": match(2, 7, "AC", {"result": "tie"}, final, event={"name": "Cup", "stage": "Final"}, venue="Oval, North"),
+        "m2.json": match(
+            2, 7, "AC", {"result": "tie"}, final, event={"name": "Cup", "stage": "Final"}, venue="Oval, North"
+        ),
         "m3.json": match(3, 8, "BC", {"result": "no result"}, venue="Park", city=""),
         "copy.json": OPENER,
         "pair.json": [
@@ -113,7 +117,8 @@ def test_corpus_gives_the_hand_checked_warehouse_twice(spark, make_data, landing
     sizes = {RAW_MATCHES: 6, MATCH_DETAILS: 5, MATCH_PLAYERS: 27, DELIVERIES: 10, PLAYERS: 8, DELIVERY_FACT: 12}
     assert {table: warehouse.read(table).count() for table in sizes} == sizes
     assert column(MATCH_DETAILS, "match_stage", "match_type_number") == ["1", "Final", "NA", "2", "3"]
-    assert column(MATCH_FACT, "match_result", "match_id") == ["Result declared", "Tie", "No result", "Result declared", "draw"]
+    results = column(MATCH_FACT, "match_result", "match_id")
+    assert results == ["Result declared", "Tie", "No result", "Result declared", "draw"]
     assert column(TEAMS, "team_name", "team_name") == ["A", "B", "C", "NA"]
     assert column(DATES, "day_of_week", "date_id") == [6, 0, 1, 2]
     assert column(VENUES, "city", "venue_name") == ["West", "North", "NA"]
@@ -126,7 +131,8 @@ def test_corpus_gives_the_hand_checked_warehouse_twice(spark, make_data, landing
         (table.name, 0) for table in (*CLEAN_TABLES, *STAR_TABLES)
     }
 
-    assert Counter(row.fate for row in document_fates(warehouse).collect()) == {"in_fact": 5, "deleted": 1, "rejected": 4}
+    fates = Counter(row.fate for row in document_fates(warehouse).collect())
+    assert fates == {"in_fact": 5, "deleted": 1, "rejected": 4}
 
     before = {table: rows_of(warehouse.read(table)) for table in (RAW_MATCHES, *CLEAN_TABLES, *STAR_TABLES)}
     builds.build_warehouse(spark, landing_dir, fixes.frame("match_corrections"), warehouse.root)
@@ -162,12 +168,13 @@ def test_files_reach_the_facts_or_a_quarantine(data, warehouse):
     accepted, _ = by_hand.clean_documents(raw, data.rows("match_corrections"))
     matches = list(map(by_hand.match_row, accepted))
     teams = {row[role] for row in matches for role in ("first_team", "second_team", "winner")} - {None}
-    listed = distinct(pick([row for loaded in accepted for row in by_hand.player_rows(loaded)], "country", "player_name"))
+    squads = [row for loaded in accepted for row in by_hand.player_rows(loaded)]
+    listed = distinct(pick(squads, "country", "player_name"))
     ids = Counter(row["player_name"] for row in listed if row["country"] in teams)
 
     expected = []
     for details, loaded in zip(matches, accepted, strict=True):
-        required = part(details, ["event_date", "first_team", "second_team", "match_type", "toss_decision", "match_result"])
+        required = part(details, ["event_date", *SIDES, "match_type", "toss_decision", "match_result"])
         if None in required.values() or details["toss_winner"] not in teams:
             continue
         rows = [row for row in by_hand.delivery_rows(loaded) if row["team_name"] in teams]
@@ -179,7 +186,7 @@ def test_files_reach_the_facts_or_a_quarantine(data, warehouse):
                 "match_id": details["match_type_number"],
                 **part(details, ["event_date", "first_team", "second_team", "winner"]),
                 **{f"total_score_by_{side}": scores[details[side]] for side in ("first_team", "second_team")},
-                "delivery_fact_rows": sum(ids[row["bowler"]] * ids[row["batter"]] * ids[row["non_striker"]] for row in rows),
+                "delivery_fact_rows": sum(math.prod(ids[row[role]] for role in by_hand.PLAYERS) for row in rows),
             }
         )
     assert_same_rows(data.run(queries.files_to_star_schema, warehouse.root), expected)
@@ -195,7 +202,8 @@ def test_every_landed_document_has_one_fate(awkward, warehouse):
     arrived = [row for row in accepted if by_hand.number_of(row) in in_fact]
 
     fates = {(file["file_name"], no): "rejected" for file in files for no, _ in by_hand.rejects(file["content"])}
-    for fate, documents in {"deleted": raw, "quarantined": quarantined, "incomplete": accepted, "in_fact": arrived}.items():
+    stages = {"deleted": raw, "quarantined": quarantined, "incomplete": accepted, "in_fact": arrived}
+    for fate, documents in stages.items():
         fates |= {(row["stg_file_name"], row["stg_file_row_number"]): fate for row in documents}
     assert len(rows) == len(fates)
     assert {(row["stg_file_name"], row["stg_file_row_number"]): row["fate"] for row in rows} == fates
@@ -247,7 +255,9 @@ def test_star_schema_counts_rows_and_orphans(data):
         """
     )
     orphans = {"delivery_fact": counts.pop("orphans")}
-    expected = [{"table_name": name, "row_count": rows, "orphan_rows": orphans.get(name, 0)} for name, rows in counts.items()]
+    expected = [
+        {"table_name": name, "row_count": rows, "orphan_rows": orphans.get(name, 0)} for name, rows in counts.items()
+    ]
     assert_same_rows(data.run(queries.build_star_schema), expected)
 
 
@@ -268,7 +278,8 @@ def test_stopped_and_restarted_run_has_every_document_once(data):
 def test_run_that_fails_while_writing_resumes_at_that_table(landing_dir, warehouse, monkeypatch):
     player_rows = resumable.player_rows
     with monkeypatch.context() as patch, pytest.raises(Exception, match="disk full"):
-        patch.setattr(resumable, "player_rows", lambda raw: player_rows(raw).withColumn("country", F.raise_error("disk full")))
+        failure = F.raise_error("disk full")
+        patch.setattr(resumable, "player_rows", lambda raw: player_rows(raw).withColumn("country", failure))
         resumable.flatten_files(warehouse, landing_dir, "monday/1")
 
     assert not warehouse.has(resumable.STAGED_PLAYERS)

@@ -37,7 +37,8 @@ def test_rows_of_one_ball_are_numbered(make_data, warehouse):
     over = [samples.ball(), samples.ball(extras={"byes": 1, "wides": 1}, wickets=wickets)]
     raw = samples.raw_row("1.json", samples.document(1, [samples.innings("A", over)]))
     make_data(raw_matches=[raw]).run(queries.clean_deliveries, warehouse.root)
-    assert sorted(map(tuple, warehouse.read(DELIVERIES).select("ball_no", "row_no", "extra_type", "player_out").collect())) == [
+    stored = warehouse.read(DELIVERIES).select("ball_no", "row_no", "extra_type", "player_out")
+    assert sorted(map(tuple, stored.collect())) == [
         (1, 1, None, None),
         (2, 1, "byes", "A1"),
         (2, 2, "byes", "A2"),
@@ -63,7 +64,7 @@ def test_squads(data):
 
 def test_balls_repeat_per_extra_type_only(data):
     expected = [
-        {**context, **by_hand.run_counts(ball, by_hand.integer), "extra_type": kind, "extra_runs": by_hand.integer(runs)}
+        context | by_hand.run_counts(ball, by_hand.integer) | {"extra_type": kind, "extra_runs": by_hand.integer(runs)}
         for row in data.rows("raw_matches")
         for _, context, ball in by_hand.balls(row)
         for kind, runs in by_hand.members(ball, "extras").items() or [(None, None)]

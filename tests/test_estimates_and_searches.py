@@ -113,7 +113,8 @@ def test_republished_matches_among_a_large_family_of_copies(make_data):
 def test_every_match_with_deliveries_has_a_place(data):
     rows = sorted(data.run(quality.flag_suspect_scorecards), key=lambda row: row["place"])
     assert [row["place"] for row in rows] == list(range(1, len(rows) + 1))
-    assert sorted(row["match_type_number"] for row in rows) == sorted({row["match_type_number"] for row in data.rows("deliveries")})
+    numbers = {row["match_type_number"] for row in data.rows("deliveries")}
+    assert sorted(row["match_type_number"] for row in rows) == sorted(numbers)
     assert [row["suspicion"] for row in rows] == sorted((row["suspicion"] for row in rows), reverse=True)
 
 

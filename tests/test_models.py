@@ -196,14 +196,16 @@ def test_predictions_ignore_later_balls_and_the_result(medium, tmp_path):
     deliveries, details = medium.frame("deliveries"), medium.frame("match_details")
     scored = {row["match_type_number"] for row in later(medium.sql(CHASE_EXAMPLES) + medium.sql(FIRST_INNINGS))}
     is_scored = F.col("match_type_number").isin(scored)
-    other_results = details.withColumn("winner", F.when(is_scored & F.expr("winner != 'NA'"), "?").otherwise(F.col("winner")))
+    other_winner = F.when(is_scored & F.expr("winner != 'NA'"), "?").otherwise(F.col("winner"))
+    other_results = details.withColumn("winner", other_winner)
 
     def rescored_after_over_5(innings_no):
         is_later = is_scored & F.expr(f"innings_no = {innings_no} AND over_no > 5 OR innings_no > {innings_no}")
         return deliveries.withColumn("total", F.when(is_later, "6").otherwise(F.col("total")))
 
     def chances(name, *inputs):
-        return rows_of(predictions.chase_win_chances(*inputs, f"{tmp_path}/{name}").where("over_no <= 5").drop("chase_won"))
+        scores = predictions.chase_win_chances(*inputs, f"{tmp_path}/{name}")
+        return rows_of(scores.where("over_no <= 5").drop("chase_won"))
 
     def totals(name, *inputs):
         return rows_of(predictions.projected_totals(*inputs, f"{tmp_path}/{name}").drop("actual_total"))

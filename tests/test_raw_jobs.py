@@ -99,12 +99,14 @@ def test_reconciliation_accounts_for_every_name(data):
 
 def test_reload_replaces_changed_files_and_a_second_run_changes_nothing(data, warehouse):
     table = grouped([row | {"origin": "kept"} for row in data.rows("raw_matches")], "stg_file_name")
-    for name, rows in grouped(by_hand.raw_rows(by_hand.current_files(data.rows("landed_files"))), "stg_file_name").items():
+    loadable = by_hand.raw_rows(by_hand.current_files(data.rows("landed_files")))
+    for name, rows in grouped(loadable, "stg_file_name").items():
         if all(old["stg_file_hashkey"] != rows[0]["stg_file_hashkey"] for old in table.get(name, [])):
             table[name] = [row | {"origin": "replaced" if name in table else "added"} for row in rows]
     expected = [row for rows in table.values() for row in rows]
 
-    assert_same_rows(data.run(queries.reload_changed_files, warehouse.root), distinct(pick(expected, *LINEAGE, "origin")))
+    origins = data.run(queries.reload_changed_files, warehouse.root)
+    assert_same_rows(origins, distinct(pick(expected, *LINEAGE, "origin")))
     rejects = rows_of(warehouse.read_quarantine(RAW_MATCHES))
 
     assert {row["origin"] for row in data.run(queries.reload_changed_files, warehouse.root)} == {"kept"}
@@ -135,7 +137,8 @@ def test_overview_types_each_field(data):
 
 
 def test_officials_are_taken_by_position(data):
-    expected = [{"match_type_number": by_hand.number_of(row), **by_hand.officials(row)} for row in data.rows("raw_matches")]
+    raw = data.rows("raw_matches")
+    expected = [{"match_type_number": by_hand.number_of(row), **by_hand.officials(row)} for row in raw]
     assert_same_rows(data.run(queries.extract_match_officials), expected)
 
 
@@ -267,7 +270,8 @@ def test_salvage_reports_on_exactly_the_invalid_files(data):
     rows = data.run(queries.salvage_malformed_files)
     assert {row["file_name"] for row in rows} == {file["file_name"] for file in invalid}
     for row in rows:
-        assert (row["outcome"] == "lost") == bool(by_hand.flaw({root: row[root] and parse(row[root]) for root in ROOTS}))
+        document = {root: row[root] and parse(row[root]) for root in ROOTS}
+        assert (row["outcome"] == "lost") == bool(by_hand.flaw(document))
 
 
 def test_salvage_gives_back_what_was_damaged(make_data):

@@ -86,7 +86,8 @@ def test_validation_counts_each_broken_rule(spark, warehouse):
     ruled = replace(SCORES, key=("runs",), required=("team",), parents={"team": teams})
     warehouse.replace(teams, scores(spark, "('A'), ('A')", "team"))
     warehouse.replace(ruled, scores(spark, "('A', 1), ('B', 1), ('B', 1), (NULL, 2), ('A', NULL)"))
-    assert {(row.table_name, row.rule): (row.row_count, row.violations) for row in validate(warehouse, [teams, ruled]).collect()} == {
+    checks = validate(warehouse, [teams, ruled]).collect()
+    assert {(row.table_name, row.rule): (row.row_count, row.violations) for row in checks} == {
         ("teams", "primary_key"): (2, 1),
         ("teams", "any_foreign_key"): (2, 0),
         ("scores", "not_null"): (5, 1),
@@ -115,8 +116,10 @@ def test_plain_folder_is_read_whole_with_file_times(spark, tmp_path):
 def test_later_uploads_overwrite_landed_files_and_stay_inside_the_folder(spark, make_data, tmp_path):
     folder = str(tmp_path / "landing")
     for uploads in [(1, "../a.json", "1"), (2, "b.json", "2")], [(3, "../a.json", "3")]:
-        land_uploads(make_data(landed_files=[samples.upload(*upload) for upload in uploads]).frame("landed_files"), folder)
-    assert {row.file_name: row.content for row in read_landing(spark, folder).collect()} == {"../a.json": "3", "b.json": "2"}
+        log = make_data(landed_files=[samples.upload(*upload) for upload in uploads])
+        land_uploads(log.frame("landed_files"), folder)
+    contents = {row.file_name: row.content for row in read_landing(spark, folder).collect()}
+    assert contents == {"../a.json": "3", "b.json": "2"}
     assert [path.name for path in tmp_path.iterdir()] == ["landing"]
 
 

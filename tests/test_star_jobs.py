@@ -102,7 +102,8 @@ def test_extending_players_keeps_every_stored_row_and_id(data, warehouse):
 
     kept = [row for row in rows if row["stored_player_id"] is not None]
     assert_same_rows(pick(kept, "player_id", "team_id", "player_name"), stored)
-    assert all((row["stored_player_id"], row["team_name"]) == (row["player_id"], team_names.get(row["team_id"])) for row in kept)
+    for row in kept:
+        assert (row["stored_player_id"], row["team_name"]) == (row["player_id"], team_names.get(row["team_id"]))
 
     added = [row for row in rows if row["stored_player_id"] is None]
     known = grouped(kept, "team_name", "player_name")
@@ -198,7 +199,8 @@ def test_match_fact_quarantines_incomplete_matches_and_leaves_unfilled_measures_
         samples.match_row(3, toss_winner="Nobody"),
         samples.match_row(None),
     ]
-    run_twice(make_data(match_details=details, deliveries=[samples.delivery(runs=4)]), queries.load_match_fact, warehouse)
+    data = make_data(match_details=details, deliveries=[samples.delivery(runs=4)])
+    run_twice(data, queries.load_match_fact, warehouse)
     (fact,) = warehouse.read(MATCH_FACT).collect()
     assert (fact.total_score_by_first_team, fact.total_score_by_second_team) == (4, 0)
     assert (fact.referee_id, fact.fours_by_first_team, fact.extra_bowls_played_by_second_team) == (None, None, None)
@@ -244,7 +246,8 @@ def test_delivery_fact_is_the_same_when_dimensions_are_too_large_to_broadcast(aw
 
 def test_refresh_rewrites_only_the_years_that_gain_or_lose_rows(make_data, warehouse):
     cutoff = datetime(2023, 1, 1)
-    early = [samples.match_row(year, modified_ts=cutoff - timedelta(microseconds=1), event_year=year) for year in (1, 2, 3)]
+    just_before = cutoff - timedelta(microseconds=1)
+    early = [samples.match_row(year, modified_ts=just_before, event_year=year) for year in (1, 2, 3)]
     moved_to_year_3 = samples.match_row(2, modified_ts=cutoff, event_year=3)
     deliveries = [samples.delivery(number) for number in (1, 2, 2, 3)]
 
