@@ -23,15 +23,15 @@ def all_jobs() -> dict[str, Job]:
 
 
 def plain_sql(job: Job) -> str | None:
-    """A DuckDB statement over the input tables that gives the job's rows, if SQL can state them.
-
-    It lies in the `sql` folder beside the job, and may use the views defined in `shared_views.sql`.
-    """
-    statement = resources.files(inspect.getmodule(job).__package__) / "sql" / f"{job.__name__}.sql"
-    return with_shared_views(statement.read_text("utf-8")) if statement.is_file() else None
-
-
-def with_shared_views(statement: str) -> str:
-    """Make a statement that uses the shared views stand alone."""
-    views = (resources.files(__package__) / "shared_views.sql").read_text("utf-8")
-    return f"{views}SELECT * FROM (\n{statement}\n)"
+    """A DuckDB statement over the input tables that gives the job's rows, if SQL can state them."""
+    return sql_statement(job.__module__.split(".")[1], job.__name__)
+
+
+def sql_statement(area: str, name: str) -> str | None:
+    """The statement `<area>/sql/<name>.sql`, led by the views in `shared_views.sql` so that it stands alone."""
+    package = resources.files(__package__)
+    statement = package / area / "sql" / f"{name}.sql"
+    if not statement.is_file():
+        return None
+    views = (package / "shared_views.sql").read_text("utf-8")
+    return f"{views}SELECT * FROM (\n{statement.read_text('utf-8')})"

@@ -34,9 +34,13 @@ BALL_FAULTS = {
     "half_recorded_events": "isnull(extra_type) != isnull(extra_runs) OR isnull(player_out) != isnull(player_out_kind)",
 }
 
-# Things that a correctly scored innings never shows. Only its last over may be short.
+# An innings keeps to one of these numbers of balls per over; only its last over may be short.
+OVER_LENGTHS = (5, 6, 8)
+_OVERS_NOT_OF_LENGTH = "count_if(legal_balls != {0}) - int(max_by(legal_balls, over_no) < {0})"
+
+# Things that a correctly scored innings never shows.
 INNINGS_FAULTS = {
-    "irregular_overs": "count_if(legal_balls != 6) - int(max_by(legal_balls, over_no) < 6)",
+    "irregular_overs": f"least({', '.join(map(_OVERS_NOT_OF_LENGTH.format, OVER_LENGTHS))})",
     "missing_overs": "greatest(max(over_no) - count(*), 0)",
     "surplus_overs": "count_if(over_no > overs_allowed)",
     "surplus_dismissals": "greatest(sum(dismissals) - 10, 0)",

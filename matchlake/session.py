@@ -13,6 +13,10 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Match data compresses about twentyfold, so even a small file is worth several tasks.
     "spark.sql.files.openCostInBytes": "512k",
+    # Accepted and quarantined rows are written side by side instead of being sorted apart.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
+    # A build compiles several hundred small stages, many of them more than once.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column expression makes plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -10,6 +10,7 @@ replaces. Here every write goes to a folder of its own, and counts only once its
 Nothing is ever deleted. A table takes one writer at a time and any number of readers.
 """
 
+import logging
 import uuid
 from collections.abc import Iterable
 from functools import lru_cache
@@ -27,6 +28,7 @@ from matchlake.sources.table import REASON, Table
 UPSERTS_BEFORE_COMPACTION = 32
 
 _CLEARED = "cleared"
+_log = logging.getLogger(__name__)
 
 
 class _Load(NamedTuple):
@@ -163,3 +165,4 @@ class Warehouse:
     def _commit(self, table: Table, load_id: str, mode: str, label: str = "") -> None:
         marker = f"{load_id}.{mode}.{quote(label, safe='')}"
         Location(self.spark, f"{self._folder(table)}/_done/{marker}").create_empty_file()
+        _log.info("Finished write %s (%s) of %s", load_id, mode, self._folder(table))

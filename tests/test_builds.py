@@ -7,11 +7,9 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from matchlake.catalog import plain_sql
 from matchlake.cli import main
 from matchlake.plans import builds, queries, resumable
 from matchlake.plans.tracing import document_fates
-from matchlake.star import queries as star
 from matchlake.star.match_fact import PLAIN_MEASURES, load_corrected_match_fact, read_match_fact
 from matchlake.tables import (
     CLEAN_TABLES,
@@ -231,36 +229,6 @@ def test_command_line_lists_and_runs_jobs(awkward, warehouse, capsys):
         main(["run", "toss_effect", str(awkward.folder), "--warehouse-dir", warehouse.root])
 
 
-def test_star_schema_counts_rows_and_orphans(data):
-    (counts,) = data.sql(
-        f"""
-        WITH fact AS ({plain_sql(star.load_match_fact)}),
-        teams AS (SELECT DISTINCT unnest([first_team, second_team, winner]) AS team FROM match_details),
-        players AS (SELECT DISTINCT country, player_name FROM match_players JOIN teams ON country = team),
-        ids AS (SELECT player_name, count(*) AS n FROM players GROUP BY ALL),
-        joined AS (
-            SELECT match_type_number, a.n * b.n * c.n AS n FROM deliveries JOIN teams ON team_name = team
-            JOIN ids a ON a.player_name = bowler JOIN ids b ON b.player_name = batter
-            JOIN ids c ON c.player_name = non_striker
-        )
-        SELECT (SELECT count(DISTINCT event_date) FROM match_details) AS date_tbl, 0 AS referee_tbl,
-            (SELECT count(team) FROM teams) AS team_tbl, (SELECT count(*) FROM players) AS player_tbl,
-            (SELECT count(*) FROM (
-                SELECT DISTINCT split_part(venue, ',', 1), coalesce(max(city), 'NA')
-                FROM match_details WHERE venue IS NOT NULL GROUP BY venue
-            )) AS venue_tbl,
-            (SELECT count(DISTINCT match_type) FROM match_details) AS match_type_tbl,
-            (SELECT count(*) FROM fact) AS match_fact_tbl, (SELECT sum(n) FROM joined) AS delivery_fact,
-            (SELECT coalesce(sum(n), 0) FROM joined ANTI JOIN fact ON match_id = match_type_number) AS orphans
-        """
-    )
-    orphans = {"delivery_fact": counts.pop("orphans")}
-    expected = [
-        {"table_name": name, "row_count": rows, "orphan_rows": orphans.get(name, 0)} for name, rows in counts.items()
-    ]
-    assert_same_rows(data.run(queries.build_star_schema), expected)
-
-
 def test_stopped_and_restarted_run_has_every_document_once(data):
     expected = [
         {

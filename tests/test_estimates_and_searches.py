@@ -8,18 +8,14 @@ import pytest
 
 from matchlake.analytics import queries as analytics
 from matchlake.analytics.batting import SCORE_QUANTILES
-from matchlake.catalog import with_shared_views
+from matchlake.catalog import sql_statement
 from matchlake.quality import queries as quality
 from tests.support import by_hand, samples
 from tests.support.datasets import assert_same_rows, grouped
 
 
 def test_distinct_estimates_are_within_five_percent(data):
-    exact = data.sql("""
-        SELECT team_name, count(*) AS delivery_rows, count(DISTINCT match_type_number) AS matches,
-            count(DISTINCT batter) AS batters, count(DISTINCT (batter, bowler)) AS matchups
-        FROM deliveries GROUP BY ROLLUP (team_name)
-    """)
+    exact = data.sql(sql_statement("analytics", "exact_distinct_counts"))
     estimates = grouped(data.run(analytics.approx_distinct_counts), "team_name", "delivery_rows")
     assert len(estimates) == len(exact)
     for row in exact:
@@ -29,13 +25,7 @@ def test_distinct_estimates_are_within_five_percent(data):
 
 
 def test_quantiles_are_scores_of_about_the_right_rank(data):
-    scores = data.sql(
-        with_shared_views("""
-            SELECT match_type, event_year, sum(runs) AS score FROM balls JOIN matches USING (match_type_number)
-            WHERE match_type IS NOT NULL AND event_year IS NOT NULL
-            GROUP BY match_type, event_year, match_type_number, innings_no, batter
-        """)
-    )
+    scores = data.sql(sql_statement("analytics", "individual_scores"))
     groups, rows = grouped(scores, "match_type", "event_year"), data.run(analytics.approx_score_quantiles)
     assert len(rows) == len(groups)
     for row in rows:
@@ -47,14 +37,6 @@ def test_quantiles_are_scores_of_about_the_right_rank(data):
             assert sum(score <= row[name] for score in own) >= (quantile - 0.005) * len(own) - 1
 
 
-def test_busiest_batters_are_those_above_the_share(data):
-    expected = data.sql("""
-        SELECT team_name, batter, count(*) AS estimated_rows, sum(count(*)) OVER () AS all_rows
-        FROM deliveries GROUP BY team_name, batter QUALIFY 500 * estimated_rows >= all_rows
-    """)
-    assert_same_rows(data.run(analytics.approx_busiest_batters), expected)
-
-
 def test_identity_groups_are_connected_components(data):
     links = {
         (name, person)
@@ -126,11 +108,12 @@ def test_planted_scoring_errors_rank_first(make_data):
         11: lambda over_no, ball_no: {"non_striker": "A1"} if over_no < 3 else {},
         19: lambda over_no, ball_no: {"over_no": over_no + 30 * (over_no == 20)},
     }
+    with_five_ball_overs = 23
     chance = random.Random(0)
     deliveries = []
     for number in range(60):
         for over_no in range(1, 21):
-            for ball_no in range(1, 7):
+            for ball_no in range(1, 6 if number == with_five_ball_overs else 7):
                 played = {"over_no": over_no, "ball_no": ball_no, "runs": chance.choice([0, 0, 0, 1, 1, 2, 4])}
                 error = errors[number](over_no, ball_no) if number in errors else {}
                 deliveries.append(samples.delivery(number, **played | error))

@@ -12,8 +12,7 @@ import pytest
 from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import functions as F
 
-from matchlake.analytics.queries import over_progression
-from matchlake.catalog import plain_sql, with_shared_views
+from matchlake.catalog import sql_statement
 from matchlake.models import predictions, queries
 from matchlake.models.batting_styles import SHARES
 from matchlake.models.remaining_runs import expected_runs
@@ -23,25 +22,9 @@ from tests.support.datasets import assert_same_rows, grouped, rows_of, without
 
 CUTOFF = date(2022, 1, 1)
 
-CHASE_EXAMPLES = with_shared_views("""
-    SELECT DISTINCT match_type_number, over_no,
-        bool_or(team_name = winner) OVER (PARTITION BY match_type_number) AS chase_won, event_date
-    FROM deliveries JOIN matches USING (match_type_number)
-    WHERE innings_no = 2 AND event_date IS NOT NULL AND regexp_full_match(overs, '[0-9]+') AND winner <> 'NA'
-""")
-
-FIRST_INNINGS = with_shared_views("""
-    SELECT match_type_number, sum(total) AS actual_total, event_date, overs
-    FROM balls JOIN matches USING (match_type_number)
-    WHERE innings_no = 1 AND event_date IS NOT NULL AND regexp_full_match(overs, '[0-9]+')
-    GROUP BY ALL HAVING max(over_no) > 5
-""")
-
-BATTER_SHARES = with_shared_views("""
-    SELECT team_name, batter, count(*) AS balls, avg((runs = 0)::INTEGER) AS dot_share,
-        avg((runs = 1)::INTEGER) AS single_share, avg((runs IN (4, 6))::INTEGER) AS boundary_share
-    FROM balls GROUP BY ALL HAVING count(*) >= 60
-""")
+CHASE_EXAMPLES = sql_statement("models", "chase_examples")
+FIRST_INNINGS = sql_statement("models", "first_innings_totals")
+BATTER_SHARES = sql_statement("models", "batter_shares")
 
 
 def later(examples):
@@ -49,12 +32,7 @@ def later(examples):
 
 
 def assert_expected_wins_are_actual_wins(data, rows):
-    games = data.sql(
-        with_shared_views("""
-            SELECT unnest([first_team, second_team]) AS team, unnest([second_team, first_team]) AS opponent, winner
-            FROM matches WHERE first_team <> second_team AND winner IN (first_team, second_team)
-        """)
-    )
+    games = data.sql(sql_statement("models", "decided_games"))
     played, strength = grouped(games, "team"), {row["team_name"]: row["strength"] for row in rows}
     assert len(rows) == len(played)
     for row in rows:
@@ -84,7 +62,7 @@ def test_team_strengths_fitted_on_the_cluster_agree(make_data):
 
 
 def test_player_factors_after_ten_passes(data):
-    balls = data.sql(with_shared_views("SELECT batter, bowler, runs FROM balls"))
+    balls = data.sql(sql_statement("models", "ball_runs"))
     mean = fmean(ball["runs"] for ball in balls)
     by_player = {role: grouped(balls, role) for role in ("batter", "bowler")}
     factor = defaultdict(lambda: 1.0)
@@ -112,15 +90,7 @@ def test_player_factors_stay_one_when_nobody_scores(make_data):
 
 
 def test_expected_runs_follow_the_recursion(data):
-    overs = data.sql(
-        with_shared_views(f"""
-            SELECT match_type, over_no, wickets_so_far - wickets AS lost, runs, wickets_so_far,
-                lead(over_no) OVER (PARTITION BY match_type_number ORDER BY over_no) AS next_over
-            FROM ({plain_sql(over_progression)}) JOIN matches USING (match_type_number)
-            WHERE innings_no = 1 AND match_type IS NOT NULL AND overs IS NOT NULL
-                AND match_result IN ('Result declared', 'Tie')
-        """)
-    )
+    overs = data.sql(sql_statement("models", "first_innings_overs"))
     visits = grouped(overs, "match_type", "over_no", "lost")
 
     @cache

@@ -4,6 +4,7 @@ from datetime import datetime, timedelta
 
 import pytest
 
+from matchlake.catalog import sql_statement
 from matchlake.operators import joins
 from matchlake.star import dimensions, queries, yearly
 from matchlake.tables import MATCH_FACT, TEAMS, VENUES
@@ -11,16 +12,10 @@ from tests.support import by_hand, samples
 from tests.support.by_hand import DOCUMENT, integer, parse, part
 from tests.support.datasets import assert_same_rows, distinct, grouped, pick, rows_of, without
 
-TEAM_NAMES = """
-    SELECT DISTINCT team_name FROM (SELECT unnest([first_team, second_team, winner]) AS team_name FROM match_details)
-    WHERE team_name IS NOT NULL
-"""
-VENUE_MEMBERS = """
-    SELECT DISTINCT split_part(venue, ',', 1) AS venue_name, coalesce(max(city), 'NA') AS city
-    FROM match_details WHERE venue IS NOT NULL GROUP BY venue
-"""
-SQUAD_MEMBERS = "SELECT DISTINCT country AS team_name, player_name FROM match_players"
-FORMATS = "SELECT DISTINCT match_type FROM match_details WHERE match_type IS NOT NULL"
+TEAM_NAMES = sql_statement("star", "team_members")
+VENUE_MEMBERS = sql_statement("star", "venue_members")
+SQUAD_MEMBERS = sql_statement("star", "squad_members")
+FORMATS = sql_statement("star", "match_type_members")
 
 
 def run_twice(data, job, warehouse):
