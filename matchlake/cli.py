@@ -30,7 +30,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def _build(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     corrections = spark.read.schema(CORRECTIONS.ddl).parquet(*options.corrections)
-    checks = build_warehouse(spark, options.landing_dir, corrections, options.warehouse_dir)
+    checks = build_warehouse(spark, options.landing_dir, corrections, options.warehouse_dir, options.corrected_facts)
     per_table = checks.where("rule != 'any_foreign_key'").groupBy("table_name", "row_count").sum("violations")
     return per_table.toDF("table_name", "row_count", "violations").orderBy("table_name")
 
@@ -62,6 +62,7 @@ def _parser() -> argparse.ArgumentParser:
     build.add_argument("landing_dir")
     build.add_argument("warehouse_dir")
     build.add_argument("--corrections", action="append", default=[], help="Parquet table of key corrections")
+    build.add_argument("--corrected-facts", action="store_true", help="also load facts that count each ball once")
     build.set_defaults(run=_build)
 
     sql = commands.add_parser("sql", parents=[common], help="run a Spark SQL statement on a warehouse's tables")

@@ -3,6 +3,8 @@
 from matchlake.functions.json_values import with_parsed
 from matchlake.quality.reports import INCOMPLETE_MATCHES, RULE_CHECKS
 from matchlake.sources.warehouse import Warehouse
+from matchlake.star.delivery_fact import CORRECTED_DELIVERY_FACT
+from matchlake.star.match_fact import CORRECTED_MATCH_FACT
 from matchlake.tables import CLEAN_TABLES, RAW_MATCHES, ROOTS, STAR_TABLES
 
 
@@ -11,7 +13,8 @@ def create_views(warehouse: Warehouse) -> None:
 
     The raw roots are variants, so paths such as `info:event.name::string` can be read in SQL.
     """
-    for table in (RAW_MATCHES, *CLEAN_TABLES, *STAR_TABLES, RULE_CHECKS, INCOMPLETE_MATCHES):
+    corrected_facts = (CORRECTED_MATCH_FACT, CORRECTED_DELIVERY_FACT)
+    for table in (RAW_MATCHES, *CLEAN_TABLES, *STAR_TABLES, *corrected_facts, RULE_CHECKS, INCOMPLETE_MATCHES):
         rows = warehouse.read(table)
         (with_parsed(rows, *ROOTS) if table is RAW_MATCHES else rows).createOrReplaceTempView(table.name)
         warehouse.read_quarantine(table).createOrReplaceTempView(f"{table.name}_quarantine")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from matchlake.operators.joins import lookup
 from matchlake.raw.documents import content_hash, split_documents, to_raw_rows
-from matchlake.sources.landing import with_superseded
+from matchlake.sources.landing import read_landing, with_superseded
 from matchlake.sources.table import REASON
 from matchlake.sources.warehouse import Warehouse
 from matchlake.tables import RAW_MATCHES
@@ -29,9 +29,16 @@ def reload_files(warehouse: Warehouse, files: DataFrame) -> DataFrame:
     return warehouse.upsert(RAW_MATCHES, to_raw_rows(unseen_versions(warehouse, files)))
 
 
+def reload_folder(warehouse: Warehouse, landing_dir: str) -> DataFrame:
+    """Reload a landing folder, opening only the files that were modified since they were loaded or rejected."""
+    untouched = warehouse.read_with_quarantine(RAW_MATCHES).select("stg_file_name", "stg_modified_ts")
+    files = read_landing(warehouse.spark, landing_dir, skip=untouched.toDF("file_name", "modified_ts"))
+    return reload_files(warehouse, files)
+
+
 def unseen_versions(warehouse: Warehouse, files: DataFrame) -> DataFrame:
     """The files whose name and content were neither loaded nor rejected before; only they need parsing."""
-    seen = _versions(warehouse.read(RAW_MATCHES)).union(_versions(warehouse.read_quarantine(RAW_MATCHES)))
+    seen = _versions(warehouse.read_with_quarantine(RAW_MATCHES))
     return lookup(files.withColumn("stg_file_hashkey", content_hash()), seen.distinct(), FILE_VERSION, "left_anti")
 
 

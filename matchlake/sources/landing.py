@@ -86,9 +86,14 @@ def list_landing(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def read_landing(spark: SparkSession, folder: str, prefix: str = "") -> DataFrame:
-    """One row (file_name, modified_ts, content) per file whose name starts with `prefix`."""
+def read_landing(spark: SparkSession, folder: str, prefix: str = "", skip: DataFrame | None = None) -> DataFrame:
+    """One row (file_name, modified_ts, content) per file whose name starts with `prefix`.
+
+    Files whose (file_name, modified_ts) is a row of `skip` are not opened.
+    """
     listing = list_landing(spark, folder).where(F.col("file_name").startswith(prefix))
+    if skip is not None:
+        listing = listing.join(skip.distinct(), ["file_name", "modified_ts"], "left_anti")
     tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
     files = (
         listing.select("path", "file_name", "modified_ts")

@@ -40,12 +40,12 @@ def add_teams(warehouse: Warehouse, teams: DataFrame) -> DataFrame:
 
 def add_players(warehouse: Warehouse, players: DataFrame) -> DataFrame:
     """Append the new (team_name, player_name) pairs of stored teams, each under its team's smallest id."""
-    teams = warehouse.read(TEAMS)
-    known = player_ids(warehouse.read(PLAYERS), teams)
+    teams, stored = warehouse.read(TEAMS), warehouse.read(PLAYERS)
+    known = player_ids(stored.join(players, "player_name", "left_semi"), teams)
     unknown = players.select(*TEAM_PLAYER).distinct().join(known, list(TEAM_PLAYER), "left_anti")
     placed = lookup(unknown, team_ids(teams), ["team_name"], "inner")
-    above = highest_id(warehouse.read(PLAYERS), "player_id")
-    return warehouse.append(PLAYERS, with_new_ids(placed, PLAYERS.member_key, "player_id", above))
+    numbered = with_new_ids(placed, PLAYERS.member_key, "player_id", above=highest_id(stored, "player_id"))
+    return warehouse.append(PLAYERS, numbered)
 
 
 def load_teams(warehouse: Warehouse, details: DataFrame) -> DataFrame:

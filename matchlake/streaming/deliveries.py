@@ -31,6 +31,9 @@ BATTING_ROLES = ("batter", "non_striker")
 _TALLIED = {"team_name": "string", "total": "bigint", "player_out": "string", "player_out_kind": "string"}
 _WORDS = ("ball_bits", "illegal_bits", "row_bits", "wicket_bits")
 
+SCOREBOARD_INPUT = (*DELIVERY_ROW, "extra_type", *_TALLIED)
+FACT_INPUT = (*DELIVERY_ROW, *LINE_UP, "runs", *EVENT_DEFAULTS)
+
 SCORE_TALLIES = Table(
     "consumption",
     "score_tallies",
@@ -78,7 +81,7 @@ def keep_scores(deliveries: DataFrame, warehouse: Warehouse) -> DataStreamWriter
         tallies = warehouse.append(SCORE_TALLIES, with_wickets(words, batch))
         warehouse.upsert(SCOREBOARD, _scores(stored_rows_for(tallies, batch, MATCH_NUMBER)))
 
-    return for_each_batch(deliveries.select(*DELIVERY_ROW, "extra_type", *_TALLIED), update)
+    return for_each_batch(deliveries.select(*SCOREBOARD_INPUT), update)
 
 
 def append_to_fact(deliveries: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
@@ -91,15 +94,15 @@ def append_to_fact(deliveries: DataFrame, warehouse: Warehouse) -> DataStreamWri
         rows = resolve_names(new_rows, ["team_name", *BATTING_ROLES], [ids], _with_batting_ids)
         warehouse.append(LIVE_DELIVERY_FACT, rows.withColumn("runs", plain_integer("runs")).fillna(EVENT_DEFAULTS))
 
-    return for_each_batch(deliveries.select(*DELIVERY_ROW, *LINE_UP, "runs", *EVENT_DEFAULTS), append)
+    return for_each_batch(deliveries.select(*FACT_INPUT), append)
 
 
 def _ensure_batters(warehouse: Warehouse, batch: DataFrame) -> DataFrame:
     """Add the batch's unknown teams and batters to the dimensions, and return the ids of all its batters."""
     batters = materialize(batch.select("team_name", F.explode(F.array(*BATTING_ROLES)).alias("player_name")).distinct())
     teams = dimensions.add_teams(warehouse, batters)
-    players = dimensions.player_ids(dimensions.add_players(warehouse, batters), teams)
-    return materialize(lookup(batters.join(players, batters.columns), dimensions.team_ids(teams), ["team_name"]))
+    namesakes = dimensions.add_players(warehouse, batters).join(batters, "player_name", "left_semi")
+    return materialize(lookup(dimensions.player_ids(namesakes, teams), dimensions.team_ids(teams), ["team_name"]))
 
 
 def _not_yet_stored(warehouse: Warehouse, batch: DataFrame) -> DataFrame:

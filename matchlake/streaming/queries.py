@@ -61,7 +61,8 @@ def stream_duplicate_alerts(spark: SparkSession, data_dir: str, warehouse_dir: s
 def stream_live_scores(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Keep the score of every innings current while delivery rows arrive late, twice or out of order."""
     warehouse = Warehouse(spark, warehouse_dir)
-    replay(read_input(spark, data_dir, "deliveries"), MATCH_NUMBER, deliveries.keep_scores, warehouse)
+    rows = read_input(spark, data_dir, "deliveries").select(*deliveries.SCOREBOARD_INPUT)
+    replay(rows, MATCH_NUMBER, deliveries.keep_scores, warehouse)
     return warehouse.read(deliveries.SCOREBOARD)
 
 
@@ -69,7 +70,8 @@ def stream_delivery_fact(spark: SparkSession, data_dir: str, warehouse_dir: str
     """Append arriving deliveries to a fact, adding unknown teams and batters, and count each batter's rows."""
     warehouse = Warehouse(spark, warehouse_dir)
     store_inputs(warehouse, data_dir, "known_teams", "known_players")
-    replay(read_input(spark, data_dir, "deliveries"), MATCH_NUMBER, deliveries.append_to_fact, warehouse)
+    rows = read_input(spark, data_dir, "deliveries").select(*deliveries.FACT_INPUT)
+    replay(rows, MATCH_NUMBER, deliveries.append_to_fact, warehouse)
 
     roles = deliveries.BATTING_ROLES
     counts = (

@@ -2,7 +2,9 @@
 
 import json
 import math
+import os
 from collections import Counter
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,7 +12,9 @@ from pyspark.sql import functions as F
 from matchlake.cli import main
 from matchlake.plans import builds, queries, resumable
 from matchlake.plans.tracing import document_fates
-from matchlake.star.match_fact import PLAIN_MEASURES, load_corrected_match_fact, read_match_fact
+from matchlake.raw.loading import reload_folder
+from matchlake.star.delivery_fact import CORRECTED_DELIVERY_FACT
+from matchlake.star.match_fact import CORRECTED_MATCH_FACT, PLAIN_MEASURES, load_corrected_match_fact, read_match_fact
 from matchlake.tables import (
     CLEAN_TABLES,
     DATES,
@@ -138,6 +142,31 @@ def test_corpus_gives_the_hand_checked_warehouse_twice(spark, make_data, landing
         assert_same_rows(rows_of(warehouse.read(table)), rows)
 
 
+def test_corpus_with_corrected_facts(spark, make_data, landing_dir, warehouse):
+    fixes = make_data(match_corrections=[correction(1, "delete", 1), correction(2, "renumber", 3, 4)])
+    builds.build_warehouse(spark, landing_dir, fixes.frame("match_corrections"), warehouse.root, corrected=True)
+    scores = {row.match_id: row.total_score_by_first_team for row in warehouse.read(CORRECTED_MATCH_FACT).collect()}
+    assert scores == {1: 13, 2: 2, 3: 0, 4: 0, 5: 0}
+    rows = warehouse.read(CORRECTED_DELIVERY_FACT).collect()
+    assert (len(rows), sum(row.runs + row.extra_runs for row in rows)) == (10, 19)
+    assert all(row.bowler_id and row.batter_id for row in rows)
+
+
+def test_reloading_a_folder_opens_only_modified_files(landing_dir, warehouse):
+    def loaded():
+        return {(row.stg_file_name, row.stg_file_hashkey) for row in reload_folder(warehouse, landing_dir).collect()}
+
+    before, repaired = loaded(), json.dumps(OPENER)
+    looks_untouched = Path(landing_dir, "m2.json")
+    times = looks_untouched.stat().st_atime_ns, looks_untouched.stat().st_mtime_ns
+    looks_untouched.write_text(repaired)
+    os.utime(looks_untouched, ns=times)
+    Path(landing_dir, "bad.json").write_text(repaired)
+
+    assert loaded() == before | {("bad.json", by_hand.sha256(repaired))}
+    assert warehouse.read_quarantine(RAW_MATCHES).where("stg_file_name = 'bad.json'").isEmpty()
+
+
 def test_corrected_fact_of_the_corpus_opener(make_data, warehouse):
     raw = make_data(raw_matches=[raw_row("m1.json", OPENER)] * 2).frame("raw_matches")
     load_corrected_match_fact(warehouse, raw)
