@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchlake.functions.json_values import json_as, json_date, json_text, with_parsed
+from matchlake.functions.json_values import json_as, json_date, json_source, json_text, with_parsed
 from matchlake.functions.text import signed_integer, unless_missing
 from matchlake.operators.unnest import unnest
 from matchlake.raw.balls import RUN_COUNTS, player_names, unnest_balls
@@ -76,8 +76,7 @@ def delivery_rows(documents: DataFrame, *keep: str) -> DataFrame:
     """One row per ball, extra type and wicket, from documents with a match number and an `innings` root.
 
     A ball has max(1, extra types) x max(1, wickets) rows, numbered by `row_no`. Its run counts stay
-    text, so that a scorer's "four" is kept for the audits to find. The fielders become compact JSON
-    with sorted keys, in which any number takes its shortest form.
+    text, so that a scorer's "four" is kept for the audits to find.
     """
     counts = {name: unless_missing(f"ball.{field}") for name, field in RUN_COUNTS.items()}
     balls = unnest_balls(documents).withColumns({**player_names(), **counts})
@@ -88,7 +87,7 @@ def delivery_rows(documents: DataFrame, *keep: str) -> DataFrame:
         "row_no": F.expr("(coalesce(extra_no, 1) - 1) * greatest(size(ball.wickets), 1) + coalesce(wicket_no, 1)"),
         "extra_runs": signed_integer("extra"),
         "player_out_kind": unless_missing("wicket.kind"),
-        "player_out_fielders": F.when(has_fielders, F.to_json("wicket.fielders")),
+        "player_out_fielders": F.when(has_fielders, json_source("wicket.fielders")),
         "player_out": unless_missing("wicket.player_out"),
     }
     return with_wickets.withColumns(details).select(*DELIVERIES.columns, *keep)

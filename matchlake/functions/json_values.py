@@ -3,6 +3,10 @@
 Documents are held as variants: squads and registries are keyed by names, so no fixed schema fits
 them, and one wrongly typed element must not cost its neighbours. Each reader takes the name of a
 variant column or field, and a JSON path inside it.
+
+A variant respells numbers: version 1.10 would become 1.1, and 4.0 would pass for an integer. So
+before parsing, every number other than a plain integer is turned into a marked string, and the
+readers take the mark off again.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -10,24 +14,32 @@ from pyspark.sql import functions as F
 
 from matchlake.functions.text import MISSING_TOKENS
 
-
-def parse_json_strictly(text: str) -> Column:
-    """The variant in a text column; null unless it is exactly one JSON value without repeated keys."""
-    return F.expr(strict_parse_sql(text))
-
-
-def is_strict_json(text: str) -> Column:
-    """Whether `parse_json_strictly` would give a value."""
-    return F.expr(f"size({_sealed(text)}) = 1")
+# A Unicode noncharacter, which is set aside for a program's internal use.
+_MARK = "\ufdd0"
+_UP_TO_SUCH_A_NUMBER = r'(?:[^"\d-]++|"(?:[^"\\]++|\\.)*+"|-?\d{1,19}+(?![\d.eE]))*+'
+_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+(?!\s*:)"
 
 
 def with_parsed(rows: DataFrame, *columns: str, **renamed: str) -> DataFrame:
-    """Parse JSON text `columns` in place, and others into new columns given as `new="source"`."""
+    """Parse JSON text `columns` in place, and others into new columns given as `new="source"`.
+
+    The variant is null unless the text is exactly one JSON value without repeated keys.
+    """
     for target, source in {**{name: name for name in columns}, **renamed}.items():
-        rows = rows.withColumn(target, computed_once(parse_json_strictly(source)))
+        rows = rows.withColumn(target, computed_once(F.expr(parse_sql(source))))
     return rows
 
 
+def parse_for_types(text: str) -> Column:
+    """A quicker strict parse of a large text, for when only its structure matters and not its numbers."""
+    return F.expr(_read(f"get({_sealed(text, text)}, 0)", "$[0]", "variant"))
+
+
+def is_strict_json(text: str) -> Column:
+    """Whether a text is exactly one JSON value without repeated keys."""
+    return F.expr(f"size({_sealed(text, text)}) = 1")
+
+
 def computed_once(value: Column) -> Column:
     """A costly value as a one-row generator. Spark would otherwise repeat it in every filter that it pushes down."""
     return F.explode(F.array(value))
@@ -40,20 +52,19 @@ def json_as(value: str, path: str, sql_type: str) -> Column:
 
 def json_type(value: str, path: str = "$") -> Column:
     """One of object, array, string, number, boolean, null and missing."""
-    found = _find(value, path)
     return F.expr(
         f"""CASE WHEN {_read(value, path, "struct<any: variant>")} IS NOT NULL THEN 'object'
                  WHEN {_read(value, path, "array<struct<any: variant>>")} IS NOT NULL THEN 'array'
-                 WHEN {found} IS NULL THEN 'missing'
-                 ELSE decode(schema_of_variant({found}),
-                             'STRING', 'string', 'BOOLEAN', 'boolean', 'VOID', 'null', 'number') END"""
+                 WHEN {_find(value, path)} IS NULL THEN 'missing'
+                 WHEN {_is_string(value, path)} THEN 'string'
+                 ELSE decode({_kind(value, path)}, 'BOOLEAN', 'boolean', 'VOID', 'null', 'number') END"""
     )
 
 
 def json_string(value: str, path: str = "$") -> Column:
     """A JSON string that is not missing; null for every other type."""
     text = _read(value, path, "string")
-    return F.expr(f"if({_is_missing(text)} OR {_kind(value, path)} != 'STRING', NULL, {text})")
+    return F.expr(f"if(NOT {_is_missing(text)} AND {_is_string(value, path)}, {text}, NULL)")
 
 
 def json_text(value: str, path: str = "$", any_type: bool = False) -> Column:
@@ -77,40 +88,53 @@ def json_date(value: str, path: str = "$") -> Column:
 def json_source(value: str, path: str = "$") -> Column:
     """The value as compact JSON with sorted keys; null if it is absent or JSON null."""
     found = _find(value, path)
-    return F.expr(f"if(is_variant_null({found}), NULL, to_json({found}))")
+    return F.expr(f"if(is_variant_null({found}), NULL, {_printed(found)})")
 
 
 def json_with_member(value: str, key: str, member: str) -> Column:
     """The JSON text of an object after setting its `key` to the column `member`."""
     others = f"map_filter({_read(value, '$', 'map<string, variant>')}, (name, old) -> name != '{key}')"
-    return F.expr(f"to_json(to_variant_object(map_concat({others}, map('{key}', CAST({member} AS variant)))))")
+    return F.expr(_printed(f"to_variant_object(map_concat({others}, map('{key}', CAST({member} AS variant))))"))
+
+
+def parse_sql(text: str, sql_type: str = "variant") -> str:
+    """The SQL behind `with_parsed`, for use inside larger expressions."""
+    return _read(f"get({_sealed(mark_numbers_sql(text), text)}, 0)", "$[0]", sql_type)
+
+
+def mark_numbers_sql(text: str) -> str:
+    """SQL for JSON text in which every number other than a plain integer has become a marked string."""
+    return rf"""regexp_replace({text}, r'\G({_UP_TO_SUCH_A_NUMBER})({_NUMBER})', '$1"{_MARK}$2"')"""
 
 
-def strict_parse_sql(text: str, sql_type: str = "variant") -> str:
-    """The SQL behind `parse_json_strictly`, for use inside larger expressions."""
-    return _read(f"get({_sealed(text)}, 0)", "$[0]", sql_type)
+def unmark_numbers_sql(text: str) -> str:
+    """SQL for JSON text with its marked strings turned back into numbers."""
+    return f"""regexp_replace({text}, r'"{_MARK}({_NUMBER})"', '$1')"""
 
 
 def text_sql(value: str, path: str, any_type: bool) -> str:
-    """The SQL behind `json_text`. A variant prints 4.0 as 4; the fraction is put back so it is no integer."""
-    text, kind = _read(value, path, "string"), _kind(value, path)
+    """The SQL behind `json_text`, for use inside larger expressions."""
+    text = _read(value, path, "string")
     return f"""CASE WHEN {_is_missing(text)} THEN NULL
-                    WHEN {kind} IN ('STRING', 'BIGINT', 'DOUBLE') THEN {text}
-                    WHEN {kind} LIKE 'DECIMAL%' THEN regexp_replace({text}, '^-?[0-9]{{1,18}}$', '$0.0')
-                    ELSE {text if any_type else "NULL"} END"""
+                    WHEN {_kind(value, path)} IN ('STRING', 'BIGINT', 'DECIMAL(19,0)') THEN ltrim('{_MARK}', {text})
+                    ELSE {_printed(_find(value, path)) if any_type else "NULL"} END"""
 
 
-def _sealed(text: str) -> str:
+def _sealed(text: str, original: str) -> str:
     """An array that is empty for invalid text, and otherwise holds the variant `[value, seal]`.
 
     Spark's parser ignores whatever follows the first value. The text is therefore parsed inside an
     array that ends with the text's own hash: only a single value leaves that hash in second place.
     """
-    seal = f"string(xxhash64({text}))"
+    seal = f"string(xxhash64({original}))"
     parsed = f"try_parse_json(concat('[', {text}, ',', {seal}, ']'))"
     return f"filter(array({parsed}), pair -> {_read('pair', '$[1]', 'string')} = {seal})"
 
 
+def _printed(variant: str) -> str:
+    return unmark_numbers_sql(f"to_json({variant})")
+
+
 def _find(value: str, path: str) -> str:
     return value if path == "$" else f"try_variant_get({value}, '{path}')"
 
@@ -123,5 +147,9 @@ def _kind(value: str, path: str) -> str:
     return f"schema_of_variant({_find(value, path)})"
 
 
+def _is_string(value: str, path: str) -> str:
+    return f"({_kind(value, path)} = 'STRING' AND NOT startswith({_read(value, path, 'string')}, '{_MARK}'))"
+
+
 def _is_missing(text: str) -> str:
     return f"({text} IS NULL OR {text} IN {MISSING_TOKENS})"

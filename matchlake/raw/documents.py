@@ -9,7 +9,16 @@ read, without a shuffle.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matchlake.functions.json_values import computed_once, is_strict_json, json_as, json_source, json_type, with_parsed
+from matchlake.functions.json_values import (
+    computed_once,
+    is_strict_json,
+    json_as,
+    json_source,
+    json_type,
+    mark_numbers_sql,
+    parse_for_types,
+    unmark_numbers_sql,
+)
 from matchlake.sources.table import REASON
 from matchlake.tables import ROOTS
 
@@ -21,6 +30,9 @@ _REJECT_REASON = """
          WHEN innings_type != 'array' THEN 'bad_innings' END
 """
 
+# Spark copies a number by way of a double, which cannot hold one with this many digits or so large an exponent.
+_HAS_LONG_NUMBER = r"content RLIKE r'\d(?:[\d.]{16}|[eE][+-]?\d{3,}+[\s,\]}])' AND is_valid_utf8(content)"
+
 
 def content_hash() -> Column:
     """The key of a file's version: the SHA-256 of its `content`."""
@@ -39,23 +51,16 @@ def split_documents(files: DataFrame) -> DataFrame:
 
 def to_raw_rows(files: DataFrame, *keep: str) -> DataFrame:
     """Rows of the raw table for (file_name, modified_ts, content); rejects have a non-null `reason`."""
-    # Copying a root's tokens out of the text is several times faster than printing its variant.
+    hashed = files.withColumns({"stg_file_hashkey": content_hash(), "is_marked": F.expr(_HAS_LONG_NUMBER)})
+    marked = hashed.withColumn("content", F.expr(f"if(is_marked, {mark_numbers_sql('content')}, content)"))
     texts = F.expr("if(elements IS NULL, array(content), from_json(content, 'array<string>'))")
-    documents = _split(files.withColumn("stg_file_hashkey", content_hash()), texts).withColumn(
-        "copied", F.expr("if(document IS NULL, NULL, from_json(text, 'meta string, info string, innings string'))")
-    )
-    roots = [
-        F.coalesce(
-            F.expr(f"if({root}_type IN ('object', 'array'), copied.{root}, NULL)"), json_source("document", f"$.{root}")
-        ).alias(root)
-        for root in ROOTS
-    ]
-    return documents.select(
+    documents = _split(marked, F.when(F.isnotnull("value"), texts))
+    return documents.withColumn("copied", F.from_json("text", "meta string, info string, innings string")).select(
         F.col("file_name").alias("stg_file_name"),
         F.col("doc_no").alias("stg_file_row_number"),
         "stg_file_hashkey",
         F.col("modified_ts").alias("stg_modified_ts"),
-        *roots,
+        *map(_root_text, ROOTS),
         REASON,
         *keep,
     )
@@ -68,10 +73,18 @@ def preview_documents(files: DataFrame) -> DataFrame:
     return documents.where("doc_no > 0").select("file_name", "doc_no", "modified_ts", "file_bytes", *types)
 
 
+def _root_text(root: str) -> Column:
+    """A root as JSON text. Copying its tokens is several times faster than printing its variant."""
+    copied = f"if(is_marked, {unmark_numbers_sql(f'copied.{root}')}, copied.{root})"
+    is_container = F.col(f"{root}_type").isin("object", "array")
+    return F.when(is_container, F.expr(copied)).otherwise(json_source("document", f"$.{root}")).alias(root)
+
+
 def _split(files: DataFrame, texts: Column) -> DataFrame:
+    """Unwrap each file into documents. `texts` may use the parsed `value` and its `elements`, and gives `text`."""
     carried = [name for name in files.columns if name != "content"]
     unwrapped = (
-        with_parsed(files.withColumn("value", F.try_validate_utf8("content")), "value")
+        files.withColumn("value", computed_once(F.when(F.is_valid_utf8("content"), parse_for_types("content"))))
         .withColumn("elements", json_as("value", "$", "array<variant>"))
         .select(
             *carried,

@@ -6,13 +6,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from matchlake.functions.json_shapes import read_shaped
-from matchlake.functions.json_values import is_strict_json, json_integer, json_text, with_parsed
+from matchlake.functions.json_values import is_strict_json, json_integer, json_text, json_with_member, with_parsed
 from matchlake.functions.text import plain_integer, signed_integer, unless_missing
 from matchlake.raw import queries
 from tests.support import samples
 
 VALID = ["{}", " [1, 2]\r\n", '"x"', "-0.5e3", "null", '{"a": {"a": 1}}']
 INVALID = ["", " ", "{} {}", "{},{}", "{}]", "1],[2", "[1,", '"open', "{'a': 1}", "NaN", "01", '{"a": 1, "a": 2}']
+INVALID += ["01.5", "1.", "1.5.2", "{1.5: 2}"]
 
 # JSON, and what it gives as text and as an integer.
 LEAVES = [
@@ -24,7 +25,10 @@ LEAVES = [
     ('"+3"', "+3", None),
     ('" 3"', " 3", None),
     ("4.0", "4.0", None),
-    ("1.5", "1.5", None),
+    ("1.10", "1.10", None),
+    ("-1e2", "-1e2", None),
+    ("9" * 45, "9" * 45, None),
+    (r'"a \" 1.50"', 'a " 1.50', None),
     ("9223372036854775807", "9223372036854775807", 2**63 - 1),
     ("9223372036854775808", "9223372036854775808", None),
     ('""', None, None),
@@ -47,6 +51,14 @@ def texts(spark, values):
 def test_only_a_single_value_without_repeated_keys_is_strict(spark):
     verdicts = dict(texts(spark, VALID + INVALID).select("text", is_strict_json("text")).collect())
     assert verdicts == dict.fromkeys(VALID, True) | dict.fromkeys(INVALID, False)
+    parsed = with_parsed(texts(spark, verdicts), value="text")
+    assert dict(parsed.select("text", F.isnotnull("value")).collect()) == verdicts
+
+
+def test_setting_a_member_keeps_every_number_as_written(spark):
+    numbers = ",".join(["1"] * 100_000 + ["1.10", "1E400", "0.1234567890123456789012345678901234567890123"])
+    rows = with_parsed(texts(spark, [f'{{"n": 1, "a": [{numbers}]}}']), "text").withColumn("new", F.lit(2))
+    assert rows.select(json_with_member("text", "n", "new")).first()[0] == f'{{"a":[{numbers}],"n":2}}'
 
 
 def test_leaves_read_from_a_variant(spark):
@@ -80,3 +92,11 @@ def test_loading_keeps_odd_strings_and_numbers(make_data, as_bundle):
     data = make_data(landed_files=[samples.upload(1, "a.json", [document] if as_bundle else document)])
     (row,) = data.run(queries.load_raw_matches)
     assert {root: json.loads(row[root]) for root in document} == document
+
+
+def test_loading_keeps_numbers_that_no_double_can_hold(make_data):
+    numbers = ["1E400", "1e-400", "123456789.123456789", "0." + "1" * 50]
+    contents = [f'[{{"meta": {{}}, "info": 1, "innings": [{number}]}}]' for number in numbers]
+    uploads = [samples.upload(place, f"{place}.json", content) for place, content in enumerate(contents)]
+    rows = make_data(landed_files=uploads).run(queries.load_raw_matches)
+    assert {row["innings"] for row in rows} == {f"[{number}]" for number in numbers}

@@ -35,7 +35,7 @@ def test_filter_on_a_match_runs_before_its_innings_are_parsed(awkward):
     rows = flatten.delivery_rows(with_match_number(awkward.frame("raw_matches")))
     plan = final_plan(rows.where("match_type_number = 987654"))
     assert plan.index("987654") > plan.rindex("from_json")
-    assert plan.count("concat([, info") == 1
+    assert plan.count("regexp_replace(info") == 1
 
 
 def test_header_extracts_do_not_read_the_innings(spark, awkward):
