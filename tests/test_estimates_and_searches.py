@@ -65,14 +65,15 @@ def test_identity_groups_are_connected_components(data):
 
 
 def assert_finds_all_similar_pairs(data):
-    sets = {
-        number: set(grouped(rows, *quality.BALL_FINGERPRINT))
-        for (number,), rows in grouped(data.rows("deliveries"), "match_type_number").items()
-    }
+    sizes, overlaps = Counter(), Counter()
+    for rows in grouped(data.rows("deliveries"), *quality.BALL_FINGERPRINT).values():
+        numbers = sorted({row["match_type_number"] for row in rows})
+        sizes.update(numbers)
+        overlaps.update(combinations(numbers, 2))
     expected = [
         {"first_number": first, "second_number": second, "similarity": similarity}
-        for first, second in combinations(sorted(sets), 2)
-        if (similarity := len(sets[first] & sets[second]) / len(sets[first] | sets[second])) >= 0.8
+        for (first, second), shared in overlaps.items()
+        if (similarity := shared / (sizes[first] + sizes[second] - shared)) >= 0.8
     ]
     assert_same_rows(data.run(quality.find_republished_matches), expected)
     return expected
