@@ -37,7 +37,8 @@ def similar_sets(rows: DataFrame, set_id: str, element: Sequence[str], threshold
     families = materialize(_families_of_equal_sets(members))
     leaders = families.where("id = leader").select("id", "size")
 
-    candidates = _bucket_mates(collisions.join(leaders, "id"), threshold)
+    hopeful = materialize(_sets_that_can_match(members.join(leaders, "id", "left_semi"), threshold))
+    candidates = _bucket_mates(collisions.select("id", "bucket").join(hopeful, "id"), threshold)
     alike = _with_similarity(candidates, members).where(F.col("similarity") >= threshold)
     equal = leaders.selectExpr("id AS first", "id AS second", "1D AS similarity")
     return _expand_families(alike.unionByName(equal), families)
@@ -64,16 +65,32 @@ def _families_of_equal_sets(members: DataFrame) -> DataFrame:
     return lookup(prints, leaders, content, "inner").select("id", "size", "leader")
 
 
+def _sets_that_can_match(members: DataFrame, threshold: float) -> DataFrame:
+    """The sets (id, size, is_anchor) that share enough elements with other sets to reach the threshold.
+
+    An element that no other set has counts against every pair. Of a similar pair, the set with fewer
+    of those would still reach the threshold if they counted twice, which makes it an anchor. Sets that
+    merely share a common part have no anchor among them, so their full bucket yields no pair.
+    """
+    repeated = members.groupBy("element").count().where("count > 1")
+    sets = lookup(members, repeated, ["element"]).groupBy("id").agg(
+        F.count("*").alias("size"), F.count("count").alias("shared")
+    )
+    is_anchor = F.expr("shared / (2 * size - shared)") >= threshold
+    return sets.where(F.expr("shared / size") >= threshold).select("id", "size", is_anchor.alias("is_anchor"))
+
+
 def _bucket_mates(entries: DataFrame, threshold: float) -> DataFrame:
-    """Distinct pairs that share a bucket and whose sizes allow the threshold. Full buckets are cut into tiles."""
-    tiled = rows_with_repeated_key(entries.select("bucket", "id", "size"), ["bucket"], "sets").withColumn(
-        "tiles", F.expr(f"int(ceil(sets / {_TILE_SIZE}))")
+    """Distinct pairs of an anchor and a set of fitting size in its bucket. Full buckets are cut into tiles."""
+    tiles = F.expr(f"int(ceil(sets / {_TILE_SIZE}))")
+    tiled = rows_with_repeated_key(entries, ["bucket"], "sets").withColumn("tiles", tiles)
+    anchors = tiled.where("is_anchor").selectExpr("bucket", _EVERY_TILE, "id AS first", "size AS first_size")
+    mates = tiled.selectExpr(
+        "bucket", "pmod(hash(id), tiles) AS tile", "id AS second", "size AS second_size", "is_anchor"
     )
-    firsts = tiled.selectExpr("bucket", "pmod(hash(id), tiles) AS tile", "id AS first", "size AS first_size")
-    seconds = tiled.selectExpr("bucket", _EVERY_TILE, "id AS second", "size AS second_size")
     return (
-        firsts.join(seconds, ["bucket", "tile"])
-        .where("first < second")
+        anchors.join(mates, ["bucket", "tile"])
+        .where("first < second OR NOT is_anchor")
         .where(F.expr("least(first_size, second_size) / greatest(first_size, second_size)") >= threshold)
         .select("first", "second", "first_size", "second_size")
         .distinct()

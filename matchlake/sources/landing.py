@@ -19,6 +19,7 @@ from matchlake.functions.dates import utc_from_micros
 from matchlake.functions.shipping import ship_with_tasks
 from matchlake.operators.joins import lookup
 from matchlake.sources.filesystem import Location
+from matchlake.sources.scratch import materialize
 
 ship_with_tasks(__name__)
 
@@ -31,6 +32,8 @@ _ENTRY = pa.schema({"path": pa.string(), "is_folder": pa.bool_(), "file_bytes":
 _ENTRY_SCHEMA = "path string, is_folder boolean, file_bytes bigint, micros bigint"
 
 _SUBFOLDERS = 1024
+_OPEN_COST_BYTES = 32 * 1024
+_TASK_BYTES = 512 * 1024 * 1024
 _BATCH_BYTES = 16 * 1024 * 1024
 
 Batches = Iterator[pa.RecordBatch]
@@ -89,12 +92,15 @@ def list_landing(spark: SparkSession, folder: str) -> DataFrame:
 def read_landing(spark: SparkSession, folder: str, prefix: str = "", skip: DataFrame | None = None) -> DataFrame:
     """One row (file_name, modified_ts, content) per file whose name starts with `prefix`.
 
-    Files whose (file_name, modified_ts) is a row of `skip` are not opened.
+    Files whose (file_name, modified_ts) is a row of `skip` are not opened. The listing is written down
+    first, so that a retried task reads the same files even if more have landed since.
     """
     listing = list_landing(spark, folder).where(F.col("file_name").startswith(prefix))
     if skip is not None:
         listing = listing.join(skip.distinct(), ["file_name", "modified_ts"], "left_anti")
-    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    listing = materialize(listing)
+    work = listing.selectExpr(f"sum(file_bytes + {_OPEN_COST_BYTES})").first()[0] or 0
+    tasks = max(spark.sparkContext.defaultParallelism, work // _TASK_BYTES + 1)
     files = (
         listing.select("path", "file_name", "modified_ts")
         .repartition(tasks, "path")

@@ -9,6 +9,7 @@ import pytest
 from matchlake.analytics import queries as analytics
 from matchlake.analytics.batting import SCORE_QUANTILES
 from matchlake.catalog import sql_statement
+from matchlake.operators import similarity
 from matchlake.quality import queries as quality
 from tests.support import by_hand, samples
 from tests.support.datasets import assert_same_rows, grouped
@@ -71,9 +72,9 @@ def assert_finds_all_similar_pairs(data):
         sizes.update(numbers)
         overlaps.update(combinations(numbers, 2))
     expected = [
-        {"first_number": first, "second_number": second, "similarity": similarity}
+        {"first_number": first, "second_number": second, "similarity": share}
         for (first, second), shared in overlaps.items()
-        if (similarity := shared / (sizes[first] + sizes[second] - shared)) >= 0.8
+        if (share := shared / (sizes[first] + sizes[second] - shared)) >= 0.8
     ]
     assert_same_rows(data.run(quality.find_republished_matches), expected)
     return expected
@@ -93,6 +94,25 @@ def test_republished_matches_among_a_large_family_of_copies(make_data):
     assert len(assert_finds_all_similar_pairs(make_data(deliveries=deliveries))) == 303 * 302 // 2
 
 
+def test_matches_that_only_share_a_common_part_are_not_compared(make_data, monkeypatch):
+    own_balls = {**dict.fromkeys(range(200), 6), 200: 0}
+    deliveries = [
+        samples.delivery(number, ball_no=ball_no, batter=f"own {number}" if ball_no > 24 else "A1")
+        for number, own in own_balls.items()
+        for ball_no in range(1, 25 + own)
+    ]
+    compared, with_similarity = [], similarity._with_similarity
+
+    def counting(pairs, members):
+        compared.append(pairs.count())
+        return with_similarity(pairs, members)
+
+    monkeypatch.setattr(similarity, "_with_similarity", counting)
+    rows = make_data(deliveries=deliveries).run(quality.find_republished_matches)
+    assert {(row["second_number"], row["similarity"]) for row in rows} == {(200, 0.8)}
+    assert 190 <= len(rows) == compared[0]
+
+
 def test_every_match_with_deliveries_has_a_place(data):
     rows = sorted(data.run(quality.flag_suspect_scorecards), key=lambda row: row["place"])
     assert [row["place"] for row in rows] == list(range(1, len(rows) + 1))
