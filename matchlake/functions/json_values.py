@@ -30,8 +30,8 @@ def with_parsed(rows: DataFrame, *columns: str, **renamed: str) -> DataFrame:
     return rows
 
 
-def parse_for_types(text: str) -> Column:
-    """A quicker strict parse of a large text, for when only its structure matters and not its numbers."""
+def parse_unmarked(text: str) -> Column:
+    """A quicker strict parse into an ordinary variant, for when the spelling of numbers does not matter."""
     return F.expr(_read(f"get({_sealed(text, text)}, 0)", "$[0]", "variant"))
 
 
@@ -116,7 +116,8 @@ def text_sql(value: str, path: str, any_type: bool) -> str:
     """The SQL behind `json_text`, for use inside larger expressions."""
     text = _read(value, path, "string")
     return f"""CASE WHEN {_is_missing(text)} THEN NULL
-                    WHEN {_kind(value, path)} IN ('STRING', 'BIGINT', 'DECIMAL(19,0)') THEN ltrim('{_MARK}', {text})
+                    WHEN {_kind(value, path)} IN ('STRING', 'BIGINT', 'DECIMAL(19,0)')
+                        THEN trim(LEADING '{_MARK}' FROM {text})
                     ELSE {_printed(_find(value, path)) if any_type else "NULL"} END"""
 
 

@@ -13,7 +13,7 @@ from matchlake.sources.scratch import materialize
 
 def with_component(rows: DataFrame, node: str, edges: DataFrame, name: str) -> DataFrame:
     """Add the column `name`: the least node connected to each row's `node` by two-column `edges`."""
-    stars = _contract_to_stars(edges.toDF("a", "b")).toDF(node, name)
+    stars = _shrink_to_stars(edges.toDF("a", "b")).toDF(node, name)
     return lookup(rows, stars, [node]).withColumn(name, F.coalesce(name, node))
 
 
@@ -23,7 +23,7 @@ def edges_within(rows: DataFrame, group: list[str], node: str) -> DataFrame:
     return lookup(rows, least.where("_least != _greatest"), group, "inner").select(node, "_least")
 
 
-def _contract_to_stars(edges: DataFrame) -> DataFrame:
+def _shrink_to_stars(edges: DataFrame) -> DataFrame:
     """Edges (high, low) that lead from every other node of a component straight to its least."""
     edges = materialize(edges.where("a != b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low").distinct())
     while not _are_stars(edges):

@@ -1,6 +1,6 @@
 """The warehouse as Spark SQL views, for questions that no job answers."""
 
-from matchlake.functions.json_values import with_parsed
+from matchlake.functions.json_values import parse_unmarked
 from matchlake.quality.reports import INCOMPLETE_MATCHES, RULE_CHECKS
 from matchlake.sources.warehouse import Warehouse
 from matchlake.star.delivery_fact import CORRECTED_DELIVERY_FACT
@@ -15,6 +15,6 @@ def create_views(warehouse: Warehouse) -> None:
     """
     corrected_facts = (CORRECTED_MATCH_FACT, CORRECTED_DELIVERY_FACT)
     for table in (RAW_MATCHES, *CLEAN_TABLES, *STAR_TABLES, *corrected_facts, RULE_CHECKS, INCOMPLETE_MATCHES):
-        rows = warehouse.read(table)
-        (with_parsed(rows, *ROOTS) if table is RAW_MATCHES else rows).createOrReplaceTempView(table.name)
+        variants = {root: parse_unmarked(root) for root in ROOTS if root in table.columns}
+        warehouse.read(table).withColumns(variants).createOrReplaceTempView(table.name)
         warehouse.read_quarantine(table).createOrReplaceTempView(f"{table.name}_quarantine")

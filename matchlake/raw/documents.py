@@ -16,7 +16,7 @@ from matchlake.functions.json_values import (
     json_source,
     json_type,
     mark_numbers_sql,
-    parse_for_types,
+    parse_unmarked,
     unmark_numbers_sql,
 )
 from matchlake.sources.table import REASON
@@ -84,7 +84,7 @@ def _split(files: DataFrame, texts: Column) -> DataFrame:
     """Unwrap each file into documents. `texts` may use the parsed `value` and its `elements`, and gives `text`."""
     carried = [name for name in files.columns if name != "content"]
     unwrapped = (
-        files.withColumn("value", computed_once(F.when(F.is_valid_utf8("content"), parse_for_types("content"))))
+        files.withColumn("value", computed_once(F.when(F.is_valid_utf8("content"), parse_unmarked("content"))))
         .withColumn("elements", json_as("value", "$", "array<variant>"))
         .select(
             *carried,

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from matchlake.cli import main
 from matchlake.plans import builds, queries, resumable
 from matchlake.plans.tracing import document_fates
+from matchlake.plans.views import create_views
 from matchlake.raw.loading import reload_folder
 from matchlake.star.delivery_fact import CORRECTED_DELIVERY_FACT
 from matchlake.star.match_fact import CORRECTED_MATCH_FACT, PLAIN_MEASURES, load_corrected_match_fact, read_match_fact
@@ -249,6 +250,13 @@ def test_command_line_builds_a_warehouse_and_answers_sql(spark, landing_dir, war
     assert rows_of(spark.read.parquet(str(tmp_path / "answer"))) == [{"event": "Cup", "reason": "shared_number"}]
 
 
+def test_sql_views_show_fractions_as_numbers(spark, make_data, warehouse):
+    raw = make_data(raw_matches=[raw_row("1.json", document(1, run_rate=4.5))]).frame("raw_matches")
+    warehouse.replace(RAW_MATCHES, raw)
+    create_views(warehouse)
+    assert spark.sql("SELECT info:run_rate::double FROM match_raw_tbl").first()[0] == 4.5
+
+
 def test_command_line_lists_and_runs_jobs(awkward, warehouse, capsys):
     main(["list"])
     assert "load_team_dim: Fill the team dimension" in capsys.readouterr().out
