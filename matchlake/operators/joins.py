@@ -23,6 +23,17 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
     return joined.drop("_route")
 
 
+def lookup_ignoring_copies(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+    """A `lookup` for callers that count identical rows once; copies may or may not remain in the result.
+
+    Spark judges skew by compressed bytes, so it can overlook a mass of identical rows. They are
+    therefore never shuffled: a small table is broadcast, and otherwise they are dropped first.
+    """
+    if fits_broadcast(table):
+        return rows.join(F.broadcast(table), list(on), how)
+    return lookup(rows.distinct(), table, on, how)
+
+
 def with_row_counts(rows: DataFrame, key: Sequence[str], **children: DataFrame) -> DataFrame:
     """Add one column per child table, with the number of its rows that have the row's key."""
     counted = rows

@@ -5,8 +5,9 @@ import pytest
 from matchlake.analytics import queries as analytics
 from matchlake.catalog import plain_sql
 from matchlake.clean import flatten
-from matchlake.operators import sequences
+from matchlake.operators import joins, sequences
 from matchlake.operators.versions import drop_copies
+from matchlake.quality import queries as quality
 from matchlake.raw import queries as raw
 from matchlake.raw.documents import to_raw_rows
 from matchlake.raw.extracts import with_match_number
@@ -72,3 +73,9 @@ def test_ordered_reports_are_the_same_when_groups_are_split(spark, awkward, monk
     monkeypatch.setattr(sequences, "LONGEST_UNSPLIT_GROUP", 1)
     with settings(spark, SHUFFLE_EVERYTHING):
         assert_same_rows(awkward.run(job), awkward.sql(plain_sql(job)))
+
+
+@pytest.mark.parametrize("job", [quality.audit_run_arithmetic, star.refresh_fact_years])
+def test_jobs_are_the_same_when_nothing_fits_a_broadcast(awkward, monkeypatch, job):
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", -1)
+    assert_same_rows(awkward.run(job), awkward.sql(plain_sql(job)))
