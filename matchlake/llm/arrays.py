@@ -60,3 +60,8 @@ def as_binary(data: np.ndarray, offsets: np.ndarray) -> pa.BinaryArray:
     """One binary value per stretch of `data`, whose `offsets` count elements."""
     buffers = [None, pa.py_buffer(offsets.astype(np.int64) * data.itemsize), pa.py_buffer(data)]
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers).cast(pa.binary())
+
+
+def text_portions(texts: pa.Array, limit: int = 1 << 21) -> Iterator[slice]:
+    """Cut a column of texts into slices of at most `limit` bytes. A longer text is a slice of its own."""
+    return portions(byte_parts(texts)[1], limit)

@@ -13,6 +13,11 @@ def or_empty(text: Column | str) -> Column:
     return F.coalesce(text, F.lit(""))
 
 
+def valid_text(text: Column | str) -> Column:
+    """A text that Python can decode: empty for null, with U+FFFD in place of bytes that are not UTF-8."""
+    return F.make_valid_utf8(or_empty(text))
+
+
 def words(text: Column | str) -> Column:
     """The runs of characters between ASCII white space."""
     return F.array_remove(F.split(or_empty(text), ASCII_WHITE_SPACE), "")
