@@ -1,13 +1,89 @@
 """Jobs on a folder of corpus tables."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from matchlake.llm import recipe
+from matchlake.llm.byte_bpe import decoded, encode_documents
+from matchlake.llm.chat import rotate_perspectives
 from matchlake.llm.fingerprints import as_hex
-from matchlake.llm.inputs import read_texts
+from matchlake.llm.inputs import read_table, read_texts, tokenizer_file
 from matchlake.llm.near_duplicates import near_duplicate_groups
+from matchlake.llm.neighbours import build_index, calibrate, search
+from matchlake.llm.quality import KEEP_FROM, score_quality
+from matchlake.llm.token_files import read_token_files, write_token_files
+from matchlake.llm.toxicity import REJECT_FROM, score_toxicity
+from matchlake.llm.training import is_held_out
+from matchlake.llm.word_encoder import TokenizerFile
+from matchlake.sources.filesystem import Location
+from matchlake.sources.scratch import new_folder
+
+END_OF_DOCUMENT = 2
 
 
 def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every document its SimHash and the smallest id among the near copies that it is linked to."""
-    groups = near_duplicate_groups(read_texts(spark, data_dir), shingle_words=3, radius=3)
+    groups = near_duplicate_groups(read_texts(spark, data_dir), recipe.SHINGLE_WORDS, recipe.MAX_BIT_DISTANCE)
     return groups.withColumn("fingerprint", as_hex("fingerprint"))
+
+
+def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell for every document how many of its words the training mix takes, repeats counted."""
+    plan = recipe.mix_plan(read_texts(spark, data_dir))
+    return plan.selectExpr("doc_id", "size", "source_size", "target", "size * copies AS taken", "source", "copies")
+
+
+def format_chats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Render every conversation once per participant, with the spans that a model should learn from."""
+    return rotate_perspectives(read_table(spark, data_dir, "conversations"))
+
+
+def digest_byte_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Encode and decode every document, with digests by which to compare the ids and the round trip."""
+    vocabulary = recipe.byte_vocabulary(tokenizer_dir)
+    return encode_documents(read_texts(spark, data_dir), vocabulary).select(
+        "doc_id",
+        F.size("ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2(decoded("ids", vocabulary), 256).alias("decoded_sha256"),
+    )
+
+
+def classify_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn quality from four fifths of the labels and score every document, with its passages' weights."""
+    return score_quality(read_texts(spark, data_dir), recipe.quality_model(spark, data_dir)).select(
+        "doc_id",
+        is_held_out(F.col("doc_id")).alias("held_out"),
+        "score",
+        (F.col("score") >= KEEP_FROM).cast("int").alias("predicted"),
+        "attention",
+    )
+
+
+def grade_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn severity from four fifths of the labels and grade every document from 0 (clean) to 3."""
+    return score_toxicity(read_texts(spark, data_dir), recipe.toxicity_model(spark, data_dir)).select(
+        "doc_id",
+        (F.col("toxic_probability") >= REJECT_FROM).alias("toxic"),
+        "toxic_probability",
+        "expected_severity",
+        "grade",
+        is_held_out(F.col("doc_id")).alias("held_out"),
+    )
+
+
+def find_nearest_vectors(spark: SparkSession, data_dir: str, k: int = 5, query_every: int = 50) -> DataFrame:
+    """Search all embeddings for the nearest to every fiftieth, with the recall measured on a sample of those."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    index, queries = build_index(vectors), vectors.where(F.col("vec_id") % query_every == 0)
+    reach, recall = calibrate(index, queries, k)
+    return search(index, queries, k, reach).withColumn("sample_recall", F.lit(recall))
+
+
+def export_token_files(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Write all documents as token files in working space, and read back each one's place, length and checksum."""
+    tokenizer = TokenizerFile.read(tokenizer_file("word_bpe_49k.json", tokenizer_dir), drops_white_space=True)
+    folder = new_folder(spark, "tokens")
+    write_token_files(read_table(spark, data_dir, "documents"), tokenizer, folder, END_OF_DOCUMENT)
+    Location(spark, folder).remove_when_spark_exits()
+    return read_token_files(spark, folder).selectExpr("doc_id", "start", "n_tokens", "crc32(tokens) AS ids_crc32")
