@@ -54,17 +54,17 @@ class _Examples(NamedTuple):
     labels: np.ndarray
 
 
-def fit_severity(sample: DataFrame, max_terms: int = 2048, penalty: float = 0.5) -> SeverityModel:
+def fit_severity(sample: DataFrame, max_terms: int = 2048, penalty: float = 2.0) -> SeverityModel:
     """Fit on a `labelled_sample` whose labels are the grades 0 (clean), 1, 2 and so on.
 
-    Spark picks the `max_terms` terms that lean most to toxic texts, and an L1 `penalty` then keeps only
-    those that the others do not explain. Without a toxic example, the model finds every text clean.
+    Spark picks the `max_terms` terms that lean most to toxic texts, and the `penalty` then zeroes those that
+    more telling ones explain. Without a toxic example, the model finds every text clean.
     """
     return _fit(_examples(sample, max_terms), penalty)
 
 
 def fit_severity_from_flags(
-    sample: DataFrame, grade_steps: Sequence[int] = (3, 6), max_terms: int = 2048, penalty: float = 0.5
+    sample: DataFrame, grade_steps: Sequence[int] = (3, 6), max_terms: int = 2048, penalty: float = 2.0
 ) -> SeverityModel:
     """Fit on a sample that is labelled only 0 (clean) or 1 (toxic), by grading its toxic texts first.
 
@@ -167,14 +167,28 @@ def _thresholds(parameters: Parameters) -> np.ndarray:
     return np.cumsum(np.concatenate([parameters["lowest"], np.logaddexp(0, parameters["gaps"])]))
 
 
+def _log_odds_ratios(examples: _Examples) -> np.ndarray:
+    """How much likelier each term is in toxic than in clean texts, smoothed by five texts of the usual mix."""
+    is_toxic, size = examples.labels > 0, len(examples.terms)
+    toxic, clean = (np.bincount(examples.columns, side[examples.rows], size) for side in (is_toxic, ~is_toxic))
+    share = (is_toxic.sum() + 1) / (len(is_toxic) + 2)
+    return np.maximum(np.log((toxic / share + 5) / (clean / (1 - share) + 5)), 0.01)
+
+
 def _fit(examples: _Examples, penalty: float) -> SeverityModel:
-    """Maximise the penalised likelihood."""
+    """Maximise the likelihood under an adaptive elastic net (Zou and Zhang, 2009).
+
+    A plain lasso would keep only some of the insults that tend to come together, and so miss a text with just one.
+    """
     terms, rows, columns, grades = examples
     highest = grades.max(initial=0)
     if not highest:
         return SeverityModel([], np.zeros(0), np.zeros(0))
 
+    trust = _log_odds_ratios(examples) ** 4
+
     def gradients(parameters: Parameters) -> Parameters:
+        shrinking = penalty * (1 + parameters["weights"]) / trust
         evidence = np.bincount(rows, parameters["weights"][columns], len(grades))
         borders = np.concatenate([[-np.inf], _thresholds(parameters), [np.inf]])
         too_low, too_high = sigmoid(borders[grades] - evidence), sigmoid(evidence - borders[grades + 1])
@@ -182,7 +196,7 @@ def _fit(examples: _Examples, penalty: float) -> SeverityModel:
         by_threshold = np.bincount(grades, too_low + widening)[1:] - np.bincount(grades, too_high + widening)[:-1]
         from_here_on = np.cumsum(by_threshold[::-1])[::-1]
         return {
-            "weights": np.bincount(columns, (too_high - too_low)[rows], len(terms)) + penalty,
+            "weights": np.bincount(columns, (too_high - too_low)[rows], len(terms)) + shrinking,
             "lowest": from_here_on[:1],
             "gaps": from_here_on[1:] * sigmoid(parameters["gaps"]),
         }
