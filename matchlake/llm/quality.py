@@ -89,7 +89,8 @@ def fit_quality(sample: DataFrame, passage_words: int = 64, steps: int = 800, se
         sizes = offsets[bags + 1] - offsets[bags]
         inputs = (features[ranges(offsets[bags], sizes)] - centre) / spread
         found = _backward(parameters, inputs, offsets_of(sizes), labels[bags])
-        return {name: gradient + _WEIGHT_DECAY * parameters[name] for name, gradient in found.items()}
+        # Attention is spared the decay, which would flatten it into a plain average.
+        return found | {name: found[name] + _WEIGHT_DECAY * parameters[name] for name in ("encoder", "output")}
 
     return QualityModel(passage_words, centre, spread, minimise(start, gradients, steps, rate=0.01))
 
