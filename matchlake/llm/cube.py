@@ -45,8 +45,8 @@ def fly(chances: np.ndarray, amounts: np.ndarray, random: np.random.Generator) -
 def land(chances: np.ndarray, amounts: np.ndarray, random: np.random.Generator) -> np.ndarray:
     """Decide the few units that the flight left open, by trying every way to round them.
 
-    The rounding nearest to the first total wins, then that nearest to the second, then a draw by
-    probability. This gives up exact inclusion probabilities, for these units only, in favour of balance.
+    Of the roundings that keep the second total within 2, the one nearest to the first total wins, and a draw by
+    probability settles ties. This gives up exact inclusion probabilities, for these units only, for balance.
     """
     undecided = np.flatnonzero((chances > 0) & (chances < 1))
     open_chances = chances[undecided]
@@ -54,7 +54,7 @@ def land(chances: np.ndarray, amounts: np.ndarray, random: np.random.Generator)
     misses = np.abs((roundings - open_chances) @ amounts[undecided]).round(6)
     luck = roundings @ np.log(open_chances / (1 - open_chances)) + random.gumbel(size=len(roundings))
     landed = chances.copy()
-    landed[undecided] = roundings[np.lexsort((-luck, misses[:, 1], misses[:, 0]))[0]]
+    landed[undecided] = roundings[np.lexsort((-luck, misses[:, 1], misses[:, 0], np.maximum(misses[:, 1], 2)))[0]]
     return landed
 
 

@@ -66,9 +66,6 @@ def unchunked(response: Response) -> bytes:
 def read_page(response: Response, max_inflated_bytes: int) -> tuple[Page | None, str | None]:
     """The page in a response, or the reason why it has none."""
     fields, body = by_name(response.fields), unchunked(response)
-    content_type = fields.get("content-type", "application/octet-stream" if b"\0" in body[:512] else "text/html").lower()
-    if not content_type.startswith(("text/", "application/xhtml")):
-        return None, "not_text"
     if fields.get("content-encoding", "").lower() not in ("", "identity"):
         try:
             body = zlib.decompressobj(32 + zlib.MAX_WBITS).decompress(body, max_inflated_bytes + 1)
@@ -76,6 +73,10 @@ def read_page(response: Response, max_inflated_bytes: int) -> tuple[Page | None,
             return None, "undecodable"
         if len(body) > max_inflated_bytes:
             return None, "inflates_too_far"
+    sniffed = "application/octet-stream" if b"\0" in body[:512] else "text/html"
+    content_type = fields.get("content-type", sniffed).lower()
+    if not content_type.startswith(("text/", "application/xhtml")):
+        return None, "not_text"
     text = _decode(body, content_type)
     return (parse_html(text) if "html" in content_type else Page(None, text, [])), None
 
