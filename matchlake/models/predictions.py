@@ -24,9 +24,6 @@ from matchlake.tables import MATCH_NUMBER, NOT_AVAILABLE
 TRAINING_CUTOFF = date(2022, 1, 1)
 OPENING_OVERS = 5
 
-# No limited-overs format has been longer; a greater stated length is a typing error.
-LONGEST_FORMAT = 60
-
 # A chase is roughly a random walk: the chance of winning depends on the gap between the runs to be
 # expected and the runs needed, in units of the spread of what is still to come. Shorter formats
 # score faster, and each wicket lost takes away part of what can be expected.
@@ -119,12 +116,18 @@ def projected_totals(
 
 
 def _limited_overs_matches(details: DataFrame, cutoff: date, *columns: str) -> DataFrame:
-    matches = current_matches(details, "event_date", "overs", *columns).withColumn("overs", plain_integer("overs"))
-    return matches.dropna(subset=["event_date", "overs"]).select(
-        MATCH_NUMBER,
-        *columns,
-        F.expr(f"double(greatest(least(overs, {LONGEST_FORMAT}), 1)) AS overs"),
-        (F.col("event_date") < cutoff).alias("is_training"),
+    """The dated matches with their length in `overs`.
+
+    A format's length is the commonest among its training matches, and a longer stated one is taken for a typing
+    error. A format that is new after the cutoff is taken at its word.
+    """
+    current = current_matches(details, "event_date", "match_type", "overs", *columns)
+    matches = materialize(
+        current.withColumns({"overs": plain_integer("overs"), "is_training": F.col("event_date") < cutoff})
+    ).dropna(subset=["event_date", "overs"])
+    lengths = matches.where("is_training").groupBy("match_type").agg((-F.mode(-matches.overs, True)).alias("usual"))
+    return lookup(matches, lengths, ["match_type"]).selectExpr(
+        MATCH_NUMBER, *columns, "double(greatest(least(overs, usual), 1)) AS overs", "is_training"
     )
 
 

@@ -3,10 +3,14 @@
 Every team also has one win and one loss against an imaginary team of strength 1, which fixes the
 scale and keeps unbeaten teams finite. The fit works on log strengths, where the likelihood is concave.
 
-Spark reduces the matches to one row per pair of teams that met. That table depends on the number of
-teams and not on the number of matches, so it is normally small enough for Newton's method in memory.
+The pairs of teams that met stay in Spark. Each step is one pass over them, which returns two sums per team
+and the curvature between a bounded number of groups of teams. L-BFGS, started from that curvature, turns
+them into the next ratings. With no more teams than groups it is as quick as Newton's method.
 """
 
+from collections import deque
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -17,89 +21,94 @@ from matchlake.operators.joins import lookup
 from matchlake.sources.scratch import materialize
 from matchlake.tables import SIDES
 
-IN_MEMORY_PAIRS = 500_000
+_REMEMBERED_STEPS = 20
+_LONGEST_STEP = 30.0
+
+Solver = Callable[[np.ndarray], np.ndarray]
 
 
-def team_strengths(details: DataFrame, tolerance: float = 1e-10, in_memory_pairs: int = IN_MEMORY_PAIRS) -> DataFrame:
-    """Each team's matches, wins and strength, fitted until its expected wins are right within `tolerance`."""
+def team_strengths(
+    details: DataFrame, tolerance: float = 1e-11, groups: int = 1024, max_passes: int = 300
+) -> DataFrame:
+    """Each team's matches, wins and strength.
+
+    The fit ends when every team's expected wins are right within `tolerance` times its matches, and raises an
+    error if `max_passes` do not get it there.
+    """
     decided = current_matches(details, "winner", *SIDES).where("winner IN (first_team, second_team)")
     pairs = materialize(
         by_side(decided)
         .groupBy("team_name", "opponent")
         .agg(F.count("*").alias("matches"), F.expr("count_if(winner = team_name)").alias("wins"))
     )
-    records = pairs.groupBy("team_name").agg(F.sum("matches").alias("matches"), F.sum("wins").alias("wins"))
-    if 0 < pairs.count() <= in_memory_pairs:
-        ratings = pairs.sparkSession.createDataFrame(_fit_by_newton(pairs.toArrow(), tolerance))
-    else:
-        ratings = _fit_on_cluster(pairs, records, tolerance)
-    return records.join(ratings, "team_name").select(*records.columns, F.exp("rating").alias("strength"))
-
-
-def _fit_by_newton(pairs: pa.Table, tolerance: float) -> pa.Table:
-    """Damped Newton steps, each solved by conjugate gradients so that memory stays linear in the pairs."""
-    pairs = pairs.sort_by([("team_name", "ascending"), ("opponent", "ascending")])
-    names, team = np.unique(pairs["team_name"].to_numpy(), return_inverse=True)
-    opponent = np.searchsorted(names, pairs["opponent"].to_numpy())
-    matches, wins = pairs["matches"].to_numpy(), pairs["wins"].to_numpy()
-
-    def surplus_wins(rating: np.ndarray) -> np.ndarray:
-        return np.bincount(team, wins - matches * _chance(rating[team] - rating[opponent])) + 1 - 2 * _chance(rating)
-
-    rating = np.zeros(len(names))
-    while np.abs(surplus := surplus_wins(rating)).max() > tolerance:
-        chance = _chance(rating[team] - rating[opponent])
-        links = matches * chance * (1 - chance)
-        diagonal = np.bincount(team, links) + 2 * _chance(rating) * _chance(-rating)
-        step = _solve_linked(diagonal, team, opponent, links, surplus)
-        trials = (rating + step / 2**halvings for halvings in range(40))
-        error = np.linalg.norm(surplus)
-        better = next((trial for trial in trials if np.linalg.norm(surplus_wins(trial)) < error), None)
-        if better is None:
-            break
-        rating = better
-    return pa.table({"team_name": names, "rating": rating})
-
-
-def _chance(lead: np.ndarray) -> np.ndarray:
-    return (1 + np.tanh(lead / 2)) / 2
-
-
-def _solve_linked(
-    diagonal: np.ndarray, team: np.ndarray, opponent: np.ndarray, links: np.ndarray, target: np.ndarray
-) -> np.ndarray:
-    """Solve (diagonal - links) x = target by conjugate gradients, preconditioned with the diagonal."""
-    solution, residual = np.zeros_like(target), target
-    direction = residual / diagonal
-    error = first_error = residual @ direction
-    while error > 1e-16 * first_error:
-        product = diagonal * direction - np.bincount(team, links * direction[opponent])
-        length = error / (direction @ product)
-        solution, residual = solution + length * direction, residual - length * product
-        error, last_error = residual @ (residual / diagonal), error
-        direction = residual / diagonal + error / last_error * direction
-    return solution
-
-
-def _fit_on_cluster(pairs: DataFrame, records: DataFrame, tolerance: float) -> DataFrame:
-    """Accelerated gradient ascent with restarts (O'Donoghue and Candes, 2015), one pass over the pairs per step.
-
-    A team's curvature is at most half its matches plus one half, which gives a safe step size.
-    """
-    state = records.selectExpr("team_name", "0D AS rating", "0D AS velocity")
-    steps = 0
-    while True:
-        ahead = state.selectExpr("team_name", "rating", f"rating + {steps / (steps + 3)}D * velocity AS trial")
-        games = lookup(pairs, ahead.selectExpr("team_name AS opponent", "trial AS against"), ["opponent"], "inner")
-        surplus = "sum(wins - matches / (1 + exp(against - trial))) + 1 - 2 / (1 + exp(-trial)) AS surplus"
-        state = materialize(
-            lookup(games, ahead, ["team_name"], "inner")
-            .groupBy(*ahead.columns)
-            .agg(F.expr(surplus), F.expr("(sum(matches) + 1) / 2 AS curvature"))
-            .withColumn("moved", F.expr("trial + surplus / curvature"))
-            .selectExpr("team_name", "moved AS rating", "moved - rating AS velocity", "surplus")
-        )
-        worst, progress = state.selectExpr("max(abs(surplus))", "sum(surplus * velocity)").first()
-        if worst is None or worst <= tolerance:
-            return state.select("team_name", "rating")
-        steps = steps + 1 if progress > 0 else 0
+    records = pairs.groupBy("team_name").agg(
+        F.sum("matches").alias("matches"),
+        F.sum("wins").alias("wins"),
+        F.expr("least(team_name, min(opponent)) AS circle"),
+    )
+    # Teams that play each other come side by side, and so tend to share a group.
+    teams = records.toArrow().sort_by([("circle", "ascending"), ("team_name", "ascending")]).drop_columns("circle")
+    ratings = _fit(pairs, teams, tolerance, groups, max_passes) if len(teams) else np.zeros(0)
+    return pairs.sparkSession.createDataFrame(teams.append_column("strength", pa.array(np.exp(ratings))))
+
+
+def _fit(pairs: DataFrame, teams: pa.Table, tolerance: float, groups: int, max_passes: int) -> np.ndarray:
+    group = np.arange(len(teams)) * min(groups, len(teams)) // len(teams)
+    placed = pa.table({"team_name": teams["team_name"], "place": np.arange(len(teams)), "group": group})
+    allowed = tolerance * teams["matches"].to_numpy()
+    rating, step, surplus = (np.zeros(len(teams)) for _ in range(3))
+    # Earlier steps only make up for the curvature that grouping hides.
+    history = deque(maxlen=min(_REMEMBERED_STEPS, len(teams) - 1 - int(group[-1])))
+    for _ in range(max_passes):
+        there, solve = _measure(pairs, placed, rating + step)
+        if np.all(np.abs(there) <= allowed):
+            return rating + step
+        slope_here, slope_there = surplus @ step, there @ step
+        if slope_there < -slope_here / 2:
+            step = step * max(slope_here / (slope_here - slope_there), 0.1)
+            continue
+        if slope_there < slope_here:
+            history.append((step, surplus - there))
+        rating, surplus = rating + step, there
+        step = _next_step(surplus, history, solve)
+        step *= min(1.0, _LONGEST_STEP / np.abs(step).max())
+    raise ArithmeticError(f"The team strengths did not settle in {max_passes} passes")
+
+
+def _measure(pairs: DataFrame, placed: pa.Table, rating: np.ndarray) -> tuple[np.ndarray, Solver]:
+    """Each team's actual minus expected wins, and a solver for the curvature at these ratings."""
+    rated = pairs.sparkSession.createDataFrame(placed.append_column("rating", pa.array(rating)))
+    opponents = rated.selectExpr("team_name AS opponent", "group AS opposing_group", "rating AS against")
+    games = lookup(lookup(pairs, rated, ["team_name"], "inner"), opponents, ["opponent"], "inner")
+    cells = games.withColumn("chance", F.expr("(1 + tanh((rating - against) / 2)) / 2")).selectExpr(
+        "wins - matches * chance AS surplus",
+        "matches * chance * (1 - chance) AS link",
+        "stack(2, place, -1L, group, opposing_group) AS (own, other)",
+    )
+    sums = cells.groupBy("own", "other").sum("surplus", "link").toArrow()
+    own, other, surpluses, links = (column.to_numpy() for column in sums.columns)
+
+    of_team, group, chance = other < 0, placed["group"].to_numpy(), (1 + np.tanh(rating / 2)) / 2
+    diagonal = np.bincount(own[of_team], links[of_team]) + 2 * chance * (1 - chance) + 1e-12
+    group_diagonal = np.bincount(group, diagonal)
+    between_groups = np.diag(group_diagonal)
+    between_groups[own[~of_team], other[~of_team]] -= links[~of_team]
+
+    def solve(target: np.ndarray) -> np.ndarray:
+        """Exact between groups, and by the diagonal within each."""
+        totals = np.bincount(group, target)
+        return target / diagonal + (np.linalg.solve(between_groups, totals) - totals / group_diagonal)[group]
+
+    return np.bincount(own[of_team], surpluses[of_team]) + 1 - 2 * chance, solve
+
+
+def _next_step(surplus: np.ndarray, history: deque, solve: Solver) -> np.ndarray:
+    """The two-loop recursion of L-BFGS (Nocedal, 1980)."""
+    shares = []
+    for step, fall in reversed(history):
+        shares.append(step @ surplus / (step @ fall))
+        surplus = surplus - shares[-1] * fall
+    direction = solve(surplus)
+    for (step, fall), share in zip(history, reversed(shares), strict=True):
+        direction = direction + (share - fall @ direction / (step @ fall)) * step
+    return direction

@@ -53,12 +53,25 @@ def test_team_strengths_of_a_long_one_sided_ladder(make_data):
     assert_expected_wins_are_actual_wins(data, data.run(queries.team_strength_ratings))
 
 
-def test_team_strengths_fitted_on_the_cluster_agree(make_data):
-    wins = ["AB", "AB", "BA", "BC", "CA"]
+def test_team_strengths_with_more_teams_than_groups(make_data):
+    draw = random.Random(0)
+    wins = [[f"{league}{team}" for team in draw.sample(range(6), 2)] for league in "PQR" for _ in range(90)]
     details = [samples.match_row(n, first_team=a, second_team=b, winner=a) for n, (a, b) in enumerate(wins)]
-    frame = make_data(match_details=details).frame("match_details")
-    on_cluster = team_strengths(frame, tolerance=1e-5, in_memory_pairs=0)
-    assert_same_rows(rows_of(on_cluster), rows_of(team_strengths(frame)), tolerance=1e-4)
+    data = make_data(match_details=details)
+    fitted = team_strengths(data.frame("match_details"), groups=4, max_passes=30)
+    assert_expected_wins_are_actual_wins(data, rows_of(fitted))
+    with pytest.raises(ArithmeticError, match="did not settle"):
+        team_strengths(data.frame("match_details"), max_passes=2)
+
+
+def test_format_lengths_are_learned_from_the_training_matches(make_data):
+    stated = [("Long", "90", 2020)] * 2 + [("Long", "9000", 2020), ("Long", "9000", 2023), ("Long", "70", 2023)]
+    details = [
+        samples.match_row(number, match_type=kind, overs=overs, event_date=date(year, 1, 1))
+        for number, (kind, overs, year) in enumerate([*stated, ("New", "100", 2023)])
+    ]
+    matches = predictions._limited_overs_matches(make_data(match_details=details).frame("match_details"), CUTOFF)
+    assert [row.overs for row in sorted(matches.collect())] == [90, 90, 90, 90, 70, 100]
 
 
 def test_player_factors_after_ten_passes(data):
