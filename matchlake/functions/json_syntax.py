@@ -2,7 +2,7 @@
 
 import json
 import re
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from typing import NamedTuple
 
 from matchlake.functions.shipping import ship_with_tasks
@@ -46,18 +46,47 @@ def first_error(text: str) -> tuple[int, int, bool] | None:
     return text.count("\n", 0, fault.offset) + 1, fault.offset - line_start + 1, fault.offset == len(text)
 
 
-def mend(text: str) -> Mended:
-    """Rewrite a malformed text as an array of documents, without making up any value."""
+def mend(text: str, first_keys: Collection[str] = ()) -> Mended:
+    """Rewrite a malformed text as an array of documents, without making up any value.
+
+    After a fault that cannot be mended, reading resumes at the next object that opens with one of `first_keys`.
+    Each document that is given up keeps its place as a null.
+    """
     repairs = {"byte_order_mark"} if text.startswith("\ufeff") else set()
     text = text.removeprefix("\ufeff")
-    faults = list(_faults(text))
-    cut = faults[-1] if faults and faults[-1].kind == "cut_off" else None
+    opening = re.compile(rf"\{{\s*(?:{'|'.join(map(json.dumps, first_keys)) or '(?!)'})\s*:")
+    reopened = "[" if text.lstrip().startswith("[") else " "
+    documents: list = []
+    while True:
+        faults = list(_faults(text))
+        cut = faults[-1] if faults and faults[-1].kind == "cut_off" else None
+        # A cut-off string swallows the brace of the document after it, so the search starts at the last brace.
+        following = cut and opening.search(text, max(text.rfind("{", 0, cut.offset + 1), cut.start, 2))
+        found = _patched(text, faults, cut, repairs)
+        ends_inside = cut is not None and "}" in cut.patch
+        if ends_inside and following:
+            found[-1:] = [None]
+        elif cut and not ends_inside and "{" in text[cut.start : following.start() if following else None]:
+            found.append(None)
+        documents += found
+        if cut:
+            repairs.add("skipped_damage" if following else "cut_off")
+        if not following:
+            break
+        text = reopened + text[following.start() :]
+    if all(document is None for document in documents):
+        return Mended(None, "", ends_inside)
+    return Mended(json.dumps(documents), ",".join(sorted(repairs)), ends_inside)
+
+
+def _patched(text: str, faults: list[Fault], cut: Fault | None, repairs: set[str]) -> list:
+    """The documents of a text once its faults are patched. The kinds of the lesser faults are added to `repairs`."""
+    lesser = [fault for fault in faults if cut is None or fault.start < cut.start]
+    repairs.update(fault.kind for fault in lesser)
     parts, done = [], 0
-    for fault in faults:
-        if cut is None or fault is cut or fault.start < cut.start:
-            parts += [text[done : fault.start], fault.patch]
-            done = fault.end
-            repairs.add(fault.kind)
+    for fault in [*lesser, cut] if cut else lesser:
+        parts += [text[done : fault.start], fault.patch]
+        done = fault.end
 
     def keep_last_of_each_key(pairs: list[tuple[str, object]]) -> dict:
         members = dict(pairs)
@@ -67,11 +96,9 @@ def mend(text: str) -> Mended:
 
     try:
         values = json.loads(f"[{''.join(parts)}{text[done:]}]", object_pairs_hook=keep_last_of_each_key)
-        documents = [document for value in values for document in (value if isinstance(value, list) else [value])]
-        content = json.dumps(documents) if documents else None
     except (ValueError, RecursionError):
-        content = None
-    return Mended(content, ",".join(sorted(repairs)) if content else "", cut is not None and "}" in cut.patch)
+        return [None]
+    return [document for value in values for document in (value if isinstance(value, list) else [value])]
 
 
 def _faults(text: str) -> Iterator[Fault]:

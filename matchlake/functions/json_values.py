@@ -19,6 +19,10 @@ _MARK = "\ufdd0"
 _UP_TO_SUCH_A_NUMBER = r'(?:[^"\d-]++|"(?:[^"\\]++|\\.)*+"|-?\d{1,19}+(?![\d.eE]))*+'
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+(?!\s*:)"
 
+_STRICT = "'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false'"
+# Spark's parser takes no longer string, so no shorter text can fail for its size.
+_LONGEST_STRING = 20_000_000
+
 
 def with_parsed(rows: DataFrame, *columns: str, **renamed: str) -> DataFrame:
     """Parse JSON text `columns` in place, and others into new columns given as `new="source"`.
@@ -35,9 +39,34 @@ def parse_unmarked(text: str) -> Column:
     return F.expr(_read(f"get({_sealed(text, text)}, 0)", "$[0]", "variant"))
 
 
-def is_strict_json(text: str) -> Column:
-    """Whether a text is exactly one JSON value without repeated keys."""
-    return F.expr(f"size({_sealed(text, text)}) = 1")
+def parse_elements(text: str) -> Column:
+    """The elements of an outer array, or else the one value, as ordinary variants; null unless the text is strict.
+
+    A variant holds at most 128 MB. An array is split before any is built, so that limit is per element.
+    """
+    seal = f"string(xxhash64({text}))"
+    parsed = f"from_json(concat('[', {text}, ',[', {seal}, ']]'), 'array<array<variant>>', map({_STRICT}))"
+    sealed = f"filter(array({parsed}), pair -> {_read('get(get(pair, 1), 0)', '$', 'string')} = {seal})"
+    single = f"get(transform({_sealed(text, text)}, pair -> array({_read('pair', '$[0]', 'variant')})), 0)"
+    return F.when(is_array_text(text), F.expr(f"get(get({sealed}, 0), 0)")).otherwise(F.expr(single))
+
+
+def is_array_text(text: str) -> Column:
+    """Whether a text opens an array."""
+    return F.col(text).rlike(r"\A[ \t\r\n]*\[")
+
+
+def exceeds_parser_limits(text: str) -> Column:
+    """For a text that gave no variant: whether it is well-formed, but nested too deeply or too large for one."""
+
+    def is_scanned(options: str) -> str:
+        seal = f"xxhash64({text})"
+        wrapped = f"""concat('{{"skipped":', {text}, ',"seal":', {seal}, '}}')"""
+        return f"from_json({wrapped}, 'seal bigint', map({options})).seal <=> {seal}"
+
+    lifted = "".join(f", '{limit}', '{2**31 - 1}'" for limit in ("maxNestingDepth", "maxNumLen", "maxStringLen"))
+    hits_a_limit = f"octet_length({text}) > {_LONGEST_STRING} OR NOT {is_scanned(_STRICT)}"
+    return F.expr(f"{is_scanned(_STRICT + lifted)} AND ({hits_a_limit})")
 
 
 def computed_once(value: Column) -> Column:

@@ -4,6 +4,9 @@ A valid file is one strict JSON value: a document, or an array of documents numb
 invalid file is rejected whole, under document number 0. A document is rejected alone unless it has
 an object `meta`, a non-null `info` and an array `innings`. All of this happens where the file is
 read, without a shuffle.
+
+An array may be as large as a file can be. A well-formed file with a single document that Spark's parser
+cannot take, over 128 MB or 1,000 levels deep, is rejected as `over_parser_limit`, not as malformed.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -11,19 +14,19 @@ from pyspark.sql import functions as F
 
 from matchlake.functions.json_values import (
     computed_once,
-    is_strict_json,
-    json_as,
+    exceeds_parser_limits,
+    is_array_text,
     json_source,
     json_type,
     mark_numbers_sql,
-    parse_unmarked,
+    parse_elements,
     unmark_numbers_sql,
 )
 from matchlake.sources.table import REASON
 from matchlake.tables import ROOTS
 
 _REJECT_REASON = """
-    CASE WHEN document IS NULL THEN if(is_blank, 'empty', 'malformed')
+    CASE WHEN file_fault IS NOT NULL THEN file_fault
          WHEN document_type != 'object' THEN 'not_object'
          WHEN meta_type != 'object' THEN 'bad_meta'
          WHEN info_type IN ('missing', 'null') THEN 'bad_info'
@@ -41,7 +44,8 @@ def content_hash() -> Column:
 
 def with_validity(files: DataFrame) -> DataFrame:
     """Add `is_valid`, which tells whether `content` is exactly one strict JSON value."""
-    return files.withColumn("is_valid", computed_once(F.is_valid_utf8("content") & is_strict_json("content")))
+    is_json = F.isnotnull(parse_elements("content")) | exceeds_parser_limits("content")
+    return files.withColumn("is_valid", computed_once(F.is_valid_utf8("content") & is_json))
 
 
 def split_documents(files: DataFrame) -> DataFrame:
@@ -53,8 +57,8 @@ def to_raw_rows(files: DataFrame, *keep: str) -> DataFrame:
     """Rows of the raw table for (file_name, modified_ts, content); rejects have a non-null `reason`."""
     hashed = files.withColumns({"stg_file_hashkey": content_hash(), "is_marked": F.expr(_HAS_LONG_NUMBER)})
     marked = hashed.withColumn("content", F.expr(f"if(is_marked, {mark_numbers_sql('content')}, content)"))
-    texts = F.expr("if(elements IS NULL, array(content), from_json(content, 'array<string>'))")
-    documents = _split(marked, F.when(F.isnotnull("value"), texts))
+    texts = F.when(is_array_text("content"), F.from_json("content", "array<string>")).otherwise(F.array("content"))
+    documents = _split(marked, F.when(F.isnotnull("elements"), texts))
     return documents.withColumn("copied", F.from_json("text", "meta string, info string, innings string")).select(
         F.col("file_name").alias("stg_file_name"),
         F.col("doc_no").alias("stg_file_row_number"),
@@ -81,26 +85,29 @@ def _root_text(root: str) -> Column:
 
 
 def _split(files: DataFrame, texts: Column) -> DataFrame:
-    """Unwrap each file into documents. `texts` may use the parsed `value` and its `elements`, and gives `text`."""
+    """Unwrap each file into documents. `texts` may use the parsed `elements`, and gives `text`."""
     carried = [name for name in files.columns if name != "content"]
-    unwrapped = (
-        files.withColumn("value", computed_once(F.when(F.is_valid_utf8("content"), parse_unmarked("content"))))
-        .withColumn("elements", json_as("value", "$", "array<variant>"))
-        .select(
-            *carried,
-            F.expr(r"content RLIKE r'^[ \t\r\n]*\z'").alias("is_blank"),
-            F.expr("coalesce(elements, array(value))").alias("document"),
-            F.coalesce(texts, F.array()).alias("text"),
-        )
+    fault = (
+        F.when(F.isnotnull("elements"), None)
+        .when(F.expr(r"content RLIKE r'^[ \t\r\n]*\z'"), "empty")
+        .when(F.is_valid_utf8("content") & exceeds_parser_limits("content"), "over_parser_limit")
+        .otherwise("malformed")
+    )
+    parsed = files.withColumn("elements", computed_once(F.when(F.is_valid_utf8("content"), parse_elements("content"))))
+    unwrapped = parsed.select(
+        *carried,
+        fault.alias("file_fault"),
+        F.expr("coalesce(elements, array(NULL))").alias("document"),
+        F.coalesce(texts, F.array()).alias("text"),
     )
     documents = unwrapped.selectExpr(
         *carried,
-        "is_blank",
+        "file_fault",
         "size(document) AS documents_in_file",
         "posexplode(arrays_zip(document, text)) AS (index, part)",
     ).selectExpr(
-        *carried, "is_blank", "documents_in_file", "if(part.document IS NULL, 0, index + 1) AS doc_no", "part.*"
+        *carried, "file_fault", "documents_in_file", "if(file_fault IS NULL, index + 1, 0) AS doc_no", "part.*"
     )
     types = {f"{root}_type": json_type("document", f"$.{root}") for root in ROOTS}
     typed = documents.withColumns({"document_type": json_type("document"), **types})
-    return typed.withColumn(REASON, F.expr(_REJECT_REASON)).drop("is_blank", "document_type")
+    return typed.withColumn(REASON, F.expr(_REJECT_REASON)).drop("file_fault", "document_type")

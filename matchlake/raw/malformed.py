@@ -9,6 +9,8 @@ from matchlake.raw.documents import to_raw_rows, with_validity
 from matchlake.sources.table import REASON
 from matchlake.tables import MATCH_NUMBER, ROOTS
 
+_MENDED = "content string, repairs string, ends_inside_document boolean"
+
 
 def error_positions(uploads: DataFrame) -> DataFrame:
     """The line and position at which each upload stops being JSON. A repeated key is no syntax error."""
@@ -21,10 +23,11 @@ def salvage(files: DataFrame) -> DataFrame:
     """Mend invalid files and put the result through the loader's usual checks.
 
     There is one row per document found, or one with `doc_no` 0 for a file beyond help. `outcome` is
-    "recovered", "partial" for a document that lost its last balls, or "lost". The raw table is not
-    touched: whether a partial match is worth loading is for a person to say.
+    "recovered", "partial" for a last document that lost its last balls, or "lost". A broken document
+    does not cost the sound ones after it. The raw table is not touched: whether a partial match is
+    worth loading is for a person to say.
     """
-    repair = F.udf(mend, "content string, repairs string, ends_inside_document boolean", useArrow=True)
+    repair = F.udf(lambda text: mend(text, ROOTS), _MENDED, useArrow=True)
     mended = _invalid(files).select("file_name", "modified_ts", F.inline(F.array(repair("content"))))
     documents = to_raw_rows(mended, "repairs", "ends_inside_document", "documents_in_file")
     outcome = f"""CASE WHEN {REASON} IS NOT NULL THEN 'lost'
