@@ -11,14 +11,16 @@ from pyspark.sql import functions as F
 from matchlake.clean import flatten, repairs
 from matchlake.clean.matches import current_matches
 from matchlake.clean.merge import merge_matches
+from matchlake.clean.spot_check import match_sheet
 from matchlake.functions.json_values import json_as, json_text, with_parsed
 from matchlake.functions.text import signed_integer
 from matchlake.operators.constraints import flag_nulls
 from matchlake.operators.joins import with_row_counts
 from matchlake.operators.unnest import unnest
+from matchlake.operators.wide_rows import each_once
 from matchlake.quality.reports import report_key_violations, report_matches_covered
+from matchlake.raw import extracts
 from matchlake.raw.balls import PLAYER_ROLES, RUN_COUNTS, typed_balls
-from matchlake.raw.extracts import match_number, with_match_number
 from matchlake.sources.inputs import read_for_parsing, read_input, read_inputs, store_inputs
 from matchlake.sources.warehouse import Warehouse
 from matchlake.tables import DELIVERIES, DOCUMENT, MATCH_DETAILS, MATCH_NUMBER, MATCH_PLAYERS, RAW_MATCHES
@@ -49,16 +51,16 @@ def clean_match_players(spark: SparkSession, data_dir: str, warehouse_dir: str |
 def clean_deliveries(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Flatten balls with their extras and wickets into the clean delivery table, and quarantine incomplete rows."""
     warehouse = Warehouse(spark, warehouse_dir)
-    rows = flatten.delivery_rows(with_match_number(read_for_parsing(spark, data_dir, "raw_matches")))
+    rows = flatten.delivery_rows(extracts.with_match_number(read_for_parsing(spark, data_dir, "raw_matches")))
     deliveries = warehouse.replace(DELIVERIES, flag_nulls(rows, DELIVERIES.required))
     report_matches_covered(warehouse, {DELIVERIES.name: deliveries})
     events = ("extra_type", "extra_runs", "player_out_kind", "player_out_fielders", "player_out")
     return deliveries.select(*BALL_COLUMNS, *events)
 
 
-def list_squads(spark: SparkSession, data_dir: str) -> DataFrame:
+def list_squads(spark: SparkSession, data_dir: str, match_number: int | None = None) -> DataFrame:
     """List each document's squads with their size, and whether the team is one of the two that played."""
-    squads = flatten.squad_rows(read_input(spark, data_dir, "raw_matches"))
+    squads = flatten.squad_rows(extracts.of_match(read_input(spark, data_dir, "raw_matches"), match_number))
     is_playing = F.array_contains(json_as("info", "$.teams", "array<string>"), F.col("country"))
     return squads.select(
         *DOCUMENT,
@@ -69,11 +71,23 @@ def list_squads(spark: SparkSession, data_dir: str) -> DataFrame:
     ).distinct()
 
 
-def list_ball_extras(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every ball once per extra type, keeping the balls without extras and ignoring wickets."""
-    balls = typed_balls(with_match_number(read_for_parsing(spark, data_dir, "raw_matches")))
+def list_ball_extras(spark: SparkSession, data_dir: str, match_number: int | None = None) -> DataFrame:
+    """List every ball once per extra type with its place, keeping the balls without extras and ignoring wickets."""
+    raw = each_once(read_for_parsing(spark, data_dir, "raw_matches"), DOCUMENT)
+    balls = typed_balls(extracts.of_match(raw, match_number))
     extras = unnest(balls, "ball.extras", "extra_no", "extra_type", "extra", keep_empty=True)
-    return extras.select(*BALL_COLUMNS, "extra_type", signed_integer("extra").alias("extra_runs"))
+    place = (*DOCUMENT, "innings_no", "over_place", "ball_no")
+    return extras.select(*place, *BALL_COLUMNS, "extra_type", signed_integer("extra").alias("extra_runs"))
+
+
+def spot_check_match(spark: SparkSession, data_dir: str, match_number: int | None = None) -> DataFrame:
+    """Show one match straight from the raw table; by default the number that stands on the most documents."""
+    raw = read_input(spark, data_dir, "raw_matches")
+    if match_number is None:
+        numbers = extracts.with_match_number(raw).select(MATCH_NUMBER, *DOCUMENT).distinct()
+        counts = numbers.where(f"{MATCH_NUMBER} IS NOT NULL").groupBy(MATCH_NUMBER).count()
+        match_number = counts.selectExpr(f"min_by({MATCH_NUMBER}, struct(-count, {MATCH_NUMBER}))").first()[0]
+    return match_sheet(raw, match_number)
 
 
 def preview_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,7 +112,7 @@ def repair_raw_documents(spark: SparkSession, data_dir: str, warehouse_dir: str
     repaired = Warehouse(spark, warehouse_dir).replace(REPAIRED_RAW, repairs.repair_documents(raw, corrections))
     return with_parsed(repaired, "info").select(
         *DOCUMENT,
-        match_number(),
+        extracts.match_number(),
         json_text("info", "$.event.name").alias("event_name"),
         json_text("info", "$.city").alias("city"),
         "repair",

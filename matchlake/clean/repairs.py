@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from matchlake.functions.json_values import json_date, json_text, json_type, json_with_member, with_parsed
 from matchlake.operators.joins import lookup
+from matchlake.operators.wide_rows import copied_keys, set_apart
 from matchlake.raw.extracts import match_number
 from matchlake.sources.scratch import materialize
 from matchlake.tables import DOCUMENT, MATCH_NUMBER, RECENCY
@@ -28,11 +29,14 @@ def repair_documents(raw: DataFrame, corrections: DataFrame) -> DataFrame:
     """The surviving documents, each once, with the final number inside `info`.
 
     `repair` is "replaced" if the correction's `new_info` is a JSON object and took the place of
-    `info`, "renumbered" if only the number changed, and "none" if the text is untouched.
+    `info`, "renumbered" if only the number changed, and "none" if the text is untouched. Only copied
+    documents and those of a corrected number are shuffled.
     """
-    # Once written, the decisions are known to be small and the documents need not be shuffled to them.
-    decisions = materialize(_decide(_with_header(raw), corrections))
-    survivors = with_parsed(_apply(_with_header(raw.dropDuplicates(list(DOCUMENT))), decisions), "new_info")
+    headers = materialize(_with_header(raw).select(*DOCUMENT, MATCH_NUMBER, "event_name", "event_date"))
+    decisions = materialize(_decide(headers, corrections))
+    concerned = lookup(headers, decisions, [MATCH_NUMBER], "left_semi").select(*DOCUMENT)
+    untouched, others = set_apart(raw, concerned.union(copied_keys(headers, DOCUMENT)))
+    survivors = with_parsed(_apply(_with_header(others), decisions), "new_info")
     repair = (
         F.when(F.isnull("new_number"), "none")
         .when(json_type("new_info") == "object", "replaced")
@@ -44,6 +48,7 @@ def repair_documents(raw: DataFrame, corrections: DataFrame) -> DataFrame:
         .withColumn("header", F.expr("if(repair = 'replaced', new_info, header)"))
         .withColumn("info", F.when(F.isnotnull("new_number"), renumbered).otherwise(F.col("info")))
         .select(*raw.columns, "repair")
+        .union(untouched.withColumn("repair", F.lit("none")))
     )
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from matchlake.catalog import all_jobs
 from matchlake.plans.builds import build_warehouse
 from matchlake.plans.views import create_views
+from matchlake.raw.loading import documents_at
 from matchlake.session import build_session
 from matchlake.sources.warehouse import Warehouse
 from matchlake.tables import CORRECTIONS
@@ -30,7 +31,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def _build(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     corrections = spark.read.schema(CORRECTIONS.ddl).parquet(*options.corrections)
-    checks = build_warehouse(spark, options.landing_dir, corrections, options.warehouse_dir, options.corrected_facts)
+    checks = build_warehouse(
+        spark, options.landing_dir, corrections, options.warehouse_dir, options.corrected_facts, options.enforce_widths
+    )
     per_table = checks.where("rule != 'any_foreign_key'").groupBy("table_name", "row_count").sum("violations")
     return per_table.toDF("table_name", "row_count", "violations").orderBy("table_name")
 
@@ -42,11 +45,13 @@ def _sql(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     job = all_jobs()[options.job]
-    if not options.warehouse_dir:
-        return job(spark, options.data_dir)
-    if "warehouse_dir" not in inspect.signature(job).parameters:
+    given = {name: value for name in ("warehouse_dir", "match_number") if (value := getattr(options, name)) is not None}
+    takes = inspect.signature(job).parameters
+    if "warehouse_dir" in given and "warehouse_dir" not in takes:
         raise SystemExit(f"{options.job} writes no tables, so it takes no --warehouse-dir")
-    return job(spark, options.data_dir, warehouse_dir=options.warehouse_dir)
+    if "match_number" in given and "match_number" not in takes:
+        raise SystemExit(f"{options.job} covers all matches, so it takes no --match-number")
+    return job(spark, options.data_dir, **given)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -63,8 +68,14 @@ def _parser() -> argparse.ArgumentParser:
     build.add_argument("warehouse_dir")
     build.add_argument("--corrections", action="append", default=[], help="Parquet table of key corrections")
     build.add_argument("--corrected-facts", action="store_true", help="also load facts that count each ball once")
+    build.add_argument("--enforce-widths", action="store_true", help="quarantine fact rows with too great a value")
     build.set_defaults(run=_build)
 
+    peek = commands.add_parser("peek", parents=[common], help="show landed documents in place, without loading them")
+    peek.add_argument("landing_dir")
+    peek.add_argument("path", nargs="?", default="", help="a file or subfolder; by default the whole folder")
+    peek.set_defaults(run=lambda spark, options: documents_at(spark, options.landing_dir, options.path))
+
     sql = commands.add_parser("sql", parents=[common], help="run a Spark SQL statement on a warehouse's tables")
     sql.add_argument("warehouse_dir")
     sql.add_argument("statement")
@@ -74,5 +85,6 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("job", choices=all_jobs(), metavar="job")
     run.add_argument("data_dir")
     run.add_argument("--warehouse-dir", help="where the job keeps its tables; by default a new folder")
+    run.add_argument("--match-number", type=int, help="the one match that a listing or spot check shows")
     run.set_defaults(run=_run)
     return parser

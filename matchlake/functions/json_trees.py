@@ -1,44 +1,11 @@
-"""Walking one JSON value to any depth, which Spark's expressions cannot do."""
+"""Comparing two versions of a JSON value leaf by leaf, to any depth."""
 
 import json
-from collections import Counter, defaultdict
-from collections.abc import Collection
 
 from matchlake.functions.shipping import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-_TYPE_NAMES = {
-    dict: "object",
-    list: "array",
-    str: "string",
-    int: "number",
-    float: "number",
-    bool: "boolean",
-    type(None): "null",
-}
-
-
-def count_paths(root: str, text: str, keyed_by_data: Collection[str]) -> Counter[tuple[str, str]]:
-    """How many values the text holds per (path, type). Keys under the paths `keyed_by_data` become `*`."""
-    counts: Counter[tuple[str, str]] = Counter()
-    pending = [(root, _values_in(text))]
-    while pending:
-        path, values = pending.pop()
-        types = Counter(map(type, values))
-        for python_type, number in types.items():
-            counts[_encodable(path), _TYPE_NAMES[python_type]] += number
-        if list in types:
-            pending.append((f"{path}[]", [item for value in values if isinstance(value, list) for item in value]))
-        if dict in types:
-            members = defaultdict(list)
-            for value in values:
-                if isinstance(value, dict):
-                    for key, member in value.items():
-                        members[key].append(member)
-            pending += [(f"{path}.{'*' if path in keyed_by_data else key}", found) for key, found in members.items()]
-    return counts
-
 
 def changed_leaves(root: str, old_text: str, new_text: str) -> list[tuple[str, str | None, str | None]]:
     """The (path, old value, new value) of each string, number or boolean that differs as text."""

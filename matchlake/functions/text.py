@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 # The strings that stand for a missing value in a document, as an SQL list: backslash-n, "null" and "".
 MISSING_TOKENS = r"(r'\n', 'null', '')"
 
+GREATEST_BIGINT = 2**63 - 1
+
 # Accented Latin letters and the plain letters they are folded to.
 _ACCENTED = "àáâãäåçèéêëìíîïñòóôõöøùúûüýÿ"
 _UNACCENTED = "aaaaaaceeeeiiiinoooooouuuuyy"
@@ -27,6 +29,11 @@ def plain_integer(column: str) -> Column:
     return F.expr(f"if({column} != '' AND btrim({column}, '0123456789') = '', try_cast({column} AS bigint), NULL)")
 
 
+def saturated_integer(column: str) -> Column:
+    """A `plain_integer` that stops at the greatest bigint, for when it matters most that a value is too great."""
+    return F.coalesce(plain_integer(column), F.when(F.col(column).rlike(r"\A[0-9]+\z"), GREATEST_BIGINT))
+
+
 def runs_or_zero(column: str) -> Column:
     """A run count kept as text, where a missing or unreadable count is worth nothing."""
     return F.coalesce(plain_integer(column), F.lit(0))

@@ -5,9 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from matchlake.functions.text import GREATEST_BIGINT
 from matchlake.operators.joins import lookup, union_all
 from matchlake.sources.table import REASON
 
+TOO_WIDE = "too_wide:"
+
 
 def flag_nulls(rows: DataFrame, required: Sequence[str]) -> DataFrame:
     """Add a `reason` that names a row's first required column that is null, if it has one."""
@@ -52,8 +55,20 @@ def missing_parents(child: DataFrame, columns: Sequence[str], parent: DataFrame,
     return missing.selectExpr("child_column", "string(value) AS missing_value", "count AS child_rows")
 
 
+def flag_widths(rows: DataFrame, too_wide: dict[str, str]) -> DataFrame:
+    """Give a row that has no `reason` yet one that names all its columns whose `too_wide` condition holds."""
+    names = F.concat_ws(",", *(F.when(F.expr(test), name) for name, test in sorted(too_wide.items())))
+    earlier = [REASON] if REASON in rows.columns else []
+    is_too_wide = F.expr(" OR ".join(too_wide.values()))
+    return rows.withColumn(REASON, F.coalesce(*earlier, F.when(is_too_wide, F.concat(F.lit(TOO_WIDE), names))))
+
+
 def values_over_limit(rows: DataFrame, key: Sequence[str], limits: dict[str, int]) -> DataFrame:
-    """One row (key, measure, found, allowed) per column in `limits` whose absolute value is too great."""
-    cells = ", ".join(f"'{name}', bigint(`{name}`), {limit}L" for name, limit in limits.items())
+    """One row (key, measure, found, allowed) per column in `limits` whose absolute value is too great.
+
+    A value that no bigint can hold is shown as the nearest one.
+    """
+    found = f"bigint(least(greatest(`{{0}}`, {-GREATEST_BIGINT - 1}), {GREATEST_BIGINT}))"
+    cells = ", ".join(f"'{name}', nvl2(`{name}`, {found.format(name)}, NULL), {most}L" for name, most in limits.items())
     measures = rows.selectExpr(*key, f"stack({len(limits)}, {cells}) AS (measure, found, allowed)")
     return measures.where("found NOT BETWEEN -allowed AND allowed")

@@ -23,14 +23,14 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
     return joined.drop("_route")
 
 
-def lookup_ignoring_copies(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str) -> DataFrame:
-    """A `lookup` for callers that count identical rows once; copies may or may not remain in the result.
+def lookup_distinct(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+    """A `lookup` of the distinct `rows`, for a `table` with one row per key.
 
-    Spark judges skew by compressed bytes, so it can overlook a mass of identical rows. They are
-    therefore never shuffled: a small table is broadcast, and otherwise they are dropped first.
+    Spark judges skew by compressed bytes, so it can overlook a mass of identical rows. They therefore
+    never reach a shuffled join: they are dropped after a small table is broadcast, and otherwise first.
     """
     if fits_broadcast(table):
-        return rows.join(F.broadcast(table), list(on), how)
+        return rows.join(F.broadcast(table), list(on), how).distinct()
     return lookup(rows.distinct(), table, on, how)
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchlake.operators.constraints import rows_with_repeated_key
-from matchlake.operators.joins import lookup, lookup_ignoring_copies
+from matchlake.operators.joins import lookup, lookup_distinct
 from matchlake.sources.scratch import materialize
 
 # A pair of similarity s is missed with probability (1 - s^6)^16: 0.8% at 0.8, and 5 in a million at 0.9.
@@ -30,8 +30,7 @@ def similar_sets(rows: DataFrame, set_id: str, element: Sequence[str], threshold
     elements = rows.select(F.col(set_id).alias("id"), *element)
     collisions = materialize(rows_with_repeated_key(_band_buckets(elements, element), ["bucket"], "sets"))
     members = materialize(
-        lookup_ignoring_copies(elements, collisions.select("id").distinct(), ["id"], "left_semi")
-        .distinct()
+        lookup_distinct(elements, collisions.select("id").distinct(), ["id"], "left_semi")
         .select("id", F.struct(*element).alias("element"))
     )
     families = materialize(_families_of_equal_sets(members))

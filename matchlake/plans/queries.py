@@ -6,13 +6,34 @@ They take a `warehouse_dir`; without one they start in a new, empty warehouse.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from matchlake.clean.layer import latest_versions
+from matchlake.clean.merge import merge_matches
+from matchlake.operators.constraints import TOO_WIDE
 from matchlake.operators.joins import with_row_counts
-from matchlake.plans import builds, resumable
-from matchlake.plans.tracing import document_fates
-from matchlake.sources.inputs import land_input_files, read_input, read_inputs
+from matchlake.plans import builds, resumable, views
+from matchlake.plans.tracing import document_fates, document_states
+from matchlake.raw.extracts import with_match_number
+from matchlake.sources.inputs import land_input_files, read_input, read_inputs, store_inputs
+from matchlake.sources.table import REASON
 from matchlake.sources.warehouse import Warehouse
-from matchlake.star.match_fact import read_match_fact
-from matchlake.tables import DELIVERIES, DELIVERY_FACT, MATCH_DETAILS, MATCH_NUMBER, MATCH_PLAYERS, RAW_MATCHES, SIDES
+from matchlake.star.delivery_fact import ORPHANED
+from matchlake.star.match_fact import read_complete_match_fact, read_match_fact
+from matchlake.star.updates import update_star
+from matchlake.tables import (
+    CLEAN_TABLES,
+    DELIVERIES,
+    DELIVERY_FACT,
+    DOCUMENT,
+    MATCH_DETAILS,
+    MATCH_FACT,
+    MATCH_NUMBER,
+    MATCH_PLAYERS,
+    RAW_MATCHES,
+    SIDE_MEASURES,
+    SIDES,
+)
+
+_CLEAN_INPUTS = ("match_details", "match_players", "deliveries")
 
 
 def files_to_star_schema(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -41,11 +62,87 @@ def build_clean_layer(spark: SparkSession, data_dir: str, warehouse_dir: str | N
 
 def build_star_schema(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Build the dimensions and both facts from the clean tables, and count each table's rows and orphans."""
-    clean = read_inputs(spark, data_dir, "match_details", "match_players", "deliveries")
+    clean = read_inputs(spark, data_dir, *_CLEAN_INPUTS)
     checks = builds.build_star(Warehouse(spark, warehouse_dir), *clean)
     return checks.where("rule = 'any_foreign_key'").selectExpr("table_name", "row_count", "violations AS orphan_rows")
 
 
+def enforce_declared_widths(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Build the star with only the rows that fit the facts' declared widths, and tell per match what was held back."""
+    warehouse = Warehouse(spark, warehouse_dir)
+    builds.build_star(warehouse, *read_inputs(spark, data_dir, *_CLEAN_INPUTS), enforce_widths=True)
+    is_published, is_too_wide = F.isnull(REASON), F.col(REASON).startswith(TOO_WIDE)
+    matches = warehouse.read_with_quarantine(MATCH_FACT).where(is_published | is_too_wide)
+    verdicts = matches.select(
+        "match_id",
+        F.when(is_published, "published").otherwise("too_wide").alias("status"),
+        F.substring_index(REASON, TOO_WIDE, -1).alias("wide_columns"),
+    )
+    fates = {"published": is_published, "long": is_too_wide, "orphaned": F.col(REASON) == ORPHANED}
+    per_match = warehouse.read_with_quarantine(DELIVERY_FACT).groupBy("match_id")
+    counts = per_match.agg(*(F.count_if(test).alias(f"{fate}_deliveries") for fate, test in fates.items()))
+    return verdicts.join(counts, "match_id", "full").fillna({"status": "no_match"}).fillna(0, counts.columns[1:])
+
+
+def build_complete_match_fact(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Build one match fact with all thirty columns filled from the repaired documents, and read it back by name."""
+    warehouse = Warehouse(spark, warehouse_dir)
+    builds.build_complete_matches(warehouse, *read_inputs(spark, data_dir, "raw_matches", "match_corrections"))
+    setting = ("match_id", "event_date", "match_referee", *SIDES, "match_type", "venue_name", "city", "total_overs")
+    outcome = ("toss_winner", "toss_decision", "match_result", "winner")
+    return read_complete_match_fact(warehouse).select(*setting, "balls_per_over", *SIDE_MEASURES, *outcome)
+
+
+def update_star_schema(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Merge new and revised matches into a stored star instead of rebuilding it, and sum up every match after."""
+    warehouse = Warehouse(spark, warehouse_dir)
+    if not warehouse.has(DELIVERY_FACT):
+        builds.build_star(warehouse, *read_inputs(spark, data_dir, *_CLEAN_INPUTS))
+    store_inputs(warehouse, data_dir, *_CLEAN_INPUTS)
+    changes = merge_matches(warehouse, read_input(spark, data_dir, "raw_matches")).toDF("match_id", "change")
+    update_star(warehouse)
+
+    sums = {"delivery_fact_rows": "1", "delivery_runs": "runs", "weighted_runs": "over_no * runs"}
+    fact = warehouse.read(DELIVERY_FACT).withColumn("runs", F.col("runs").cast("decimal(19,0)"))
+    balls = fact.groupBy("match_id").agg(*(F.expr(f"sum({value}) AS {name}") for name, value in sums.items()))
+    matches = read_match_fact(warehouse).join(changes, "match_id", "left").join(balls, "match_id", "left")
+    return matches.selectExpr(
+        "match_id",
+        "coalesce(change, 'kept') AS change",
+        *("event_date", *SIDES, "match_type", "venue_name", "city", "winner"),
+        *(f"total_score_by_{side}" for side in SIDES),
+        *(f"try_cast(zeroifnull({name}) AS bigint) AS {name}" for name in sums),
+    )
+
+
+def apply_late_corrections(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Enter the corrections into a warehouse built without them, and tell what they did to every document."""
+    warehouse = Warehouse(spark, warehouse_dir)
+    raw, corrections = read_inputs(spark, data_dir, "raw_matches", "match_corrections")
+    if not warehouse.has(DELIVERY_FACT):
+        builds.build_clean(warehouse, raw, corrections.limit(0))
+        builds.build_star(warehouse, *map(warehouse.read, CLEAN_TABLES))
+    before = document_states(warehouse).selectExpr(*DOCUMENT, "state AS state_before")
+    builds.apply_corrections(warehouse, raw, corrections)
+
+    documents = with_match_number(latest_versions(raw)).selectExpr(*DOCUMENT, f"{MATCH_NUMBER} AS old_number")
+    states = (
+        documents.distinct()
+        .join(before, list(DOCUMENT), "left")
+        .join(document_states(warehouse), list(DOCUMENT), "left")
+        .selectExpr(*DOCUMENT, "old_number", MATCH_NUMBER, "state_before", "state AS state_after")
+        .fillna("deleted", ["state_before", "state_after"])
+    )
+    fact = warehouse.read(DELIVERY_FACT).withColumnRenamed("match_id", MATCH_NUMBER)
+    return with_row_counts(states, [MATCH_NUMBER], delivery_fact_rows=fact)
+
+
+def sql_wicket_fielders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Open the clean deliveries to SQL with their fielders as a variant, and list every wicket's fielders that way."""
+    views.create_view(DELIVERIES, read_input(spark, data_dir, "deliveries"))
+    return spark.sql(views.WICKET_FIELDERS)
+
+
 def resume_stopped_build(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Stop a flattening run halfway, restart it, and count each document's rows in the four tables."""
     landing_dir = land_input_files(spark, data_dir)

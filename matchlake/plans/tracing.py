@@ -30,3 +30,11 @@ def document_fates(warehouse: Warehouse) -> DataFrame:
                 ELSE 'in_fact' END AS fate""",
         f"coalesce(load_reason, clean_reason, fact_reason) AS {REASON}",
     )
+
+
+def document_states(warehouse: Warehouse) -> DataFrame:
+    """The number and `state` of every document that the clean layer knows: "in_fact", or else "quarantined"."""
+    in_fact = warehouse.read(MATCH_FACT).selectExpr(f"match_id AS {MATCH_NUMBER}", "true AS in_fact")
+    return lookup(warehouse.read_with_quarantine(MATCH_DETAILS), in_fact, [MATCH_NUMBER]).selectExpr(
+        *DOCUMENT, MATCH_NUMBER, f"if({REASON} IS NULL AND in_fact, 'in_fact', 'quarantined') AS state"
+    )

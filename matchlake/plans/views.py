@@ -1,20 +1,52 @@
 """The warehouse as Spark SQL views, for questions that no job answers."""
 
+from pyspark.sql import DataFrame
+
 from matchlake.functions.json_values import parse_unmarked
+from matchlake.functions.text import MISSING_TOKENS
 from matchlake.quality.reports import INCOMPLETE_MATCHES, RULE_CHECKS
+from matchlake.sources.table import Table
 from matchlake.sources.warehouse import Warehouse
 from matchlake.star.delivery_fact import CORRECTED_DELIVERY_FACT
-from matchlake.star.match_fact import CORRECTED_MATCH_FACT
-from matchlake.tables import CLEAN_TABLES, RAW_MATCHES, ROOTS, STAR_TABLES
+from matchlake.star.grounds import GROUNDS, VENUE_ALIASES
+from matchlake.star.match_fact import COMPLETE_MATCH_FACT, CORRECTED_MATCH_FACT
+from matchlake.tables import CLEAN_TABLES, DELIVERIES, RAW_MATCHES, ROOTS, STAR_TABLES
 
+_JSON_COLUMNS = (*ROOTS, "player_out_fielders")
+_OPTIONAL_TABLES = (CORRECTED_MATCH_FACT, COMPLETE_MATCH_FACT, CORRECTED_DELIVERY_FACT, GROUNDS, VENUE_ALIASES)
 
-def create_views(warehouse: Warehouse) -> None:
-    """Create a temporary view of each table as it is now, and `<name>_quarantine` of what it set aside.
+# A wicket stands on one row per extra type of its ball, and is taken from the first of them.
+WICKET_FIELDERS = f"""
+    WITH mentions AS (
+        SELECT *, row_number() OVER (
+            PARTITION BY match_type_number, innings_no, over_no, ball_no, player_out, player_out_kind ORDER BY row_no
+        ) AS mention_no
+        FROM {DELIVERIES.name}
+        WHERE player_out IS NOT NULL OR player_out_kind IS NOT NULL
+    )
+    SELECT match_type_number, innings_no, over_no, ball_no, row_no, player_out, player_out_kind,
+           coalesce(place + 1, 0) AS fielder_no,
+           CASE WHEN schema_of_variant(entry:name) = 'STRING' AND entry:name::string NOT IN {MISSING_TOKENS}
+                THEN entry:name::string END AS fielder,
+           to_json(entry:substitute) <=> 'true' AS is_substitute
+    FROM mentions
+    LATERAL VIEW OUTER posexplode(try_cast(player_out_fielders AS array<variant>)) AS place, entry
+    WHERE mention_no = 1
+"""
+
+
+def create_view(table: Table, rows: DataFrame) -> None:
+    """Offer `rows` to SQL under the table's name.
 
-    The raw roots are variants, so paths such as `info:event.name::string` can be read in SQL.
+    JSON columns are variants, so paths such as `info:event.name::string` or `player_out_fielders:[0].name` can
+    be read. Text that is no JSON is null there.
     """
-    corrected_facts = (CORRECTED_MATCH_FACT, CORRECTED_DELIVERY_FACT)
-    for table in (RAW_MATCHES, *CLEAN_TABLES, *STAR_TABLES, *corrected_facts, RULE_CHECKS, INCOMPLETE_MATCHES):
-        variants = {root: parse_unmarked(root) for root in ROOTS if root in table.columns}
-        warehouse.read(table).withColumns(variants).createOrReplaceTempView(table.name)
+    variants = {name: parse_unmarked(name) for name in _JSON_COLUMNS if name in table.columns}
+    rows.withColumns(variants).createOrReplaceTempView(table.name)
+
+
+def create_views(warehouse: Warehouse) -> None:
+    """Create a temporary view of each table as it is now, and `<name>_quarantine` of what it set aside."""
+    for table in (RAW_MATCHES, *CLEAN_TABLES, *STAR_TABLES, *_OPTIONAL_TABLES, RULE_CHECKS, INCOMPLETE_MATCHES):
+        create_view(table, warehouse.read(table))
         warehouse.read_quarantine(table).createOrReplaceTempView(f"{table.name}_quarantine")

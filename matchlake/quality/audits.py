@@ -7,7 +7,7 @@ from matchlake.clean.flatten import RESULT_DECLARED, TIE
 from matchlake.clean.matches import current_matches
 from matchlake.clean.tallies import IS_BALL, SPAN, positions, tally, with_side_scores
 from matchlake.functions.text import plain_integer
-from matchlake.operators.joins import lookup, lookup_ignoring_copies, union_all
+from matchlake.operators.joins import lookup, lookup_distinct, union_all
 from matchlake.operators.versions import drop_copies
 from matchlake.raw.balls import PLAYER_ROLES, RUN_COUNTS
 from matchlake.sources.scratch import materialize
@@ -41,7 +41,7 @@ def run_arithmetic_problems(deliveries: DataFrame) -> DataFrame:
         .where(f"{_RUN_PROBLEM} IS NOT NULL")
     )
     unexplained = doubtful.where("NOT is_notable").select(*listed.columns)
-    unexpected = lookup_ignoring_copies(balls.select(*POSITION, *RUN_COUNTS), unexplained, POSITION, "inner")
+    unexpected = lookup_distinct(balls.select(*POSITION, *RUN_COUNTS), unexplained, POSITION, "inner")
     findings = [
         found.selectExpr(*POSITION, f"{_RUN_PROBLEM} AS problem", *RUN_COUNTS, "listed_extras")
         for found in (doubtful.where("is_notable"), unexpected)

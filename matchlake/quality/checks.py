@@ -4,21 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchlake.clean.flatten import NO_RESULT
-from matchlake.functions.text import plain_integer
+from matchlake.functions.sums import exact_sum
+from matchlake.functions.text import saturated_integer
 from matchlake.operators.constraints import values_over_limit
 from matchlake.operators.joins import union_all
-from matchlake.tables import MATCH_NUMBER, NOT_AVAILABLE
-
-# The greatest values and text lengths that consumers of the two facts have room for.
-TEAM_LIMITS = {
-    "overs_played": 99,
-    "bowls_played": 999,
-    "extra_runs_scored": 999,
-    "total_score": 999,
-    "wicket_lost": 99,
-}
-TEXT_LIMITS = {"extra_type": 300, "player_out": 300, "player_out_kind": 300}
-MATCH_LIMITS = {"total_overs": 999}
+from matchlake.tables import DELIVERY_FACT, MATCH_FACT, MATCH_NUMBER, NOT_AVAILABLE, TEAM_LIMITS
 
 
 def labelled(findings: dict[str, DataFrame], label: str = "table_name") -> DataFrame:
@@ -59,21 +49,22 @@ def incomplete_matches(details: DataFrame, players: DataFrame, deliveries: DataF
 
 def fact_overflows(deliveries: DataFrame, details: DataFrame) -> DataFrame:
     """The measures, per match and team, that exceed their limit."""
-    per_team = deliveries.groupBy(MATCH_NUMBER, "team_name").agg(
+    typed = deliveries.withColumn("total", saturated_integer("total"))
+    per_team = typed.groupBy(MATCH_NUMBER, "team_name").agg(
         F.max("over_no").alias("overs_played"),
         F.count("*").alias("bowls_played"),
-        F.sum("extra_runs").alias("extra_runs_scored"),
-        F.sum(plain_integer("total")).alias("total_score"),
+        exact_sum("extra_runs").alias("extra_runs_scored"),
+        exact_sum("total").alias("total_score"),
         F.count("player_out_kind").alias("wicket_lost"),
-        *(F.max(F.length(name)).alias(name) for name in TEXT_LIMITS),
+        *(F.max(F.length(name)).alias(name) for name in DELIVERY_FACT.limits),
     )
     per_match = (
         details.where(f"{MATCH_NUMBER} IS NOT NULL")
         .groupBy(MATCH_NUMBER)
-        .agg(F.max(plain_integer("overs")).alias("total_overs"))
+        .agg(F.max(saturated_integer("overs")).alias("total_overs"))
         .withColumn("team_name", F.lit(NOT_AVAILABLE))
     )
     key = [MATCH_NUMBER, "team_name"]
-    return values_over_limit(per_team, key, TEAM_LIMITS | TEXT_LIMITS).union(
-        values_over_limit(per_match, key, MATCH_LIMITS)
+    return values_over_limit(per_team, key, TEAM_LIMITS | DELIVERY_FACT.limits).union(
+        values_over_limit(per_match, key, {"total_overs": MATCH_FACT.limits["total_overs"]})
     )

@@ -32,6 +32,12 @@ def with_match_number(raw: DataFrame) -> DataFrame:
     return with_parsed(raw, header="info").withColumn(MATCH_NUMBER, match_number("header")).drop("header")
 
 
+def of_match(raw: DataFrame, number: int | None) -> DataFrame:
+    """The documents with their match number: all of them, or only those of `number`."""
+    numbered = with_match_number(raw)
+    return numbered if number is None else numbered.where(F.col(MATCH_NUMBER) == number)
+
+
 def match_overview(raw: DataFrame) -> DataFrame:
     """Each document's file version and headline match fields."""
     return with_parsed(raw, "meta", "info").select(

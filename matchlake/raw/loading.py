@@ -3,7 +3,7 @@
 `files` are rows of (file_name, modified_ts, content), as read from a landing folder.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchlake.operators.joins import lookup
@@ -16,6 +16,14 @@ from matchlake.tables import RAW_MATCHES
 FILE_VERSION = ("file_name", "stg_file_hashkey")
 
 
+def documents_at(spark: SparkSession, landing_dir: str, path: str = "") -> DataFrame:
+    """The documents of a landed file, subfolder or whole folder as they would load, without loading them.
+
+    `reason` tells why one would be rejected. Nothing outside the path is listed or read.
+    """
+    return to_raw_rows(read_landing(spark, landing_dir, path)).where("stg_file_row_number > 0")
+
+
 def load_files(warehouse: Warehouse, files: DataFrame) -> DataFrame:
     """Replace the raw table by the files' documents. What cannot be loaded goes to its quarantine."""
     return warehouse.replace(RAW_MATCHES, to_raw_rows(files))
@@ -29,16 +37,22 @@ def reload_files(warehouse: Warehouse, files: DataFrame) -> DataFrame:
     return warehouse.upsert(RAW_MATCHES, to_raw_rows(unseen_versions(warehouse, files)))
 
 
-def reload_folder(warehouse: Warehouse, landing_dir: str) -> DataFrame:
-    """Reload a landing folder, opening only the files that were modified since they were loaded or rejected."""
-    untouched = warehouse.read_with_quarantine(RAW_MATCHES).select("stg_file_name", "stg_modified_ts")
-    files = read_landing(warehouse.spark, landing_dir, skip=untouched.toDF("file_name", "modified_ts"))
-    return reload_files(warehouse, files)
+def reload_folder(warehouse: Warehouse, landing_dir: str, path: str = "") -> DataFrame:
+    """Reload a landing folder, or just one file or subfolder of it.
+
+    A file's content decides whether it has changed, never its time, which copying tools often carry over.
+    """
+    return reload_files(warehouse, read_landing(warehouse.spark, landing_dir, path))
 
 
-def unseen_versions(warehouse: Warehouse, files: DataFrame) -> DataFrame:
-    """The files whose name and content were neither loaded nor rejected before; only they need parsing."""
+def unseen_versions(warehouse: Warehouse, files: DataFrame, among: Column | None = None) -> DataFrame:
+    """The files whose name and content were neither loaded nor rejected before; only they need parsing.
+
+    `among` is a condition on `file_name` that all the files meet, by which the stored table is pruned.
+    """
     seen = _versions(warehouse.read_with_quarantine(RAW_MATCHES))
+    if among is not None:
+        seen = seen.where(among)
     return lookup(files.withColumn("stg_file_hashkey", content_hash()), seen.distinct(), FILE_VERSION, "left_anti")
 
 

@@ -7,16 +7,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchlake.operators.joins import lookup
+from matchlake.operators.wide_rows import each_once
+from matchlake.quality.checks import labelled
 from matchlake.raw import balls, documents, extracts, loading, malformed, structure, unreadable
 from matchlake.sources.inputs import land_input_files, read_for_parsing, read_input, store_inputs
 from matchlake.sources.landing import current_files, list_landing, read_landing
 from matchlake.sources.warehouse import Warehouse
-from matchlake.tables import DOCUMENT, LINEAGE, MATCH_NUMBER, RAW_MATCHES
+from matchlake.tables import DOCUMENT, LINEAGE, MATCH_NUMBER, RAW_MATCHES, ROOTS
 
 
 def list_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the landing folder: the name, time and size of every file, empty ones included."""
-    return list_landing(spark, land_input_files(spark, data_dir)).drop("path")
+    return list_landing(spark, land_input_files(spark, data_dir))
 
 
 def scan_landed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,6 +26,16 @@ def scan_landed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return documents.preview_documents(current_files(read_for_parsing(spark, data_dir, "landed_files")))
 
 
+def query_landed_path(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show the roots and lineage of the landed documents in place: for the whole folder, and for its newest file."""
+    folder = land_input_files(spark, data_dir)
+    held = documents.split_documents(current_files(read_for_parsing(spark, data_dir, "landed_files")))
+    newest = held.where("doc_no > 0").agg(F.max_by("file_name", "upload_id")).first()[0]
+    paths = {"folder": ""} if newest is None else {"folder": "", "file": newest}
+    shown = {kind: loading.documents_at(spark, folder, path).select(*LINEAGE, *ROOTS) for kind, path in paths.items()}
+    return labelled(shown, "path_kind")
+
+
 def load_raw_matches(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Bulk-load the landing folder into the raw table with file lineage, carrying on past bad input."""
     files = read_landing(spark, land_input_files(spark, data_dir))
@@ -83,9 +95,9 @@ def lookup_match_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return extracts.documents_of(read_input(spark, data_dir, "raw_matches"), wanted)
 
 
-def list_innings(spark: SparkSession, data_dir: str) -> DataFrame:
+def list_innings(spark: SparkSession, data_dir: str, match_number: int | None = None) -> DataFrame:
     """List every innings of the raw documents with its numbers of overs and balls, forfeited ones included."""
-    innings = balls.unnest_innings(extracts.with_match_number(read_for_parsing(spark, data_dir, "raw_matches")))
+    innings = balls.unnest_innings(extracts.of_match(read_for_parsing(spark, data_dir, "raw_matches"), match_number))
     return innings.selectExpr(
         *DOCUMENT,
         "innings_no",
@@ -96,10 +108,10 @@ def list_innings(spark: SparkSession, data_dir: str) -> DataFrame:
     ).distinct()
 
 
-def list_balls(spark: SparkSession, data_dir: str) -> DataFrame:
+def list_balls(spark: SparkSession, data_dir: str, match_number: int | None = None) -> DataFrame:
     """List every ball of the raw documents exactly once, with its place in the match and typed run counts."""
-    raw = read_input(spark, data_dir, "raw_matches").dropDuplicates(list(DOCUMENT))
-    return balls.typed_balls(extracts.with_match_number(raw)).select(
+    raw = each_once(read_for_parsing(spark, data_dir, "raw_matches"), DOCUMENT)
+    return balls.typed_balls(extracts.of_match(raw, match_number)).select(
         *DOCUMENT,
         "innings_no",
         "over_place",

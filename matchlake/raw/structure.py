@@ -1,45 +1,70 @@
 """Which JSON paths the raw documents hold, and which values changed between their versions."""
 
-from collections import Counter
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchlake.functions.json_trees import changed_leaves, count_paths
-from matchlake.functions.json_values import json_as, json_type, with_parsed
-from matchlake.functions.shipping import ship_with_tasks
-from matchlake.operators.joins import lookup
+from matchlake.functions.json_trees import changed_leaves
+from matchlake.functions.json_values import computed_once, json_as, json_type, parse_unmarked, with_parsed
+from matchlake.operators.joins import lookup, union_all
 from matchlake.operators.sequences import in_blocks, last_of, look_back
+from matchlake.operators.wide_rows import fetch_few
+from matchlake.sources.scratch import materialize
 from matchlake.tables import DOCUMENT, NOT_AVAILABLE, ROOTS
 
-ship_with_tasks(__name__)
-
 # Objects whose keys are team and person names.
-KEYED_BY_DATA = frozenset({"info.players", "info.registry.people"})
+KEYED_BY_DATA = ("info.players", "info.registry.people")
 
 _SLOT = ("stg_file_name", "stg_file_row_number")
-_PATH_COUNT = pa.struct(
-    {
-        "data_version": pa.string(),
-        "path": pa.string(),
-        "json_type": pa.string(),
-        "occurrences": pa.int64(),
-        "documents": pa.int64(),
-    }
-)
+_LEVELS_PER_PASS = 12
+
+# The values at the next level, gathered by path: those of each key in turn, and then all array elements.
+_CHILDREN = f"""
+    array_append(
+        if(path IN {KEYED_BY_DATA},
+           array(struct(path || '.*' AS path, members.value AS found)),
+           transform(array_distinct(members.key),
+                     name -> struct(path || '.' || name AS path, filter(members, m -> m.key = name).value AS found))),
+        struct(path || '[]' AS path, flatten(arrays) AS found))
+"""
+
+_TYPE_COUNTS = """
+    map('object', size(objects), 'array', size(arrays),
+        'string', size(scalars) - size(array_remove(scalars, 'STRING')),
+        'boolean', size(scalars) - size(array_remove(scalars, 'BOOLEAN')),
+        'null', size(scalars) - size(array_remove(scalars, 'VOID')),
+        'number', size(array_remove(array_remove(array_remove(scalars, 'STRING'), 'BOOLEAN'), 'VOID')))
+"""
 
 
 def path_profile(raw: DataFrame) -> DataFrame:
-    """Per file version, path and JSON type: the number of values, and of documents that have one."""
+    """Per file version, path and JSON type: the number of values, and of documents that have one.
+
+    The walk goes down level by level, with one row for all of a document's values at a path, until no
+    container is left. Many levels run in one pass, and only counts are shuffled.
+    """
     version = F.when(json_type("header", "$.data_version") == "string", json_as("header", "$.data_version", "string"))
-    documents = with_parsed(raw, header="meta").select(version.otherwise(NOT_AVAILABLE).alias("data_version"), *ROOTS)
-    counts = documents.mapInArrow(
-        _count_paths_per_batch, "data_version string, path string, json_type string, occurrences long, documents long"
+    documents = with_parsed(raw, header="meta").select(
+        version.otherwise(NOT_AVAILABLE).alias("data_version"), F.monotonically_increasing_id().alias("row_id"), *ROOTS
+    )
+    rows = (
+        documents.unpivot(["data_version", "row_id"], list(ROOTS), "path", "text")
+        .withColumn("root", computed_once(parse_unmarked("text")))
+        .where("root IS NOT NULL")
+        .selectExpr("data_version", "row_id", "path", "array(root) AS found")
+        .withColumn("counts", F.lit(None).cast("map<string, int>"))
     )
-    return counts.groupBy("data_version", "path", "json_type").agg(
-        F.sum("occurrences").alias("occurrences"), F.sum("documents").alias("documents")
+    counted = []
+    while not counted or not rows.isEmpty():
+        for _ in range(_LEVELS_PER_PASS):
+            rows = _one_level_down(rows)
+        rows = materialize(rows)
+        counted.append(rows.select("data_version", "row_id", "path", F.explode("counts").alias("json_type", "number")))
+        rows = rows.where("counts IS NULL")
+    return (
+        union_all(counted)
+        .where("number > 0")
+        .groupBy("data_version", "path", "json_type")
+        .agg(F.sum("number").alias("occurrences"), F.count_distinct("row_id").alias("documents"))
     )
 
 
@@ -59,7 +84,7 @@ def revision_changes(raw: DataFrame) -> DataFrame:
         "stack(2, 'old', previous_ts, 'new', stg_modified_ts) AS (side, stg_modified_ts)",
     )
     texts = (
-        lookup(raw, sides, DOCUMENT, "inner")
+        fetch_few(raw, materialize(sides), DOCUMENT)
         .unpivot([*_SLOT, "revised_ts", "side"], list(ROOTS), "root", "text")
         .groupBy(*_SLOT, "revised_ts", "root")
         .agg(*(F.expr(f"max(text) FILTER (WHERE side = '{side}') AS {side}_text") for side in ("old", "new")))
@@ -71,13 +96,26 @@ def revision_changes(raw: DataFrame) -> DataFrame:
     )
 
 
-def _count_paths_per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        occurrences, documents = Counter(), Counter()
-        for row in batch.to_pylist():
-            for root in ROOTS:
-                for (path, kind), number in count_paths(root, row[root], KEYED_BY_DATA).items():
-                    occurrences[row["data_version"], path, kind] += number
-                    documents[row["data_version"], path, kind] += 1
-        counts = [(*key, number, documents[key]) for key, number in occurrences.items()]
-        yield pa.RecordBatch.from_struct_array(pa.array(counts, _PATH_COUNT))
+def _one_level_down(rows: DataFrame) -> DataFrame:
+    """Replace each row of `found` values by its `counts` and a row per path below it. Counted rows pass through."""
+    as_object, as_array = (f"try_cast(value AS {shape})" for shape in ("map<string, variant>", "array<variant>"))
+    sorted_out = rows.selectExpr(
+        "*",
+        f"""inline(array(struct(array_compact(transform(found, value -> {as_object})) AS objects,
+                                array_compact(transform(found, value -> {as_array})) AS arrays)))""",
+    )
+    only_scalars = f"""CASE size(objects) + size(arrays) WHEN 0 THEN found WHEN size(found) THEN array()
+                       ELSE filter(found, value -> {as_object} IS NULL AND {as_array} IS NULL) END"""
+    opened = sorted_out.selectExpr(
+        "*",
+        f"transform({only_scalars}, value -> schema_of_variant(value)) AS scalars",
+        "flatten(transform(objects, object -> map_entries(object))) AS members",
+    )
+    children = f"coalesce(filter({_CHILDREN}, child -> size(child.found) > 0), array())"
+    return opened.selectExpr(
+        "data_version",
+        "row_id",
+        f"""inline(array_append(transform({children}, child -> struct(child.path, child.found, counts)),
+                                struct(path, CAST(NULL AS array<variant>) AS found,
+                                       coalesce(counts, {_TYPE_COUNTS}) AS counts)))""",
+    )

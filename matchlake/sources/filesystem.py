@@ -1,22 +1,90 @@
 """Folder operations through Hadoop, so that they work on every file system Spark can write to."""
 
-from pyspark.sql import SparkSession
+import re
+from collections.abc import Iterator
+from itertools import count
+from typing import NamedTuple
+from urllib.parse import unquote
+
+from pyspark.sql import DataFrame, SparkSession
+
+# The names that Spark's file sources pass over, and a glob that finds at least those.
+_HIDDEN_NAME = re.compile(r"(?!_metadata|_common_metadata)(?:_[^=]*|\..*|.*\._COPYING_)", re.DOTALL)
+_HIDDEN_GLOB = "{_*,.*,*._COPYING_}"
+
+
+class FileFacts(NamedTuple):
+    path: str
+    file_bytes: int
+    micros: int
+
+
+def literal_pattern(path: str) -> str:
+    """A path for Spark's readers, which take every path for a glob."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
+
+
+def listed_files(source: DataFrame) -> tuple[DataFrame, int]:
+    """The `listed_uri` of every file behind a scan, empty ones included, and their number. They stay in the JVM."""
+    spark, uris = source.sparkSession, source._jdf.inputFiles()
+    as_text = getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING()
+    sequence = getattr(spark._jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray(uris)
+    return DataFrame(spark._jsparkSession.createDataset(sequence, as_text).toDF(), spark).toDF("listed_uri"), len(uris)
 
 
 class Location:
     """A file or folder, resolved the way Spark's readers and writers resolve it."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self._spark = spark
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @classmethod
+    def of_uri(cls, spark: SparkSession, uri: str) -> "Location":
+        """The location of a percent-encoded address."""
+        return cls(spark, unquote(uri))
+
     def uri(self) -> str:
         """The absolute, percent-encoded address with its scheme."""
         return self._files.makeQualified(self._path).toUri().toASCIIString()
 
+    def arrow_uri(self) -> str:
+        """The address for Arrow's file systems."""
+        return re.sub("^s3a:", "s3:", self.uri())
+
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
+    def is_file(self) -> bool:
+        return self._files.getFileStatus(self._path).isFile()
+
+    def lies_in(self, folder: "Location") -> bool:
+        """Whether this exists somewhere below `folder`."""
+        return self.uri().startswith(f"{folder.uri().rstrip('/')}/") and self.exists()
+
+    def facts(self) -> FileFacts:
+        status = self._files.getFileStatus(self._path)
+        return FileFacts(status.getPath().toString(), status.getLen(), status.getModificationTime() * 1000)
+
+    def file_count(self) -> int:
+        return self._files.getContentSummary(self._path).getFileCount()
+
+    def hidden_files(self) -> Iterator["Location"]:
+        """The files that a recursive scan of this place passes over for their own or a subfolder's name."""
+        if self.is_file():
+            yield from [self] if _HIDDEN_NAME.fullmatch(self._path.getName()) else []
+            return
+        for depth in count():
+            if not len(self._glob("/*" * (depth + 1))):
+                return
+            for status in self._glob("/*" * depth + f"/{_HIDDEN_GLOB}"):
+                *above, name = status.getPath().toString().split("/")[-depth - 1 :]
+                if _HIDDEN_NAME.fullmatch(name) and not any(map(_HIDDEN_NAME.fullmatch, above)):
+                    files = self._files.listFiles(status.getPath(), True)
+                    while files.hasNext():
+                        yield Location(self._spark, files.next().getPath().toString())
+
     def size_in_bytes(self) -> int:
         return self._files.getContentSummary(self._path).getLength()
 
@@ -33,6 +101,10 @@ class Location:
         """Create the file, failing if it is there already."""
         self._files.create(self._path, False).close()
 
+    def copy_to(self, target: "Location") -> None:
+        copy = getattr(self._spark._jvm, "org.apache.hadoop.fs.FileUtil").copy
+        copy(self._files, self._path, target._files, target._path, False, self._files.getConf())
+
     def move_to(self, target: "Location") -> None:
         if not self._files.rename(self._path, target._path):
             raise OSError(f"Could not move {self.uri()} to {target.uri()}")
@@ -42,3 +114,6 @@ class Location:
 
     def remove_when_spark_exits(self) -> None:
         self._files.deleteOnExit(self._path)
+
+    def _glob(self, pattern: str):
+        return self._files.globStatus(Location(self._spark, literal_pattern(self.facts().path) + pattern)._path)

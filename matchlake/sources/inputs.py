@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from matchlake import tables
 from matchlake.operators.concurrency import run_together
 from matchlake.sources.filesystem import Location
-from matchlake.sources.landing import land_uploads
 from matchlake.sources.scratch import new_folder
+from matchlake.sources.upload_log import land_uploads
 from matchlake.sources.warehouse import Warehouse
 
 INPUT_TABLES = {

@@ -1,42 +1,26 @@
-"""The landing folder: whole JSON files, read with their name and modified time.
+"""The landing folder: whole JSON files, read by Spark's binary file source with their name and modified time.
 
-Spark's file sources list a folder in one process, and silently pass over empty files and names that
-start with `_` or `.`. A load has to account for every file, so here tasks list and read the files,
-through Arrow's file systems (local or mounted folders, HDFS, S3, GCS and Azure).
+That source silently passes over empty files, and over names that start with `_` or `.`. A load has to
+account for every file, so those few are looked up beside it.
 """
 
 import posixpath
-import uuid
-from collections.abc import Iterator
-from functools import partial
 
 import pyarrow as pa
-from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchlake.functions.dates import utc_from_micros
-from matchlake.functions.shipping import ship_with_tasks
-from matchlake.operators.joins import lookup
-from matchlake.sources.filesystem import Location
-from matchlake.sources.scratch import materialize
-
-ship_with_tasks(__name__)
+from matchlake.operators.joins import lookup, union_all
+from matchlake.sources.filesystem import FileFacts, Location, listed_files, literal_pattern
+from matchlake.sources.scratch import materialize, new_folder
 
 # Holds the names and times of files landed from an upload log. Object stores cannot set a file's
 # time, and a name that came with an upload is not safe to use as a path.
-_MANIFEST = "_manifest"
-_MANIFEST_SCHEMA = "path string, upload_id bigint, file_name string, modified_ts timestamp_ntz"
-
-_ENTRY = pa.schema({"path": pa.string(), "is_folder": pa.bool_(), "file_bytes": pa.int64(), "micros": pa.int64()})
-_ENTRY_SCHEMA = "path string, is_folder boolean, file_bytes bigint, micros bigint"
-
-_SUBFOLDERS = 1024
-_OPEN_COST_BYTES = 32 * 1024
-_TASK_BYTES = 512 * 1024 * 1024
-_BATCH_BYTES = 16 * 1024 * 1024
+MANIFEST = "_manifest"
+MANIFEST_SCHEMA = "path string, upload_id bigint, file_name string, modified_ts timestamp_ntz"
 
-Batches = Iterator[pa.RecordBatch]
+_FACTS = pa.schema({"path": pa.string(), "file_bytes": pa.int64(), "micros": pa.int64()})
 
 
 def current_files(uploads: DataFrame) -> DataFrame:
@@ -50,123 +34,95 @@ def with_superseded(rows: DataFrame, uploads: DataFrame) -> DataFrame:
     return marked.selectExpr(*rows.columns, "upload_id < last_upload_id AS superseded")
 
 
-def land_uploads(uploads: DataFrame, folder: str) -> str:
-    """Write each upload of a log to `folder` as a file of its own, and return the folder.
+def list_landing(spark: SparkSession, folder: str, path: str = "") -> DataFrame:
+    """One row (file_name, modified_ts, file_bytes) per file that `read_landing` would give, without their contents."""
+    return _files(spark, folder, path).drop("content")
+
+
+def read_landing(spark: SparkSession, folder: str, path: str = "") -> DataFrame:
+    """One row (file_name, modified_ts, content) per file at any depth of `folder`, which may also be a single file.
 
-    Contents are written where they are read, without a shuffle. Readers of the folder see only the
-    last upload of each name. A task that is run again writes the same files, each in one move.
+    A file's name is its path below `folder`, unless it was landed from an upload log. With `path`, only that file
+    or subfolder is listed and read. The listing is fixed here, so a retried task reads the same files.
     """
-    readable_end = "right(regexp_replace(file_name, '[^A-Za-z0-9.]', '-'), 80)"
-    path = f"concat(pmod(hash(upload_id), {_SUBFOLDERS}), '/', upload_id, '-', {readable_end}) AS path"
-    files = uploads.selectExpr(path, "upload_id", "file_name", "modified_ts", "content")
-    written = files.mapInArrow(partial(_write_files, _arrow_uri(uploads.sparkSession, folder)), _MANIFEST_SCHEMA)
-    written.write.mode("append").parquet(f"{folder}/{_MANIFEST}/uploads")
-    return folder
+    return _files(spark, folder, path).drop("file_bytes")
 
 
-def list_landing(spark: SparkSession, folder: str) -> DataFrame:
-    """One row (path, file_name, modified_ts, file_bytes) per file at any depth, without opening any.
+def _last_uploads(uploads: DataFrame) -> DataFrame:
+    return uploads.groupBy("file_name").agg(F.max("upload_id").alias("last_upload_id"))
 
-    A file's name is its path below `folder`, unless it was landed from an upload log.
-    """
-    if not Location(spark, folder).exists():
+
+def _files(spark: SparkSession, folder: str, path: str) -> DataFrame:
+    root = Location(spark, folder)
+    if not root.exists():
         raise FileNotFoundError(f"No landing folder at {folder}")
-    expand = partial(_expand_folders, _arrow_uri(spark, folder))
-    entries = (
-        spark.sql("SELECT '' AS path, true AS is_folder, 0L AS file_bytes, 0L AS micros")
-        .mapInArrow(partial(expand, False), _ENTRY_SCHEMA)
-        .where(f"NOT (is_folder AND path = '{_MANIFEST}')")
-        .repartition(spark.sparkContext.defaultParallelism, "path")
-        .mapInArrow(partial(expand, True), _ENTRY_SCHEMA)
-        .where("NOT is_folder")
-    )
-    described = entries.join(_read_manifest(spark, folder), "path", "left")
-    return described.where("superseded IS NOT TRUE").select(
-        "path",
-        F.coalesce("file_name", "path").alias("file_name"),
-        F.coalesce("modified_ts", utc_from_micros("micros")).alias("modified_ts"),
-        "file_bytes",
+    if root.is_file():
+        return _files(spark, *posixpath.split(folder))
+
+    logged = Location(spark, f"{folder}/{MANIFEST}/uploads").exists()
+    uploads = spark.read.schema(MANIFEST_SCHEMA).parquet(*[f"{folder}/{MANIFEST}/uploads"] * logged)
+    places = [path.rstrip("/")]
+    if path:
+        uploads = uploads.where((uploads.file_name == path) | uploads.file_name.startswith(f"{places[0]}/"))
+        places = [place for place in places if Location(spark, f"{folder}/{place}").lies_in(root)]
+        places += [row.path for row in current_files(uploads).select("path").distinct().collect()]
+        if not places:
+            raise FileNotFoundError(f"Nothing has landed at {path} in {folder}")
+    files = _scan(spark, folder, places)
+    return (
+        files.join(materialize(with_superseded(uploads.distinct(), uploads)), "path", "left")
+        .where("superseded IS NOT TRUE")
+        .select(
+            F.coalesce("file_name", "path").alias("file_name"),
+            F.coalesce("modified_ts", utc_from_micros("micros")).alias("modified_ts"),
+            "file_bytes",
+            F.col("content").cast("string"),
+        )
     )
 
 
-def read_landing(spark: SparkSession, folder: str, prefix: str = "", skip: DataFrame | None = None) -> DataFrame:
-    """One row (file_name, modified_ts, content) per file whose name starts with `prefix`.
+def _scan(spark: SparkSession, folder: str, places: list[str]) -> DataFrame:
+    """Rows (path, file_bytes, micros, content) of all files at some places of a folder, with paths relative to it."""
+    root, targets = Location(spark, folder), [f"{folder}/{place}" for place in places]
+    source = _binary_files(spark, targets)
+    found = source.selectExpr("path", "length AS file_bytes", "unix_micros(modificationTime) AS micros", "content")
+    listed, listed_count = listed_files(source)
+    unread = listed.join(source.selectExpr("_metadata.file_path AS uri"), _same_file(listed), "left_anti")
+    empty = [Location.of_uri(spark, row.listed_uri).facts() for row in unread.collect()]
+    parts = [found, _as_rows(spark, empty).withColumn("content", F.lit(b""))]
 
-    Files whose (file_name, modified_ts) is a row of `skip` are not opened. The listing is written down
-    first, so that a retried task reads the same files even if more have landed since.
-    """
-    listing = list_landing(spark, folder).where(F.col("file_name").startswith(prefix))
-    if skip is not None:
-        listing = listing.join(skip.distinct(), ["file_name", "modified_ts"], "left_anti")
-    listing = materialize(listing)
-    work = listing.selectExpr(f"sum(file_bytes + {_OPEN_COST_BYTES})").first()[0] or 0
-    tasks = max(spark.sparkContext.defaultParallelism, work // _TASK_BYTES + 1)
-    files = (
-        listing.select("path", "file_name", "modified_ts")
-        .repartition(tasks, "path")
-        .mapInArrow(
-            partial(_read_files, _arrow_uri(spark, folder)),
-            "path string, file_name string, modified_ts timestamp_ntz, content binary",
-        )
-    )
-    return files.selectExpr("file_name", "modified_ts", "string(content) AS content")
+    manifest = Location(spark, f"{folder}/{MANIFEST}")
+    locations = [Location(spark, target) for target in targets]
+    own_files = manifest.file_count() if places == [""] and manifest.exists() else 0
+    if sum(location.file_count() for location in locations) - own_files > listed_count:
+        hidden = [file for location in locations for file in location.hidden_files() if not file.lies_in(manifest)]
+        parts.append(_read_copies(spark, hidden))
+    below_root = F.expr(f"substring(path, {len(root.facts().path.rstrip('/')) + 2})")
+    return union_all(parts).withColumn("path", below_root)
 
 
-def _last_uploads(uploads: DataFrame) -> DataFrame:
-    return uploads.groupBy("file_name").agg(F.max("upload_id").alias("last_upload_id"))
+def _binary_files(spark: SparkSession, paths: list[str]) -> DataFrame:
+    return spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(map(literal_pattern, paths)))
+
+
+def _same_file(listed: DataFrame) -> Column:
+    """An address without a host is written with one slash or with three."""
+    listed_uri, read_uri = (F.regexp_replace(uri, "^([^/]*):///", "$1:/") for uri in (listed.listed_uri, "uri"))
+    return listed_uri == read_uri
+
+
+def _as_rows(spark: SparkSession, files: list[FileFacts]) -> DataFrame:
+    return spark.createDataFrame(pa.Table.from_pylist([file._asdict() for file in files], _FACTS))
 
 
-def _read_manifest(spark: SparkSession, folder: str) -> DataFrame:
-    manifest = f"{folder}/{_MANIFEST}/uploads"
-    present = [manifest] if Location(spark, manifest).exists() else []
-    uploads = spark.read.schema(_MANIFEST_SCHEMA).parquet(*present)
-    return with_superseded(uploads.distinct(), uploads)
-
-
-def _arrow_uri(spark: SparkSession, folder: str) -> str:
-    scheme, _, rest = Location(spark, folder).uri().partition(":")
-    return f"{'s3' if scheme == 's3a' else scheme}:{rest}"
-
-
-def _write_files(uri: str, batches: Batches) -> Batches:
-    files, root = fs.FileSystem.from_uri(uri)
-    unfinished = posixpath.join(root, _MANIFEST, "unfinished", uuid.uuid4().hex)
-    files.create_dir(posixpath.dirname(unfinished))
-    for batch in batches:
-        for path, content in zip(batch["path"].to_pylist(), batch["content"], strict=True):
-            with files.open_output_stream(unfinished, compression=None) as stream:
-                stream.write(content.as_buffer())
-            files.create_dir(posixpath.join(root, posixpath.dirname(path)))
-            files.move(unfinished, posixpath.join(root, path))
-        yield batch.drop_columns("content")
-
-
-def _expand_folders(uri: str, recursive: bool, batches: Batches) -> Batches:
-    """Pass files on, and replace each folder by what is in it."""
-    files, root = fs.FileSystem.from_uri(uri)
-    for batch in batches:
-        entries = batch.to_pylist()
-        yield pa.RecordBatch.from_pylist([entry for entry in entries if not entry["is_folder"]], _ENTRY)
-        for folder in (entry["path"] for entry in entries if entry["is_folder"]):
-            found = files.get_file_info(fs.FileSelector(posixpath.join(root, folder), recursive=recursive))
-            columns = [
-                [info.path[len(root) :].lstrip("/") for info in found],
-                [not info.is_file for info in found],
-                [info.size for info in found],
-                [(info.mtime_ns or 0) // 1000 for info in found],
-            ]
-            yield pa.record_batch(columns, schema=_ENTRY)
-
-
-def _read_files(uri: str, batches: Batches) -> Batches:
-    files, root = fs.FileSystem.from_uri(uri)
-    for batch in batches:
-        contents, size = [], 0
-        for done, path in enumerate(batch["path"].to_pylist(), start=1):
-            with files.open_input_stream(posixpath.join(root, path), compression=None) as stream:
-                contents.append(stream.read())
-            size += len(contents[-1])
-            if size >= _BATCH_BYTES or done == len(batch):
-                listed = batch.slice(done - len(contents), len(contents))
-                yield listed.append_column("content", pa.array(contents, pa.binary()))
-                contents, size = [], 0
+def _read_copies(spark: SparkSession, hidden: list[Location]) -> DataFrame:
+    """No source of Spark opens a hidden file, so each is copied to working space under a number."""
+    copies = new_folder(spark, "hidden")
+    Location(spark, copies).create_folder()
+    Location(spark, copies).remove_when_spark_exits()
+    for number, file in enumerate(hidden):
+        file.copy_to(Location(spark, f"{copies}/{number}"))
+    rows = [(str(number), *file.facts()) for number, file in enumerate(hidden)]
+    originals = spark.createDataFrame(rows, "number string, path string, file_bytes bigint, micros bigint")
+    contents = _binary_files(spark, [copies]).selectExpr("_metadata.file_name AS number", "content")
+    return originals.join(contents, "number", "left").selectExpr(*_FACTS.names, "coalesce(content, X'') AS content")

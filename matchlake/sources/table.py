@@ -13,6 +13,8 @@ class Table:
 
     `member_key` is what identifies a dimension's member, as opposed to its surrogate `key`.
     `merge_key` is the unit that an upsert replaces as a whole, such as a file or a match.
+    `limits` has the greatest absolute value, or for text the greatest length, that consumers have room for.
+    `sort_key` orders the rows when the table is compacted, so that a read of some keys can skip most files.
     """
 
     layer: str
@@ -24,11 +26,19 @@ class Table:
     member_key: tuple[str, ...] = ()
     merge_key: tuple[str, ...] = ()
     partition_column: str | None = None
+    limits: dict[str, int] = field(default_factory=dict)
+    sort_key: str | None = None
 
     @property
     def ddl(self) -> str:
         return ", ".join(f"`{name}` {sql_type}" for name, sql_type in self.columns.items())
 
+    @property
+    def too_wide(self) -> dict[str, str]:
+        """For each limited column, the SQL condition that its value does not fit."""
+        sizes = {name: f"length({name})" if self.columns[name] == "string" else name for name in self.limits}
+        return {name: f"{sizes[name]} NOT BETWEEN -{limit} AND {limit}" for name, limit in self.limits.items()}
+
     def conform(self, rows: DataFrame, *keep: str) -> DataFrame:
         """Give `rows` the declared columns, order and types, followed by `keep`; absent columns are null."""
         present = set(rows.columns)

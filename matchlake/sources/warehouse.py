@@ -25,7 +25,7 @@ from matchlake.sources.filesystem import Location
 from matchlake.sources.scratch import new_folder
 from matchlake.sources.table import REASON, Table
 
-UPSERTS_BEFORE_COMPACTION = 32
+WRITES_BEFORE_COMPACTION = 32
 
 _CLEARED = "cleared"
 _log = logging.getLogger(__name__)
@@ -79,7 +79,7 @@ class Warehouse:
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add `rows`, matching columns by name; columns they lack are null."""
         self._commit(table, self._write(table, rows), "append")
-        return self.read(table)
+        return self._kept_compact(table)
 
     def upsert(self, table: Table, rows: DataFrame, clearing: DataFrame | None = None) -> DataFrame:
         """Put `rows` in place of all stored rows with the same merge key, or with a key in `clearing`.
@@ -90,11 +90,12 @@ class Warehouse:
             cleared = clearing.select(*table.merge_key, F.lit(_CLEARED).alias(REASON))
             rows = rows.unionByName(cleared, allowMissingColumns=True)
         self._commit(table, self._write(table, rows), "upsert")
-        return self.compact(table) if len(self._loads(table)) > UPSERTS_BEFORE_COMPACTION else self.read(table)
+        return self._kept_compact(table)
 
     def compact(self, table: Table) -> DataFrame:
         """Rewrite a table that has grown by many writes as a single one, with its quarantine."""
-        return self.replace(table, self.read_with_quarantine(table))
+        rows = self.read_with_quarantine(table)
+        return self.replace(table, rows.orderBy(table.sort_key) if table.sort_key else rows)
 
     def replace_partitions(self, table: Table, rows: DataFrame, values: Iterable[int]) -> DataFrame:
         """Make `rows` the content of the partitions `values`, emptying those that get no row."""
@@ -111,6 +112,9 @@ class Warehouse:
         names = Location(self.spark, self._folder(table)).child_names()
         return [f"{self._folder(table)}/{name}" for name in names if name.startswith("load=") and name not in in_use]
 
+    def _kept_compact(self, table: Table) -> DataFrame:
+        return self.compact(table) if len(self._loads(table)) > WRITES_BEFORE_COMPACTION else self.read(table)
+
     def _folder(self, table: Table) -> str:
         return f"{self.root}/{table.layer}/{table.name}"
 

@@ -4,6 +4,8 @@ Every load appends only the members that its dimension lacks, under ids above al
 first load and later ones are the same operation, and running one twice changes nothing.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +20,9 @@ from matchlake.sources.warehouse import Warehouse
 from matchlake.star.venues import venue_members
 from matchlake.tables import DATES, MATCH_TYPES, PLAYERS, REFEREES, TEAMS, VENUES
 
+# Gives the rows of a dimension that a fact may point to.
+Members = Callable[[Table], DataFrame]
+
 TEAM_PLAYER = ("team_name", "player_name")
 
 # Only has a quarantine: the player dimension itself has no column for a team's name.
@@ -50,7 +55,7 @@ def add_players(warehouse: Warehouse, players: DataFrame) -> DataFrame:
 
 def load_teams(warehouse: Warehouse, details: DataFrame) -> DataFrame:
     """Add every team that played or won. The placeholder winner becomes a team, so every match has one."""
-    return add_teams(warehouse, details.selectExpr("explode(array(first_team, second_team, winner)) AS team_name"))
+    return add_teams(warehouse, team_members(details))
 
 
 def load_players(warehouse: Warehouse, match_players: DataFrame) -> DataFrame:
@@ -90,6 +95,11 @@ def load_referees(warehouse: Warehouse, officials: DataFrame) -> DataFrame:
     return add_members(warehouse, REFEREES, named.replace(["first_umpire", "second_umpire"], "umpire", "referee_type"))
 
 
+def team_members(details: DataFrame) -> DataFrame:
+    """A `team_name` for every team that played or won a match."""
+    return details.selectExpr("explode(array(first_team, second_team, winner)) AS team_name")
+
+
 def squad_members(match_players: DataFrame) -> DataFrame:
     """The distinct (team_name, player_name) pairs of the clean player table."""
     return match_players.select("country", "player_name").toDF(*TEAM_PLAYER).distinct()

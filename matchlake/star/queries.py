@@ -8,14 +8,15 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchlake.operators.joins import lookup
+from matchlake.operators.joins import lookup, with_row_counts
 from matchlake.raw.extracts import match_officials
 from matchlake.sources.inputs import read_input, read_inputs, store_inputs
+from matchlake.sources.scratch import materialize
 from matchlake.sources.warehouse import Warehouse
-from matchlake.star import delivery_fact, dimensions, match_fact, yearly
+from matchlake.star import delivery_fact, dimensions, grounds, match_fact, yearly
 from matchlake.star.venue_aliases import merged_venues
 from matchlake.star.venues import with_venue_member
-from matchlake.tables import DELIVERY_FACT, DOCUMENT, MATCH_NUMBER, SIDE_MEASURES, SIDES, VENUES
+from matchlake.tables import DELIVERY_FACT, DOCUMENT, MATCH_FACT, MATCH_NUMBER, SIDE_MEASURES, SIDES, VENUES
 
 REFRESH_CUTOFF = datetime(2023, 1, 1)
 
@@ -93,6 +94,25 @@ def merge_venue_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
     return merged_venues(read_input(spark, data_dir, "match_details"), read_input(spark, data_dir, "known_venues"))
 
 
+def apply_venue_aliases(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Repoint the match fact from venue members to their grounds, and show each member with its ground."""
+    warehouse = Warehouse(spark, warehouse_dir)
+    store_inputs(warehouse, data_dir, "known_venues")
+    details = materialize(with_venue_member(read_input(spark, data_dir, "match_details")))
+    if not warehouse.has(MATCH_FACT):
+        match_fact.load_match_dimensions(warehouse, details, venues=details)
+        match_fact.load_match_fact(warehouse, details, read_input(spark, data_dir, "deliveries"))
+    grounds.repoint_to_grounds(warehouse, details)
+
+    members = warehouse.read(grounds.VENUE_ALIASES).groupBy(*VENUES.member_key, "ground_id")
+    played = with_row_counts(warehouse.read(grounds.GROUNDS), ["venue_id"], ground_matches=warehouse.read(MATCH_FACT))
+    return (
+        members.agg(F.sum("own_matches").alias("own_matches"))
+        .join(played.drop(*VENUES.member_key).withColumnRenamed("venue_id", "ground_id"), "ground_id")
+        .select(*VENUES.member_key, "own_matches", "ground_id", "ground_matches", *grounds.ATTRIBUTES)
+    )
+
+
 def team_match_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total overs, balls, runs, extras and wickets per match and batting team, as the match fact counts them."""
     return match_fact.team_totals(read_input(spark, data_dir, "deliveries"))

@@ -5,12 +5,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from matchlake.clean.matches import current_matches
-from matchlake.clean.tallies import distinct_rows
-from matchlake.operators.joins import lookup, lookup_ignoring_copies
+from matchlake.operators.joins import lookup
+from matchlake.operators.versions import drop_copies
 from matchlake.sources.scratch import materialize
 from matchlake.sources.table import Table
 from matchlake.sources.warehouse import Warehouse
-from matchlake.tables import DELIVERIES, MATCH_NUMBER
+from matchlake.tables import DELIVERIES, DELIVERY_ROW, MATCH_NUMBER
 
 YEARLY_DELIVERIES = Table(
     "consumption",
@@ -51,6 +51,6 @@ def refresh_years(
     years = sorted(row.event_year for row in touched.collect())
 
     staying = lookup(stored.where(stored.event_year.isin(years)), changed, [MATCH_NUMBER], "left_anti")
-    arriving = distinct_rows(lookup_ignoring_copies(deliveries, dated, [MATCH_NUMBER], "inner"))
+    arriving = drop_copies(lookup(deliveries, dated, [MATCH_NUMBER], "inner"), DELIVERY_ROW)
     warehouse.replace_partitions(YEARLY_DELIVERIES, staying.unionByName(arriving), years)
     return years

@@ -5,9 +5,11 @@ location and a trigger. Rows can be years late, so no job sets a watermark. Hand
 the same effect as handling it once, so the batch that a restart repeats does no harm.
 """
 
-from collections.abc import Callable
+import operator
+from collections.abc import Callable, Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -18,6 +20,15 @@ from matchlake.sources.warehouse import Warehouse
 
 StreamingJob = Callable[[DataFrame, Warehouse], DataStreamWriter]
 
+MOST_RANGES = 64
+
+# What keys of each type have in common with their neighbours.
+_NEIGHBOURHOODS = {
+    "bigint": "shiftright({0}, 12)",
+    "timestamp_ntz": "date({0})",
+    "string": "left({0}, length({0}) - 8)",
+}
+
 
 def for_each_batch(stream: DataFrame, handle: Callable[[DataFrame], object]) -> DataStreamWriter:
     """A writer that passes each batch's new or updated rows to `handle`."""
@@ -29,12 +40,26 @@ def for_each_batch(stream: DataFrame, handle: Callable[[DataFrame], object]) ->
     return stream.writeStream.outputMode("update").foreachBatch(handle_and_tidy_up)
 
 
-def stored_rows_for(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
-    """The stored rows whose key occurs in the batch. The batch's range of keys lets Parquet skip other files."""
+def near_keys_of(batch: DataFrame, key: str) -> Column:
+    """A condition that the batch's keys meet, made of a few ranges by which Parquet can skip files and pages.
+
+    Keys are gathered into neighbourhoods, so one late row adds a narrow range instead of stretching the only one
+    over the whole history. A batch that is scattered over very many gets one range.
+    """
+    kind = batch.schema[key].dataType
+    neighbourhoods = batch.groupBy(F.expr(_NEIGHBOURHOODS[kind.simpleString()].format(key)))
     # The bounds travel as text, since a zoneless timestamp would gain a zone on its way through Python.
-    bounds = batch.selectExpr(f"string(min({key}))", f"string(max({key}))").first()
-    in_range = stored.where(F.col(key).between(*(F.lit(bound).cast(batch.schema[key].dataType) for bound in bounds)))
-    return lookup(in_range, batch.select(key).distinct(), [key], "left_semi")
+    bounds = [F.min(key).cast("string").alias("low"), F.max(key).cast("string").alias("high")]
+    ranges = neighbourhoods.agg(*bounds).limit(MOST_RANGES + 1).collect()
+    if len(ranges) > MOST_RANGES:
+        ranges = batch.agg(*bounds).collect()
+    tests = (F.col(key).between(F.lit(row.low).cast(kind), F.lit(row.high).cast(kind)) for row in ranges)
+    return reduce(operator.or_, tests, F.lit(False))
+
+
+def stored_rows_for(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """The stored rows whose key occurs in the batch, read only from where such keys can be."""
+    return lookup(stored.where(near_keys_of(batch, key)), batch.select(key).distinct(), [key], "left_semi")
 
 
 def drain(writer: DataStreamWriter, checkpoint_dir: str) -> None:
@@ -42,7 +67,7 @@ def drain(writer: DataStreamWriter, checkpoint_dir: str) -> None:
     writer.option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start().awaitTermination()
 
 
-def replay(rows: DataFrame, arrive_by: str, job: StreamingJob, warehouse: Warehouse, parts: int = 2) -> None:
+def replay(rows: DataFrame, arrive_by: Sequence[str], job: StreamingJob, warehouse: Warehouse, parts: int = 2) -> None:
     """Backfill a job from a stored table, which arrives in a feed folder in `parts` batches.
 
     Rows with equal `arrive_by` arrive together. The stream stops after each part and resumes from
@@ -50,7 +75,7 @@ def replay(rows: DataFrame, arrive_by: str, job: StreamingJob, warehouse: Wareho
     """
     spark = rows.sparkSession
     folder = new_folder(spark, "replay")
-    part = F.pmod(F.xxhash64(arrive_by), F.lit(parts))
+    part = F.pmod(F.xxhash64(*arrive_by), F.lit(parts))
     rows.withColumn("part", part).write.partitionBy("part").parquet(f"{folder}/waiting")
     Location(spark, f"{folder}/feed").create_folder()
     for number, name in enumerate(Location(spark, f"{folder}/waiting").child_names()):

@@ -38,6 +38,7 @@ SCORE_TALLIES = Table(
     "consumption",
     "score_tallies",
     {MATCH_NUMBER: "bigint", **dict.fromkeys(SPAN[1:], "int"), **_TALLIED, **dict.fromkeys(_WORDS, "bigint")},
+    sort_key=MATCH_NUMBER,
 )
 
 SCOREBOARD = Table(
@@ -66,6 +67,7 @@ LIVE_DELIVERY_FACT = Table(
     key=DELIVERY_ROW,
     required=(*DELIVERY_ROW, "team_id", "batter_id", "non_striker_id"),
     parents={"team_id": TEAMS, "batter_id": PLAYERS, "non_striker_id": PLAYERS},
+    sort_key=MATCH_NUMBER,
 )
 
 

@@ -24,7 +24,12 @@ CURRENT_MATCHES = Table(
     merge_key=(MATCH_NUMBER,),
 )
 
-NUMBER_CLAIMS = Table("audit", "number_claims", {**_NUMBERED_DOCUMENT, "event_name": "string", "event_date": "date"})
+NUMBER_CLAIMS = Table(
+    "audit",
+    "number_claims",
+    {**_NUMBERED_DOCUMENT, "event_name": "string", "event_date": "date"},
+    sort_key=MATCH_NUMBER,
+)
 
 DUPLICATE_ALERTS = Table(
     "audit",
@@ -63,7 +68,7 @@ def alert_on_duplicates(details: DataFrame, warehouse: Warehouse) -> DataStreamW
     """Keep an alert for every match number that two or more documents claim, however far apart they arrive."""
 
     def alert(batch: DataFrame) -> None:
-        claims = warehouse.append(NUMBER_CLAIMS, batch)
+        claims = warehouse.append(NUMBER_CLAIMS, batch.distinct())
         warehouse.upsert(DUPLICATE_ALERTS, _clashes(stored_rows_for(claims, batch, MATCH_NUMBER).distinct()))
 
     return for_each_batch(details.select(*NUMBER_CLAIMS.columns).where(f"{MATCH_NUMBER} IS NOT NULL"), alert)

@@ -13,13 +13,13 @@ from matchlake.sources.warehouse import Warehouse
 from matchlake.star.dimensions import stored_id
 from matchlake.streaming import deliveries, matches, uploads
 from matchlake.streaming.batches import replay
-from matchlake.tables import MATCH_NUMBER, PLAYERS, RAW_MATCHES, TEAMS
+from matchlake.tables import DELIVERY_ROW, MATCH_NUMBER, PLAYERS, RAW_MATCHES, TEAMS
 
 
 def stream_load_raw(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Load uploads into the raw table as they arrive, each file version exactly once."""
     warehouse = Warehouse(spark, warehouse_dir)
-    replay(read_for_parsing(spark, data_dir, "landed_files"), "upload_id", uploads.load_versions, warehouse, parts=3)
+    replay(read_for_parsing(spark, data_dir, "landed_files"), ["upload_id"], uploads.load_versions, warehouse, parts=3)
     return with_match_number(warehouse.read(RAW_MATCHES)).select(
         "stg_file_name",
         "stg_file_hashkey",
@@ -32,14 +32,14 @@ def stream_load_raw(spark: SparkSession, data_dir: str, warehouse_dir: str | Non
 def stream_upload_monitor(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Watch the landing folder by the hour: uploads, files, bytes and how many are not valid JSON."""
     warehouse = Warehouse(spark, warehouse_dir)
-    replay(read_for_parsing(spark, data_dir, "landed_files"), "upload_id", uploads.monitor_hours, warehouse)
+    replay(read_for_parsing(spark, data_dir, "landed_files"), ["upload_id"], uploads.monitor_hours, warehouse)
     return warehouse.read(uploads.UPLOAD_HOURS)
 
 
 def stream_repair_delays(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Pair each malformed upload with the later upload that repairs it, and keep the failures still open."""
     warehouse = Warehouse(spark, warehouse_dir)
-    replay(read_for_parsing(spark, data_dir, "landed_files"), "upload_id", uploads.track_repairs, warehouse)
+    replay(read_for_parsing(spark, data_dir, "landed_files"), ["upload_id"], uploads.track_repairs, warehouse)
     return warehouse.read(uploads.UPLOAD_FAILURES)
 
 
@@ -47,14 +47,14 @@ def stream_upsert_matches(spark: SparkSession, data_dir: str, warehouse_dir: str
     """Keep a table of the current version of each match up to date as raw documents arrive."""
     warehouse = Warehouse(spark, warehouse_dir)
     headers = read_input(spark, data_dir, "raw_matches").drop("innings")
-    replay(headers, "stg_file_hashkey", matches.upsert_current, warehouse)
+    replay(headers, ["stg_file_hashkey"], matches.upsert_current, warehouse)
     return warehouse.read(matches.CURRENT_MATCHES)
 
 
 def stream_duplicate_alerts(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Raise an alert as soon as a second document claims a match number that is already taken."""
     warehouse = Warehouse(spark, warehouse_dir)
-    replay(read_input(spark, data_dir, "match_details"), "stg_file_hashkey", matches.alert_on_duplicates, warehouse)
+    replay(read_input(spark, data_dir, "match_details"), ["stg_file_hashkey"], matches.alert_on_duplicates, warehouse)
     return warehouse.read(matches.DUPLICATE_ALERTS)
 
 
@@ -62,7 +62,7 @@ def stream_live_scores(spark: SparkSession, data_dir: str, warehouse_dir: str |
     """Keep the score of every innings current while delivery rows arrive late, twice or out of order."""
     warehouse = Warehouse(spark, warehouse_dir)
     rows = read_input(spark, data_dir, "deliveries").select(*deliveries.SCOREBOARD_INPUT)
-    replay(rows, MATCH_NUMBER, deliveries.keep_scores, warehouse)
+    replay(rows, DELIVERY_ROW, deliveries.keep_scores, warehouse)
     return warehouse.read(deliveries.SCOREBOARD)
 
 
@@ -71,7 +71,7 @@ def stream_delivery_fact(spark: SparkSession, data_dir: str, warehouse_dir: str
     warehouse = Warehouse(spark, warehouse_dir)
     store_inputs(warehouse, data_dir, "known_teams", "known_players")
     rows = read_input(spark, data_dir, "deliveries").select(*deliveries.FACT_INPUT)
-    replay(rows, MATCH_NUMBER, deliveries.append_to_fact, warehouse)
+    replay(rows, DELIVERY_ROW, deliveries.append_to_fact, warehouse)
 
     roles = deliveries.BATTING_ROLES
     counts = (

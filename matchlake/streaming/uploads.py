@@ -7,12 +7,13 @@ from pyspark.sql.streaming import DataStreamWriter
 from matchlake.functions.dates import whole_seconds_between
 from matchlake.operators.joins import lookup
 from matchlake.operators.sequences import in_blocks, last_of, look_back
+from matchlake.operators.versions import drop_copies
 from matchlake.raw.documents import to_raw_rows, with_validity
 from matchlake.raw.loading import FILE_VERSION, unseen_versions
 from matchlake.sources.scratch import materialize
 from matchlake.sources.table import Table
 from matchlake.sources.warehouse import Warehouse
-from matchlake.streaming.batches import for_each_batch, stored_rows_for
+from matchlake.streaming.batches import for_each_batch, near_keys_of, stored_rows_for
 from matchlake.tables import RAW_MATCHES
 
 _VOLUMES = {"uploads": "bigint", "total_bytes": "bigint", "invalid_uploads": "bigint"}
@@ -22,6 +23,7 @@ FILE_HOURS = Table(
     "upload_file_hours",
     {"window_start": "timestamp_ntz", "file_name": "string", **_VOLUMES},
     merge_key=("window_start", "file_name"),
+    sort_key="window_start",
 )
 
 UPLOAD_HOURS = Table(
@@ -41,6 +43,7 @@ UPLOAD_VERDICTS = Table(
     "audit",
     "upload_verdicts",
     {"upload_id": "bigint", "file_name": "string", "modified_ts": "timestamp_ntz", "is_valid": "boolean"},
+    sort_key="file_name",
 )
 
 UPLOAD_FAILURES = Table(
@@ -58,8 +61,8 @@ def load_versions(uploads: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """
 
     def load(batch: DataFrame) -> None:
-        new_versions = unseen_versions(warehouse, batch).dropDuplicates(list(FILE_VERSION))
-        warehouse.append(RAW_MATCHES, to_raw_rows(new_versions))
+        new_versions = unseen_versions(warehouse, batch, among=near_keys_of(batch, "file_name"))
+        warehouse.append(RAW_MATCHES, to_raw_rows(drop_copies(new_versions, FILE_VERSION)))
 
     return for_each_batch(uploads, load)
 
@@ -97,8 +100,8 @@ def track_repairs(uploads: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """
 
     def track(batch: DataFrame) -> None:
-        verdicts = warehouse.append(UPLOAD_VERDICTS, with_validity(batch))
-        names = stored_rows_for(verdicts.where("NOT is_valid").select("file_name").distinct(), batch, "file_name")
+        verdicts = stored_rows_for(warehouse.append(UPLOAD_VERDICTS, with_validity(batch)), batch, "file_name")
+        names = verdicts.where("NOT is_valid").select("file_name").distinct()
         warehouse.upsert(UPLOAD_FAILURES, _pair_with_repairs(lookup(verdicts, names, ["file_name"], "left_semi")))
 
     return for_each_batch(uploads, track)

@@ -123,6 +123,9 @@ DELIVERIES = Table(
     merge_key=(MATCH_NUMBER,),
 )
 
+# The numbers whose clean rows have changed since the facts were last brought up to date.
+PENDING_MATCHES = Table("clean", "pending_matches", {MATCH_NUMBER: "bigint"})
+
 
 def _dimension(name: str, id_column: str, member: dict[str, str], attributes: dict[str, str], **rules) -> Table:
     columns = {id_column: "bigint", **member, **attributes}
@@ -195,6 +198,15 @@ TEAM_MEASURES = (
 
 SIDE_MEASURES = {f"{measure}_by_{side}": "bigint" for side in SIDES for measure in TEAM_MEASURES}
 
+# The greatest values that consumers of the match fact have room for.
+TEAM_LIMITS = {
+    "overs_played": 99,
+    "bowls_played": 999,
+    "extra_runs_scored": 999,
+    "total_score": 999,
+    "wicket_lost": 99,
+}
+
 MATCH_FACT = Table(
     "consumption",
     "match_fact_tbl",
@@ -237,6 +249,8 @@ MATCH_FACT = Table(
         "toss_winner_team_id": TEAMS,
         "winner_team_id": TEAMS,
     },
+    merge_key=("match_id",),
+    limits={"total_overs": 999, **{f"{name}_by_{side}": most for side in SIDES for name, most in TEAM_LIMITS.items()}},
 )
 
 DELIVERY_FACT = Table(
@@ -262,7 +276,12 @@ DELIVERY_FACT = Table(
         "batter_id": PLAYERS,
         "non_striker_id": PLAYERS,
     },
+    merge_key=("match_id",),
+    limits={"extra_type": 300, "player_out": 300, "player_out_kind": 300},
 )
 
+# The dimension members that the clean tables no longer named at the last update of the star.
+RETIRED_MEMBERS = Table("consumption", "retired_members", {"dimension": "string", "member_id": "bigint"})
+
 CLEAN_TABLES = (MATCH_DETAILS, MATCH_PLAYERS, DELIVERIES)
 STAR_TABLES = (DATES, REFEREES, TEAMS, PLAYERS, VENUES, MATCH_TYPES, MATCH_FACT, DELIVERY_FACT)

@@ -153,7 +153,7 @@ def test_corpus_with_corrected_facts(spark, make_data, landing_dir, warehouse):
     assert all(row.bowler_id and row.batter_id for row in rows)
 
 
-def test_reloading_a_folder_opens_only_modified_files(landing_dir, warehouse):
+def test_reloading_a_folder_goes_by_content_and_not_by_time(landing_dir, warehouse):
     def loaded():
         return {(row.stg_file_name, row.stg_file_hashkey) for row in reload_folder(warehouse, landing_dir).collect()}
 
@@ -164,7 +164,8 @@ def test_reloading_a_folder_opens_only_modified_files(landing_dir, warehouse):
     os.utime(looks_untouched, ns=times)
     Path(landing_dir, "bad.json").write_text(repaired)
 
-    assert loaded() == before | {("bad.json", by_hand.sha256(repaired))}
+    changed = dict.fromkeys(["bad.json", "m2.json"], by_hand.sha256(repaired))
+    assert loaded() == set((dict(before) | changed).items())
     assert warehouse.read_quarantine(RAW_MATCHES).where("stg_file_name = 'bad.json'").isEmpty()
 
 

@@ -64,9 +64,16 @@ def test_squads(data):
 
 def test_balls_repeat_per_extra_type_only(data):
     expected = [
-        context | by_hand.run_counts(ball, by_hand.integer) | {"extra_type": kind, "extra_runs": by_hand.integer(runs)}
-        for row in data.rows("raw_matches")
-        for _, context, ball in by_hand.balls(row)
+        {
+            **part(row, DOCUMENT),
+            **place,
+            **context,
+            **by_hand.run_counts(ball, by_hand.integer),
+            "extra_type": kind,
+            "extra_runs": by_hand.integer(runs),
+        }
+        for row in distinct(data.rows("raw_matches"))
+        for place, context, ball in by_hand.balls(row)
         for kind, runs in by_hand.members(ball, "extras").items() or [(None, None)]
     ]
     assert_same_rows(data.run(queries.list_ball_extras), expected)

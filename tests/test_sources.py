@@ -12,9 +12,10 @@ from matchlake.operators.concurrency import run_together
 from matchlake.quality.reports import validate
 from matchlake.raw.documents import to_raw_rows
 from matchlake.sources import warehouse as warehouse_module
-from matchlake.sources.landing import land_uploads, list_landing, read_landing
+from matchlake.sources.landing import list_landing, read_landing
 from matchlake.sources.scratch import materialize, shared_folder, short_lived_steps
 from matchlake.sources.table import Table
+from matchlake.sources.upload_log import land_uploads
 from tests.support import samples
 from tests.support.settings import final_plan
 
@@ -65,7 +66,7 @@ def test_upsert_replaces_whole_keys_but_a_quarantined_row_replaces_nothing(spark
 
 
 def test_compaction_keeps_the_rows_and_the_quarantine(spark, warehouse, monkeypatch):
-    monkeypatch.setattr(warehouse_module, "UPSERTS_BEFORE_COMPACTION", 2)
+    monkeypatch.setattr(warehouse_module, "WRITES_BEFORE_COMPACTION", 2)
     for change in ("('A', 1, NULL), ('B', -1, 'negative')", "('A', 2, string(NULL))", "('C', 3, string(NULL))"):
         stored = warehouse.upsert(SCORES, scores(spark, change, "team, runs, reason"))
     assert content(stored) == [("A", 2), ("C", 3)]
@@ -73,6 +74,14 @@ def test_compaction_keeps_the_rows_and_the_quarantine(spark, warehouse, monkeypa
     assert "Join" not in final_plan(stored)
 
 
+def test_appended_tables_are_compacted_in_key_order(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(warehouse_module, "WRITES_BEFORE_COMPACTION", 2)
+    ordered = replace(SCORES, sort_key="runs")
+    for values in ("('A', 3)", "('B', 1)", "('C', 2)"):
+        stored = warehouse.append(ordered, scores(spark, values))
+    assert [row.runs for row in stored.collect()] == [1, 2, 3] and len(stored.inputFiles()) == 1
+
+
 def test_partitions_are_replaced_emptied_and_pruned(spark, warehouse):
     yearly = replace(SCORES, partition_column="year")
     warehouse.replace(yearly, scores(spark, "('A', 1, 2020), ('B', 2, 2021), ('C', 3, 2022)", "team, runs, year"))
@@ -104,13 +113,13 @@ def test_plain_folder_is_read_whole_with_file_times(spark, tmp_path):
     for name, content_bytes in files.items():
         (folder / name).parent.mkdir(parents=True, exist_ok=True)
         (folder / name).write_bytes(content_bytes)
-        os.utime(folder / name, ns=(0, 1_600_000_000_123_456_000))
+        os.utime(folder / name, ns=(0, 1_600_000_000_123_000_000))
 
     listed = {(row.file_name, row.file_bytes, row.modified_ts) for row in list_landing(spark, str(folder)).collect()}
-    assert listed == {(name, len(held), datetime(2020, 9, 13, 12, 26, 40, 123456)) for name, held in files.items()}
+    assert listed == {(name, len(held), datetime(2020, 9, 13, 12, 26, 40, 123000)) for name, held in files.items()}
     reasons = {row.stg_file_name: row.reason for row in to_raw_rows(read_landing(spark, str(folder))).collect()}
     assert reasons == dict(zip(files, ["bad_meta", "not_object", "empty", "malformed"], strict=True))
-    assert [row.content for row in read_landing(spark, str(folder), prefix=".b/").collect()] == ["[1]"]
+    assert [row.content for row in read_landing(spark, str(folder), path=".b/").collect()] == ["[1]"]
 
 
 def test_later_uploads_overwrite_landed_files_and_stay_inside_the_folder(spark, make_data, tmp_path):
