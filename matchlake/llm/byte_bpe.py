@@ -15,13 +15,13 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import regex
 import tiktoken
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchlake.functions.shipping import ship_with_tasks
 from matchlake.llm.arrays import Batches, as_binary, as_lists, byte_parts, list_parts, offsets_of, portions, text_portions
+from matchlake.llm.pre_tokens import PreTokeniser
 from matchlake.llm.words import valid_text
 from matchlake.operators.joins import lookup
 from matchlake.operators.versions import drop_copies
@@ -44,10 +44,6 @@ class Vocabulary:
     ranks: dict[bytes, int]
     pattern: str = SPLIT_PATTERN
 
-    def __post_init__(self) -> None:
-        if regex.compile(self.pattern).groups:
-            raise ValueError("The split pattern must not have capturing groups")
-
     @classmethod
     def read(cls, path: str, pattern: str = SPLIT_PATTERN) -> "Vocabulary":
         """Read a file with one base64 token and its rank per line. Executors need not see the file."""
@@ -73,7 +69,7 @@ def encode_documents(
     chunk_schema = "digest string, chunk_no int, text string"
     chunks = long.select("digest", "text").mapInArrow(partial(_cut, chunk_chars, overlap_chars), chunk_schema)
     scanned = drop_copies(chunks, ["digest", "chunk_no"]).mapInArrow(
-        partial(_find_boundaries, vocabulary.pattern, chunk_chars, overlap_chars),
+        partial(_find_boundaries, PreTokeniser(vocabulary.pattern), chunk_chars, overlap_chars),
         f"{chunk_schema}, head array<int>, tail array<int>",
     )
     stretches = _stitch(scanned, chunk_chars).repartition("digest", "stretch_no")
@@ -119,13 +115,13 @@ def _cut(stride: int, overlap: int, batches: Batches) -> Batches:
             yield pa.record_batch({"digest": [digest] * len(parts), "chunk_no": numbers, "text": parts})
 
 
-def _find_boundaries(pattern: str, stride: int, overlap: int, batches: Batches) -> Batches:
+def _find_boundaries(splitter: PreTokeniser, stride: int, overlap: int, batches: Batches) -> Batches:
     """Add where pre-tokens start within the chunk's two overlaps, each counted from the overlap's start."""
-    splitter, positions = regex.compile(pattern), pa.list_(pa.int32())
+    positions = pa.list_(pa.int32())
     for batch in batches:
         heads, tails = [], []
         for text in batch["text"]:
-            starts = [piece.start() for piece in splitter.finditer(text.as_py())]
+            starts = [start for start, _ in splitter.spans(text.as_py())]
             heads.append([start for start in starts[:overlap] if start < overlap])
             tails.append([start - stride for start in starts[-overlap:-_UNSURE_PIECES] if start >= stride])
         yield batch.append_column("head", pa.array(heads, positions)).append_column("tail", pa.array(tails, positions))
@@ -170,12 +166,7 @@ class _PieceIds(dict):
 
 def _encoded(vocabulary: Vocabulary, look_ahead: Column) -> Column:
     """The ids of the pieces of `text` that start before its last `look_ahead` characters."""
-    splitter = regex.compile(vocabulary.pattern)
-
-    def pieces(text: str, ahead: int) -> list[str]:
-        if not ahead:
-            return splitter.findall(text)
-        return [piece[0] for piece in splitter.finditer(text) if piece.start() < len(text) - ahead]
+    splitter = PreTokeniser(vocabulary.pattern)
 
     @F.arrow_udf("array<int>")
     def encode_pieces(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
@@ -183,7 +174,7 @@ def _encoded(vocabulary: Vocabulary, look_ahead: Column) -> Column:
         for texts, aheads in batches:
             ids_of = ids_of or _PieceIds(vocabulary.ranks).__getitem__
             for some in text_portions(texts):
-                split = map(pieces, texts[some].to_pylist(), aheads[some].to_pylist())
+                split = map(splitter.pieces, texts[some].to_pylist(), aheads[some].to_pylist())
                 packed = [b"".join(map(ids_of, found)) for found in split]
                 offsets = offsets_of([len(ids) // 4 for ids in packed])
                 yield as_lists(np.frombuffer(b"".join(packed), np.int32), offsets)

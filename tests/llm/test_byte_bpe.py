@@ -6,6 +6,7 @@ import pytest
 import tiktoken
 
 from matchlake.llm.byte_bpe import SPLIT_PATTERN, Vocabulary, decoded, encode_documents
+from matchlake.llm.pre_tokens import PreTokeniser
 from matchlake.llm.recipe import byte_vocabulary
 from tests.llm.support import ODD_TEXTS, documents, prose
 
@@ -16,7 +17,8 @@ GROUPED_DIGITS = SPLIT_PATTERN.replace(r" ?\p{N}+", r"\p{N}{1,3}")
 def tricky_texts():
     """Made-up texts in which contractions, white space and long runs fall on every kind of chunk border."""
     draw = random.Random(0)
-    parts = ["'", "'re", "'ll", "s", "re", " ", " ", "\n", "\n\n", "a", "é", "🏏", "1", "!", " " * 12, "z" * 25, "7" * 31]
+    parts = ["'", "'re", "'ll", "s", "re", " ", " ", "\n", "\n\n", "a", "é", "🏏", "1", "!"]
+    parts += [" " * 12, "z" * 25, "7" * 31]
     return ["".join(draw.choices(parts[: draw.choice([14, 17])], k=draw.randint(1, 70))) for _ in range(400)]
 
 
@@ -42,6 +44,17 @@ def test_ids_equal_one_pass_and_decode_to_the_text(spark, pattern, chunk, overla
         assert ids == one_pass.encode_ordinary(text) and data == text.encode()
 
 
+def test_letters_of_the_latest_unicode_versions_split_as_in_tiktoken():
+    ranks, splitter = byte_vocabulary().ranks, PreTokeniser(SPLIT_PATTERN)
+    one_pass, by_piece = (
+        tiktoken.Encoding("test", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+        for pattern in (SPLIT_PATTERN, r"[\s\S]+")
+    )
+    text = "".join(f"a{chr(code)}'s 1{chr(code)}'t " for code in [*range(0x3000), *range(0x10000, 0x40000, 37)])
+    pieces = splitter.pieces(text)
+    assert [rank for piece in pieces for rank in by_piece.encode_ordinary(piece)] == one_pass.encode_ordinary(text)
+
+
 def test_decoding_is_defined_for_any_ids(spark):
     vocabulary = Vocabulary({b"\xc3": 0, b"\xa9": 1, b"a": 3})
     lists = [[0, 1], [0], None, [], [3, 2, None, -1, 99, 3]]

@@ -33,7 +33,8 @@ def test_planted_cases_are_caught_stage_by_stage(spark, data_root):
     assert all(seen[3][row[0]] == 1 for row in clean)
     assert seen[4].keys() <= seen[3].keys() and set(seen[4].values()) == {1, 2} and seen[5] == seen[4]
     texts = {row[0]: (row[1] or "").encode() for row in rows}
-    assert all(data == texts[doc_id] for doc_id, data in docs.select("doc_id", decoded("ids", byte_vocabulary())).collect())
+    round_trip = docs.select("doc_id", decoded("ids", byte_vocabulary()))
+    assert all(data == texts[doc_id] for doc_id, data in round_trip.collect())
 
 
 def test_empty_tables(spark, tmp_path):

@@ -31,7 +31,8 @@ def test_round_trip(spark, tmp_path, name, end_id, id_bytes):
     # What a lost task leaves behind is not in the manifest.
     (folder / "000000-lost.bin").write_bytes(b"half")
     read = read_token_files(spark, str(folder)).orderBy("start").collect()
-    assert [(row.doc_id, row.start) for row in read] == [(row[0], start) for row, start in zip(rows, starts, strict=True)]
+    assert [row.doc_id for row in read] == [doc_id for doc_id, _ in rows]
+    assert [row.start for row in read] == starts.tolist()
     assert [np.frombuffer(row.tokens, "<u4", row.n_tokens).tolist() for row in read] == expected
 
     (folder / f"{shards[0].name}.bin").write_bytes(b"cut")
