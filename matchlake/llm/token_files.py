@@ -13,7 +13,7 @@ systems: mounted folders, which are mapped into memory, and HDFS, S3, GCS and Az
 import uuid
 from collections.abc import Callable
 from functools import partial
-from itertools import chain
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from matchlake.functions.shipping import ship_with_tasks
 from matchlake.llm.arrays import Batches, as_binary, portions, text_portions
-from matchlake.llm.word_encoder import TokenizerFile
+from matchlake.llm.word_encoder import Encoder, TokenizerFile
 from matchlake.llm.words import valid_text
 from matchlake.sources.filesystem import Location
 from matchlake.sources.scratch import materialize
@@ -58,7 +58,7 @@ def write_token_files(
         texts.repartitionByRange(waves * cores, "doc_id", F.substring("text", 1, 64))
         .sortWithinPartitions("doc_id", "text")
         .withColumn("shard_no", F.spark_partition_id())
-        .mapInArrow(partial(_write_shard, _arrow_uri(spark, folder), tokenizer, end_id, id_bytes), _SHARD_SCHEMA)
+        .mapInArrow(partial(_write_shards, _arrow_uri(spark, folder), tokenizer, end_id, id_bytes), _SHARD_SCHEMA)
     )
     earlier = Window.orderBy("shard_no").rowsBetween(Window.unboundedPreceding, -1)
     shards.withColumn("base", F.zeroifnull(F.sum("n_tokens").over(earlier))).write.parquet(f"{folder}/manifest")
@@ -86,22 +86,25 @@ def _arrow_uri(spark: SparkSession, folder: str) -> str:
     return f"{'s3' if scheme == 's3a' else scheme}:{rest}"
 
 
-def _write_shard(
-    uri: str, tokenizer: TokenizerFile, end_id: int, id_bytes: int, batches: Batches
-) -> Batches:
-    if (first := next(batches, None)) is None:
-        return
-    files, root = fs.FileSystem.from_uri(uri)
-    shard_no = first["shard_no"][0].as_py()
-    name, encode = f"{shard_no:06d}-{uuid.uuid4().hex}", tokenizer.encoder()
+def _write_shards(uri: str, tokenizer: TokenizerFile, end_id: int, id_bytes: int, batches: Batches) -> Batches:
+    for shard_no, own in groupby(batches, key=lambda batch: batch["shard_no"][0].as_py()):
+        name = f"{shard_no:06d}-{uuid.uuid4().hex}"
+        counts = _write_shard(f"{uri}/{name}", tokenizer.encoder(), end_id, id_bytes, own)
+        yield pa.RecordBatch.from_pylist([{"shard_no": shard_no, "name": name, "id_bytes": id_bytes, **counts}])
+    # The worker process lives on, and would otherwise keep the memory of the words that it remembered.
+    pa.default_memory_pool().release_unused()
+
+
+def _write_shard(uri: str, encode: Encoder, end_id: int, id_bytes: int, batches: Batches) -> dict[str, int]:
+    files, path = fs.FileSystem.from_uri(uri)
     counts = {"n_documents": 0, "n_unnamed": 0, "n_tokens": 0}
     with (
-        files.open_output_stream(f"{root}/{name}.bin") as tokens,
-        files.open_output_stream(f"{root}/{name}.idx") as index,
-        files.open_output_stream(f"{root}/{name}.ids") as doc_ids,
+        files.open_output_stream(f"{path}.bin") as tokens,
+        files.open_output_stream(f"{path}.idx") as index,
+        files.open_output_stream(f"{path}.ids") as doc_ids,
     ):
         index.write(np.zeros(1, "<u8"))
-        for batch in chain([first], batches):
+        for batch in batches:
             doc_ids.write(batch["doc_id"].drop_null().to_numpy().astype("<i8"))
             counts["n_documents"] += len(batch)
             counts["n_unnamed"] += batch["doc_id"].null_count
@@ -111,7 +114,7 @@ def _write_shard(
                 tokens.write(np.insert(ids, offsets[1:], end_id).astype(f"<u{id_bytes}"))
                 index.write((counts["n_tokens"] + ends).astype("<u8"))
                 counts["n_tokens"] += int(ends[-1])
-    yield pa.RecordBatch.from_pylist([{"shard_no": shard_no, "name": name, "id_bytes": id_bytes, **counts}])
+    return counts
 
 
 def _read_shards(uri: str, batches: Batches) -> Batches:

@@ -1,5 +1,6 @@
 """Encoding many texts with a tokenizer of the `tokenizers` library."""
 
+import os
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
@@ -19,7 +20,7 @@ Encoder = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 
 _ID_LISTS = pa.list_(pa.uint32())
 _REMEMBERED_BYTES = 1 << 26
-_TEXTS_PER_CALL = 2048
+_TEXTS_PER_CALL = 256
 
 
 @dataclass(frozen=True)
@@ -51,6 +52,8 @@ class TokenizerFile:
         return _WordEncoder(self._load()) if self.drops_white_space else partial(_encode_whole, self._load())
 
     def _load(self) -> Tokenizer:
+        # Spark runs a task per core already. The library's own threads would each add a heap and a cache.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_str(self.definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
@@ -62,7 +65,7 @@ class _WordEncoder:
 
     def __init__(self, tokenizer: Tokenizer):
         self._tokenizer = tokenizer
-        self._words, self._ids = pa.array([], pa.string()), pa.array([], _ID_LISTS)
+        self._remembered: list[tuple[pa.Array, pa.ListArray]] = []
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words = pc.ascii_split_whitespace(texts.cast(pa.string()))
@@ -71,22 +74,26 @@ class _WordEncoder:
         return ids, word_starts[words.offsets.to_numpy()]
 
     def _ids_of(self, distinct: pa.Array) -> pa.ListArray:
-        wanted_as = pc.index_in(self._words, distinct).fill_null(-1).to_numpy()
-        places = np.full(len(distinct), -1)
-        places[wanted_as[wanted_as >= 0]] = np.flatnonzero(wanted_as >= 0)
-        new_words = distinct.filter(places < 0)
-        places[places < 0] = len(self._words) + np.arange(len(new_words))
-        ids = pa.concat_arrays([self._ids, *_id_lists(self._tokenizer, new_words)])
-        if self._words.nbytes + ids.nbytes <= _REMEMBERED_BYTES:
-            self._words, self._ids = pa.concat_arrays([self._words, new_words]), ids
-        return ids.take(places)
+        places, found = [], []
+        is_new = np.ones(len(distinct), bool)
+        for words, ids in self._remembered:
+            wanted_as = pc.index_in(words, distinct)
+            places.append(wanted_as.drop_null().to_numpy())
+            found.append(ids.filter(wanted_as.is_valid()))
+            is_new[places[-1]] = False
+        new_words = distinct.filter(is_new)
+        new_ids = _id_lists(self._tokenizer, new_words)
+        if sum(words.nbytes + ids.nbytes for words, ids in self._remembered) < _REMEMBERED_BYTES:
+            self._remembered.append((new_words, new_ids))
+        return pa.concat_arrays([*found, new_ids]).take(np.argsort(np.concatenate([*places, np.flatnonzero(is_new)])))
 
 
 def _encode_whole(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    return list_parts(pa.concat_arrays(_id_lists(tokenizer, texts)))
+    return list_parts(_id_lists(tokenizer, texts))
 
 
-def _id_lists(tokenizer: Tokenizer, texts: pa.Array) -> list[pa.ListArray]:
+def _id_lists(tokenizer: Tokenizer, texts: pa.Array) -> pa.ListArray:
     calls = (texts[start : start + _TEXTS_PER_CALL].to_pylist() for start in range(0, len(texts), _TEXTS_PER_CALL))
     encoded = (tokenizer.encode_batch_fast(some, add_special_tokens=False) for some in calls)
-    return [pa.array([encoding.ids for encoding in encodings], _ID_LISTS) for encodings in encoded]
+    lists = [pa.array([encoding.ids for encoding in encodings], _ID_LISTS) for encodings in encoded]
+    return pa.chunked_array(lists, _ID_LISTS).combine_chunks()
