@@ -27,3 +27,19 @@ def settings(spark, values: dict[str, str]):
 def final_plan(frame) -> str:
     frame.collect()
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def shuffled_rows(frame, carrying: str = "") -> int:
+    """Run a plan, and count the rows that cross its shuffles, or only those `carrying` a column."""
+    execution = frame._jdf.queryExecution()
+    execution.toRdd().count()
+    total, pending = 0, [execution.executedPlan()]
+    while pending:
+        node = pending.pop()
+        name = node.nodeName()
+        if name == "Exchange" and carrying in node.schema().catalogString():
+            total += node.metrics().apply("shuffleRecordsWritten").value()
+        if name == "AdaptiveSparkPlan" or name.endswith("QueryStage"):
+            pending.append(node.executedPlan() if name == "AdaptiveSparkPlan" else node.plan())
+        pending += [node.children().apply(place) for place in range(node.children().size())]
+    return total

@@ -4,18 +4,19 @@ import pytest
 
 from matchlake.analytics import queries as analytics
 from matchlake.catalog import plain_sql
-from matchlake.clean import flatten
-from matchlake.operators import joins, sequences
+from matchlake.clean import flatten, layer
+from matchlake.operators import joins, sequences, wide_rows
 from matchlake.operators.versions import drop_copies
 from matchlake.quality import queries as quality
 from matchlake.raw import queries as raw
 from matchlake.raw.documents import to_raw_rows
 from matchlake.raw.extracts import with_match_number
+from matchlake.star import delivery_fact, yearly
 from matchlake.star import queries as star
 from matchlake.star.delivery_fact import delivery_fact_rows
-from matchlake.tables import DELIVERY_ROW
+from matchlake.tables import DELIVERY_ROW, DOCUMENT
 from tests.support.datasets import assert_same_rows
-from tests.support.settings import SHUFFLE_EVERYTHING, final_plan, settings
+from tests.support.settings import SHUFFLE_EVERYTHING, final_plan, settings, shuffled_rows
 
 
 @pytest.mark.parametrize(
@@ -79,3 +80,30 @@ def test_ordered_reports_are_the_same_when_groups_are_split(spark, awkward, monk
 def test_jobs_are_the_same_when_nothing_fits_a_broadcast(awkward, monkeypatch, job):
     monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", -1)
     assert_same_rows(awkward.run(job), awkward.sql(plain_sql(job)))
+
+
+def test_at_most_three_times_the_delivery_rows_are_shuffled(spark, medium, warehouse, monkeypatch):
+    inputs = list(map(medium.frame, ("deliveries", "match_details", "known_teams", "known_players")))
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", -1)
+    monkeypatch.setattr(delivery_fact, "materialize", lambda rows: rows)
+    plans = [delivery_fact.corrected_delivery_fact_rows(*inputs)]
+    monkeypatch.setattr(warehouse, "replace_partitions", lambda table, rows, years: plans.append(rows))
+    with settings(spark, SHUFFLE_EVERYTHING):
+        yearly.refresh_years(warehouse, inputs[1], inputs[0])
+        for plan in plans:
+            assert 1 < shuffled_rows(plan) / inputs[0].count() <= 3
+
+
+def test_only_exceptional_documents_take_their_innings_through_a_shuffle(spark, medium):
+    documents = medium.frame("raw_matches")
+    keys = documents.select(*DOCUMENT).distinct()
+    with settings(spark, SHUFFLE_EVERYTHING):
+        headers = layer.repaired_headers(documents, medium.frame("match_corrections"))
+        for rows, expected in (
+            (wide_rows.each_once(documents, DOCUMENT), keys),
+            (wide_rows.keep_most(documents, most := keys.where("hash(stg_file_name) % 20 != 0")), most),
+            (wide_rows.fetch_few(documents, few := keys.where("hash(stg_file_name) % 20 = 0"), DOCUMENT), few),
+            (layer.accepted_innings(documents, headers), headers.where("reason IS NULL")),
+        ):
+            assert rows.count() == expected.count()
+            assert shuffled_rows(rows, carrying="innings") < documents.count() / 4
