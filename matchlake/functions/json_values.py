@@ -51,6 +51,11 @@ def parse_elements(text: str) -> Column:
     return F.when(is_array_text(text), F.expr(f"get(get({sealed}, 0), 0)")).otherwise(F.expr(single))
 
 
+def is_strict_json(text: str) -> Column:
+    """Whether a text is exactly one JSON value without repeated keys."""
+    return F.isnotnull(parse_elements(text))
+
+
 def is_array_text(text: str) -> Column:
     """Whether a text opens an array."""
     return F.col(text).rlike(r"\A[ \t\r\n]*\[")

@@ -16,6 +16,7 @@ from matchlake.functions.json_values import (
     computed_once,
     exceeds_parser_limits,
     is_array_text,
+    is_strict_json,
     json_source,
     json_type,
     mark_numbers_sql,
@@ -44,7 +45,7 @@ def content_hash() -> Column:
 
 def with_validity(files: DataFrame) -> DataFrame:
     """Add `is_valid`, which tells whether `content` is exactly one strict JSON value."""
-    is_json = F.isnotnull(parse_elements("content")) | exceeds_parser_limits("content")
+    is_json = is_strict_json("content") | exceeds_parser_limits("content")
     return files.withColumn("is_valid", computed_once(F.is_valid_utf8("content") & is_json))
 
 
