@@ -50,13 +50,14 @@ def digest_byte_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str |
 
 
 def classify_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn quality from four fifths of the labels and score every document, with its passages' weights."""
+    """Learn quality from four fifths of the labels and score every document."""
     return score_quality(read_texts(spark, data_dir), recipe.quality_model(spark, data_dir)).select(
         "doc_id",
         is_held_out(F.col("doc_id")).alias("held_out"),
         "score",
         (F.col("score") >= KEEP_FROM).cast("int").alias("predicted"),
-        "attention",
+        F.size("attention").alias("n_passages"),
+        F.array_max("attention").alias("top_attention"),
     )
 
 
