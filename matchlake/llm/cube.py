@@ -14,6 +14,7 @@ from matchlake.functions.shipping import ship_with_tasks
 ship_with_tasks(__name__)
 
 LANDING_UNITS = 10
+_ATTEMPTS = 16
 _DECIDED_WITHIN = 1e-12
 
 
@@ -58,6 +59,21 @@ def land(chances: np.ndarray, amounts: np.ndarray, random: np.random.Generator)
     return landed
 
 
+def fly_and_land(chances: np.ndarray, amounts: np.ndarray, random: np.random.Generator) -> np.ndarray:
+    """Decide every unit.
+
+    A unit too large for all others together to offset can leave the landing far from the first total. Such a
+    sample is rejected and flown again (Fuller, 2009); if none comes near, the nearest stands.
+    """
+    near, tried = np.median(amounts[:, 0]) / 4, []
+    for _ in range(_ATTEMPTS):
+        landed = land(fly(chances, amounts, random), amounts, random)
+        tried.append((abs((landed - chances) @ amounts[:, 0]), landed))
+        if tried[-1][0] <= near + _DECIDED_WITHIN:
+            break
+    return min(tried, key=lambda attempt: attempt[0])[1]
+
+
 def _null_vector(a: list[int], b: list[int], c: list[int]) -> tuple[int, int, int]:
     """A move of three units that changes neither total. Their second amounts must be positive."""
     crossed = (b[0] * c[1] - c[0] * b[1], c[0] * a[1] - a[0] * c[1], a[0] * b[1] - b[0] * a[1])

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchlake.functions.shipping import ship_with_tasks
-from matchlake.llm.cube import LANDING_UNITS, fly, land
+from matchlake.llm.cube import LANDING_UNITS, fly, fly_and_land
 from matchlake.llm.words import word_count
 from matchlake.operators.joins import fits_broadcast, lookup, union_all
 from matchlake.operators.sequences import in_blocks, look_back, total_of
@@ -112,7 +112,6 @@ def _fly_block(block: pa.Table) -> pa.Table:
     block = block.sort_by("draw")
     random = np.random.default_rng([block["draw"][0].as_py() % 2**64, block["blocks"][0].as_py()])
     amounts = np.column_stack([block["size"].to_numpy(), block["rows"].to_numpy()])
-    chances = fly(block["chance"].to_numpy(), amounts, random)
-    if block["blocks"][0].as_py() == 1:
-        chances = land(chances, amounts, random)
+    advance = fly_and_land if block["blocks"][0].as_py() == 1 else fly
+    chances = advance(block["chance"].to_numpy(), amounts, random)
     return block.set_column(block.column_names.index("chance"), "chance", pa.array(chances))

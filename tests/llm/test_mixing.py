@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from matchlake.llm.cube import LANDING_UNITS, fly, land
+from matchlake.llm.cube import LANDING_UNITS, fly, fly_and_land, land
 from matchlake.llm.mixing import apply_mix, cyclic_weights, plan_mix
 from tests.llm.support import documents, words_of
 
@@ -42,6 +42,14 @@ def test_the_flight_keeps_every_inclusion_probability():
     assert np.mean([fly(chances, amounts, generator) for _ in range(2000)], axis=0) == pytest.approx(chances, abs=0.04)
 
 
+def test_one_huge_unit_does_not_throw_the_total_off():
+    generator = np.random.default_rng(2)
+    amounts = np.column_stack([[*generator.geometric(0.004, 50), 6000], np.ones(51, int)])
+    for chance in (0.2, 0.5, 0.8) * 10:
+        landed = fly_and_land(np.full(51, chance), amounts, generator)
+        assert landed @ amounts[:, 0] == pytest.approx(chance * amounts[:, 0].sum(), abs=100)
+
+
 def test_sources_reach_their_targets_in_words_and_documents(spark):
     draw = random.Random(0)
     counts = {"Z": 40, "a": 1500, "b": 600, "c": 3, "é": 400, None: 300}
