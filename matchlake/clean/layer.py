@@ -1,12 +1,9 @@
-"""Writing the three clean tables from raw documents and corrections: whole, or only what late corrections change.
+"""Writing the three clean tables from raw documents and corrections: whole, or only what has changed.
 
 Keys are repaired once, before flattening, so players and deliveries follow their match's new number. A
 document whose number is then missing or still shared is quarantined whole.
 """
 
-from collections.abc import Callable
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,7 +15,7 @@ from matchlake.operators.joins import lookup, with_row_counts
 from matchlake.operators.wide_rows import fetch_few, set_apart
 from matchlake.raw.extracts import with_match_number
 from matchlake.sources.scratch import materialize
-from matchlake.sources.table import REASON, Table
+from matchlake.sources.table import REASON
 from matchlake.sources.warehouse import Warehouse
 from matchlake.tables import (
     CORRECTIONS,
@@ -60,41 +57,51 @@ def accepted_innings(raw: DataFrame, headers: DataFrame) -> DataFrame:
 
 def replace_clean_tables(warehouse: Warehouse, headers: DataFrame, innings: DataFrame) -> None:
     """Make the `repaired_headers` and their `accepted_innings` the whole clean layer."""
-    _write(warehouse, warehouse.replace, headers, innings)
+    run_together(
+        warehouse.spark,
+        lambda: warehouse.replace(DELIVERIES, _deliveries(innings)),
+        lambda: warehouse.replace(MATCH_PLAYERS, _players(headers)),
+        lambda: warehouse.replace(MATCH_DETAILS, match_rows(headers, REASON)),
+    )
 
 
-def enter_corrections(warehouse: Warehouse, raw: DataFrame, corrections: DataFrame) -> None:
-    """Carry corrections into a clean layer that was built from `raw` without them.
+def update_clean_tables(warehouse: Warehouse, raw: DataFrame, corrections: DataFrame) -> None:
+    """Carry new corrections, and the files of `raw` that are new or revised, into a clean layer built earlier.
 
-    They are judged together with all that were entered before, so portions give the same result as one entry.
-    Only the numbers whose documents change are flattened again, and noted for the next update of the star. The
-    corrections are recorded last, so an entry that fails halfway is simply repeated.
+    Corrections are judged together with all that were entered before, so portions give the same result as one
+    entry. Only the numbers whose documents change are flattened again, and noted for the next update of the star.
+    The match table and then the corrections are written last, so an update that fails halfway is simply repeated.
     """
     earlier = warehouse.read(CORRECTIONS)
     new = materialize(CORRECTIONS.conform(corrections).join(earlier, "correction_id", "left_anti"))
     headers = materialize(repaired_headers(raw, earlier.unionByName(new)))
 
-    fate = [*DOCUMENT, MATCH_NUMBER, REASON]
+    fate = [*LINEAGE, MATCH_NUMBER, REASON]
     both = headers.select(*fate).union(warehouse.read_with_quarantine(MATCH_DETAILS).select(*fate))
     moved = both.groupBy(*fate).count().where("count = 1").select(MATCH_NUMBER)
     rewritten = headers.where("repair != 'none'").join(new.select("new_number"), F.expr(f"{MATCH_NUMBER} = new_number"))
-    numbers = materialize(moved.union(rewritten.select(MATCH_NUMBER)).dropna().distinct())
+    concerned = materialize(moved.union(rewritten.select(MATCH_NUMBER)).distinct())
+    numbers = concerned.dropna()
 
     warehouse.append(PENDING_MATCHES, numbers)
     changed = lookup(headers, numbers, [MATCH_NUMBER], "left_semi")
     innings = fetch_few(raw, changed.where(f"{REASON} IS NULL").select(*DOCUMENT, MATCH_NUMBER), DOCUMENT)
-    _write(warehouse, partial(warehouse.upsert, clearing=numbers), changed, innings)
-    warehouse.append(CORRECTIONS, new)
-
-
-def _write(
-    warehouse: Warehouse, write: Callable[[Table, DataFrame], DataFrame], headers: DataFrame, innings: DataFrame
-) -> None:
-    """The match table goes last, as it is what tells a rerun that a change has been made."""
-    players = player_rows(headers.where(f"{REASON} IS NULL"))
     run_together(
         warehouse.spark,
-        lambda: write(DELIVERIES, flag_nulls(delivery_rows(innings), DELIVERIES.required)),
-        lambda: write(MATCH_PLAYERS, flag_nulls(players, MATCH_PLAYERS.required)),
+        lambda: warehouse.upsert(DELIVERIES, _deliveries(innings), clearing=numbers),
+        lambda: warehouse.upsert(MATCH_PLAYERS, _players(changed), clearing=numbers),
     )
-    write(MATCH_DETAILS, match_rows(headers, REASON))
+    if concerned.where(f"{MATCH_NUMBER} IS NULL").isEmpty():
+        warehouse.upsert(MATCH_DETAILS, match_rows(changed, REASON), clearing=numbers)
+    else:
+        # A quarantined document without a number has no key to be replaced by.
+        warehouse.replace(MATCH_DETAILS, match_rows(headers, REASON))
+    warehouse.append(CORRECTIONS, new)
+
+
+def _deliveries(innings: DataFrame) -> DataFrame:
+    return flag_nulls(delivery_rows(innings), DELIVERIES.required)
+
+
+def _players(headers: DataFrame) -> DataFrame:
+    return flag_nulls(player_rows(headers.where(f"{REASON} IS NULL")), MATCH_PLAYERS.required)

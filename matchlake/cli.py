@@ -7,9 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from matchlake.catalog import all_jobs
-from matchlake.plans.builds import build_warehouse
+from matchlake.plans.builds import apply_changes, build_warehouse
 from matchlake.plans.views import create_views
-from matchlake.raw.loading import documents_at
+from matchlake.raw.loading import documents_at, reload_folder
 from matchlake.session import build_session
 from matchlake.sources.warehouse import Warehouse
 from matchlake.tables import CORRECTIONS
@@ -30,10 +30,21 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 
 def _build(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    corrections = spark.read.schema(CORRECTIONS.ddl).parquet(*options.corrections)
-    checks = build_warehouse(
-        spark, options.landing_dir, corrections, options.warehouse_dir, options.corrected_facts, options.enforce_widths
-    )
+    inputs = (options.landing_dir, _corrections(spark, options), options.warehouse_dir)
+    return _per_table(build_warehouse(spark, *inputs, options.corrected_facts, options.enforce_widths))
+
+
+def _update(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    warehouse = Warehouse(spark, options.warehouse_dir)
+    raw = reload_folder(warehouse, options.landing_dir, options.path)
+    return _per_table(apply_changes(warehouse, raw, _corrections(spark, options)))
+
+
+def _corrections(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    return spark.read.schema(CORRECTIONS.ddl).parquet(*options.corrections)
+
+
+def _per_table(checks: DataFrame) -> DataFrame:
     per_table = checks.where("rule != 'any_foreign_key'").groupBy("table_name", "row_count").sum("violations")
     return per_table.toDF("table_name", "row_count", "violations").orderBy("table_name")
 
@@ -63,14 +74,20 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="name the jobs and say what each does")
 
-    build = commands.add_parser("build", parents=[common], help="turn a folder of JSON files into the star schema")
-    build.add_argument("landing_dir")
-    build.add_argument("warehouse_dir")
-    build.add_argument("--corrections", action="append", default=[], help="Parquet table of key corrections")
+    loading = argparse.ArgumentParser(add_help=False, parents=[common])
+    loading.add_argument("landing_dir")
+    loading.add_argument("warehouse_dir")
+    loading.add_argument("--corrections", action="append", default=[], help="Parquet table of key corrections")
+
+    build = commands.add_parser("build", parents=[loading], help="turn a folder of JSON files into the star schema")
     build.add_argument("--corrected-facts", action="store_true", help="also load facts that count each ball once")
     build.add_argument("--enforce-widths", action="store_true", help="quarantine fact rows with too great a value")
     build.set_defaults(run=_build)
 
+    update = commands.add_parser("update", parents=[loading], help="carry new files and corrections into a build")
+    update.add_argument("--path", default="", help="the one file or subfolder to reload")
+    update.set_defaults(run=_update)
+
     peek = commands.add_parser("peek", parents=[common], help="show landed documents in place, without loading them")
     peek.add_argument("landing_dir")
     peek.add_argument("path", nargs="?", default="", help="a file or subfolder; by default the whole folder")

@@ -123,7 +123,7 @@ def apply_late_corrections(spark: SparkSession, data_dir: str, warehouse_dir: st
         builds.build_clean(warehouse, raw, corrections.limit(0))
         builds.build_star(warehouse, *map(warehouse.read, CLEAN_TABLES))
     before = document_states(warehouse).selectExpr(*DOCUMENT, "state AS state_before")
-    builds.apply_corrections(warehouse, raw, corrections)
+    builds.apply_changes(warehouse, raw, corrections)
 
     documents = with_match_number(latest_versions(raw)).selectExpr(*DOCUMENT, f"{MATCH_NUMBER} AS old_number")
     states = (

@@ -14,6 +14,7 @@ import logging
 import uuid
 from collections.abc import Iterable
 from functools import lru_cache
+from itertools import takewhile
 from typing import NamedTuple
 from urllib.parse import quote, unquote
 
@@ -36,6 +37,15 @@ class _Load(NamedTuple):
     mode: str
     label: str
 
+    @property
+    def number(self) -> int:
+        return int(self.id.partition("-")[0])
+
+    @property
+    def first_number(self) -> int:
+        """The earliest write that this one stands in for."""
+        return 0 if self.mode == "replace" else int(self.label) if self.mode == "fold" else self.number
+
 
 class Warehouse:
     """Reads and writes declared tables under `root`, by default a new folder in the shared folder.
@@ -77,8 +87,20 @@ class Warehouse:
         return self.read(table)
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Add `rows`, matching columns by name; columns they lack are null."""
+        """Add `rows`, matching columns by name; columns they lack are null.
+
+        Many small appends are folded into one. An earlier fold joins in only once the later ones have caught up
+        with it, so a row is rewritten a logarithmic number of times however long a stream runs.
+        """
         self._commit(table, self._write(table, rows), "append")
+        if len(loads := self._loads(table)) > WRITES_BEFORE_COMPACTION:
+
+            def is_recent(load: _Load) -> bool:
+                is_caught_up = load.number - load.first_number <= loads[-1].number - load.number
+                return load.mode in ("append", "fold") and is_caught_up
+
+            recent = tuple(takewhile(is_recent, reversed(loads)))[::-1]
+            self._commit(table, self._write(table, self._rewritten(table, recent)), "fold", str(recent[0].first_number))
         return self._kept_compact(table)
 
     def upsert(self, table: Table, rows: DataFrame, clearing: DataFrame | None = None) -> DataFrame:
@@ -94,8 +116,7 @@ class Warehouse:
 
     def compact(self, table: Table) -> DataFrame:
         """Rewrite a table that has grown by many writes as a single one, with its quarantine."""
-        rows = self.read_with_quarantine(table)
-        return self.replace(table, rows.orderBy(table.sort_key) if table.sort_key else rows)
+        return self.replace(table, self._rewritten(table, self._loads(table)))
 
     def replace_partitions(self, table: Table, rows: DataFrame, values: Iterable[int]) -> DataFrame:
         """Make `rows` the content of the partitions `values`, emptying those that get no row."""
@@ -115,6 +136,10 @@ class Warehouse:
     def _kept_compact(self, table: Table) -> DataFrame:
         return self.compact(table) if len(self._loads(table)) > WRITES_BEFORE_COMPACTION else self.read(table)
 
+    def _rewritten(self, table: Table, loads: tuple[_Load, ...]) -> DataFrame:
+        rows = self._read(table, loads, "accepted").union(self._read(table, loads, "quarantined"))
+        return rows.orderBy(table.sort_key) if table.sort_key else rows
+
     def _folder(self, table: Table) -> str:
         return f"{self.root}/{table.layer}/{table.name}"
 
@@ -122,11 +147,12 @@ class Warehouse:
         return f"{self._folder(table)}/load={load_id}/status=accepted"
 
     def _loads(self, table: Table) -> tuple[_Load, ...]:
-        """Finished writes from the last replacement on, oldest first."""
-        markers = Location(self.spark, f"{self._folder(table)}/_done").child_names()
-        loads = [_Load(*marker.split(".", 2)) for marker in markers]
-        start = max((place for place, load in enumerate(loads) if load.mode == "replace"), default=0)
-        return tuple(loads[start:])
+        """The finished writes that no later one stands in for, oldest first."""
+        loads: list[_Load] = []
+        for marker in Location(self.spark, f"{self._folder(table)}/_done").child_names():
+            load = _Load(*marker.split(".", 2))
+            loads = [*(earlier for earlier in loads if earlier.number < load.first_number), load]
+        return tuple(loads)
 
     def _data_folders(self, table: Table, loads: tuple[_Load, ...]) -> list[str]:
         if not table.partition_column:
@@ -155,7 +181,7 @@ class Warehouse:
 
     def _write(self, table: Table, rows: DataFrame) -> str:
         loads = self._loads(table)
-        number = int(loads[-1].id.partition("-")[0]) + 1 if loads else 1
+        number = loads[-1].number + 1 if loads else 1
         load_id = f"{number:09d}-{uuid.uuid4().hex[:8]}"
         partitions = [table.partition_column] if table.partition_column else []
         if REASON in rows.columns:

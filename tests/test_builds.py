@@ -243,6 +243,12 @@ def test_command_line_builds_a_warehouse_and_answers_sql(spark, landing_dir, war
     main(["build", landing_dir, warehouse.root])
     assert "match_fact_tbl" in capsys.readouterr().out
 
+    Path(landing_dir, "late.json").write_text(json.dumps(OPENER | {"info": OPENER["info"] | {"match_type_number": 77}}))
+    main(["peek", landing_dir, "late.json"])
+    assert "late.json" in capsys.readouterr().out
+    main(["update", landing_dir, warehouse.root, "--path", "late.json"])
+    assert warehouse.read(MATCH_FACT).where("match_id = 77").count() == 1
+
     statement = """
         SELECT info:event.name::string AS event, reason FROM match_raw_tbl
         JOIN match_detail_clean_tbl_quarantine USING (stg_file_name) WHERE stg_file_name = 'm1.json'

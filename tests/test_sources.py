@@ -74,12 +74,15 @@ def test_compaction_keeps_the_rows_and_the_quarantine(spark, warehouse, monkeypa
     assert "Join" not in final_plan(stored)
 
 
-def test_appended_tables_are_compacted_in_key_order(spark, warehouse, monkeypatch):
-    monkeypatch.setattr(warehouse_module, "WRITES_BEFORE_COMPACTION", 2)
+def test_recent_appends_are_folded_in_key_order_and_the_bulk_stays(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(warehouse_module, "WRITES_BEFORE_COMPACTION", 3)
     ordered = replace(SCORES, sort_key="runs")
-    for values in ("('A', 3)", "('B', 1)", "('C', 2)"):
-        stored = warehouse.append(ordered, scores(spark, values))
-    assert [row.runs for row in stored.collect()] == [1, 2, 3] and len(stored.inputFiles()) == 1
+    bulk = warehouse.replace(ordered, scores(spark, "('A', 0)")).inputFiles()
+    for runs in (3, 1, 2, 5, 4):
+        stored = warehouse.append(ordered, scores(spark, f"('A', {runs})"))
+    files = sorted(stored.inputFiles())
+    assert [[row.runs for row in spark.read.parquet(file).collect()] for file in files] == [[0], [1, 2, 3], [4, 5]]
+    assert files[:1] == bulk
 
 
 def test_partitions_are_replaced_emptied_and_pruned(spark, warehouse):
