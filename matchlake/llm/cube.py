@@ -6,6 +6,7 @@ Algorithm for Balanced Sampling" (2006). `amounts` has a row per unit and a colu
 """
 
 from collections import deque
+from collections.abc import Iterable
 
 import numpy as np
 
@@ -30,13 +31,7 @@ def fly(chances: np.ndarray, amounts: np.ndarray, random: np.random.Generator) -
     while len(undecided) > LANDING_UNITS:
         largest, second, smallest = undecided.pop(), undecided.pop(), undecided.popleft()
         direction = _null_vector(rows[smallest], rows[second], rows[largest])
-        moves = [(unit, pace) for unit, pace in zip((smallest, second, largest), direction, strict=True) if pace]
-        forwards = min(((pace > 0) - moved[unit]) / pace for unit, pace in moves)
-        backwards = min((moved[unit] - (pace < 0)) / pace for unit, pace in moves)
-        step = forwards if random.random() * (forwards + backwards) < backwards else -backwards
-        for unit, pace in moves:
-            chance = moved[unit] + step * pace
-            moved[unit] = chance if _DECIDED_WITHIN < chance < 1 - _DECIDED_WITHIN else round(chance)
+        _move(moved, zip((smallest, second, largest), direction, strict=True), random)
         undecided.extend(unit for unit in (second, largest) if 0 < moved[unit] < 1)
         if 0 < moved[smallest] < 1:
             undecided.appendleft(smallest)
@@ -62,16 +57,34 @@ def land(chances: np.ndarray, amounts: np.ndarray, random: np.random.Generator)
 def fly_and_land(chances: np.ndarray, amounts: np.ndarray, random: np.random.Generator) -> np.ndarray:
     """Decide every unit.
 
-    A unit too large for all others together to offset can leave the landing far from the first total. Such a
-    sample is rejected and flown again (Fuller, 2009); if none comes near, the nearest stands.
+    A huge unit outlasts the flight, since no two others can offset it, and then spoils the landing. Such a sample
+    is rejected (Fuller, 2009). Later attempts first move the largest units against all others together, which
+    keeps only the first total. If none comes near that total, the nearest stands.
     """
-    near, tried = np.median(amounts[:, 0]) / 4, []
-    for _ in range(_ATTEMPTS):
-        landed = land(fly(chances, amounts, random), amounts, random)
-        tried.append((abs((landed - chances) @ amounts[:, 0]), landed))
-        if tried[-1][0] <= near + _DECIDED_WITHIN:
+    sizes, tried = amounts[:, 0], []
+    for attempt in range(_ATTEMPTS):
+        moved = chances.copy()
+        for largest in np.argsort(-sizes, kind="stable")[: attempt // 2]:
+            others = (moved > 0) & (moved < 1) & (np.arange(len(sizes)) != largest)
+            if 0 < moved[largest] < 1 and sizes[others].any():
+                offsetting = ((unit, -sizes[largest]) for unit in np.flatnonzero(others))
+                _move(moved, [(largest, sizes[others].sum()), *offsetting], random)
+        landed = land(fly(moved, amounts, random), amounts, random)
+        tried.append((round(abs((landed - chances) @ sizes)), landed))
+        if tried[-1][0] <= np.median(sizes) / 4:
             break
-    return min(tried, key=lambda attempt: attempt[0])[1]
+    return min(tried, key=lambda result: result[0])[1]
+
+
+def _move(chances: list | np.ndarray, direction: Iterable[tuple[int, int]], random: np.random.Generator) -> None:
+    """Go along (unit, pace) pairs until a chance is 0 or 1: forwards or backwards, at odds that keep the means."""
+    moves = [(unit, pace) for unit, pace in direction if pace]
+    forwards = min(((pace > 0) - chances[unit]) / pace for unit, pace in moves)
+    backwards = min((chances[unit] - (pace < 0)) / pace for unit, pace in moves)
+    step = forwards if random.random() * (forwards + backwards) < backwards else -backwards
+    for unit, pace in moves:
+        chance = chances[unit] + step * pace
+        chances[unit] = chance if _DECIDED_WITHIN < chance < 1 - _DECIDED_WITHIN else round(chance)
 
 
 def _null_vector(a: list[int], b: list[int], c: list[int]) -> tuple[int, int, int]:
