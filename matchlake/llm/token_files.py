@@ -31,7 +31,7 @@ from matchlake.sources.scratch import materialize
 ship_with_tasks(__name__)
 
 _SHARD_SCHEMA = "shard_no bigint, name string, id_bytes bigint, n_documents bigint, n_unnamed bigint, n_tokens bigint"
-_TEXT_BYTES_AT_ONCE = 1 << 22
+_TEXT_BYTES_AT_ONCE = 1 << 23
 _IDS_AT_ONCE = 1 << 21
 
 

@@ -1,6 +1,7 @@
 """Encoding many texts with a tokenizer of the `tokenizers` library."""
 
 import os
+import string
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
@@ -12,7 +13,7 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from matchlake.functions.shipping import ship_with_tasks
-from matchlake.llm.arrays import list_parts
+from matchlake.llm.arrays import as_binary, as_lists, byte_parts, list_parts
 
 ship_with_tasks(__name__)
 
@@ -21,14 +22,17 @@ Encoder = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 _ID_LISTS = pa.list_(pa.uint32())
 _REMEMBERED_BYTES = 1 << 26
 _TEXTS_PER_CALL = 256
+_SEPARATOR = " ^ "
+_IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
 
 
 @dataclass(frozen=True)
 class TokenizerFile:
     """A tokenizer's JSON definition, which travels with the tasks.
 
-    Set `drops_white_space` for a tokenizer that splits at white space and discards it. A text's ids are then
-    those of its words, so each distinct word has to be encoded only once, which is many times faster.
+    Set `drops_white_space` for a tokenizer that splits at white space and discards it, and that ends a word at
+    punctuation. A text's ids are then those of its words, so each distinct word has to be encoded only once,
+    which is many times faster.
     """
 
     definition: str
@@ -66,13 +70,22 @@ class _WordEncoder:
     def __init__(self, tokenizer: Tokenizer):
         self._tokenizer = tokenizer
         self._remembered: list[tuple[pa.Array, pa.ListArray]] = []
+        in_special_tokens = "".join(token.content for token in tokenizer.get_added_tokens_decoder().values())
+        self._ends_word = np.isin(np.arange(256), list(map(ord, set(string.punctuation) - set(in_special_tokens))))
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        words = pc.ascii_split_whitespace(texts.cast(pa.string()))
+        words = pc.ascii_split_whitespace(self._with_marks_set_off(texts))
         coded = words.flatten().dictionary_encode()
         ids, word_starts = list_parts(self._ids_of(coded.dictionary).take(coded.indices))
         return ids, word_starts[words.offsets.to_numpy()]
 
+    def _with_marks_set_off(self, texts: pa.Array) -> pa.Array:
+        """A space before its punctuation makes a word the same word wherever it stands."""
+        data, offsets = byte_parts(texts)
+        marks = np.flatnonzero(self._ends_word[data])
+        marks = marks[_IS_LETTER[data[marks - 1]]]
+        return as_binary(np.insert(data, marks, ord(" ")), offsets + np.searchsorted(marks, offsets)).view(pa.string())
+
     def _ids_of(self, distinct: pa.Array) -> pa.ListArray:
         places, found = [], []
         is_new = np.ones(len(distinct), bool)
@@ -82,18 +95,31 @@ class _WordEncoder:
             found.append(ids.filter(wanted_as.is_valid()))
             is_new[places[-1]] = False
         new_words = distinct.filter(is_new)
-        new_ids = _id_lists(self._tokenizer, new_words)
+        new_ids = _in_calls(partial(_encode_joined, self._tokenizer), new_words)
         if sum(words.nbytes + ids.nbytes for words, ids in self._remembered) < _REMEMBERED_BYTES:
             self._remembered.append((new_words, new_ids))
         return pa.concat_arrays([*found, new_ids]).take(np.argsort(np.concatenate([*places, np.flatnonzero(is_new)])))
 
 
 def _encode_whole(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    return list_parts(_id_lists(tokenizer, texts))
+    return list_parts(_in_calls(partial(_encode_each, tokenizer), texts))
 
 
-def _id_lists(tokenizer: Tokenizer, texts: pa.Array) -> pa.ListArray:
+def _in_calls(encode: Callable[[list[str]], pa.ListArray], texts: pa.Array) -> pa.ListArray:
     calls = (texts[start : start + _TEXTS_PER_CALL].to_pylist() for start in range(0, len(texts), _TEXTS_PER_CALL))
-    encoded = (tokenizer.encode_batch_fast(some, add_special_tokens=False) for some in calls)
-    lists = [pa.array([encoding.ids for encoding in encodings], _ID_LISTS) for encodings in encoded]
-    return pa.chunked_array(lists, _ID_LISTS).combine_chunks()
+    return pa.chunked_array(list(map(encode, calls)), _ID_LISTS).combine_chunks()
+
+
+def _encode_each(tokenizer: Tokenizer, texts: list[str]) -> pa.ListArray:
+    encodings = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+    return pa.array([encoding.ids for encoding in encodings], _ID_LISTS)
+
+
+def _encode_joined(tokenizer: Tokenizer, words: list[str]) -> pa.ListArray:
+    """Encode words as one text, which spares the cost per text, unless the separator's id also occurs inside one."""
+    encoded = _encode_each(tokenizer, [_SEPARATOR, _SEPARATOR.join(["", *words, ""])])
+    separator, ids = (row.values.to_numpy() for row in encoded)
+    borders = np.flatnonzero(np.isin(ids, separator))
+    if len(borders) != len(words) + 1:
+        return _encode_each(tokenizer, words)
+    return as_lists(np.delete(ids, borders), borders - np.arange(len(borders)))

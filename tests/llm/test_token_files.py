@@ -1,7 +1,10 @@
 """Token files hold what the tokenizer gives, in order, and any reader can map them."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from matchlake.llm.inputs import tokenizer_file
@@ -40,6 +43,21 @@ def test_round_trip(spark, tmp_path, name, end_id, id_bytes):
         read_token_files(spark, str(folder)).collect()
 
 
+def test_word_by_word_gives_the_ids_of_the_whole_text():
+    library = Tokenizer.from_file(tokenizer_file(WORDS))
+    encode = TokenizerFile.read(tokenizer_file(WORDS), drops_white_space=True).encoder()
+    fragments = st.sampled_from([*"aSs'.,^<=|>1 \n\u0301\u0338\xa0ΣİéK", "<|endoftext|>", "'ll"]) | st.text(max_size=2)
+
+    @settings(deadline=None, max_examples=300)
+    @given(st.lists(st.lists(fragments, max_size=30).map("".join), min_size=1, max_size=4))
+    def agrees(texts):
+        ids, offsets = encode(pa.array(texts))
+        expected = [library.encode(text, add_special_tokens=False).ids for text in texts]
+        assert [own.tolist() for own in np.split(ids, offsets[1:-1])] == expected
+
+    agrees()
+
+
 def test_an_empty_table_is_written_and_never_overwritten(spark, tmp_path):
     arguments = (documents(spark, []), TokenizerFile.read(tokenizer_file(WORDS)), str(tmp_path), 2)
     assert write_token_files(*arguments).count() == 0
