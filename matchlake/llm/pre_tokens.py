@@ -24,7 +24,7 @@ class PreTokeniser:
     def spans(self, text: str) -> list[tuple[int, int]]:
         """Where each piece starts and ends."""
         if self._has_newer(text):
-            text = "".join("�" if character in self._newer else character for character in text)
+            text = "".join("\ufffd" if character in self._newer else character for character in text)
         return [piece.span() for piece in self._pattern.finditer(text)]
 
     def pieces(self, text: str, look_ahead: int = 0) -> list[str]:

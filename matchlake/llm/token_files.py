@@ -54,11 +54,12 @@ def write_token_files(
     texts = docs.select(F.col("doc_id").cast("bigint"), valid_text("text").alias("text"))
     cores = spark.sparkContext.defaultParallelism
     waves = docs.selectExpr("zeroifnull(sum(octet_length(text)))").first()[0] // (shard_bytes * cores) + 1
+    write = partial(_write_shards, Location(spark, folder).arrow_uri(), tokenizer, end_id, id_bytes)
     shards = materialize(
         texts.repartitionByRange(waves * cores, "doc_id", F.substring("text", 1, 64))
         .sortWithinPartitions("doc_id", "text")
         .withColumn("shard_no", F.spark_partition_id())
-        .mapInArrow(partial(_write_shards, _arrow_uri(spark, folder), tokenizer, end_id, id_bytes), _SHARD_SCHEMA)
+        .mapInArrow(write, _SHARD_SCHEMA)
     )
     earlier = Window.orderBy("shard_no").rowsBetween(Window.unboundedPreceding, -1)
     shards.withColumn("base", F.zeroifnull(F.sum("n_tokens").over(earlier))).write.parquet(f"{folder}/manifest")
@@ -72,20 +73,15 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     32-bit integers, whatever their width in the files.
     """
     manifest = _read_manifest(spark, folder)
-    return manifest.repartitionByRange(max(manifest.count(), 1), "shard_no").mapInArrow(
-        partial(_read_shards, _arrow_uri(spark, folder)), "doc_id bigint, start bigint, n_tokens bigint, tokens binary"
-    )
+    read = partial(_read_shards, Location(spark, folder).arrow_uri())
+    shards = manifest.repartitionByRange(max(manifest.count(), 1), "shard_no")
+    return shards.mapInArrow(read, "doc_id bigint, start bigint, n_tokens bigint, tokens binary")
 
 
 def _read_manifest(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(f"{_SHARD_SCHEMA}, base bigint").parquet(f"{folder}/manifest")
 
 
-def _arrow_uri(spark: SparkSession, folder: str) -> str:
-    scheme, _, rest = Location(spark, folder).uri().partition(":")
-    return f"{'s3' if scheme == 's3a' else scheme}:{rest}"
-
-
 def _write_shards(uri: str, tokenizer: TokenizerFile, end_id: int, id_bytes: int, batches: Batches) -> Batches:
     for shard_no, own in groupby(batches, key=lambda batch: batch["shard_no"][0].as_py()):
         name = f"{shard_no:06d}-{uuid.uuid4().hex}"
