@@ -7,6 +7,7 @@ then every piece is encoded. The ids are those of one pass over the whole text.
 """
 
 import base64
+import json
 from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -20,9 +21,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchlake.functions.shipping import ship_with_tasks
-from matchlake.llm.arrays import Batches, as_binary, as_lists, byte_parts, list_parts, offsets_of, portions, text_portions
+from matchlake.llm.arrays import Batches, as_lists, offsets_of, text_portions
 from matchlake.llm.pre_tokens import PreTokeniser
-from matchlake.llm.words import valid_text
+from matchlake.llm.words import or_empty, valid_text
 from matchlake.operators.joins import lookup
 from matchlake.operators.versions import drop_copies
 
@@ -32,7 +33,6 @@ ship_with_tasks(__name__)
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 _CACHED_PIECES = 400_000
-_IDS_AT_ONCE = 1 << 20
 # The end of a chunk can cut a pre-token short, or break it in two, as with 're.
 _UNSURE_PIECES = 2
 
@@ -86,23 +86,11 @@ def decoded(ids: Column | str, vocabulary: Vocabulary) -> Column:
 
     Null ids give no bytes. An id that the vocabulary lacks, such as a special token's, adds none.
     """
-    tokens = [b""] * (max(vocabulary.ranks.values()) + 2)
-    for token, rank in vocabulary.ranks.items():
-        tokens[rank] = token
-    table, unknown = pa.array(tokens, pa.binary()), len(tokens) - 1
-
-    @F.arrow_udf("binary")
-    def decode_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for lists in batches:
-            values, offsets = list_parts(lists)
-            for some in portions(offsets, _IDS_AT_ONCE):
-                starts = offsets[some.start : some.stop + 1]
-                wanted = values[starts[0] : starts[-1]]
-                known = np.where((wanted >= 0) & (wanted < unknown), wanted, unknown).astype(np.int32)
-                data, token_starts = byte_parts(table.take(known))
-                yield as_binary(data, token_starts[starts - starts[0]])
-
-    return decode_ids(ids)
+    by_rank = {rank: base64.b64encode(token).decode() for token, rank in vocabulary.ranks.items()}
+    listed = json.dumps([by_rank.get(rank) for rank in range(max(by_rank) + 1)])
+    # Casting between binary and string leaves the bytes as they are, and the table is folded into one constant.
+    tokens = F.from_json(F.lit(listed), "array<binary>").cast("array<string>")
+    return or_empty(F.array_join(F.transform(ids, lambda rank: F.get(tokens, rank)), "")).cast("binary")
 
 
 def _cut(stride: int, overlap: int, batches: Batches) -> Batches:
