@@ -1,13 +1,9 @@
 """The cube method of balanced sampling, for two balancing variables.
 
-See Deville and Tillé, "Efficient Balanced Sampling: The Cube Method" (2004), and Chauvet and Tillé, "A Fast
-Algorithm for Balanced Sampling" (2006). `amounts` has a row per unit and a column per variable, and
-`chances` holds the units' inclusion probabilities.
+See Deville and Tillé, "Efficient Balanced Sampling: The Cube Method" (2004). `amounts` has a row per unit
+and a column per variable, and `chances` holds the units' inclusion probabilities.
 """
 
-from collections import deque
-from collections.abc import Iterable
-
 import numpy as np
 
 from matchlake.functions.shipping import ship_with_tasks
@@ -16,26 +12,24 @@ ship_with_tasks(__name__)
 
 LANDING_UNITS = 10
 _ATTEMPTS = 16
+_HUGE_SHARE = 0.05
 _DECIDED_WITHIN = 1e-12
 
 
 def fly(chances: np.ndarray, amounts: np.ndarray, random: np.random.Generator) -> np.ndarray:
     """Move all but at most `LANDING_UNITS` chances to 0 or 1, keeping both totals and every expectation.
 
-    Each step takes three open units and goes along the null space of their amounts, forwards or backwards
-    by chance, until one of them is decided. It takes the two largest and the smallest, so that large units
-    are decided while there is enough left to offset them.
+    Each step goes through the null space of the open units' amounts, forwards or backwards by chance, until one of
+    them is decided. Its direction is the one that moves the largest unit most, so that large units are decided
+    while there is enough left to offset them. A little noise lets the others move if that unit cannot.
     """
-    moved, rows = chances.tolist(), amounts.tolist()
-    undecided = deque(unit for unit in np.argsort(amounts[:, 0], kind="stable").tolist() if 0 < moved[unit] < 1)
-    while len(undecided) > LANDING_UNITS:
-        largest, second, smallest = undecided.pop(), undecided.pop(), undecided.popleft()
-        direction = _null_vector(rows[smallest], rows[second], rows[largest])
-        _move(moved, zip((smallest, second, largest), direction, strict=True), random)
-        undecided.extend(unit for unit in (second, largest) if 0 < moved[unit] < 1)
-        if 0 < moved[smallest] < 1:
-            undecided.appendleft(smallest)
-    return np.array(moved, float)
+    moved, undecided = chances.copy(), np.argsort(-amounts[:, 0], kind="stable")
+    while len(undecided := undecided[_is_open(moved[undecided])]) > LANDING_UNITS:
+        wish = 1e-3 * random.random(len(undecided))
+        wish[0] = 1
+        constraints = np.linalg.qr(amounts[undecided]).Q
+        moved[undecided] = _step(moved[undecided], wish - constraints @ (wish @ constraints), random)
+    return moved
 
 
 def land(chances: np.ndarray, amounts: np.ndarray, random: np.random.Generator) -> np.ndarray:
@@ -44,7 +38,7 @@ def land(chances: np.ndarray, amounts: np.ndarray, random: np.random.Generator)
     Of the roundings that keep the second total within 2, the one nearest to the first total wins, and a draw by
     probability settles ties. This gives up exact inclusion probabilities, for these units only, for balance.
     """
-    undecided = np.flatnonzero((chances > 0) & (chances < 1))
+    undecided = np.flatnonzero(_is_open(chances))
     open_chances = chances[undecided]
     roundings = np.arange(1 << len(undecided))[:, None] >> np.arange(len(undecided)) & 1
     misses = np.abs((roundings - open_chances) @ amounts[undecided]).round(6)
@@ -57,18 +51,20 @@ def land(chances: np.ndarray, amounts: np.ndarray, random: np.random.Generator)
 def fly_and_land(chances: np.ndarray, amounts: np.ndarray, random: np.random.Generator) -> np.ndarray:
     """Decide every unit.
 
-    A huge unit outlasts the flight, since no two others can offset it, and then spoils the landing. Such a sample
-    is rejected (Fuller, 2009). Later attempts first move the largest units against all others together, which
-    keeps only the first total. If none comes near that total, the nearest stands.
+    A huge unit may be impossible to offset while both totals are kept, and then spoils the landing. Such a sample
+    is rejected (Fuller, 2009). Later attempts first move the huge units in steps that keep only the first total.
+    If none comes near that total, the nearest stands.
     """
     sizes, tried = amounts[:, 0], []
-    for attempt in range(_ATTEMPTS):
+    huge = np.argsort(-sizes, kind="stable")[: np.count_nonzero(sizes > _HUGE_SHARE * sizes.sum())]
+    for attempt in range(_ATTEMPTS if len(huge) else 1):
         moved = chances.copy()
-        for largest in np.argsort(-sizes, kind="stable")[: attempt // 2]:
-            others = (moved > 0) & (moved < 1) & (np.arange(len(sizes)) != largest)
-            if 0 < moved[largest] < 1 and sizes[others].any():
-                offsetting = ((unit, -sizes[largest]) for unit in np.flatnonzero(others))
-                _move(moved, [(largest, sizes[others].sum()), *offsetting], random)
+        for unit in huge[: attempt // 2]:
+            others = _is_open(moved) & (np.arange(len(sizes)) != unit)
+            if _is_open(moved[unit]) and sizes[others].any():
+                direction = others * -sizes[unit]
+                direction[unit] = sizes[others].sum()
+                moved = _step(moved, direction, random)
         landed = land(fly(moved, amounts, random), amounts, random)
         tried.append((round(abs((landed - chances) @ sizes)), landed))
         if tried[-1][0] <= np.median(sizes) / 4:
@@ -76,18 +72,13 @@ def fly_and_land(chances: np.ndarray, amounts: np.ndarray, random: np.random.Gen
     return min(tried, key=lambda result: result[0])[1]
 
 
-def _move(chances: list | np.ndarray, direction: Iterable[tuple[int, int]], random: np.random.Generator) -> None:
-    """Go along (unit, pace) pairs until a chance is 0 or 1: forwards or backwards, at odds that keep the means."""
-    moves = [(unit, pace) for unit, pace in direction if pace]
-    forwards = min(((pace > 0) - chances[unit]) / pace for unit, pace in moves)
-    backwards = min((chances[unit] - (pace < 0)) / pace for unit, pace in moves)
-    step = forwards if random.random() * (forwards + backwards) < backwards else -backwards
-    for unit, pace in moves:
-        chance = chances[unit] + step * pace
-        chances[unit] = chance if _DECIDED_WITHIN < chance < 1 - _DECIDED_WITHIN else round(chance)
+def _is_open(chances: np.ndarray) -> np.ndarray:
+    return (chances > 0) & (chances < 1)
 
 
-def _null_vector(a: list[int], b: list[int], c: list[int]) -> tuple[int, int, int]:
-    """A move of three units that changes neither total. Their second amounts must be positive."""
-    crossed = (b[0] * c[1] - c[0] * b[1], c[0] * a[1] - a[0] * c[1], a[0] * b[1] - b[0] * a[1])
-    return crossed if any(crossed) else (0, c[1], -b[1])
+def _step(chances: np.ndarray, direction: np.ndarray, random: np.random.Generator) -> np.ndarray:
+    """Go along `direction` until a chance is 0 or 1: forwards or backwards, at odds that keep every mean."""
+    moving, pace = chances[direction != 0], direction[direction != 0]
+    forwards, backwards = (((pace > 0) - moving) / pace).min(), ((moving - (pace < 0)) / pace).min()
+    moved = chances + direction * (forwards if random.random() * (forwards + backwards) < backwards else -backwards)
+    return np.where(np.abs(moved - moved.round()) < _DECIDED_WITHIN, np.abs(moved.round()), moved)

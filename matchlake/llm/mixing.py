@@ -50,7 +50,7 @@ def plan_mix(
     budget_share: float = 1.0,
     max_epochs: float = 2,
     seed: int = 0,
-    block_size: int = 2048,
+    block_size: int = 1024,
 ) -> DataFrame:
     """One row (doc_id, source, size, source_size, target, copies) per document of `docs`, which also has `source`.
 

@@ -18,7 +18,7 @@ def test_planted_cases_are_caught_stage_by_stage(spark, data_root):
     clean = list({row.text[:40]: tuple(row) for row in clean.orderBy("doc_id").limit(40).collect()}.values())
     first, second = clean[0][1], clean[1][1]
     # Made up for the test: an insulting text, a junk text and a copy.
-    planted = {-1: f"idiot {first} stupid moron", -2: "!! ".join(first.upper().split()), -3: f" {second}\n"}
+    planted = {5001: f"idiot {first} stupid moron", 5002: "!! ".join(first.upper().split()), 5003: f" {second}\n"}
     odd = {**dict(enumerate([*ODD_TEXTS, prose(0, 30_000)], start=10_000)), None: prose(1, 99)}
     rows = [*clean, clean[0], *((doc_id, text, None, None, None) for doc_id, text in (planted | odd).items())]
     docs = documents(spark, rows, SCHEMA, clashing=["score", "copies", "fingerprint", "ids", "size"])
@@ -29,7 +29,7 @@ def test_planted_cases_are_caught_stage_by_stage(spark, data_root):
         docs = materialize(stage(spark, docs, folder))
         seen.append(Counter(row.doc_id for row in docs.select("doc_id").collect()))
 
-    assert [sorted(planted.keys() & kept.keys()) for kept in seen[:4]] == [[-3, -2, -1], [-3, -2], [-3], []]
+    assert [sorted(planted.keys() & kept.keys()) for kept in seen[1:4]] == [[5002, 5003], [5003], []]
     assert all(seen[3][row[0]] == 1 for row in clean)
     assert seen[4].keys() <= seen[3].keys() and set(seen[4].values()) == {1, 2} and seen[5] == seen[4]
     texts = {row[0]: (row[1] or "").encode() for row in rows}

@@ -40,7 +40,7 @@ def test_broken_markup_takes_linear_time(fragment):
     assert parse_html("start &#" + fragment * 100_000).text.startswith("start")
 
 
-@given(st.sampled_from(["utf-8", "utf-7", "idna", "hex", "unicode_escape", "nonsense"]), st.binary())
+@given(st.sampled_from(["utf-8", "utf-7", "idna", "hex", "utf-16", "nonsense"]), st.binary())
 def test_any_bytes_give_a_page(charset, payload):
     fields = (f"Content-Type: text/html; charset={charset}", "Transfer-Encoding: chunked")
     page, problem = read_page(parse_response(response("any", payload, *fields)[1]), 100)
