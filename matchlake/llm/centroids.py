@@ -3,6 +3,7 @@
 All vectors here have length 1, and a distance is the squared Euclidean one, which orders them as the cosine does.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -88,7 +89,7 @@ class CentroidGraph:
         return lists[ratios <= reach.ratio]
 
 
-def _in_blocks(vectors: np.ndarray, centroids: np.ndarray):
+def _in_blocks(vectors: np.ndarray, centroids: np.ndarray) -> Iterator[np.ndarray]:
     """The distances from all vectors to all centroids, a block of vectors at a time."""
     for start in range(0, len(vectors), _ROWS_AT_ONCE):
         yield np.maximum(2 - 2 * vectors[start : start + _ROWS_AT_ONCE].astype(np.float32) @ centroids.T, _TINY)

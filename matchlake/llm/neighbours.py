@@ -11,7 +11,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from matchlake.functions.shipping import ship_with_tasks
@@ -142,7 +142,7 @@ def _parts_per_shard(routed: DataFrame, part_rows: int) -> Column:
     return F.coalesce(F.get(F.lit(parts), F.col("shard")), F.lit(1))
 
 
-def _dealt(routed: DataFrame, own: str, own_parts: Column, other: str, other_parts: Column):
+def _dealt(routed: DataFrame, own: str, own_parts: Column, other: str, other_parts: Column) -> GroupedData:
     """Put each row in one of its own side's parts, and send it to meet every part of the other side."""
     return (
         routed.withColumn(own, F.pmod(F.hash("vec_id"), own_parts))

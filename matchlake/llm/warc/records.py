@@ -107,5 +107,6 @@ def _join_parts(parts: Iterator[bytes], opens_file: bool) -> Iterator[tuple[byte
         stated = _LENGTH.search(header)
         length, block = int(stated[1]) if stated else len(block), bytearray(block)
         while len(block) < length and (more := next(parts, None)) is not None:
-            block += _BETWEEN_RECORDS + more if block or _BLANK_LINE in part else _VERSION + more
+            # If the block itself opens like a record, the cut took the blank line that ends the header.
+            block += (_BETWEEN_RECORDS if block or _BLANK_LINE in part else _VERSION) + more
         yield header, bytes(block[:length])
