@@ -6,9 +6,10 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchlake.operators.joins import lookup
+from matchlake.operators.wide_rows import fetch_few
 from matchlake.raw.documents import content_hash, split_documents, to_raw_rows
 from matchlake.sources.landing import read_landing, with_superseded
+from matchlake.sources.scratch import materialize
 from matchlake.sources.table import REASON
 from matchlake.sources.warehouse import Warehouse
 from matchlake.tables import RAW_MATCHES
@@ -48,12 +49,15 @@ def reload_folder(warehouse: Warehouse, landing_dir: str, path: str = "") -> Dat
 def unseen_versions(warehouse: Warehouse, files: DataFrame, among: Column | None = None) -> DataFrame:
     """The files whose name and content were neither loaded nor rejected before; only they need parsing.
 
-    `among` is a condition on `file_name` that all the files meet, by which the stored table is pruned.
+    Versions are compared on name and hash, so the content of an unchanged file is never shuffled. `among` is a
+    condition on `file_name` that all the files meet, by which the stored table is pruned.
     """
-    seen = _versions(warehouse.read_with_quarantine(RAW_MATCHES))
-    if among is not None:
-        seen = seen.where(among)
-    return lookup(files.withColumn("stg_file_hashkey", content_hash()), seen.distinct(), FILE_VERSION, "left_anti")
+    hashed = files.withColumn("stg_file_hashkey", content_hash())
+    if not warehouse.has(RAW_MATCHES):
+        return hashed
+    seen = _versions(warehouse.read_with_quarantine(RAW_MATCHES)).where(F.lit(True) if among is None else among)
+    unseen = hashed.select(*FILE_VERSION).distinct().join(seen.distinct(), list(FILE_VERSION), "left_anti")
+    return fetch_few(hashed, materialize(unseen), FILE_VERSION)
 
 
 def reject_history(uploads: DataFrame) -> DataFrame:

@@ -64,10 +64,10 @@ def _files(spark: SparkSession, folder: str, path: str) -> DataFrame:
     places = [path.rstrip("/")]
     if path:
         uploads = uploads.where((uploads.file_name == path) | uploads.file_name.startswith(f"{places[0]}/"))
-        places = [place for place in places if Location(spark, f"{folder}/{place}").lies_in(root)]
-        places += [row.path for row in current_files(uploads).select("path").distinct().collect()]
-        if not places:
+        logged_places = [row.path for row in current_files(uploads).select("path").distinct().collect()]
+        if not logged_places and not Location(spark, f"{folder}/{path}").lies_in(root):
             raise FileNotFoundError(f"Nothing has landed at {path} in {folder}")
+        places = logged_places or places
     files = _scan(spark, folder, places)
     return (
         files.join(materialize(with_superseded(uploads.distinct(), uploads)), "path", "left")
