@@ -8,10 +8,21 @@ from matchlake.sources.filesystem import Location
 
 # By default Spark does not cut a scan into pieces smaller than this.
 _SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Hand texts to Python 8 MB at a time, unless the session has chosen a size.
+
+    At Spark's default of 64 MB, the copies of a batch in the JVM and the worker add up to hundreds of megabytes a task.
+    """
+    if spark.conf.get(_ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(_ARROW_BATCH_BYTES, "8m")
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The Parquet table `<name>.parquet` of a data folder, with whatever columns it has."""
+    """The Parquet table `<name>.parquet` of a data folder with all its columns, to be read in small batches."""
+    use_small_batches(spark)
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
