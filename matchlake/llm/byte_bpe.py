@@ -61,20 +61,22 @@ def encode_documents(
     """
     if not 0 < overlap_chars <= chunk_chars:
         raise ValueError("The overlap must be positive and no longer than a chunk")
+    splitter = PreTokeniser(vocabulary.pattern)
+    encoded = partial(_encoded, splitter, vocabulary.ranks)
     texts = docs.select("doc_id", valid_text("text").alias("text"))
     one_chunk = F.octet_length("text") <= chunk_chars + overlap_chars
-    short = texts.where(one_chunk).select("doc_id", _encoded(vocabulary, F.lit(0)).alias("ids"))
+    short = texts.where(one_chunk).select("doc_id", encoded(F.lit(0)).alias("ids"))
     long = texts.where(~one_chunk).withColumn("digest", F.sha2("text", 256))
 
     chunk_schema = "digest string, chunk_no int, text string"
     chunks = long.select("digest", "text").mapInArrow(partial(_cut, chunk_chars, overlap_chars), chunk_schema)
     scanned = drop_copies(chunks, ["digest", "chunk_no"]).mapInArrow(
-        partial(_find_boundaries, PreTokeniser(vocabulary.pattern), chunk_chars, overlap_chars),
+        partial(_find_boundaries, splitter, chunk_chars, overlap_chars),
         f"{chunk_schema}, head array<int>, tail array<int>",
     )
     stretches = _stitch(scanned, chunk_chars).repartition("digest", "stretch_no")
     ids = (
-        stretches.select("digest", "stretch_no", _encoded(vocabulary, F.col("look_ahead")).alias("ids"))
+        stretches.select("digest", "stretch_no", encoded(F.col("look_ahead")).alias("ids"))
         .groupBy("digest")
         .agg(F.expr("flatten(sort_array(collect_list(struct(stretch_no, ids))).ids) AS ids"))
     )
@@ -152,15 +154,14 @@ class _PieceIds(dict):
         return packed
 
 
-def _encoded(vocabulary: Vocabulary, look_ahead: Column) -> Column:
+def _encoded(splitter: PreTokeniser, ranks: dict[bytes, int], look_ahead: Column) -> Column:
     """The ids of the pieces of `text` that start before its last `look_ahead` characters."""
-    splitter = PreTokeniser(vocabulary.pattern)
 
     @F.arrow_udf("array<int>")
     def encode_pieces(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         ids_of = None
         for texts, aheads in batches:
-            ids_of = ids_of or _PieceIds(vocabulary.ranks).__getitem__
+            ids_of = ids_of or _PieceIds(ranks).__getitem__
             for some in text_portions(texts):
                 split = map(splitter.pieces, texts[some].to_pylist(), aheads[some].to_pylist())
                 packed = [b"".join(map(ids_of, found)) for found in split]

@@ -1,7 +1,6 @@
 """Splitting a text into the pieces that byte-level BPE encodes one by one, exactly as tiktoken splits it."""
 
 import sys
-from functools import cache
 
 import regex
 import tiktoken
@@ -37,7 +36,6 @@ class PreTokeniser:
         return not (text.isascii() or self._newer.isdisjoint(text))
 
 
-@cache
 def _newer_characters() -> frozenset[str]:
     alphanumeric = r"[\p{L}\p{N}]"
     known_here = "".join(regex.findall(alphanumeric, "".join(map(chr, range(sys.maxunicode + 1)))))

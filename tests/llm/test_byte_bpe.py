@@ -1,9 +1,12 @@
 """Chunked encoding gives the ids of one pass, and decoding gives back the bytes."""
 
 import random
+import subprocess
+import sys
 
 import pytest
 import tiktoken
+from pyspark import cloudpickle
 
 from matchlake.llm.byte_bpe import SPLIT_PATTERN, Vocabulary, decoded, encode_documents
 from matchlake.llm.pre_tokens import PreTokeniser
@@ -55,6 +58,13 @@ def test_letters_of_the_latest_unicode_versions_split_as_in_tiktoken():
     assert [rank for piece in pieces for rank in by_piece.encode_ordinary(piece)] == one_pass.encode_ordinary(text)
 
 
+def test_the_pre_tokeniser_works_where_the_package_is_not_installed(tmp_path):
+    script = "import pickle, sys; sys.modules['matchlake'] = None; print(pickle.load(sys.stdin.buffer).pieces('é 1'))"
+    shipped = cloudpickle.dumps(PreTokeniser(SPLIT_PATTERN))
+    printed = subprocess.check_output([sys.executable, "-X", "utf8", "-c", script], input=shipped, cwd=tmp_path)
+    assert printed.decode().strip() == "['é', ' 1']"
+
+
 def test_decoding_is_defined_for_any_ids(spark):
     vocabulary = Vocabulary({b"\xc3": 0, b"\xa9": 1, b"a": 3})
     lists = [[0, 1], [0], None, [], [3, 2, None, -1, 99, 3]]
