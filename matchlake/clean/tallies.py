@@ -5,11 +5,13 @@ in the 64-bit word of its span, which is eight overs of an innings. Rows are fol
 the shuffle, a repeat sets the same bit again, and the set bits are the distinct positions.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchlake.functions.text import runs_or_zero
-from matchlake.operators.joins import fits_broadcast, lookup
+from matchlake.operators.joins import fits_broadcast, lookup, union_all
 from matchlake.operators.versions import drop_copies
 from matchlake.sources.scratch import materialize
 from matchlake.tables import DELIVERY_ROW, INNINGS, MATCH_NUMBER
@@ -45,20 +47,29 @@ def tally(deliveries: DataFrame, *by: str, **conditions: str) -> DataFrame:
     return words.withColumns({name: runs_or_zero(name) for name in by if name in _RUN_COLUMNS})
 
 
-def distinct_rows(deliveries: DataFrame) -> DataFrame:
-    """Each delivery row once, for the jobs that need the rows themselves.
+def set_apart_repeats(tables: Sequence[DataFrame], *by: str) -> list[tuple[DataFrame, DataFrame]]:
+    """Split each table into rows that surely share their position and `by` with no row of any table, and the others.
 
     A span holds repeats if it has more rows than set bits. While those spans are few enough to
-    broadcast, only their rows are shuffled, and the rest keep their place and order.
+    broadcast, only their rows are set apart, and the rest keep their place and order.
     """
-    span = F.expr(f"xxhash64({', '.join([*INNINGS, *_SPANS.values()])}, row_no)")
-    rows = deliveries.withColumn("span", span)
-    counts = rows.groupBy("span").agg(F.expr(f"count(*) > bit_count(bit_or({_BIT})) AS has_repeats"))
-    with_repeats = materialize(counts.where("has_repeats").select("span"))
-    if not fits_broadcast(with_repeats):
-        return drop_copies(deliveries, DELIVERY_ROW)
-    sound, doubled = (rows.join(F.broadcast(with_repeats), "span", how) for how in ("left_anti", "left_semi"))
-    return sound.union(drop_copies(doubled, DELIVERY_ROW)).drop("span")
+    span = F.expr(f"xxhash64({', '.join([*INNINGS, *_SPANS.values(), *by])})")
+    bits = union_all([rows.select(span.alias("_span"), F.expr(_BIT).alias("bit")) for rows in tables])
+    counts = bits.groupBy("_span").agg(F.expr("count(*) > zeroifnull(bit_count(bit_or(bit))) AS has_repeats"))
+    spans = materialize(counts.where("has_repeats").select("_span"))
+    if not fits_broadcast(spans):
+        return [(rows.limit(0), rows) for rows in tables]
+
+    def joined(rows: DataFrame, how: str) -> DataFrame:
+        return rows.join(F.broadcast(spans), span == F.col("_span"), how)
+
+    return [(joined(rows, "left_anti"), joined(rows, "left_semi")) for rows in tables]
+
+
+def distinct_rows(deliveries: DataFrame) -> DataFrame:
+    """Each delivery row once, for the jobs that need the rows themselves. Only spans with a repeat are shuffled."""
+    [(sound, doubled)] = set_apart_repeats([deliveries], "row_no")
+    return sound.union(drop_copies(doubled, DELIVERY_ROW))
 
 
 def positions(word: Column | str) -> Column:

@@ -17,12 +17,12 @@ from matchlake.clean.tallies import (
 )
 from matchlake.functions.text import plain_integer
 from matchlake.operators.concurrency import run_together
-from matchlake.operators.joins import lookup, resolve_names
+from matchlake.operators.joins import lookup, resolve_names, small_side
 from matchlake.sources.scratch import materialize
 from matchlake.sources.table import Table
 from matchlake.sources.warehouse import Warehouse
 from matchlake.star import dimensions
-from matchlake.star.delivery_fact import CORRECTED_DELIVERY_FACT, EVENT_DEFAULTS, LINE_UP
+from matchlake.star.delivery_fact import CORRECTED_DELIVERY_FACT, EVENT_DEFAULTS, LINE_UP, STRETCH
 from matchlake.streaming.batches import for_each_batch, stored_rows_for
 from matchlake.tables import DELIVERY_ROW, INNINGS, MATCH_NUMBER, PLAYERS, TEAMS
 
@@ -93,7 +93,8 @@ def append_to_fact(deliveries: DataFrame, warehouse: Warehouse) -> DataStreamWri
         ids, new_rows = run_together(
             warehouse.spark, lambda: _ensure_batters(warehouse, batch), lambda: _not_yet_stored(warehouse, batch)
         )
-        rows = resolve_names(new_rows, ["team_name", *BATTING_ROLES], [ids], _with_batting_ids)
+        rows = resolve_names(new_rows, dict.fromkeys(BATTING_ROLES, (F.col("team_name"),)), ids, STRETCH)
+        rows = lookup(rows, small_side(dimensions.team_ids(warehouse.read(TEAMS))), ["team_name"])
         warehouse.append(LIVE_DELIVERY_FACT, rows.withColumn("runs", plain_integer("runs")).fillna(EVENT_DEFAULTS))
 
     return for_each_batch(deliveries.select(*FACT_INPUT), append)
@@ -104,7 +105,7 @@ def _ensure_batters(warehouse: Warehouse, batch: DataFrame) -> DataFrame:
     batters = materialize(batch.select("team_name", F.explode(F.array(*BATTING_ROLES)).alias("player_name")).distinct())
     teams = dimensions.add_teams(warehouse, batters)
     namesakes = dimensions.add_players(warehouse, batters).join(batters, "player_name", "left_semi")
-    return materialize(lookup(dimensions.player_ids(namesakes, teams), dimensions.team_ids(teams), ["team_name"]))
+    return materialize(dimensions.player_ids(namesakes, teams).select("player_name", "team_name", "player_id"))
 
 
 def _not_yet_stored(warehouse: Warehouse, batch: DataFrame) -> DataFrame:
@@ -130,9 +131,3 @@ def _scores(tallies: DataFrame) -> DataFrame:
         *(F.sum(name).alias(name) for name in ("runs", "wickets", "legal_balls")),
         F.max(last_over("row_bits")).alias("last_over"),
     )
-
-
-def _with_batting_ids(rows: DataFrame, ids: DataFrame) -> DataFrame:
-    batters = ids.selectExpr("team_name", "team_id", "player_name AS batter", "player_id AS batter_id")
-    partners = ids.selectExpr("team_name", "player_name AS non_striker", "player_id AS non_striker_id")
-    return lookup(lookup(rows, batters, ["team_name", "batter"]), partners, ["team_name", "non_striker"])

@@ -1,5 +1,7 @@
 """The properties of query plans that matter on large tables, and the paths that only large tables take."""
 
+from collections import Counter
+
 import pytest
 
 from matchlake.analytics import queries as analytics
@@ -15,7 +17,8 @@ from matchlake.star import delivery_fact, yearly
 from matchlake.star import queries as star
 from matchlake.star.delivery_fact import delivery_fact_rows
 from matchlake.tables import DELIVERY_ROW, DOCUMENT
-from tests.support.datasets import assert_same_rows
+from tests.support import samples
+from tests.support.datasets import assert_same_rows, rows_of
 from tests.support.settings import SHUFFLE_EVERYTHING, final_plan, settings, shuffled_rows
 
 
@@ -107,3 +110,43 @@ def test_only_exceptional_documents_take_their_innings_through_a_shuffle(spark,
         ):
             assert rows.count() == expected.count()
             assert shuffled_rows(rows, carrying="innings") < documents.count() / 4
+
+
+def many_balls() -> list[dict]:
+    """Twenty matches of 120 balls, and one row twice."""
+    places = [(number, over, ball) for number in range(1, 21) for over in range(1, 21) for ball in range(1, 7)]
+    return [samples.delivery(number, 1, over, ball) for number, over, ball in [*places, places[0]]]
+
+
+@pytest.fixture
+def season(make_data, monkeypatch):
+    """Matches among three players of a dimension that is too large to broadcast whole."""
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", 5_000)
+    listed = [(1, "A1"), (1, "A2"), (2, "B1"), *((2, f"Retired {number}") for number in range(200))]
+    return make_data(
+        deliveries=many_balls(),
+        match_details=[samples.match_row(number, event_year=2000 + number) for number in range(1, 21)],
+        known_teams=[{"team_id": 1, "team_name": "A"}, {"team_id": 2, "team_name": "B"}],
+        known_players=[
+            {"player_id": number, "team_id": team, "player_name": name} for number, (team, name) in enumerate(listed)
+        ],
+    )
+
+
+def test_corrected_fact_shuffles_only_the_balls_near_a_repeat(spark, season):
+    inputs = map(season.frame, ("deliveries", "match_details", "known_teams", "known_players"))
+    with settings(spark, SHUFFLE_EVERYTHING):
+        rows = delivery_fact.corrected_delivery_fact_rows(*inputs)
+        assert shuffled_rows(rows) < 50
+    assert_same_rows(rows_of(rows), season.sql(plain_sql(star.load_delivery_fact_corrected)))
+
+
+@pytest.mark.parametrize("limit", [-1, 10**6])
+def test_names_resolve_alike_at_every_size_with_namesakes_and_nulls(spark, monkeypatch, limit):
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", limit)
+    played = [(1, "A", "x"), (None, "B", "x"), (2, None, "x"), (3, "A", None), (4, "A", "y")]
+    rows = spark.createDataFrame(played, "game int, team string, batter string")
+    members = spark.createDataFrame([("x", "A", 1), ("x", "A", 2), ("x", "B", 3), ("x", None, 4), (None, "A", 5)])
+    for how, unresolved in (("inner", []), ("left", [(2, None), (3, None), (4, None)])):
+        found = joins.resolve_names(rows, {"batter": [rows.team]}, members, ["game"], how).select("game", "batter_id")
+        assert Counter(map(tuple, found.collect())) == Counter([(1, 1), (1, 2), (None, 3), *unresolved])
