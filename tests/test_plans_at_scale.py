@@ -150,3 +150,10 @@ def test_names_resolve_alike_at_every_size_with_namesakes_and_nulls(spark, monke
     for how, unresolved in (("inner", []), ("left", [(2, None), (3, None), (4, None)])):
         found = joins.resolve_names(rows, {"batter": [rows.team]}, members, ["game"], how).select("game", "batter_id")
         assert Counter(map(tuple, found.collect())) == Counter([(1, 1), (1, 2), (None, 3), *unresolved])
+
+
+def test_players_that_no_delivery_names_do_not_make_the_rows_move(spark, season):
+    with settings(spark, SHUFFLE_EVERYTHING):
+        rows = delivery_fact_rows(*map(season.frame, ("deliveries", "known_teams", "known_players")))
+        assert shuffled_rows(rows) == 0
+    assert_same_rows(rows_of(rows), season.sql(plain_sql(star.load_delivery_fact)))
