@@ -3,6 +3,10 @@
 None of the settings changes a result, so the library also works in a session built elsewhere.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from threading import Lock
+
 from pyspark.sql import SparkSession
 
 RECOMMENDED_SETTINGS = {
@@ -13,16 +17,38 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Match data compresses about twentyfold, so even a small file is worth several tasks.
     "spark.sql.files.openCostInBytes": "512k",
-    # Accepted and quarantined rows are written side by side instead of being sorted apart.
-    "spark.sql.maxConcurrentOutputFileWriters": "4",
     # A build compiles several hundred small stages, many of them more than once.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column expression makes plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Per session and setting: how many blocks hold it, and the value to put back after the last.
+_held: dict[tuple[SparkSession, str], tuple[int, str | None]] = {}
+_held_lock = Lock()
+
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Start or reuse a session; without `master`, the one given to spark-submit applies."""
     builder = SparkSession.builder.appName("matchlake").config(map={**RECOMMENDED_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Hold a setting that a step needs in any session, and then put the caller's back. Blocks may overlap."""
+    with _held_lock:
+        holders, earlier = _held.get((spark, name)) or (0, spark.conf.get(name, None))
+        spark.conf.set(name, value)
+        _held[spark, name] = (holders + 1, earlier)
+    try:
+        yield
+    finally:
+        with _held_lock:
+            holders, earlier = _held.pop((spark, name))
+            if holders > 1:
+                _held[spark, name] = (holders - 1, earlier)
+            elif earlier is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, earlier)

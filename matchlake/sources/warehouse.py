@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from matchlake.operators.joins import lookup
 from matchlake.sources.filesystem import Location
+from matchlake.sources.partitions import write_partitioned
 from matchlake.sources.scratch import new_folder
 from matchlake.sources.table import REASON, Table
 
@@ -186,10 +187,10 @@ class Warehouse:
         partitions = [table.partition_column] if table.partition_column else []
         if REASON in rows.columns:
             status = F.expr(f"decode({REASON}, NULL, 'accepted', '{_CLEARED}', '{_CLEARED}', 'quarantined')")
-            writer = table.conform(rows, REASON).withColumn("status", status).write
-            writer.partitionBy("status", *partitions).parquet(f"{self._folder(table)}/load={load_id}")
+            marked = table.conform(rows, REASON).withColumn("status", status)
+            write_partitioned(marked, f"{self._folder(table)}/load={load_id}", "status", *partitions)
         else:
-            table.conform(rows).write.partitionBy(*partitions).parquet(self._accepted_folder(table, load_id))
+            write_partitioned(table.conform(rows), self._accepted_folder(table, load_id), *partitions)
         return load_id
 
     def _commit(self, table: Table, load_id: str, mode: str, label: str = "") -> None:

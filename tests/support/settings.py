@@ -1,6 +1,9 @@
 """Running under other Spark settings, and reading the plan that was really executed."""
 
 from contextlib import contextmanager
+from unittest.mock import patch
+
+from pyspark.sql import DataFrameWriter
 
 # Makes small data behave like large data: nothing is broadcast or merged, and skew shows early.
 SHUFFLE_EVERYTHING = {
@@ -43,3 +46,21 @@ def shuffled_rows(frame, carrying: str = "") -> int:
             pending.append(node.executedPlan() if name == "AdaptiveSparkPlan" else node.plan())
         pending += [node.children().apply(place) for place in range(node.children().size())]
     return total
+
+
+@contextmanager
+def write_plans(spark, place: str):
+    """Collect the plans of the Parquet writes whose path holds `place`, under Spark's default for open files."""
+    plans, write = [], DataFrameWriter.parquet
+    only_plan = getattr(spark._jvm, "org.apache.spark.sql.execution.CommandExecutionMode").SKIP()
+
+    def plan_and_write(writer, path):
+        if place in path:
+            command = writer._jwrite.format("parquet").saveCommand(spark._jvm.scala.Option.apply(path))
+            execution = writer._spark._jsparkSession.sessionState().executePlan(command, only_plan)
+            plans.append(execution.executedPlan().toString())
+        write(writer, path)
+
+    with settings(spark, {"spark.sql.maxConcurrentOutputFileWriters": "0"}):
+        with patch.object(DataFrameWriter, "parquet", plan_and_write):
+            yield plans

@@ -1,25 +1,28 @@
 """The properties of query plans that matter on large tables, and the paths that only large tables take."""
 
 from collections import Counter
+from contextlib import ExitStack
 
 import pytest
 
 from matchlake.analytics import queries as analytics
 from matchlake.catalog import plain_sql
 from matchlake.clean import flatten, layer
+from matchlake.clean import queries as clean
 from matchlake.operators import joins, sequences, wide_rows
 from matchlake.operators.versions import drop_copies
 from matchlake.quality import queries as quality
 from matchlake.raw import queries as raw
 from matchlake.raw.documents import to_raw_rows
 from matchlake.raw.extracts import with_match_number
+from matchlake.session import setting
 from matchlake.star import delivery_fact, yearly
 from matchlake.star import queries as star
 from matchlake.star.delivery_fact import delivery_fact_rows
 from matchlake.tables import DELIVERY_ROW, DOCUMENT
 from tests.support import samples
 from tests.support.datasets import assert_same_rows, rows_of
-from tests.support.settings import SHUFFLE_EVERYTHING, final_plan, settings, shuffled_rows
+from tests.support.settings import SHUFFLE_EVERYTHING, final_plan, settings, shuffled_rows, write_plans
 
 
 @pytest.mark.parametrize(
@@ -157,3 +160,19 @@ def test_players_that_no_delivery_names_do_not_make_the_rows_move(spark, season)
         rows = delivery_fact_rows(*map(season.frame, ("deliveries", "known_teams", "known_players")))
         assert shuffled_rows(rows) == 0
     assert_same_rows(rows_of(rows), season.sql(plain_sql(star.load_delivery_fact)))
+
+
+def test_deliveries_and_their_quarantine_are_written_without_a_sort(spark, awkward):
+    with write_plans(spark, "delivery_clean_tbl") as plans:
+        awkward.run(clean.clean_deliveries)
+    assert len(plans) == 1 and "Sort" not in plans[0]
+
+
+def test_a_held_setting_is_put_back_when_the_last_of_overlapping_blocks_ends(spark):
+    name = "spark.sql.maxConcurrentOutputFileWriters"
+    with settings(spark, {name: "3"}), ExitStack() as first:
+        first.enter_context(setting(spark, name, "9"))
+        with setting(spark, name, "9"):
+            first.close()
+            assert spark.conf.get(name) == "9"
+        assert spark.conf.get(name) == "3"
