@@ -12,6 +12,7 @@ from matchlake.clean import queries as clean
 from matchlake.operators import joins, sequences, wide_rows
 from matchlake.operators.versions import drop_copies
 from matchlake.quality import queries as quality
+from matchlake.quality import reports
 from matchlake.raw import queries as raw
 from matchlake.raw.documents import to_raw_rows
 from matchlake.raw.extracts import with_match_number
@@ -19,7 +20,7 @@ from matchlake.session import setting
 from matchlake.star import delivery_fact, yearly
 from matchlake.star import queries as star
 from matchlake.star.delivery_fact import delivery_fact_rows
-from matchlake.tables import DELIVERY_ROW, DOCUMENT
+from matchlake.tables import DELIVERIES, DELIVERY_FACT, DELIVERY_ROW, DOCUMENT, PLAYERS
 from tests.support import samples
 from tests.support.datasets import assert_same_rows, rows_of
 from tests.support.settings import SHUFFLE_EVERYTHING, final_plan, settings, shuffled_rows, write_plans
@@ -176,3 +177,24 @@ def test_a_held_setting_is_put_back_when_the_last_of_overlapping_blocks_ends(spa
             first.close()
             assert spark.conf.get(name) == "9"
         assert spark.conf.get(name) == "3"
+
+
+def test_reading_an_upserted_table_leaves_its_rows_in_place(spark, season, warehouse):
+    rows = season.frame("deliveries")
+    with settings(spark, SHUFFLE_EVERYTHING):
+        warehouse.replace(DELIVERIES, rows)
+        warehouse.upsert(DELIVERIES, rows.where("match_type_number <= 2 AND over_no = 2"))
+        merged = warehouse.upsert(DELIVERIES, rows.where("match_type_number IN (2, 3) AND ball_no = 1"))
+        assert shuffled_rows(merged, carrying="batter") == 0
+    sizes = Counter(row.match_type_number for row in merged.collect())
+    assert sizes == {1: 6, 2: 20, 3: 20, **dict.fromkeys(range(4, 21), 120)}
+
+
+def test_foreign_keys_of_a_fact_are_checked_without_shuffling_their_combinations(spark, warehouse):
+    warehouse.replace(PLAYERS, spark.range(1, 30).toDF("player_id"))
+    warehouse.replace(DELIVERY_FACT, spark.range(900).selectExpr("id % 30 AS bowler_id", "id DIV 30 AS batter_id"))
+    with settings(spark, SHUFFLE_EVERYTHING):
+        checks = reports._check_rules(warehouse, DELIVERY_FACT)
+        assert shuffled_rows(checks) < 450
+    broken = {row.column_name: row.violations for row in checks.collect() if row.violations}
+    assert broken == {"bowler_id": 30, "batter_id": 30, "*": 59}
