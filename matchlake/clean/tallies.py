@@ -66,10 +66,13 @@ def set_apart_repeats(tables: Sequence[DataFrame], *by: str) -> list[tuple[DataF
     return [(joined(rows, "left_anti"), joined(rows, "left_semi")) for rows in tables]
 
 
-def distinct_rows(deliveries: DataFrame) -> DataFrame:
-    """Each delivery row once, for the jobs that need the rows themselves. Only spans with a repeat are shuffled."""
-    [(sound, doubled)] = set_apart_repeats([deliveries], "row_no")
-    return sound.union(drop_copies(doubled, DELIVERY_ROW))
+def distinct_rows(deliveries: DataFrame, *known: DataFrame) -> DataFrame:
+    """Each delivery row once, unless a `known` table has it already. Only spans with a repeat are shuffled."""
+    (sound, doubled), *of_known = set_apart_repeats([deliveries, *known], "row_no")
+    others = drop_copies(doubled, DELIVERY_ROW)
+    for _, nearby in of_known:
+        others = others.join(nearby, list(DELIVERY_ROW), "left_anti")
+    return sound.unionByName(others)
 
 
 def positions(word: Column | str) -> Column:

@@ -13,9 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from matchlake.operators.joins import lookup
+from matchlake.operators.joins import lookup, small_side
 from matchlake.sources.filesystem import Location
-from matchlake.sources.scratch import new_folder, short_lived_steps
+from matchlake.sources.scratch import materialize, new_folder, short_lived_steps
 from matchlake.sources.warehouse import Warehouse
 
 StreamingJob = Callable[[DataFrame, Warehouse], DataStreamWriter]
@@ -59,7 +59,8 @@ def near_keys_of(batch: DataFrame, key: str) -> Column:
 
 def stored_rows_for(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     """The stored rows whose key occurs in the batch, read only from where such keys can be."""
-    return lookup(stored.where(near_keys_of(batch, key)), batch.select(key).distinct(), [key], "left_semi")
+    keys = materialize(batch.select(key).distinct())
+    return lookup(stored.where(near_keys_of(keys, key)), small_side(keys), [key], "left_semi")
 
 
 def drain(writer: DataStreamWriter, checkpoint_dir: str) -> None:

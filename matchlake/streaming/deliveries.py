@@ -110,7 +110,7 @@ def _ensure_batters(warehouse: Warehouse, batch: DataFrame) -> DataFrame:
 
 def _not_yet_stored(warehouse: Warehouse, batch: DataFrame) -> DataFrame:
     stored = stored_rows_for(warehouse.read(LIVE_DELIVERY_FACT), batch, MATCH_NUMBER).select(*DELIVERY_ROW)
-    return distinct_rows(batch).join(materialize(stored), stored.columns, "left_anti")
+    return distinct_rows(batch, stored)
 
 
 def _scores(tallies: DataFrame) -> DataFrame:

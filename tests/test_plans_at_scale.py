@@ -20,6 +20,7 @@ from matchlake.session import setting
 from matchlake.star import delivery_fact, yearly
 from matchlake.star import queries as star
 from matchlake.star.delivery_fact import delivery_fact_rows
+from matchlake.streaming import deliveries as live
 from matchlake.tables import DELIVERIES, DELIVERY_FACT, DELIVERY_ROW, DOCUMENT, PLAYERS
 from tests.support import samples
 from tests.support.datasets import assert_same_rows, rows_of
@@ -198,3 +199,12 @@ def test_foreign_keys_of_a_fact_are_checked_without_shuffling_their_combinations
         assert shuffled_rows(checks) < 450
     broken = {row.column_name: row.violations for row in checks.collect() if row.violations}
     assert broken == {"bowler_id": 30, "batter_id": 30, "*": 59}
+
+
+def test_a_batch_is_compared_with_the_stored_fact_only_near_repeats(spark, season, warehouse):
+    rows = season.frame("deliveries").select(*live.FACT_INPUT)
+    warehouse.append(live.LIVE_DELIVERY_FACT, rows.where("ball_no > 3"))
+    with settings(spark, SHUFFLE_EVERYTHING):
+        new_rows = live._not_yet_stored(warehouse, rows.where("ball_no <= 3 OR match_type_number = 2 AND over_no = 1"))
+        assert shuffled_rows(new_rows) < 200
+    assert_same_rows(rows_of(new_rows), rows_of(rows.where("ball_no <= 3").distinct()))
