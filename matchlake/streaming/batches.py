@@ -15,6 +15,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from matchlake.operators.joins import lookup, small_side
 from matchlake.sources.filesystem import Location
+from matchlake.sources.partitions import write_partitioned
 from matchlake.sources.scratch import materialize, new_folder, short_lived_steps
 from matchlake.sources.warehouse import Warehouse
 
@@ -77,7 +78,7 @@ def replay(rows: DataFrame, arrive_by: Sequence[str], job: StreamingJob, warehou
     spark = rows.sparkSession
     folder = new_folder(spark, "replay")
     part = F.pmod(F.xxhash64(*arrive_by), F.lit(parts))
-    rows.withColumn("part", part).write.partitionBy("part").parquet(f"{folder}/waiting")
+    write_partitioned(rows.withColumn("part", part), f"{folder}/waiting", "part")
     Location(spark, f"{folder}/feed").create_folder()
     for number, name in enumerate(Location(spark, f"{folder}/waiting").child_names()):
         if name.startswith("part="):

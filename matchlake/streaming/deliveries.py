@@ -114,7 +114,9 @@ def _not_yet_stored(warehouse: Warehouse, batch: DataFrame) -> DataFrame:
 
 
 def _scores(tallies: DataFrame) -> DataFrame:
-    merged = tallies.groupBy(*SPAN, *_TALLIED).agg(*(F.bit_or(word).alias(word) for word in _WORDS))
+    # A task seldom reads two tallies of one span, so merging them before the shuffle would only fill its memory.
+    by_span = tallies.repartition(*SPAN)
+    merged = by_span.groupBy(*SPAN, *_TALLIED).agg(*(F.bit_or(word).alias(word) for word in _WORDS))
     spans = (
         merged.withColumn("balls", positions("ball_bits"))
         .groupBy(*SPAN)

@@ -21,6 +21,7 @@ from matchlake.star import delivery_fact, yearly
 from matchlake.star import queries as star
 from matchlake.star.delivery_fact import delivery_fact_rows
 from matchlake.streaming import deliveries as live
+from matchlake.streaming import queries as streaming
 from matchlake.tables import DELIVERIES, DELIVERY_FACT, DELIVERY_ROW, DOCUMENT, PLAYERS
 from tests.support import samples
 from tests.support.datasets import assert_same_rows, rows_of
@@ -208,3 +209,10 @@ def test_a_batch_is_compared_with_the_stored_fact_only_near_repeats(spark, seaso
         new_rows = live._not_yet_stored(warehouse, rows.where("ball_no <= 3 OR match_type_number = 2 AND over_no = 1"))
         assert shuffled_rows(new_rows) < 200
     assert_same_rows(rows_of(new_rows), rows_of(rows.where("ball_no <= 3").distinct()))
+
+
+def test_a_table_is_dealt_into_a_feed_without_a_sort(spark, season):
+    with write_plans(spark, "/waiting") as plans:
+        scores = season.run(streaming.stream_live_scores)
+    assert len(plans) == 1 and "Sort" not in plans[0]
+    assert_same_rows(scores, season.sql(plain_sql(streaming.stream_live_scores)))
