@@ -123,7 +123,7 @@ def merge_revised_matches(spark: SparkSession, data_dir: str, warehouse_dir: str
     """Upsert new and revised matches into the three clean tables, and tell what became of each number."""
     warehouse = Warehouse(spark, warehouse_dir)
     store_inputs(warehouse, data_dir, "match_details", "match_players", "deliveries")
-    changes = merge_matches(warehouse, read_input(spark, data_dir, "raw_matches"))
+    changes = merge_matches(warehouse, read_for_parsing(spark, data_dir, "raw_matches"))
 
     matches = current_matches(warehouse.read(MATCH_DETAILS), "stg_file_name", "stg_modified_ts")
     traced = matches.join(changes, MATCH_NUMBER, "left").selectExpr(

@@ -7,7 +7,7 @@ import pytest
 
 from matchlake.analytics import queries as analytics
 from matchlake.catalog import plain_sql
-from matchlake.clean import flatten, layer
+from matchlake.clean import flatten, layer, merge
 from matchlake.clean import queries as clean
 from matchlake.operators import joins, sequences, wide_rows
 from matchlake.operators.versions import drop_copies
@@ -17,6 +17,7 @@ from matchlake.raw import queries as raw
 from matchlake.raw.documents import to_raw_rows
 from matchlake.raw.extracts import with_match_number
 from matchlake.session import setting
+from matchlake.sources.scratch import materialize
 from matchlake.star import delivery_fact, yearly
 from matchlake.star import queries as star
 from matchlake.star.delivery_fact import delivery_fact_rows
@@ -216,3 +217,13 @@ def test_a_table_is_dealt_into_a_feed_without_a_sort(spark, season):
         scores = season.run(streaming.stream_live_scores)
     assert len(plans) == 1 and "Sort" not in plans[0]
     assert_same_rows(scores, season.sql(plain_sql(streaming.stream_live_scores)))
+
+
+def test_merge_shuffles_few_innings_whether_most_documents_win_or_none(spark, medium, warehouse, monkeypatch):
+    documents, flattened = medium.frame("raw_matches"), []
+    monkeypatch.setattr(merge, "materialize", lambda rows: rows if "innings" in rows.columns else materialize(rows))
+    monkeypatch.setattr(merge, "delivery_rows", lambda rows: flattened.append(rows) or flatten.delivery_rows(rows))
+    with settings(spark, SHUFFLE_EVERYTHING):
+        for _ in range(2):
+            assert merge.merge_matches(warehouse, documents).count() == flattened[-1].count()
+            assert shuffled_rows(flattened[-1], carrying="innings") < documents.count() / 4
