@@ -5,8 +5,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from matchlake.clean.matches import current_matches
-from matchlake.operators.joins import lookup
-from matchlake.operators.versions import drop_copies
+from matchlake.clean.tallies import distinct_rows
+from matchlake.operators.joins import lookup, small_side
+from matchlake.operators.wide_rows import possibly_among
 from matchlake.sources.scratch import materialize
 from matchlake.sources.table import Table
 from matchlake.sources.warehouse import Warehouse
@@ -50,7 +51,8 @@ def refresh_years(
     touched = gaining.select("event_year").union(losing.select("event_year")).distinct()
     years = sorted(row.event_year for row in touched.collect())
 
-    staying = lookup(stored.where(stored.event_year.isin(years)), changed, [MATCH_NUMBER], "left_anti")
-    arriving = drop_copies(lookup(deliveries, dated, [MATCH_NUMBER], "inner"), DELIVERY_ROW)
+    numbers = changed.select(MATCH_NUMBER)
+    staying = lookup(stored.where(stored.event_year.isin(years)), small_side(numbers), [MATCH_NUMBER], "left_anti")
+    arriving = lookup(distinct_rows(possibly_among(deliveries, numbers)), small_side(dated), [MATCH_NUMBER], "inner")
     warehouse.replace_partitions(YEARLY_DELIVERIES, staying.unionByName(arriving), years)
     return years

@@ -227,3 +227,12 @@ def test_merge_shuffles_few_innings_whether_most_documents_win_or_none(spark, me
         for _ in range(2):
             assert merge.merge_matches(warehouse, documents).count() == flattened[-1].count()
             assert shuffled_rows(flattened[-1], carrying="innings") < documents.count() / 4
+
+
+def test_refresh_shuffles_only_the_rows_near_a_copy(spark, season, warehouse, monkeypatch):
+    written = []
+    monkeypatch.setattr(warehouse, "replace_partitions", lambda table, rows, years: written.append(rows))
+    with settings(spark, SHUFFLE_EVERYTHING):
+        yearly.refresh_years(warehouse, season.frame("match_details"), season.frame("deliveries"))
+        assert shuffled_rows(written[0], carrying="batter") < 50
+    assert written[0].count() == 2400
