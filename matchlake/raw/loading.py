@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from matchlake.operators.wide_rows import fetch_few
 from matchlake.raw.documents import content_hash, split_documents, to_raw_rows
-from matchlake.sources.landing import read_landing, with_superseded
+from matchlake.sources.landing import many_files_per_task, read_landing, with_superseded
 from matchlake.sources.scratch import materialize
 from matchlake.sources.table import REASON
 from matchlake.sources.warehouse import Warehouse
@@ -27,7 +27,8 @@ def documents_at(spark: SparkSession, landing_dir: str, path: str = "") -> DataF
 
 def load_files(warehouse: Warehouse, files: DataFrame) -> DataFrame:
     """Replace the raw table by the files' documents. What cannot be loaded goes to its quarantine."""
-    return warehouse.replace(RAW_MATCHES, to_raw_rows(files))
+    with many_files_per_task(files.sparkSession):
+        return warehouse.replace(RAW_MATCHES, to_raw_rows(files))
 
 
 def reload_files(warehouse: Warehouse, files: DataFrame) -> DataFrame:
@@ -43,7 +44,8 @@ def reload_folder(warehouse: Warehouse, landing_dir: str, path: str = "") -> Dat
 
     A file's content decides whether it has changed, never its time, which copying tools often carry over.
     """
-    return reload_files(warehouse, read_landing(warehouse.spark, landing_dir, path))
+    with many_files_per_task(warehouse.spark):
+        return reload_files(warehouse, read_landing(warehouse.spark, landing_dir, path))
 
 
 def unseen_versions(warehouse: Warehouse, files: DataFrame, among: Column | None = None) -> DataFrame:

@@ -5,6 +5,7 @@ account for every file, so those few are looked up beside it.
 """
 
 import posixpath
+from contextlib import AbstractContextManager
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 
 from matchlake.functions.dates import utc_from_micros
 from matchlake.operators.joins import lookup, union_all
+from matchlake.session import setting
 from matchlake.sources.filesystem import FileFacts, Location, listed_files, literal_pattern
 from matchlake.sources.scratch import materialize, new_folder
 
@@ -48,6 +50,14 @@ def read_landing(spark: SparkSession, folder: str, path: str = "") -> DataFrame:
     return _files(spark, folder, path).drop("file_bytes")
 
 
+def many_files_per_task(spark: SparkSession) -> AbstractContextManager[None]:
+    """A block in which scans pack small files by about their real size.
+
+    Spark counts 4 MB for opening a file, so a load would run a task, and write a tiny file, for every 32 matches.
+    """
+    return setting(spark, "spark.sql.files.openCostInBytes", "128k")
+
+
 def _last_uploads(uploads: DataFrame) -> DataFrame:
     return uploads.groupBy("file_name").agg(F.max("upload_id").alias("last_upload_id"))
 

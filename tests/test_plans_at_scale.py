@@ -1,5 +1,6 @@
 """The properties of query plans that matter on large tables, and the paths that only large tables take."""
 
+import json
 from collections import Counter
 from contextlib import ExitStack
 
@@ -16,6 +17,7 @@ from matchlake.quality import reports
 from matchlake.raw import queries as raw
 from matchlake.raw.documents import to_raw_rows
 from matchlake.raw.extracts import with_match_number
+from matchlake.raw.loading import reload_folder
 from matchlake.session import setting
 from matchlake.sources.scratch import materialize
 from matchlake.star import delivery_fact, yearly
@@ -236,3 +238,13 @@ def test_refresh_shuffles_only_the_rows_near_a_copy(spark, season, warehouse, mo
         yearly.refresh_years(warehouse, season.frame("match_details"), season.frame("deliveries"))
         assert shuffled_rows(written[0], carrying="batter") < 50
     assert written[0].count() == 2400
+
+
+def test_small_landed_files_are_loaded_into_few_files(spark, warehouse, tmp_path):
+    (folder := tmp_path / "landing").mkdir()
+    for number in range(200):
+        (folder / f"{number}.json").write_text(json.dumps(samples.document(number)))
+    with settings(spark, {"spark.sql.files.openCostInBytes": "4m"}):
+        with setting(spark, "spark.sql.files.minPartitionNum", "1"):
+            loaded = reload_folder(warehouse, str(folder))
+    assert (loaded.count(), len(loaded.inputFiles())) == (200, 1)
