@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchlake.functions.dates import utc_from_micros
-from matchlake.operators.joins import lookup, union_all
+from matchlake.operators.joins import lookup, small_side, union_all
 from matchlake.session import setting
 from matchlake.sources.filesystem import FileFacts, Location, listed_files, literal_pattern
 from matchlake.sources.scratch import materialize, new_folder
@@ -79,8 +79,9 @@ def _files(spark: SparkSession, folder: str, path: str) -> DataFrame:
             raise FileNotFoundError(f"Nothing has landed at {path} in {folder}")
         places = logged_places or places
     files = _scan(spark, folder, places)
+    manifest = materialize(with_superseded(uploads.distinct(), uploads).drop("upload_id"))
     return (
-        files.join(materialize(with_superseded(uploads.distinct(), uploads)), "path", "left")
+        files.join(small_side(manifest), "path", "left")
         .where("superseded IS NOT TRUE")
         .select(
             F.coalesce("file_name", "path").alias("file_name"),

@@ -19,6 +19,8 @@ from matchlake.raw.documents import to_raw_rows
 from matchlake.raw.extracts import with_match_number
 from matchlake.raw.loading import reload_folder
 from matchlake.session import setting
+from matchlake.sources.inputs import land_input_files
+from matchlake.sources.landing import read_landing
 from matchlake.sources.scratch import materialize
 from matchlake.star import delivery_fact, yearly
 from matchlake.star import queries as star
@@ -248,3 +250,11 @@ def test_small_landed_files_are_loaded_into_few_files(spark, warehouse, tmp_path
         with setting(spark, "spark.sql.files.minPartitionNum", "1"):
             loaded = reload_folder(warehouse, str(folder))
     assert (loaded.count(), len(loaded.inputFiles())) == (200, 1)
+
+
+def test_landed_contents_are_not_shuffled_to_meet_their_names(spark, awkward):
+    folder = land_input_files(spark, str(awkward.folder))
+    with settings(spark, SHUFFLE_EVERYTHING):
+        files = read_landing(spark, folder)
+        assert shuffled_rows(files, carrying="content") == 0
+    assert files.count() == len({row["file_name"] for row in awkward.rows("landed_files")})
