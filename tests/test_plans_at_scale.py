@@ -1,6 +1,7 @@
 """The properties of query plans that matter on large tables, and the paths that only large tables take."""
 
 import json
+import re
 from collections import Counter
 from contextlib import ExitStack
 
@@ -12,6 +13,7 @@ from matchlake.clean import flatten, layer, merge
 from matchlake.clean import queries as clean
 from matchlake.operators import joins, sequences, wide_rows
 from matchlake.operators.versions import drop_copies
+from matchlake.plans import queries as builds
 from matchlake.quality import queries as quality
 from matchlake.quality import reports
 from matchlake.raw import queries as raw
@@ -258,3 +260,9 @@ def test_landed_contents_are_not_shuffled_to_meet_their_names(spark, awkward):
         files = read_landing(spark, folder)
         assert shuffled_rows(files, carrying="content") == 0
     assert files.count() == len({row["file_name"] for row in awkward.rows("landed_files")})
+
+
+def test_clean_layer_is_written_without_sorting_its_rows_by_status(spark, awkward):
+    with write_plans(spark, "/clean/") as plans:
+        awkward.run(builds.build_clean_layer)
+    assert len(plans) == 3 and not any(re.search(r"Sort \[(empty2null\()?status", plan) for plan in plans)
