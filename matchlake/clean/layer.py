@@ -11,8 +11,9 @@ from matchlake.clean.flatten import delivery_rows, match_rows, player_rows
 from matchlake.clean.repairs import repair_documents
 from matchlake.operators.concurrency import run_together
 from matchlake.operators.constraints import flag_nulls
-from matchlake.operators.joins import lookup, with_row_counts
-from matchlake.operators.wide_rows import fetch_few, set_apart
+from matchlake.operators.joins import lookup
+from matchlake.operators.versions import drop_copies
+from matchlake.operators.wide_rows import annotate_few, fetch_few
 from matchlake.raw.extracts import with_match_number
 from matchlake.sources.scratch import materialize
 from matchlake.sources.table import REASON
@@ -31,28 +32,35 @@ from matchlake.tables import (
 
 def latest_versions(raw: DataFrame) -> DataFrame:
     """The lineage and `info` of the documents of each file's latest version."""
-    latest = raw.groupBy("stg_file_name").agg(F.max("stg_modified_ts").alias("stg_modified_ts"))
-    return lookup(raw.select(*LINEAGE, "info"), latest, latest.columns, "left_semi")
+    versions = raw.select(*LINEAGE, "info").dropna(subset=["stg_file_name", "stg_modified_ts"])
+    times = (F.min("stg_modified_ts").alias("first_ts"), F.max("stg_modified_ts").alias("last_ts"))
+    revised = versions.groupBy("stg_file_name").agg(*times).where("first_ts < last_ts").drop("first_ts")
+    noted = annotate_few(versions, revised, ["stg_file_name"])
+    return noted.where("last_ts IS NULL OR stg_modified_ts = last_ts").drop("last_ts")
 
 
 def repaired_headers(raw: DataFrame, corrections: DataFrame) -> DataFrame:
     """Lineage, final `info`, number and quarantine `reason` per document. The large innings root is not read."""
     repaired = materialize(with_match_number(repair_documents(latest_versions(raw), corrections)))
     reason = f"CASE WHEN {MATCH_NUMBER} IS NULL THEN 'null_{MATCH_NUMBER}' WHEN holders > 1 THEN 'shared_number' END"
-    return with_row_counts(repaired, [MATCH_NUMBER], holders=repaired).withColumn(REASON, F.expr(reason))
+    shared = repaired.groupBy(MATCH_NUMBER).agg(F.count("*").alias("holders")).where("holders > 1")
+    return annotate_few(repaired, shared, [MATCH_NUMBER]).select(*repaired.columns, F.expr(reason).alias(REASON))
 
 
 def accepted_innings(raw: DataFrame, headers: DataFrame) -> DataFrame:
     """The final number and the innings root of every accepted document.
 
-    Nearly all documents are accepted as they are, and stay where they are read. Only those that were copied,
-    superseded, repaired or quarantined are shuffled to meet their header.
+    Nearly all documents are accepted as they are. Those that were copied, superseded, repaired or quarantined are
+    told their fate where they are read, and only the copies of an accepted document are sorted, to keep one.
     """
-    accepted = headers.where(f"{REASON} IS NULL").select(*DOCUMENT, MATCH_NUMBER, "repair")
-    fates = raw.groupBy(*DOCUMENT).count().join(accepted, list(DOCUMENT), "left")
-    plain, others = set_apart(raw, fates.where("count > 1 OR repair IS DISTINCT FROM 'none'").select(*DOCUMENT))
-    renumbered = others.join(accepted.hint("merge"), list(DOCUMENT))
-    return with_match_number(plain).select(MATCH_NUMBER, "innings").union(renumbered.select(MATCH_NUMBER, "innings"))
+    documents = raw.select(*DOCUMENT, "info", "innings").dropna(subset=list(DOCUMENT))
+    accepted = headers.where(f"{REASON} IS NULL").selectExpr(*DOCUMENT, f"{MATCH_NUMBER} AS accepted_as", "repair")
+    fates = documents.groupBy(*DOCUMENT).agg(F.count("*").alias("copies")).join(accepted, list(DOCUMENT), "left")
+    exceptions = fates.where("copies > 1 OR repair IS DISTINCT FROM 'none'").drop("repair")
+    kept = annotate_few(documents, exceptions, DOCUMENT).where("copies IS NULL OR accepted_as IS NOT NULL")
+    single = with_match_number(kept.where("copies IS NULL OR copies = 1"))
+    copied = drop_copies(kept.where("copies > 1"), DOCUMENT).select("accepted_as", "innings")
+    return single.select(F.coalesce("accepted_as", MATCH_NUMBER).alias(MATCH_NUMBER), "innings").union(copied)
 
 
 def replace_clean_tables(warehouse: Warehouse, headers: DataFrame, innings: DataFrame) -> None:

@@ -266,3 +266,55 @@ def test_clean_layer_is_written_without_sorting_its_rows_by_status(spark, awkwar
     with write_plans(spark, "/clean/") as plans:
         awkward.run(builds.build_clean_layer)
     assert len(plans) == 3 and not any(re.search(r"Sort \[(empty2null\()?status", plan) for plan in plans)
+
+
+@pytest.fixture
+def troubled(make_data):
+    """Documents of every fate. The innings of each name a made-up team that tells which document they are."""
+
+    def loaded(file_name, number, team, **place):
+        return samples.raw_row(file_name, samples.document(number, [samples.innings(team)]), **place)
+
+    return make_data(
+        raw_matches=[
+            loaded("a.json", 1, "plain"),
+            *[loaded("b.json", 2, "copied")] * 2,
+            *[loaded("c.json", 3, "superseded", modified_ts=samples.MODIFIED.replace(year=2023))] * 2,
+            loaded("c.json", 3, "revised"),
+            loaded("d.json", 4, "stays"),
+            loaded("e.json", 4, "moves"),
+            loaded("f.json", 5, "shared"),
+            loaded("g.json", 5, "shared"),
+            loaded("h.json", None, "unnumbered"),
+            loaded("i.json", 6, "undated", modified_ts=None),
+        ],
+        match_corrections=[samples.correction(1, "renumber", 4, 40)],
+    )
+
+
+def test_headers_stay_in_place_to_find_latest_versions_and_shared_numbers(spark, troubled):
+    documents = troubled.frame("raw_matches")
+    with settings(spark, SHUFFLE_EVERYTHING):
+        headers = layer.repaired_headers(documents, troubled.frame("match_corrections"))
+        assert [shuffled_rows(rows, carrying="info") for rows in (layer.latest_versions(documents), headers)] == [0, 0]
+
+
+def test_only_copies_of_accepted_documents_take_their_innings_through_a_shuffle(spark, troubled):
+    documents = troubled.frame("raw_matches")
+    with settings(spark, SHUFFLE_EVERYTHING):
+        headers = layer.repaired_headers(documents, troubled.frame("match_corrections"))
+        assert shuffled_rows(layer.accepted_innings(documents, headers), carrying="innings") == 1
+
+
+@pytest.mark.parametrize("limit", [-1, 10**6])
+def test_documents_meet_their_fate_without_a_merge_join_at_every_size(spark, troubled, monkeypatch, limit):
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", limit)
+    documents = troubled.frame("raw_matches")
+    with settings(spark, SHUFFLE_EVERYTHING):
+        headers = layer.repaired_headers(documents, troubled.frame("match_corrections"))
+        innings = layer.accepted_innings(documents, headers)
+        assert "SortMergeJoin" not in final_plan(headers) + final_plan(innings)
+    teams = sorted((number, json.loads(text)[0]["team"]) for number, text in innings.collect())
+    assert teams == [(1, "plain"), (2, "copied"), (3, "revised"), (4, "stays"), (40, "moves")]
+    reasons = Counter(row.reason for row in headers.collect())
+    assert reasons == {None: 5, "shared_number": 2, "null_match_type_number": 1}
